@@ -1,0 +1,128 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in absolute form with its scheme, so that two spellings of it compare equal."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one existing file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that fit a glob pattern, sorted."""
+    system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some file that Spark would read from a file, folder or pattern; None if there is none."""
+    system, location = _locate(spark, path)
+
+    def search(status: JavaObject) -> str | None:
+        if status.isFile():
+            return status.getPath().toString()
+        children = system.listStatusIterator(status.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith(("_", ".")) and (found := search(child)):
+                return found
+        return None
+
+    return next(filter(None, map(search, system.globStatus(location) or ())), None)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create the folder {path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step. A file at ``target`` is replaced."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source_path, target_path = (hadoop.Path(qualified(spark, path)) for path in (source, target))
+    context = hadoop.FileContext.getFileContext(
+        target_path.toUri(), spark._jsc.hadoopConfiguration()
+    )
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context.rename(source_path, target_path, options)
+
+
+def write_document(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write one small UTF-8 file. Readers see the earlier content or the new, never a part."""
+    draft = f"{folder}/_draft-{uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    move(spark, draft, f"{folder}/{name}")
+
+
+def read_document(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The content of one small UTF-8 file; None if it doesn't exist."""
+    system, location = _locate(spark, f"{folder}/{name}")
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+class OwnFolders:
+    """Folders created through this object, which are the only ones it will remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def create(self, path: str) -> None:
+        """Create a folder. One that is already there is left as someone else's."""
+        system, location = _locate(self._spark, path)
+        if not system.exists(location):
+            make_folder(self._spark, path)
+            self._created.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove a folder if this object created it, and otherwise do nothing."""
+        if path in self._created:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._created.remove(path)
+
+
+def check_paths(spark: SparkSession, output: str, **inputs: str | None) -> None:
+    """Raise ValueError unless the given inputs exist and lie apart from the output folder."""
+    if not output.strip():
+        raise ValueError("the output path is empty")
+    if is_file(spark, output):
+        raise ValueError(f"the output path must be a folder, but is a file: {output}")
+    target = qualified(spark, output).rstrip("/") + "/"
+    for name, path in inputs.items():
+        if path is None:
+            continue
+        if not path.strip() or not matching(spark, path):
+            raise ValueError(f"the {name} path does not exist: {path!r}")
+        source = qualified(spark, path).rstrip("/") + "/"
+        if source.startswith(target) or target.startswith(source):
+            raise ValueError(f"the output folder and the {name} path must not hold each other")

@@ -4,6 +4,9 @@
 their JSON type, so that a value of the wrong type can be treated as missing.
 """
 
+import json
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ from postpulse.functions.numbers import is_finite
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def constant(value: Any, schema: str) -> Column:
+    """A nested literal. It reaches Spark as one string, where ``lit`` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def parse_object(text: Column, schema: str) -> Column:
     """The fields of a text that is exactly one JSON object; null fields for any other text."""
     # The parser stops at the first closing brace. In brackets, anything after it is an error.

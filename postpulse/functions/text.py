@@ -1,5 +1,7 @@
 """Hashtags, mentions, links and words of a post's text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,10 +85,14 @@ def words(text: Column | str) -> Column:
     return F.array_remove(tokens(text), "")
 
 
-def folded_words(text: Column | str) -> Column:
-    """Lower-case runs of letters and numbers; here every symbol separates words."""
+def folded_words(text: Column | str, joined_to_next: Sequence[str] = ()) -> Column:
+    """Lower-case runs of letters and numbers; here every symbol separates words.
+
+    A word in ``joined_to_next`` stays together with one that follows it after a single space.
+    """
     prose = F.regexp_replace(_without_contractions_and_links(text), MARKUP, "")
-    return F.regexp_extract_all(F.lower(prose), F.lit(r"[\p{L}\p{N}]+"), 0)
+    lead = "".join(f"{word} |" for word in joined_to_next)
+    return F.regexp_extract_all(F.lower(prose), F.lit(rf"(?:{lead})[\p{{L}}\p{{N}}]+"), 0)
 
 
 def folded_tag(tag: Column | str) -> Column:

@@ -7,7 +7,7 @@ from postpulse import schemas
 from postpulse.functions.times import utc_date
 from postpulse.jobs import lookups
 from postpulse.operators import addresses, score_lines, scoring, state_sentiment
-from postpulse.plans.workspace import concurrently, materialize
+from postpulse.plans.workspace import checkpointed, concurrently
 from postpulse.sources import files, readers, writers
 
 
@@ -53,12 +53,12 @@ def export_from_addresses(
     answers = readers.read_table(spark, replies, schemas.GEOCODER_REPLIES)
     spots, _ = concurrently(
         spark,
-        lambda: materialize(addresses.geocoded_spots(score_lines.points(lines), answers)),
+        lambda: checkpointed(addresses.geocoded_spots(score_lines.points(lines), answers)),
         lambda: _quarantine(lines, output),
     )
     timed_out = addresses.unanswered(spots).where(F.col("n_timeouts") > 0)
     writers.write_table(timed_out, output, "timed_out")
-    means = materialize(addresses.state_means(spots, readers.read_state_codes(spark, codes)))
+    means = checkpointed(addresses.state_means(spots, readers.read_state_codes(spark, codes)))
     writers.write_state_export(means, output)
     return means
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import local_date, shift_time, start_of_day
 from postpulse.operators import hashtags, reports, retweets
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import DAY, STANDARD_REPORT, ReportSettings
 from postpulse.sources import files, readers, writers
 
@@ -46,7 +46,7 @@ def backfill_trend_reports(
         retweets.top_retweets(history, report.retweets),
         report,
     )
-    filed = materialize(
+    filed = checkpointed(
         blocks.select("window_end", report_date.alias("report_date"), reports.block_text())
     )
     writers.write_report_text(filed, f"{output}/reports", "report_date")

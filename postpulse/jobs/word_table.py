@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.lexicon import malformed_lines, senses, word_scores
-from postpulse.plans.workspace import concurrently, materialize
+from postpulse.plans.workspace import checkpointed, concurrently
 from postpulse.sources import files, readers, writers
 
 
@@ -31,7 +31,7 @@ def build_word_table(
     lines = readers.read_lexicon_lines(spark, lexicon)
     words, _ = concurrently(
         spark,
-        lambda: materialize(word_scores(lines, by_rank)),
+        lambda: checkpointed(word_scores(lines, by_rank)),
         lambda: _quarantine(lines, output),
     )
     if words.isEmpty():

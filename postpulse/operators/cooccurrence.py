@@ -9,7 +9,7 @@ from postpulse.functions.text import distinct_hashtags
 from postpulse.operators.posts import first_deliveries
 from postpulse.plans.graphs import connected_components
 from postpulse.plans.joins import join_skewed
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import staged
 
 BLOCK_TAGS = 128
 
@@ -54,8 +54,8 @@ def tag_pairs(posts: DataFrame, min_posts: int = 2, block_tags: int = BLOCK_TAGS
     Each post counts once, and retweets not at all. Pairs come only from within one text, and posts
     with the same tags are paired once for all, so a hot tag or a copied text adds no work.
     """
-    sets = materialize(_tag_sets(posts))
-    frequent = materialize(
+    sets = staged(_tag_sets(posts))
+    frequent = staged(
         sets.select(F.explode("tags").alias("tag"), "n")
         .groupBy("tag")
         .agg(F.sum("n").alias("n_posts"))
@@ -84,7 +84,7 @@ def topic_groups(pairs: DataFrame, min_jaccard: Fraction = Fraction(1, 10)) -> D
     """Group the tags that chains of strong pairs connect; a group is named by its first tag."""
     either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     is_strong = F.col("n_both") * min_jaccard.denominator >= either * min_jaccard.numerator
-    links = materialize(pairs.where(is_strong).select("tag_a", "tag_b").toDF("source", "target"))
+    links = staged(pairs.where(is_strong).select("tag_a", "tag_b").toDF("source", "target"))
     degrees = (
         links.select(F.explode(F.array("source", "target")).alias("tag"))
         .groupBy("tag")

@@ -12,7 +12,7 @@ from postpulse.operators.retweets import counted_retweets
 from postpulse.plans.joins import Lookup
 from postpulse.plans.medians import exact_medians
 from postpulse.plans.windows import panes_to_windows, windows_to_panes
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import HASHTAG_BOARD, Leaderboard
 
 
@@ -23,7 +23,7 @@ def trending_sentiment(
 
     A post counts once per tag, and only for tags that lead some window that the post falls in.
     """
-    leaders = materialize(hashtags.top_hashtags(posts, board))
+    leaders = checkpointed(hashtags.top_hashtags(posts, board))
     pane = ["pane_start", "tag"]
     leading = Lookup(windows_to_panes(leaders, board.window).select(*pane).distinct(), pane)
     uses = scoring.with_tokens(hashtags.may_have_tags(posts).where(has_text_in())).select(
@@ -33,17 +33,9 @@ def trending_sentiment(
         "n_tokens",
     )
     panes = scoring.score_totals(leading.attach(uses, "semi"), words, *pane)
-    n_scored = F.sum("n_posts")
-    mean_score = F.sum(F.col("mean_score") * F.col("n_posts")) / n_scored
-    moods = (
-        panes_to_windows(panes, board.window)
-        .groupBy("window_end", "tag")
-        .agg(n_scored.alias("n_scored"), snap_to_zero(mean_score).alias("mean_score"))
-    )
-    return (
-        leaders.join(moods, ["window_end", "tag"], "left")
-        .fillna(0, ["n_scored"])
-        .select(*leaders.columns, "n_scored", "mean_score")
+    moods = scoring.combine_totals(panes_to_windows(panes, board.window), "window_end", "tag")
+    return leaders.join(moods, ["window_end", "tag"], "left").select(
+        *leaders.columns, F.coalesce("n_posts", F.lit(0)).alias("n_scored"), "mean_score"
     )
 
 
@@ -55,7 +47,7 @@ def retweets_by_polarity(posts: DataFrame, words: Lookup) -> DataFrame:
         .groupBy(F.col("original_post_id").alias("post_id"))
         .agg(F.max("retweet_count").alias("peak"))
     )
-    counts = materialize(
+    counts = checkpointed(
         scoring.score_posts(originals, words, "post_id")
         .join(peaks, "post_id", "left")
         .groupBy(polarity(F.col("score")).alias("polarity"), "peak")

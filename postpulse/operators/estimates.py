@@ -11,7 +11,7 @@ from postpulse.functions.times import floor_time
 from postpulse.operators.hashtags import tag_uses
 from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_overall, top_per_group
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import HASHTAG_BOARD, HOUR
 
 # 2^14 registers or retained hashes give a standard error of about 0.8%.
@@ -54,7 +54,7 @@ def audience_overlap(posts: DataFrame, size: int = HASHTAG_BOARD.size) -> DataFr
     """
     uses = tag_uses(posts, "user_id").where(F.col("tag") != "")
     leaders = top_overall(uses.groupBy("tag").count(), [F.desc("count"), "tag"], size)
-    audiences = materialize(
+    audiences = checkpointed(
         Lookup(leaders.select("tag", "rank"), ["tag"])
         .attach(uses, "inner")
         .groupBy("rank", "tag")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.numbers import is_finite, parse_decimal, snap_to_zero
 from postpulse.plans.joins import join_skewed
 from postpulse.plans.rows import evaluate_once
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import staged
 
 # The word classes that count towards a word's score: noun, adjective, adverb and verb.
 SCORED_CLASSES = ("n", "a", "r", "v")
@@ -125,8 +125,8 @@ def spread_scores(lines: DataFrame, decay: float = 0.5) -> DataFrame:
     words, so only the links between one level and the next are ever formed.
     """
     hops = F.when(F.col("score") != 0, 0).alias("hops")
-    words = materialize(word_scores(lines).select("word", hops, "score"))
-    members = materialize(senses(lines).select("line_no", "word").distinct())
+    words = staged(word_scores(lines).select("word", hops, "score"))
+    members = staged(senses(lines).select("line_no", "word").distinct())
     for level in count(1):
         frontier = words.where(F.col("hops") == level - 1)
         if frontier.isEmpty():
@@ -142,7 +142,7 @@ def spread_scores(lines: DataFrame, decay: float = 0.5) -> DataFrame:
             .groupBy("word")
             .agg(F.lit(level).alias("new_hops"), (decay * F.avg("score")).alias("new_score"))
         )
-        words = materialize(
+        words = staged(
             words.join(reached, "word", "left").select(
                 "word",
                 F.coalesce("new_hops", "hops").alias("hops"),

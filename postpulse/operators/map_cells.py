@@ -14,7 +14,7 @@ from postpulse.functions.geometry import grid_cell
 from postpulse.functions.numbers import snap_to_zero
 from postpulse.operators.state_sentiment import Z_95
 from postpulse.plans.graphs import connected_components
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 
 # Cell sizes in degrees by zoom level. Each is a whole multiple of the last.
 ZOOM_SIZES = (4.0, 1.0, 0.25, 0.0625)
@@ -76,7 +76,7 @@ def map_tiles(points: DataFrame, sizes: Sequence[float] = ZOOM_SIZES) -> DataFra
 
 def hotspots(points: DataFrame, size: float = 0.5, threshold: float = Z_95) -> DataFrame:
     """For each cell, how many standard errors its 3 by 3 area lies from the overall mean."""
-    cells = materialize(
+    cells = checkpointed(
         _by_cell(points, size).agg(*_score_summary(), F.var_pop("score").alias("variance"))
     )
     n = F.col("n")
@@ -111,7 +111,7 @@ def dense_areas(
     A dense cell holds at least ``min_points`` points and one in ``one_in`` of all points. An area
     is named by its westernmost cell, the southernmost of those.
     """
-    cells = materialize(
+    cells = checkpointed(
         _by_cell(points, size).agg(
             F.count("*").alias("n"),
             *(F.sum(name).alias(f"{name}_sum") for name in ("lat", "lon", "score")),

@@ -60,6 +60,13 @@ def score_totals(tokenized: DataFrame, words: Lookup, *group: str, **extra: Colu
     )
 
 
+def combine_totals(totals: DataFrame, *group: str) -> DataFrame:
+    """``score_totals`` rows merged into larger groups, each weighted by its number of posts."""
+    n_posts = F.sum("n_posts")
+    mean_score = snap_to_zero(F.sum(F.col("mean_score") * F.col("n_posts")) / n_posts)
+    return totals.groupBy(*group).agg(n_posts.alias("n_posts"), mean_score.alias("mean_score"))
+
+
 def _mean_per_post(tokens: DataFrame, columns: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """One row per tokenized post again, with ``columns`` and the mean of each of ``scores``.
 

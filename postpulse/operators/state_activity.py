@@ -9,7 +9,7 @@ from postpulse.operators.posts import first_deliveries
 from postpulse.operators.regions import RegionIndex
 from postpulse.plans.as_of import join_latest
 from postpulse.plans.ranking import top_per_group
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import staged
 from postpulse.settings import HASHTAG_BOARD
 
 
@@ -22,7 +22,7 @@ def top_hashtags_by_state(
     posts: DataFrame, states: RegionIndex, size: int = HASHTAG_BOARD.size
 ) -> DataFrame:
     """Each state's most used tags. ``lift`` is a tag's share there over its share in all states."""
-    counts = materialize(
+    counts = staged(
         _tag_uses_in_states(posts, states).groupBy("state_code", "tag").agg(F.count("*").alias("n"))
     )
     state_totals = counts.groupBy("state_code").agg(F.sum("n").alias("state_n"))
@@ -59,7 +59,7 @@ def hashtag_spread(posts: DataFrame, states: RegionIndex) -> DataFrame:
 
 def states_from_history(posts: DataFrame, states: RegionIndex) -> DataFrame:
     """Each post without a location, placed in the state that its account last posted from."""
-    first = materialize(first_deliveries(posts, "user_id", "created_at", "lat", "lon"))
+    first = staged(first_deliveries(posts, "user_id", "created_at", "lat", "lon"))
     is_located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     anchors = states.in_states(first.where(is_located)).select(
         "user_id", "created_at", "post_id", "state_code"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.plans.joins import join_skewed, with_group_total
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import staged
 
 _STEPS_PER_CHECKPOINT = 6
 _EXTRAPOLATE_AT_CHECKPOINT = 2
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, in a number of passes that grows with the logarithm of its size (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014).
     """
-    links = materialize(
+    links = staged(
         edges.where(F.col("source") != F.col("target")).select(
             F.greatest("source", "target").alias("high"),
             F.least("source", "target").alias("low"),
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not links.where("moved").isEmpty():
-        links = materialize(_contract(links))
+        links = staged(_contract(links))
     centres = links.select("low").distinct().select(F.col("low").alias("high"), "low")
     return links.select("high", "low").union(centres).toDF("node", "component")
 
@@ -98,7 +98,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    transitions = materialize(_transitions(edges))
+    transitions = staged(_transitions(edges))
     ranks = transitions.where("is_own").select(
         F.col("source").alias("node"), F.lit(1.0).alias("rank")
     )
@@ -107,7 +107,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         ranks = ranks.select("node", "rank", F.col("rank").alias("start"))
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = _pass_rank(transitions, ranks, damping, base)
-        ranks = materialize(ranks)
+        ranks = staged(ranks)
         change = F.col("rank") - F.col("previous")
         low, high, drift, total = ranks.agg(
             F.min(change), F.max(change), F.avg(change), F.sum("previous")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from postpulse.plans.rows import evaluate_once
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.postpulse.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -42,7 +42,7 @@ class Lookup:
         self.key = list(key)
         self.salts = salts
         self.values = [name for name in table.columns if name not in self.key]
-        self.table = materialize(table)
+        self.table = checkpointed(table)
         row_bytes = _bytes_in_memory(F.struct(*table.columns), table.schema)
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
@@ -56,6 +56,13 @@ class Lookup:
         other.values = [names.get(name, name) for name in self.values]
         return other
 
+    def with_values(self, table: DataFrame) -> "Lookup":
+        """A lookup with the same keys and values that are no wider, which needs no measuring."""
+        other = copy(self)
+        other.table = table
+        other.values = [name for name in table.columns if name not in self.key]
+        return other
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table on its key: ``left``, ``inner``, ``semi`` or ``anti``."""
         if self.is_small:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.plans.joins import Lookup
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import staged
 
 MAX_SORTED_VALUES = 1_000_000
 _BUCKETS = 64
@@ -67,11 +67,11 @@ def exact_medians(
     """
     if max_sorted < 2:
         raise ValueError("a median can depend on two values")
-    counts = materialize(
+    counts = staged(
         rows.dropna(subset=[group, value])
         .groupBy(group, F.col(value).cast("double").alias("value"))
         .agg(F.sum(weight or F.lit(1)).alias("n"))
     )
     while not counts.groupBy(group).count().where(F.col("count") > max_sorted).isEmpty():
-        counts = materialize(_narrow(counts, group))
+        counts = staged(_narrow(counts, group))
     return _middle_rows(counts, group, "value").groupBy(group).agg(F.avg("value").alias("median"))

@@ -11,6 +11,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = Lock()
@@ -36,12 +38,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from a reliable checkpoint of them."""
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from a reliable checkpoint, which suits small results."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from a Parquet copy that lasts until the application ends.
+
+    This suits results that grow with the data, since the copy is compressed and read by column. It
+    also suits loops: a checkpoint inherits its plan's size estimate, which every join multiplies,
+    whereas Spark knows the true size of a file.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    files.make_temporary_folder(spark, path)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are computed again."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.jobs.state_means import export_from_outlines
 from postpulse.plans.workspace import scratch_folder
 from postpulse.queries.tables import table_path
 from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
@@ -64,6 +65,20 @@ def stream_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, sentiment.PostScores, lexicon="lexicon_lines")
 
 
+def scores_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map export made in two runs: the scoring job writes CSV files, the state job reads them."""
+    posts, lexicon = table_path(data_dir, "posts"), table_path(data_dir, "lexicon_lines")
+    scorer = sentiment.PostScores(spark, posts, lexicon, scratch_folder(spark, "scores"))
+    scorer.catch_up()
+    return export_from_outlines(
+        spark,
+        scores=scorer.scores,
+        shapes=table_path(data_dir, "state_shapes"),
+        codes=table_path(data_dir, "state_codes"),
+        output=scratch_folder(spark, "state-export"),
+    )
+
+
 def stream_state_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of mean sentiment per state."""
     return _catch_up(spark, data_dir, sentiment.StateSentiment, **_STATE_INPUTS)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from math import gcd
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
@@ -58,6 +59,7 @@ LAST_FIVE_MINUTES = SlidingWindow(FIVE_MINUTES)
 HASHTAG_BOARD = Leaderboard(LAST_FIVE_MINUTES, size=25)
 RETWEET_BOARD = Leaderboard(SlidingWindow(timedelta(minutes=300)), size=3)
 
+PACIFIC = "America/Los_Angeles"
 ENGLISH = "en"
 HOME_COUNTRY = "United States of America"
 # A rough box around the contiguous United States. It takes in some sea and foreign land.
@@ -70,12 +72,17 @@ class ReportSettings:
 
     hashtags: Leaderboard = HASHTAG_BOARD
     retweets: Leaderboard = RETWEET_BOARD
-    zone: str = "America/Los_Angeles"
+    zone: str = PACIFIC
     zone_label: str = "Pacific Time"
 
     def __post_init__(self) -> None:
         if self.hashtags.window.slide != self.retweets.window.slide:
             raise ValueError("both leaderboards of a report must have the same slide")
+        if self.zone != PACIFIC:
+            try:
+                ZoneInfo(self.zone)
+            except ZoneInfoNotFoundError:
+                raise ValueError(f"unknown time zone: {self.zone}") from None
 
     @property
     def slide(self) -> timedelta:

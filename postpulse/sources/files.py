@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -53,6 +55,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder in one step. A file at ``target`` is replaced."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -65,8 +76,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source_path, target_path, options)
 
 
-def write_document(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Write one small UTF-8 file. Readers see the earlier content or the new, never a part."""
+def write_json(spark: SparkSession, folder: str, name: str, value: Any) -> None:
+    """Write one small JSON file. Readers see the earlier content or the new, never a part."""
+    text = json.dumps(value, allow_nan=False) + "\n"
     draft = f"{folder}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
@@ -77,14 +89,14 @@ def write_document(spark: SparkSession, folder: str, name: str, text: str) -> No
     move(spark, draft, f"{folder}/{name}")
 
 
-def read_document(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The content of one small UTF-8 file; None if it doesn't exist."""
+def read_json(spark: SparkSession, folder: str, name: str) -> Any:
+    """The content of one small JSON file; None if it doesn't exist."""
     system, location = _locate(spark, f"{folder}/{name}")
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 

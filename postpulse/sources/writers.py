@@ -1,6 +1,5 @@
 """Writers for job outputs. Each can be repeated after a failure without doubling rows."""
 
-import json
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -58,8 +57,7 @@ def write_report_text(blocks: DataFrame, path: str, period: str) -> None:
 def write_state_export(means: DataFrame, output: str) -> None:
     """Write ``[header, [state_code, mean_score], ...]`` by code, from one row per state."""
     pairs = sorted(means.select("state_code", "mean_score").collect())
-    document = json.dumps([STATE_EXPORT_HEADER, *pairs], allow_nan=False)
-    files.write_document(means.sparkSession, output, STATE_EXPORT_NAME, document + "\n")
+    files.write_json(means.sparkSession, output, STATE_EXPORT_NAME, [STATE_EXPORT_HEADER, *pairs])
 
 
 def read_state_export(spark: SparkSession, output: str) -> DataFrame:
@@ -79,5 +77,4 @@ def read_state_export(spark: SparkSession, output: str) -> DataFrame:
 
 def write_evaluation(figures: DataFrame, output: str) -> None:
     """Write a model's one row of test figures to ``evaluation.json``."""
-    document = json.dumps(figures.first().asDict(), indent=2)
-    files.write_document(figures.sparkSession, output, "evaluation.json", document + "\n")
+    files.write_json(figures.sparkSession, output, "evaluation.json", figures.first().asDict())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import floor_time, instant, micros, shift_time
 from postpulse.operators import estimates, trend_changes
 from postpulse.operators.hashtags import may_have_tags, tag_uses
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import FIVE_MINUTES, HOUR
 from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming.job import StreamJob
@@ -72,7 +72,7 @@ class HashtagSessions(StreamJob):
         return may_have_tags(rows).select("created_at", "text")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spans = materialize(trend_changes.activity_spans(batch, self.gap))
+        spans = checkpointed(trend_changes.activity_spans(batch, self.gap))
         started = time_span(spans, "first_at")
         if started is None:
             return
@@ -114,7 +114,7 @@ class HeavyHashtags(StreamJob):
         return tag_uses(rows, floor_time("created_at", HOUR).alias("hour_start")).drop("tag_no")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(batch.groupBy("hour_start", "tag").agg(F.count("*").alias("n")))
+        counts = checkpointed(batch.groupBy("hour_start", "tag").agg(F.count("*").alias("n")))
         hours = counts.select("hour_start").distinct()
         touched = self.table.read(before=batch_id).join(hours, "hour_start", "semi")
         self.table.upsert(batch_id, estimates.add_to_tag_summaries(touched, counts, self.counters))

@@ -4,7 +4,6 @@ A watermark would hold back the newest windows and drop late rows without notice
 jobs instead store each batch's pane results and rank just the windows that the batch can change.
 """
 
-import json
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -59,13 +58,13 @@ def record_progress(spark: SparkSession, output: str, batch_id: int, batch: Span
 
     The first batch gets its own range back. A second attempt gets the same answer as the first.
     """
-    stored = json.loads(files.read_document(spark, output, _PROGRESS) or "null")
+    stored = files.read_json(spark, output, _PROGRESS)
     earlier = batch
     if stored:
         earlier = Span(*stored["before" if stored["batch_id"] == batch_id else "after"])
     after = Span(min(earlier.first, batch.first), max(earlier.last, batch.last))
     progress = {"batch_id": batch_id, "before": earlier, "after": after}
-    files.write_document(spark, output, _PROGRESS, json.dumps(progress))
+    files.write_json(spark, output, _PROGRESS, progress)
     return earlier
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import retweets
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import HOUR
 from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming.deliveries import earliest_so_far
@@ -50,7 +50,7 @@ class RetweetPickup(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._threads.read_keys(batch.select("post_id"), before=batch_id)
-        fresh = materialize(earliest_so_far(batch, stored))
+        fresh = checkpointed(earliest_so_far(batch, stored))
         replaced = stored.join(fresh, "post_id", "semi")
         self._threads.upsert(batch_id, fresh, replaced.join(fresh, self._threads.key, "anti"))
 

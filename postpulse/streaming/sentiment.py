@@ -9,7 +9,7 @@ from postpulse.jobs import lookups
 from postpulse.operators import scoring, state_sentiment
 from postpulse.operators.posts import mappable_posts
 from postpulse.plans.ranking import first_per_group
-from postpulse.plans.workspace import materialize
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import ENGLISH, HOUR, MAINLAND, BoundingBox
 from postpulse.sources import files, writers
 from postpulse.sources.keyed_table import KeyedTable
@@ -109,7 +109,7 @@ class SentimentAlerts(_StateJob):
         return scoring.score_totals(hourly, self._words, "state_code", "hour_start")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+        changed = checkpointed(batch)
         stored = self.table.read(before=batch_id).select(*changed.columns)
         versions = changed.withColumn("age", F.lit(0)).union(stored.withColumn("age", F.lit(1)))
         hours = state_sentiment.hourly_swings(first_per_group(versions, self.table_key, ["age"]))

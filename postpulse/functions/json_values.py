@@ -1,7 +1,7 @@
 """Strictly typed reading of JSON.
 
-``from_json`` turns ``12`` into ``"12"`` for a string field. Parsing the leaves as ``variant`` keeps
-their JSON type, so that a value of the wrong type can be treated as missing.
+``from_json`` gives null for a number field of the wrong type, but turns ``12`` into ``"12"`` for a
+string field. Declaring such a field as ``variant`` keeps its JSON type for ``json_string`` to test.
 """
 
 import json
@@ -10,8 +10,6 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.numbers import is_finite
-
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -30,15 +28,3 @@ def parse_object(text: Column, schema: str) -> Column:
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def json_integer(value: Column, data_type: str = "bigint") -> Column:
-    """A variant's value if it is a JSON integer that fits ``data_type``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-
-
-def json_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number that fits a double."""
-    number = value.try_cast("double")
-    is_number = F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number & is_finite(number), number)

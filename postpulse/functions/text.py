@@ -1,6 +1,7 @@
 """Hashtags, mentions, links and words of a post's text."""
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +22,20 @@ LINK = rf"{SCHEME}(?<!{_WORD}{SCHEME})://([-\w+&@#/%?=~|!:,.;]*[-\w+&@#/%=~|])"
 MARKUP = rf"[@#]\w*|RT(?<!{_WORD}RT)(?!{_WORD})"
 SYMBOLS = r"[^@#\p{L}\p{N} ]+"
 
+# Matches everything, and captures all but markup and symbols. Passing over runs of characters that
+# can start neither is twice as fast as trying both patterns at every position.
+_PLAIN = ascii_letters.replace("R", "") + digits + " "
+_PROSE = rf"([{_PLAIN}]*)(?:{MARKUP}|{SYMBOLS}|([\p{{L}}\p{{Nd}}]+|\p{{N}})|\z)"
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
 
 def tag_pieces(text: Column | str) -> Column:
     """The pieces of a text that start with ``#``; ``tag_name`` turns each into its tag."""
-    return F.regexp_extract_all(text, F.lit(HASHTAG), 1)
+    from_first_tag = F.substr(text, F.instr(text, "#") - 1)
+    return F.regexp_extract_all(from_first_tag, F.lit(HASHTAG), 1)
 
 
 def tag_name(piece: Column) -> Column:
@@ -63,7 +74,10 @@ def single_line(text: Column | str) -> Column:
 
 
 def _without_contractions_and_links(text: Column | str) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, CONTRACTION, ""), LINK, "")
+    """Most texts have neither, which a byte search shows much faster than the patterns do."""
+    raw = _column(text)
+    shortened = F.when(raw.contains("'"), F.regexp_replace(raw, CONTRACTION, "")).otherwise(raw)
+    return F.when(raw.contains("/"), F.regexp_replace(shortened, LINK, "")).otherwise(shortened)
 
 
 def cleaned_text(text: Column | str) -> Column:
@@ -71,8 +85,7 @@ def cleaned_text(text: Column | str) -> Column:
 
     Nothing replaces what is deleted, so hyphens and line breaks glue words together.
     """
-    prose = _without_contractions_and_links(text)
-    return F.trim(F.regexp_replace(prose, f"{MARKUP}|{SYMBOLS}", ""))
+    return F.trim(F.regexp_replace(_without_contractions_and_links(text), _PROSE, "$1$2"))
 
 
 def tokens(text: Column | str) -> Column:

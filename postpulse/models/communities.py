@@ -43,7 +43,9 @@ def _move(links: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     degree, stays = F.col("degree"), F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("weight") - others / total_weight * degree
-    best = first_per_group(options, ["node"], [gain.desc(), stays.desc(), "option"])
+    # Two movers that fancy each other's community meet in the lower one instead of swapping.
+    open_options = options.where((F.col("option") <= F.col("community")) | ~has_turn("option"))
+    best = first_per_group(open_options, ["node"], [gain.desc(), stays.desc(), "option"])
     return best.select("node", "degree", F.col("option").alias("community"))
 
 

@@ -5,30 +5,31 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.json_values import json_integer, json_number, json_string, parse_object
+from postpulse.functions.json_values import json_string, parse_object
+from postpulse.functions.numbers import is_finite
 from postpulse.functions.times import floor_time, seconds_between, shift_time
 from postpulse.plans.rows import evaluate_once
 from postpulse.plans.windows import time_grid
 from postpulse.settings import MINUTE
 
 PAYLOAD_SCHEMA = """
-    id variant, created_at variant, text variant, lang variant,
-    user struct<id: variant>,
-    geo struct<latitude: variant, longitude: variant>,
-    retweeted_status struct<id: variant, user: struct<id: variant>, retweet_count: variant>,
-    delete struct<status: struct<id: variant>>,
-    limit struct<track: variant>
+    id bigint, created_at variant, text variant, lang variant,
+    user struct<id: bigint>,
+    geo struct<latitude: double, longitude: double>,
+    retweeted_status struct<id: bigint, user: struct<id: bigint>, retweet_count: int>,
+    delete struct<status: struct<id: bigint>>,
+    limit struct<track: bigint>
 """
 MAX_DELAY = timedelta(minutes=10)
 
 # A time such as "Sat Nov 02 20:00:01 +0000 2024"; the group leaves out the weekday.
-_FEED_TIME = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d [0-2]\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
+_FEED_TIME = r"\A[A-Za-z]{3} ([A-Za-z]{3} \d\d \d\d:\d\d:\d\d [+-](?:0\d|1[0-7])\d\d \d{4})\z"
 _FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def _feed_time(value: Column) -> Column:
     stamp = F.regexp_extract(json_string(value), _FEED_TIME, 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(_FEED_TIME_FORMAT)))
+    return F.try_to_timestamp(stamp, F.lit(_FEED_TIME_FORMAT))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,25 +39,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     has the ``post_id`` that it names; otherwise only posts have values. A value of the wrong JSON
     type, or too large for its column, counts as missing.
     """
-    json = F.col("json")
-    retweeted = json["retweeted_status"]
+    latitude, longitude = F.col("json.geo.latitude"), F.col("json.geo.longitude")
     post = {
-        "post_id": json_integer(json["id"]),
-        "created_at": _feed_time(json["created_at"]),
-        "user_id": json_integer(json["user"]["id"]),
-        "text": json_string(json["text"]),
-        "lang": json_string(json["lang"]),
-        "lat": json_number(json["geo"]["latitude"]),
-        "lon": json_number(json["geo"]["longitude"]),
-        "is_retweet": retweeted.isNotNull(),
-        "retweet_count": json_integer(retweeted["retweet_count"], "int"),
-        "original_post_id": json_integer(retweeted["id"]),
-        "original_user_id": json_integer(retweeted["user"]["id"]),
-    }
-    notice = {
-        "deleted_id": json_integer(json["delete"]["status"]["id"]),
-        "n_withheld": json_integer(json["limit"]["track"]),
+        "post_id": F.col("json.id"),
+        "created_at": _feed_time(F.col("json.created_at")),
+        "user_id": F.col("json.user.id"),
+        "text": json_string(F.col("json.text")),
+        "lang": json_string(F.col("json.lang")),
+        "lat": F.when(is_finite(latitude), latitude),
+        "lon": F.when(is_finite(longitude), longitude),
+        "is_retweet": F.col("json.retweeted_status").isNotNull(),
+        "retweet_count": F.col("json.retweeted_status.retweet_count"),
+        "original_post_id": F.col("json.retweeted_status.id"),
+        "original_user_id": F.col("json.retweeted_status.user.id"),
     }
+    notice = {"deleted_id": F.col("json.delete.status.id"), "n_withheld": F.col("json.limit.track")}
     parsed = lines.withColumn("json", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
     typed = evaluate_once(parsed.withColumns(post | notice).drop("json"), *post, *notice)
     is_complete = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import is_finite, parse_decimal, snap_to_zero
 from postpulse.plans.joins import join_skewed
-from postpulse.plans.rows import evaluate_once
+from postpulse.plans.rows import evaluate_once, spread
 from postpulse.plans.workspace import staged
 
 # The word classes that count towards a word's score: noun, adjective, adverb and verb.
@@ -90,7 +90,8 @@ def class_scores_in_file_order(word_senses: DataFrame) -> DataFrame:
     length = F.size("senses")
     weighted = _sum_over_ranks(length, lambda rank: F.element_at("senses", rank))
     return (
-        word_senses.groupBy("word", "pos")
+        spread(word_senses, "word")
+        .groupBy("word", "pos")
         .agg(ranked.alias("senses"))
         .withColumn("score", weighted / _harmonic_number(length))
         .withColumn("score", snap_to_zero(F.col("score")))

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import geometry
-from postpulse.functions.numbers import ZERO_TOLERANCE, snap_to_zero
+from postpulse.functions.numbers import ZERO_TOLERANCE, is_finite, snap_to_zero
 from postpulse.plans.joins import Lookup
-from postpulse.plans.rows import evaluate_once
+from postpulse.plans.rows import evaluate_once, spread
 from postpulse.settings import HOME_COUNTRY
 
 # A point is tested against the edges at its latitude, so flat cells keep the test short.
-CELL_WIDTH = 2.0
+CELL_WIDTH = 1.0
 CELL_HEIGHT = 0.25
 
 _CELL = ("cell_x", "cell_y")
@@ -45,41 +45,44 @@ def _east_end(edge: Column) -> Column:
 
 
 def _with_cell(points: DataFrame, width: float, height: float) -> DataFrame:
-    return points.withColumns(
-        {
-            "cell_x": geometry.grid_cell(F.col("lon"), width),
-            "cell_y": geometry.grid_cell(F.col("lat"), height),
-        }
-    )
+    def cell(name: str, size: float) -> Column:
+        return F.when(is_finite(name), geometry.grid_cell(F.col(name), size))
+
+    return points.withColumns({"cell_x": cell("lon", width), "cell_y": cell("lat", height)})
 
 
 def _outlines_per_cell(shapes: DataFrame, width: float, height: float) -> DataFrame:
-    """Per cell, the outlines that may reach it, each with the edges that a ray from it may cross.
+    """Per cell, the outlines that reach it, each with the edges that a ray from it may cross.
 
-    West of all its edges at some latitude, a ray crosses an outline an even number of times, so an
-    outline is listed only in the cells between its westernmost and easternmost edge.
+    A cell that no edge of an outline runs through lies wholly inside or outside of it. The outline
+    is then listed with null edges or not at all, so most points need no test.
     """
-    edge = F.col("edge")
-    strips = (
-        _edges(shapes)
-        .where(edge["y1"] < edge["y2"])
-        .withColumn("cell_y", F.explode(geometry.grid_cells(edge["y1"], edge["y2"], height)))
-        .repartition("cell_y")
+    edge, cell_x = F.col("edge"), F.col("cell_x")
+    sliced = _edges(shapes).select(
+        "region",
+        F.struct(
+            edge,
+            geometry.grid_cell(_west_end(edge), width).alias("first_x"),
+            geometry.grid_cell(_east_end(edge), width).alias("last_x"),
+        ).alias("piece"),
+        F.explode(geometry.grid_cells(edge["y1"], edge["y2"], height)).alias("cell_y"),
+    )
+    cells = (
+        spread(sliced, "cell_y")
         .groupBy("cell_y", "region")
         .agg(
-            F.collect_list(edge).alias("edges"),
-            geometry.grid_cells(F.min(_west_end(edge)), F.max(_east_end(edge)), width).alias("xs"),
+            F.collect_list("piece").alias("pieces"),
+            F.sequence(F.min("piece.first_x"), F.max("piece.last_x")).alias("xs"),
         )
+        .withColumn("cell_x", F.explode("xs"))
+        .withColumn("pieces", F.filter("pieces", lambda piece: piece["last_x"] >= cell_x))
     )
-    in_reach = F.filter(
-        "edges", lambda each: geometry.grid_cell(_east_end(each), width) >= F.col("cell_x")
-    )
-    outline = F.struct("region", in_reach.alias("edges"))
-    return (
-        strips.withColumn("cell_x", F.explode("xs"))
-        .groupBy(*_CELL)
-        .agg(F.sort_array(F.collect_list(outline)).alias("outlines"))
-    )
+    edges = F.col("pieces.edge")
+    has_border = F.array_min("pieces.first_x") <= cell_x
+    is_inside = geometry.encloses(edges, (F.col("cell_y") + 0.5) * height, (cell_x + 0.5) * width)
+    outline = F.struct("region", F.when(has_border, edges).alias("edges"))
+    listed = F.collect_list(F.when(has_border | is_inside, outline))
+    return cells.groupBy(*_CELL).agg(F.sort_array(listed).alias("outlines"))
 
 
 class RegionIndex:
@@ -97,8 +100,10 @@ class RegionIndex:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Rows with ``lat`` and ``lon``, plus the columns of their outline; null without one."""
+        lat, lon = F.col("lat"), F.col("lon")
         containing = F.filter(
-            "outlines", lambda each: geometry.encloses(each["edges"], F.col("lat"), F.col("lon"))
+            "outlines",
+            lambda each: each["edges"].isNull() | geometry.encloses(each["edges"], lat, lon),
         )
         near = self._cells.attach(_with_cell(points, *self._cell_size))
         located = near.select(*points.columns, F.get(containing, 0)["region"].alias("region"))

@@ -13,6 +13,7 @@ from postpulse.functions.text import single_line
 from postpulse.functions.times import floor_time, seconds_between, shift_time
 from postpulse.plans.joins import Lookup, join_skewed
 from postpulse.plans.ranking import top_distinct_per_group, top_per_group
+from postpulse.plans.rows import spread
 from postpulse.plans.windows import panes_to_windows, windows_to_panes
 from postpulse.settings import (
     FIVE_MINUTES,
@@ -62,8 +63,8 @@ def top_retweets(
     posts: DataFrame, board: Leaderboard = RETWEET_BOARD, time: str = "created_at"
 ) -> DataFrame:
     """The retweet leaderboard of every window with a pair. One text can take several ranks."""
-    candidates = panes_to_windows(pane_leaders(posts, board, time), board.window)
-    return best_pairs(candidates, "window_end", board.size)
+    leaders = spread(pane_leaders(posts, board, time), "retweet_count", "text")
+    return best_pairs(panes_to_windows(leaders, board.window), "window_end", board.size)
 
 
 def counted_retweets(posts: DataFrame) -> DataFrame:

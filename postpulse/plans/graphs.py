@@ -1,11 +1,11 @@
 """Graph algorithms as repeated joins and aggregations over a table of edges.
 
-No node's neighbours are ever gathered in a list, and lineage is cut by reliable checkpoints.
+No node's neighbours are ever gathered in a list, and lineage is cut by tables in the shared folder.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.plans.joins import join_skewed, with_group_total
@@ -55,67 +55,80 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select("high", "low").union(centres).toDF("node", "component")
 
 
-def _transitions(edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, plus one ``is_own`` row per node.
+def _flow(shares: DataFrame, ranks: DataFrame) -> GroupedData:
+    """Edges with their source's ``rank``, grouped by the node that they lead to."""
+    ranked = join_skewed(shares, ranks.withColumnRenamed("node", "source"), ["source"], "left")
+    return ranked.groupBy(F.col("target").alias("node"))
 
-    The extra rows keep nodes without incoming edges in every step's result, and carry each node's
-    earlier values along without a second join.
-    """
-    shares = with_group_total(edges, ["source"], "weight", "total").select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    own = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    return shares.withColumn("is_own", F.lit(False)).union(own.withColumn("is_own", F.lit(True)))
 
+def _inner_graph(shares: DataFrame, damping: float) -> DataFrame:
+    """The edges between inner nodes, which have both incoming and outgoing edges.
 
-def _pass_rank(transitions: DataFrame, ranks: DataFrame, damping: float, base: float) -> DataFrame:
-    """One step of the power method, keeping each node's ``previous`` and ``start`` ranks."""
-    is_own = F.col("is_own")
-    return (
-        join_skewed(transitions, ranks.withColumnRenamed("node", "source"), ["source"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (base + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-            F.max(F.when(is_own, F.col("rank"))).alias("previous"),
-            F.max(F.when(is_own, F.col("start"))).alias("start"),
-        )
-    )
+    Only their ranks depend on each other. Each also gets a row to itself with no ``share`` and a
+    ``boost``: its own base rank plus what nodes without incoming edges pass on, in base ranks.
+    """
+    senders = shares.select(F.col("source").alias("target")).distinct()
+    receivers = shares.select(F.col("target").alias("source"), F.lit(True).alias("is_inner"))
+    onward = join_skewed(shares, senders, ["target"], "semi")
+    marked = join_skewed(onward, receivers.distinct(), ["source"], "left")
+    outer_share = F.sum(F.when(F.col("is_inner").isNull(), F.col("share")).otherwise(0.0))
+    own = marked.groupBy("target").agg((1 + damping * outer_share).alias("boost"))
+    between = marked.where("is_inner").select("source", "target", "share")
+    return between.unionByName(own.withColumn("source", F.col("target")), allowMissingColumns=True)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``(node, rank)`` for ``(source, target, weight)`` edges; the ranks add up to 1.
+def _inner_ranks(inner: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``(node, rank)`` in base ranks: the solution of ``rank = boost + damping * incoming``.
 
-    Nodes without outgoing edges share their rank among all nodes. The ranks are then proportional
-    to the solution of ``rank = base + damping * incoming`` for any positive ``base``. If one more
-    step changes all nodes by between ``low`` and ``high``, every rank is within a factor of
-    ``(base - low) / (base - high)`` of that solution, so ``tolerance`` is a proven bound on the
-    relative error and no limit on the number of steps is needed.
+    Ranks grow in proportion to the ``base`` that boosts are multiplied by. If one more step changes
+    every node by between ``low`` and ``high`` times its boost, the ranks therefore lie between the
+    exact ones for ``base - high`` and for ``base - low``, which proves the tolerance.
 
     Short cycles make an error that shrinks by exactly ``damping`` per step. One extrapolation
     removes it and halves the number of steps (Haveliwala et al., "Computing PageRank using Power
     Extrapolation", 2003).
     """
-    if not (0 < damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    transitions = staged(_transitions(edges))
-    ranks = transitions.where("is_own").select(
-        F.col("source").alias("node"), F.lit(1.0).alias("rank")
-    )
+    rank, boost, previous = F.col("rank"), F.col("boost"), F.col("previous")
+    incoming = damping * F.coalesce(F.sum(rank * F.col("share")), F.lit(0.0))
+    # A node's row to itself carries its earlier ranks along, which saves a second join per step.
+    carried = [
+        F.max(boost).alias("own_boost"),
+        F.max(F.when(boost.isNotNull(), rank)).alias("previous"),
+        F.max(F.when(boost.isNotNull(), F.col("start"))).alias("start"),
+    ]
+    ranks = inner.where(boost.isNotNull()).select(F.col("source").alias("node"), boost.alias("rank"))
     base = 1 - damping
     for checkpoint_no in count(1):
-        ranks = ranks.select("node", "rank", F.col("rank").alias("start"))
+        ranks = ranks.select("node", rank, rank.alias("start"))
         for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _pass_rank(transitions, ranks, damping, base)
+            ranks = _flow(inner, ranks).agg((base * F.max(boost) + incoming).alias("rank"), *carried)
         ranks = staged(ranks)
-        change = F.col("rank") - F.col("previous")
-        low, high, drift, total = ranks.agg(
-            F.min(change), F.max(change), F.avg(change), F.sum("previous")
-        ).first()
-        if total is None or high - low < tolerance * (base - high):
-            return ranks.select("node", (F.col("previous") / F.lit(total)).alias("rank"))
+        change = (rank - previous) / F.col("own_boost")
+        mean_change = F.sum(rank - previous) / F.sum("own_boost")
+        summary = ranks.agg(F.min(change), F.max(change), mean_change).first()
+        low, high, drift = (value or 0.0 for value in summary)
+        if high - low < tolerance * (base - high):
+            return ranks.select("node", (previous / (base - drift)).alias("rank"))
         # With this base a step keeps the sum of ranks, so the sum itself needn't converge.
         base -= drift
         if checkpoint_no == _EXTRAPOLATE_AT_CHECKPOINT:
             left = damping**_STEPS_PER_CHECKPOINT
-            ranks = ranks.withColumn("rank", (F.col("rank") - left * F.col("start")) / (1 - left))
+            ranks = ranks.withColumn("rank", (rank - left * F.col("start")) / (1 - left))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(node, rank)`` for ``(source, target, weight)`` edges, to a relative error of ``tolerance``.
+
+    Nodes without outgoing edges share their rank among all nodes. As every node gets the same base
+    rank from that and from random jumps, ranks are found as multiples of it and then scaled to 1.
+    """
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
+    share = (F.col("weight") / F.col("total")).alias("share")
+    weighted = with_group_total(edges, ["source"], "weight", "total")
+    shares = staged(weighted.select("source", "target", share))
+    inner_ranks = _inner_ranks(staged(_inner_graph(shares, damping)), damping, tolerance)
+    every_node = shares.union(shares.select("source", "source", F.lit(0.0)).distinct())
+    incoming = F.sum(F.coalesce("rank", F.lit(1.0)) * F.col("share"))
+    ranks = staged(_flow(every_node, inner_ranks).agg((1 + damping * incoming).alias("rank")))
+    return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())

@@ -12,6 +12,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Few but costly rows, shuffled by ``key`` over all cores.
+
+    Adaptive execution sizes partitions by bytes, and would leave such rows to a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with costly ``columns`` computed here and nowhere else.
 

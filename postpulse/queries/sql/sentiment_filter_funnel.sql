@@ -2,6 +2,7 @@
 WITH counts AS (
     SELECT date_trunc('hour', created_at) AS hour_start,
            CASE WHEN lat IS NULL OR lon IS NULL THEN 'no_location'
+                WHEN isnan(lat) OR isnan(lon) THEN 'outside_box'
                 WHEN NOT (lat BETWEEN 25.5 AND 49 AND lon BETWEEN -125 AND -67) THEN 'outside_box'
                 WHEN lang IS DISTINCT FROM 'en' THEN 'not_english'
                 WHEN text IS NULL THEN 'no_text'

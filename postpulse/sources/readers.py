@@ -122,7 +122,7 @@ def stream_posts(
     spark: SparkSession, path: str, source_format: str | None = None, **options: str
 ) -> DataFrame:
     """Flattened posts from the Parquet or JSON files that land at a path."""
-    reader = spark.readStream.schema(schemas.POSTS).options(**options)
+    reader = spark.readStream.schema(schemas.POSTS).options(recursiveFileLookup=True, **options)
     if (source_format or file_format(spark, path)) == "parquet":
         return flatten_posts(reader.parquet(_watchable(spark, path)))
     return flatten_posts(reader.json(_watchable(spark, path), mode="FAILFAST"))
@@ -132,7 +132,7 @@ def stream_feed_lines(
     spark: SparkSession, path: str, source_format: str | None = None, **options: str
 ) -> DataFrame:
     """Feed lines from the files that land at a path. Lines of raw files have no ``line_id``."""
-    reader = spark.readStream.options(**options)
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if (source_format or file_format(spark, path)) == "parquet":
         return reader.schema(schemas.FEED_LINES).parquet(_watchable(spark, path))
     return reader.text(_watchable(spark, path), lineSep="\n").select(

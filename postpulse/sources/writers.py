@@ -1,5 +1,6 @@
 """Writers for job outputs. Each can be repeated after a failure without doubling rows."""
 
+from collections.abc import Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +14,8 @@ STATE_EXPORT_NAME = "state_sentiment.json"
 # The column titles that the map chart expects as the first pair of its data.
 STATE_EXPORT_HEADER = ["State", "Sentiment Score"]
 
+_LAST_BATCH = "_last_batch.json"
+
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Store rows as the Parquet table ``name`` of an output folder and return the stored copy."""
@@ -27,6 +30,24 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.partitionBy(*columns)
 
 
+def append_batch(
+    rows: DataFrame,
+    path: str,
+    batch_id: int,
+    file_format: str = "parquet",
+    partitions: Sequence[str] = (),
+) -> None:
+    """Add one batch of a stateless stream to a table, unless an earlier attempt has finished it.
+
+    Finished files are never written again, so a job that follows the table sees each row once.
+    """
+    spark = rows.sparkSession
+    if files.read_json(spark, path, _LAST_BATCH) != batch_id:
+        numbered = rows.withColumn("batch", F.lit(batch_id))
+        replacing_partitions(numbered, *partitions, "batch").save(path, file_format)
+        files.write_json(spark, path, _LAST_BATCH, batch_id)
+
+
 def replace_days(rows: DataFrame, covered: DataFrame, path: str) -> DataFrame:
     """Store rows in a table divided by ``day``, and return the whole table.
 

@@ -46,9 +46,7 @@ class FeedIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def write(rows: DataFrame, table: str, *partitions: str) -> None:
-            numbered = rows.withColumn("batch", F.lit(batch_id))
-            writer = writers.replacing_partitions(numbered, *partitions, "batch")
-            writer.parquet(f"{self.output}/{table}")
+            writers.append_batch(rows, f"{self.output}/{table}", batch_id, partitions=partitions)
 
         with cached(batch) as parsed:
             posts = feed.nested_posts(parsed).withColumn("day", utc_date("created_at"))

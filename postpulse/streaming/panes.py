@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import instant, micros, next_boundary, shift_time
 from postpulse.operators import hashtags, retweets
+from postpulse.plans.rows import spread
 from postpulse.plans.windows import explode_times
 from postpulse.settings import Leaderboard, SlidingWindow
 from postpulse.sources import files
@@ -85,13 +86,16 @@ def window_ends(spark: SparkSession, ends: Span, slide: timedelta) -> DataFrame:
     return steps.select(F.timestamp_micros("id").alias("window_end"))
 
 
+def _in_reach(panes: DataFrame, window: SlidingWindow, ends: Span) -> DataFrame:
+    """The panes of the windows ``ends``."""
+    return panes.where(Span(ends.first - micros(window.length), ends.last - 1).holds("pane_start"))
+
+
 def _copy_to_windows(panes: DataFrame, window: SlidingWindow, ends: Span) -> DataFrame:
-    """Each pane once for every window among ``ends`` that holds it."""
-    in_reach = Span(ends.first - micros(window.length), ends.last - 1)
+    """Each pane in reach, once for every window among ``ends`` that holds it."""
     first = F.greatest(next_boundary("pane_start", window.slide), instant(ends.first))
     last = F.least(shift_time("pane_start", window.length), instant(ends.last))
-    needed = panes.where(in_reach.holds("pane_start"))
-    return explode_times(needed, "window_end", first, last, window.slide)
+    return explode_times(panes, "window_end", first, last, window.slide)
 
 
 class TagPanes:
@@ -113,7 +117,8 @@ class TagPanes:
 
     def leaders(self, ends: Span) -> DataFrame:
         """The leaderboards of a range of window ends."""
-        copies = _copy_to_windows(self._table.read(), self._board.window, ends)
+        needed = _in_reach(self._table.read(), self._board.window, ends)
+        copies = _copy_to_windows(needed.repartition("tag"), self._board.window, ends)
         counts = copies.groupBy("window_end", "tag").agg(F.sum("n").alias("n"))
         return hashtags.rank_tags(counts, self._board.size)
 
@@ -137,5 +142,6 @@ class RetweetPanes:
 
     def leaders(self, ends: Span) -> DataFrame:
         """The leaderboards of a range of window ends."""
-        copies = _copy_to_windows(self._table.read(), self._board.window, ends)
+        needed = _in_reach(self._table.read(), self._board.window, ends)
+        copies = _copy_to_windows(spread(needed, "retweet_count", "text"), self._board.window, ends)
         return retweets.best_pairs(copies, "window_end", self._board.size)

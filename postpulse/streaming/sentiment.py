@@ -41,7 +41,7 @@ class PostScores(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         points = scoring.score_posts(batch, self._words, "lat", "lon").select("score", "lat", "lon")
-        points.write.mode("overwrite").csv(f"{self.scores}/batch-{batch_id:010d}")
+        writers.append_batch(points, self.scores, batch_id, "csv")
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.SCORE_CSV)

@@ -146,12 +146,12 @@ class TopHashtags(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         late = is_late(self.max_delay)
-        late_table = f"late_posts/batch={batch_id}"
+        late_posts = f"{self.output}/late_posts"
         received, _, _ = concurrently(
             self.spark,
             lambda: panes.time_span(batch, "received_at"),
             lambda: self._tags.add(batch_id, batch.where(~late), "created_at"),
-            lambda: writers.write_table(batch.where(late), self.output, late_table),
+            lambda: writers.append_batch(batch.where(late), late_posts, batch_id),
         )
         if received is None:
             return

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -22,6 +24,19 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str | Path, name: str, select: str = "SELECT * FROM t") -> list[tuple]:
+    """The rows of a SELECT over ``t``, the result of the SQL statement ``name``."""
+    query = f"WITH t AS ({statement(name)}) {select}"
+    return rows_of(database(data_dir).sql(query).to_arrow_table())
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
@@ -65,6 +80,7 @@ def assert_rows(actual: Any, expected: Any) -> None:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of the SQL statement ``name``."""
     expected = database(data_dir).sql(statement(name)).to_arrow_table()
+    assert expected.num_rows > 0, "an empty result proves nothing"
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]

@@ -35,7 +35,7 @@ from postpulse.settings import (
 )
 from postpulse.sources import files, writers
 from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
-from postpulse.streaming.job import StreamJob, StreamOptions, run_until
+from postpulse.streaming.job import StreamJob, StreamOptions, request_stop, run_until_stopped
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
@@ -60,7 +60,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "retweet-pickup": retweets.RetweetPickup,
     "retweet-milestones": retweets.RetweetMilestones,
 }
-BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
+BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "export-states": state_means.export_from_outlines,
     "export-states-from-addresses": state_means.export_from_addresses,
     "build-word-table": word_table.build_word_table,
@@ -77,6 +77,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "forecast-hashtags": training.forecast_hashtags,
     "learn-word-table": training.learn_word_table,
     "query": run_query,
+    "stop": request_stop,
 }
 
 
@@ -172,14 +173,14 @@ def _take(arguments: dict[str, Any], *names: str) -> dict[str, Any]:
 
 
 def _run_stream(job: StreamJob, options: StreamOptions) -> None:
-    """Run until SIGINT or SIGTERM, which let the batch in progress finish."""
+    """Run until SIGINT, SIGTERM or a stop request, which all let the batch in progress finish."""
     stop_requested = Event()
     earlier = {
         number: signal.signal(number, lambda *_: stop_requested.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        run_until(job.start(options), stop_requested)
+        run_until_stopped(job, options, stop_requested.is_set)
     finally:
         for number, handler in earlier.items():
             signal.signal(number, handler)

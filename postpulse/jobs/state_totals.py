@@ -60,7 +60,8 @@ class StateTotals:
             raise ValueError(f"cannot load {day}, because the later day {loaded[-1]} is loaded")
         todays = lines.where(_written_between(day, day + DAY))
         folder = f"load_date={day}"
-        writers.write_table(score_lines.malformed_lines(todays), self.output, f"quarantine/{folder}")
+        malformed = score_lines.malformed_lines(todays)
+        writers.write_table(malformed, self.output, f"quarantine/{folder}")
         new = states.in_states(score_lines.points(todays)).select(
             "state_code",
             F.lit(1).alias("n_new"),

@@ -55,7 +55,7 @@ def classify_states(
 
 
 def suggest_hashtags(spark: SparkSession, posts: str, output: str) -> DataFrame:
-    """Learn which words go with which hashtags and suggest three for the last three hours' posts."""
+    """Learn which words go with which hashtags and suggest three for each recent post."""
     files.check_paths(spark, output, posts=posts)
     history = readers.read_posts(spark, posts)
     is_early = classifiers.is_before_test_period(history)

@@ -26,7 +26,7 @@ TEST_PERIOD = timedelta(hours=3)
 
 
 def is_before_test_period(posts: DataFrame, test_period: timedelta = TEST_PERIOD) -> Column:
-    """Whether a post was made before the last ``test_period`` of the accounts' own English posts."""
+    """Whether a post was made before the last ``test_period`` of the own English posts."""
     own = first_deliveries(posts, "created_at", where=is_own_english_text())
     latest = own.agg(F.unix_micros(F.max("created_at"))).first()[0] or 0
     return F.col("created_at") < instant(latest - micros(test_period))

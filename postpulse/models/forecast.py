@@ -19,6 +19,8 @@ from postpulse.settings import FIVE_MINUTES, HASHTAG_BOARD
 SMOOTHING_RATES = (0.05, 0.1, 0.2, 0.35, 0.6, 1.0)
 # Even at the slowest rate, counts older than this weigh less than a thousandth.
 MEMORY_PERIODS = 144
+# A level never trails the last count by more than chance explains, so it jumps with a burst.
+NOISE_DEVIATIONS = 2.0
 ERROR_DECAY = 0.85
 # A level with twice the error of another gets an eighth of its say.
 ERROR_POWER = 3
@@ -28,13 +30,15 @@ def _smooth(counts: Column, rate: Column) -> Column:
     """The ``level`` after a series of counts, and the fading sum of its squared ``error``."""
 
     def update(state: Column, count: Column) -> Column:
-        miss = count - state["level"]
+        miss, noise = count - state["level"], NOISE_DEVIATIONS * F.sqrt(count + 1)
+        lag = F.least(F.greatest((1 - rate) * miss, -noise), noise)
         return F.struct(
-            (state["level"] + rate * miss).alias("level"),
+            (count - lag).alias("level"),
             (ERROR_DECAY * state["error"] + miss * miss).alias("error"),
         )
 
-    return F.aggregate(counts, F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("error")), update)
+    start = F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("error"))
+    return F.aggregate(counts, start, update)
 
 
 def backtest(

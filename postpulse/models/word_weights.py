@@ -35,8 +35,8 @@ def _solve(cells: DataFrame, words: Lookup, penalty: float, tolerance: float) ->
     )
     last_progress, step = math.inf, 1.0
     for _ in range(MAX_STEPS):
-        probed = words.with_values(state.select("word", probe.alias("probe"))).attach(cells, "inner")
-        shared = probed.select(
+        probes = words.with_values(state.select("word", probe.alias("probe")))
+        shared = probes.attach(cells, "inner").select(
             "word", F.sum("probe").over(Window.partitionBy("post_id")).alias("shared")
         )
         state = checkpointed(

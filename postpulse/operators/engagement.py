@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text
-from postpulse.functions.numbers import polarity, snap_to_zero
+from postpulse.functions.numbers import polarity
 from postpulse.functions.times import floor_time
 from postpulse.operators import hashtags, scoring
 from postpulse.operators.posts import first_deliveries, has_text_in, is_own_english_text

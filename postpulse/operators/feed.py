@@ -56,14 +56,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     notice = {"deleted_id": F.col("json.delete.status.id"), "n_withheld": F.col("json.limit.track")}
     parsed = lines.withColumn("json", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
     typed = evaluate_once(parsed.withColumns(post | notice).drop("json"), *post, *notice)
-    is_complete = (
-        F.col("post_id").isNotNull() & F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
-    )
+    has_ids = F.col("post_id").isNotNull() & F.col("user_id").isNotNull()
     kind = (
         F.when(F.col("payload").rlike(r"\A[ \t\r\n]*+\z"), "blank")
         .when(F.col("deleted_id").isNotNull(), "delete")
         .when(F.col("n_withheld").isNotNull(), "limit")
-        .when(is_complete, "post")
+        .when(has_ids & F.col("created_at").isNotNull(), "post")
         .otherwise("invalid")
     )
     values = {name: F.when(F.col("kind") == "post", F.col(name)) for name in post}

@@ -51,7 +51,5 @@ def rated_posts(posts: DataFrame, labels: DataFrame, where: Column | None = None
     """First deliveries that have a ``text`` and a decided rating: ``label`` and ``held_out``."""
     decided = labels.where(F.col("label").isin(*POLARITIES))
     has_text = F.col("text").isNotNull()
-    rated = posts.join(decided, "post_id")
-    return first_deliveries(
-        rated, "text", "label", "held_out", where=has_text if where is None else has_text & where
-    )
+    first = first_deliveries(posts, "text", where=has_text if where is None else has_text & where)
+    return first.join(decided, "post_id")

@@ -45,7 +45,8 @@ def distinct_pairs_per_window(
 def best_pairs(pairs: DataFrame, group: str, size: int) -> DataFrame:
     """The ``size`` different pairs with the highest counts per group; ties go by text."""
     order = [F.desc("retweet_count"), F.col("text")]
-    best = top_distinct_per_group(pairs.select(group, "retweet_count", "text"), [group], order, size)
+    candidates = pairs.select(group, "retweet_count", "text")
+    best = top_distinct_per_group(candidates, [group], order, size)
     return best.select(group, "rank", "retweet_count", "text")
 
 

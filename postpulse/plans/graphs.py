@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from postpulse.plans.joins import join_skewed, with_group_total
+from postpulse.plans.joins import has_hot_key, join_skewed, with_group_total
 from postpulse.plans.workspace import staged
 
 _STEPS_PER_CHECKPOINT = 6
@@ -19,7 +19,7 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _star_steps(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step; ``moved`` marks the links that they changed."""
     hooked = join_skewed(links, _least_neighbours(links, "low"), ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
@@ -50,14 +50,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not links.where("moved").isEmpty():
-        links = staged(_contract(links))
+        links = staged(_star_steps(links))
     centres = links.select("low").distinct().select(F.col("low").alias("high"), "low")
     return links.select("high", "low").union(centres).toDF("node", "component")
 
 
-def _flow(shares: DataFrame, ranks: DataFrame) -> GroupedData:
+def _flow(shares: DataFrame, ranks: DataFrame, is_skewed: bool = True) -> GroupedData:
     """Edges with their source's ``rank``, grouped by the node that they lead to."""
-    ranked = join_skewed(shares, ranks.withColumnRenamed("node", "source"), ["source"], "left")
+    senders = ranks.withColumnRenamed("node", "source")
+    if is_skewed:
+        ranked = join_skewed(shares, senders, ["source"], "left")
+    else:
+        ranked = shares.join(senders, "source", "left")
     return ranked.groupBy(F.col("target").alias("node"))
 
 
@@ -96,12 +100,14 @@ def _inner_ranks(inner: DataFrame, damping: float, tolerance: float) -> DataFram
         F.max(F.when(boost.isNotNull(), rank)).alias("previous"),
         F.max(F.when(boost.isNotNull(), F.col("start"))).alias("start"),
     ]
-    ranks = inner.where(boost.isNotNull()).select(F.col("source").alias("node"), boost.alias("rank"))
+    ranks = inner.where(boost.isNotNull()).select("source", "boost").toDF("node", "rank")
+    is_skewed = has_hot_key(inner, ["source"])
     base = 1 - damping
     for checkpoint_no in count(1):
         ranks = ranks.select("node", rank, rank.alias("start"))
+        next_rank = (base * F.max(boost) + incoming).alias("rank")
         for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _flow(inner, ranks).agg((base * F.max(boost) + incoming).alias("rank"), *carried)
+            ranks = _flow(inner, ranks, is_skewed).agg(next_rank, *carried)
         ranks = staged(ranks)
         change = (rank - previous) / F.col("own_boost")
         mean_change = F.sum(rank - previous) / F.sum("own_boost")
@@ -117,7 +123,7 @@ def _inner_ranks(inner: DataFrame, damping: float, tolerance: float) -> DataFram
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``(node, rank)`` for ``(source, target, weight)`` edges, to a relative error of ``tolerance``.
+    """``(node, rank)`` for ``(source, target, weight)`` edges, within a relative ``tolerance``.
 
     Nodes without outgoing edges share their rank among all nodes. As every node gets the same base
     rank from that and from random jumps, ranks are found as multiples of it and then scaled to 1.

@@ -13,6 +13,8 @@ from postpulse.plans.workspace import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.postpulse.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 32
+# One task gets through this many narrow rows in a few seconds.
+MAX_ROWS_PER_KEY = 1_000_000
 _SLOT_BYTES = 8
 
 
@@ -73,16 +75,21 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> bool:
+    """Whether any key has more than ``max_rows`` rows."""
+    return not rows.groupBy(*key).count().where(F.col("count") > max_rows).isEmpty()
+
+
 def join_skewed(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows that may have hot keys to a table, with few rows per key, that grows with them.
 
     Adaptive execution splits an oversized join partition over several tasks, but only if both
-    sides come straight out of a shuffle. A table that was just grouped by the key would skip that
-    shuffle and so tie each hot key to one task; giving it fresh key columns prevents this.
+    sides come straight out of a shuffle and the next step doesn't rely on the join's partitioning.
+    Fresh key columns before and after the join ensure both.
     """
-    return rows.join(evaluate_once(table, *key), list(key), how)
+    return evaluate_once(rows.join(evaluate_once(table, *key), list(key), how), *key)
 
 
 def with_group_total(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,10 +7,9 @@ narrowed to the values around its middle by counting, and only those are sorted.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.plans.joins import Lookup
+from postpulse.plans.joins import MAX_ROWS_PER_KEY, Lookup, has_hot_key
 from postpulse.plans.workspace import staged
 
-MAX_SORTED_VALUES = 1_000_000
 _BUCKETS = 64
 
 
@@ -58,7 +57,7 @@ def exact_medians(
     group: str,
     value: str,
     weight: str | None = None,
-    max_sorted: int = MAX_SORTED_VALUES,
+    max_sorted: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """``(group, median)`` over non-null values; an even number averages the middle two.
 
@@ -72,6 +71,6 @@ def exact_medians(
         .groupBy(group, F.col(value).cast("double").alias("value"))
         .agg(F.sum(weight or F.lit(1)).alias("n"))
     )
-    while not counts.groupBy(group).count().where(F.col("count") > max_sorted).isEmpty():
+    while has_hot_key(counts, [group], max_sorted):
         counts = staged(_narrow(counts, group))
     return _middle_rows(counts, group, "value").groupBy(group).agg(F.avg("value").alias("median"))

@@ -66,7 +66,7 @@ def stream_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map export made in two runs: the scoring job writes CSV files, the state job reads them."""
+    """The map export that the state job makes of the CSV files written by the scoring job."""
     posts, lexicon = table_path(data_dir, "posts"), table_path(data_dir, "lexicon_lines")
     scorer = sentiment.PostScores(spark, posts, lexicon, scratch_folder(spark, "scores"))
     scorer.catch_up()

@@ -54,15 +54,13 @@ def replace_days(rows: DataFrame, covered: DataFrame, path: str) -> DataFrame:
     Every ``day`` in ``covered`` is replaced, so one that ``rows`` lack is left empty.
     """
     spark = rows.sparkSession
-    data_files = f"{path}/day=*/part-*"
-    earlier = set(files.matching(spark, data_files))
+    stored = {basename(folder): folder for folder in files.matching(spark, f"{path}/day=*")}
+    names = {f"day={row.day}" for row in covered.distinct().collect()} if stored else set()
+    old_files = [files.first_data_file(spark, stored[name]) for name in names & stored.keys()]
     replacing_partitions(rows, "day").parquet(path)
-    untouched = {dirname(file) for file in earlier.intersection(files.matching(spark, data_files))}
-    if untouched:
-        names = {f"day={row.day}" for row in covered.distinct().collect()}
-        for folder in untouched:
-            if basename(folder) in names:
-                rows.drop("day").limit(0).write.mode("overwrite").parquet(folder)
+    for file in old_files:
+        if file and files.is_file(spark, file):
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(dirname(file))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -68,6 +68,9 @@ class HashtagSessions(StreamJob):
             ["last_at", "tag"],
         )
 
+    def parameters(self) -> tuple:
+        return (self.gap,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return may_have_tags(rows).select("created_at", "text")
 

@@ -6,9 +6,10 @@ attempt replaces the first.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from threading import Event
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,9 @@ from postpulse.functions.times import interval_text
 from postpulse.settings import MINUTE
 from postpulse.sources import files, readers
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.5
+_STOP_REQUESTS = "_stop_requests"
+_PARAMETERS = "_parameters.json"
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def parameters(self) -> tuple:
+        """The settings that stored results depend on, which a restart must therefore keep."""
+        return ()
+
+    def _claim_output(self) -> None:
+        description = f"{type(self).__name__}{self.parameters()!r}"
+        earlier = files.read_json(self.spark, self.output, _PARAMETERS)
+        if earlier is None:
+            files.write_json(self.spark, self.output, _PARAMETERS, description)
+        elif earlier != description:
+            raise ValueError(f"{self.output} belongs to {earlier}; choose another output folder")
+
     def start(self, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start the job, or resume it where an earlier run on the same output stopped."""
+        self._claim_output()
         if options.max_files is None:
             limit = {"maxBytesPerTrigger": str(options.max_bytes)}
         else:
@@ -102,9 +118,27 @@ def stop_gracefully(query: StreamingQuery) -> None:
     query.stop()
 
 
-def run_until(query: StreamingQuery, stop_requested: Event) -> None:
-    """Wait until the query ends or a stop is requested. Raises the error of a failed query."""
+def request_stop(spark: SparkSession, output: str) -> None:
+    """Ask the streaming job that writes to an output folder to finish its batch and stop.
+
+    The request is a mark in that folder, so any machine can make it. Later runs ignore it.
+    """
+    if files.read_json(spark, output, _PARAMETERS) is None:
+        raise ValueError(f"no streaming job writes to {output}")
+    files.make_folder(spark, f"{output}/{_STOP_REQUESTS}/{uuid4().hex}")
+
+
+def run_until_stopped(
+    job: StreamJob, options: StreamOptions, is_interrupted: Callable[[], bool] = lambda: False
+) -> None:
+    """Run a job until it ends, is interrupted or gets a ``request_stop``; raise if it fails."""
+
+    def requests() -> list[str]:
+        return files.matching(job.spark, f"{job.output}/{_STOP_REQUESTS}/*")
+
+    answered = requests()
+    query = job.start(options)
     while not query.awaitTermination(_POLL_SECONDS):
-        if stop_requested.is_set():
+        if is_interrupted() or requests() != answered:
             stop_gracefully(query)
             return

@@ -18,7 +18,7 @@ from postpulse.settings import Leaderboard, SlidingWindow
 from postpulse.sources import files
 from postpulse.sources.keyed_table import KeyedTable
 
-_PROGRESS = "_progress.json"
+_PROGRESS_FILES = ("_progress_a.json", "_progress_b.json")
 
 
 class Span(NamedTuple):
@@ -57,15 +57,16 @@ def boundary_after(time: int, slide: timedelta) -> int:
 def record_progress(spark: SparkSession, output: str, batch_id: int, batch: Span) -> Span:
     """Note the time range of a batch, and return that of the batches before it.
 
-    The first batch gets its own range back. A second attempt gets the same answer as the first.
+    The first batch gets its own range back. Two files take turns, and the one that a batch builds
+    on is left alone, so a second attempt gets the same answer as the first.
     """
-    stored = files.read_json(spark, output, _PROGRESS)
-    earlier = batch
-    if stored:
-        earlier = Span(*stored["before" if stored["batch_id"] == batch_id else "after"])
-    after = Span(min(earlier.first, batch.first), max(earlier.last, batch.last))
-    progress = {"batch_id": batch_id, "before": earlier, "after": after}
-    files.write_json(spark, output, _PROGRESS, progress)
+    notes = [(files.read_json(spark, output, name), name) for name in _PROGRESS_FILES]
+    usable = [(note, name) for note, name in notes if note and note["batch_id"] < batch_id]
+    note, kept = max(usable, key=lambda pair: pair[0]["batch_id"], default=(None, None))
+    earlier = Span(*note["seen"]) if note else batch
+    seen = Span(min(earlier.first, batch.first), max(earlier.last, batch.last))
+    free = next(name for name in _PROGRESS_FILES if name != kept)
+    files.write_json(spark, output, free, {"batch_id": batch_id, "seen": seen})
     return earlier
 
 

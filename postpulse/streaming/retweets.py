@@ -44,6 +44,9 @@ class RetweetPickup(StreamJob):
             ["post_id", "thread_id"],
         )
 
+    def parameters(self) -> tuple:
+        return (self.horizon,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         threaded = rows.withColumn("thread_id", F.coalesce("original_post_id", "post_id"))
         return threaded.select(*self._threads.columns)
@@ -59,8 +62,9 @@ class RetweetPickup(StreamJob):
         counts = retweets.pickup(
             touched.where(is_original), touched.where(~is_original), self.horizon
         )
-        were_retweets = replaced.where(is_original).join(fresh.where(~is_original), "post_id", "semi")
-        self.table.upsert(batch_id, counts, were_retweets)
+        # An earlier delivery can show that a stored original was a retweet after all.
+        demoted = replaced.where(is_original).join(fresh.where(~is_original), "post_id", "semi")
+        self.table.upsert(batch_id, counts, demoted)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.times import floor_time, shift_time
+from postpulse.functions.times import floor_time, micros, shift_time
 from postpulse.jobs import lookups
 from postpulse.operators import scoring, state_sentiment
 from postpulse.operators.posts import mappable_posts
@@ -14,6 +14,7 @@ from postpulse.settings import ENGLISH, HOUR, MAINLAND, BoundingBox
 from postpulse.sources import files, writers
 from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.panes import Span, time_span
 
 
 class PostScores(StreamJob):
@@ -110,7 +111,11 @@ class SentimentAlerts(_StateJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpointed(batch)
-        stored = self.table.read(before=batch_id).select(*changed.columns)
+        span = time_span(changed, "hour_start")
+        if span is None:
+            return
+        around = Span(span.first - micros(HOUR), span.last + micros(HOUR)).holds("hour_start")
+        stored = self.table.read(before=batch_id).where(around).select(*changed.columns)
         versions = changed.withColumn("age", F.lit(0)).union(stored.withColumn("age", F.lit(1)))
         hours = state_sentiment.hourly_swings(first_per_group(versions, self.table_key, ["age"]))
         and_next = F.explode(F.array("hour_start", shift_time("hour_start", HOUR)))

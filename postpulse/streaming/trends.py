@@ -52,6 +52,9 @@ class TrendReport(StreamJob):
         self._tags = TagPanes(spark, output, report.hashtags)
         self._retweets = RetweetPanes(spark, output, report.retweets)
 
+    def parameters(self) -> tuple:
+        return (self.report,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select("received_at", "text", "retweet_count")
 
@@ -100,6 +103,9 @@ class TopRetweets(StreamJob):
         self.table = KeyedTable(spark, f"{output}/top_retweets", _TOP_RETWEETS, _PLACE)
         self._retweets = RetweetPanes(spark, output, board)
 
+    def parameters(self) -> tuple:
+        return (self.board,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select("created_at", "text", "retweet_count")
 
@@ -141,6 +147,9 @@ class TopHashtags(StreamJob):
         self.table = KeyedTable(spark, f"{output}/top_hashtags", _TOP_HASHTAGS, _PLACE)
         self._tags = TagPanes(spark, output, board)
 
+    def parameters(self) -> tuple:
+        return (self.board, self.max_delay)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select("post_id", "created_at", "received_at", "user_id", "text")
 
@@ -188,6 +197,9 @@ class TopHashtagsByArrival(StreamJob):
         self.disorder = disorder
         self.table = KeyedTable(spark, f"{output}/top_hashtags", _TOP_HASHTAGS, _PLACE)
 
+    def parameters(self) -> tuple:
+        return (self.board,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         window = self.board.window
         sliding = F.window("window", interval_text(window.length), interval_text(window.slide))

@@ -15,6 +15,7 @@ WORDS = ["good", "bad", "fine", "day", "dull", "Good", "not", "never", "slang",
 TAGS = ["#a", "#A", "#b", "#c", "#d", "#", "#a#b", "#a!", "#é", "#\uff5a", "#🙂", "#b\r", "x#a"]
 NOISE = ["RT", "éRT", "RT_", "@Ann", "@ann", "it's", "http://X.co/1", "ftp://y.org:21", "file:///z"]
 SEPARATORS = [" "] * 8 + ["  ", ",", ".", ":", "\n", "\t", "\r", "-", "\u00a0"]
+COUNTS = [0, 7, 100, 1000, 2**31 - 1, None]
 LATITUDES = [25.5, 30.0, 31.0, 32.25, 33.0, 33.5, 35.0, 36.0, 40.0, 40.3, 49.0]
 LONGITUDES = [-125.0, -110.2, -110.0, -108.0, -107.5, -105.0, -102.0, -100.0, -96.0, -95.0, -89.9]
 BAD_PLACES = [(None, -100.0), (33.0, None), (math.nan, -100.0), (33.0, math.inf), (0.0, -0.0)]
@@ -46,7 +47,15 @@ BROKEN_LEXICON = [
     "a\t1\t0.5\t0\t",
 ]
 BROKEN_SCORES = ["", "score,lat,lon", "1,2", "NaN,33,-105", "1,91,0", "1e999,0,0", "1,33,-105\n"]
-BROKEN_FEED = ["", " \r", "null", "[]", "<html>", '{"id":1,"user":{"id":', '{"limit":{"track":"3"}}']
+BROKEN_FEED = [
+    "",
+    " \r",
+    "null",
+    "[]",
+    "<html>",
+    '{"id":1,"user":{"id":',
+    '{"limit":{"track":"3"}}',
+]
 
 
 def _text(random: Random) -> str | None:
@@ -73,7 +82,7 @@ def _delivery(random: Random, post_id: int) -> dict:
         received_at=at(minute, delay),
         user_id=user_id,
         lang=random.choice(["en"] * 12 + ["EN", "es", "und", "", None]),
-        retweeted_status=(random.choice([0, 7, 100, 1000, 2**31 - 1, None]),) if is_retweet else None,
+        retweeted_status=(random.choice(COUNTS),) if is_retweet else None,
         original_post_id=random.choice([3, 3, None, *range(40)]) if is_retweet else None,
         original_user_id=random.choice([None, *range(1, 14)]) if is_retweet else None,
     )
@@ -99,7 +108,9 @@ def _payload(random: Random) -> str:
         "user": random.choice([{"id": 4}] * 9 + ["ann", {}]),
         "text": random.choice([_text(random)] * 4 + [12, {"a": 1}]),
         "lang": random.choice(["en", None, True]),
-        "geo": random.choice([None, "here", {"latitude": 33, "longitude": "1"}, {"longitude": 0.5}]),
+        "geo": random.choice(
+            [None, "here", {"latitude": 33, "longitude": "1"}, {"longitude": 0.5}]
+        ),
         "retweeted_status": random.choice([None, {"retweet_count": 5}, {"retweet_count": 2**31}]),
     }
     delete = {"delete": {"status": {"id": random.randrange(520)}}}
@@ -143,7 +154,8 @@ def tables() -> dict[str, list]:
             *((-n, at() + timedelta(days=9), line) for n, line in enumerate(BROKEN_SCORES, 1)),
         ],
         "geocoder_replies": [
-            (n, at(random.randrange(3)), *random.choice(spots), _address(random)) for n in range(150)
+            (n, at(random.randrange(3)), *random.choice(spots), _address(random))
+            for n in range(150)
         ],
         "state_shapes": SHAPES,
         "state_codes": CODES,

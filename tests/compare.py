@@ -54,7 +54,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence[Any]]) -> list[tupl
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        # The odd offset keeps round numbers, which are common, away from a rounding boundary.
+        # The odd offset keeps short decimals, which are common, away from a rounding boundary.
         return exact, [round(value + 1.234e-8, 6) for value in row if isinstance(value, float)]
 
     return sorted(map(_plain, result), key=order)

@@ -156,4 +156,5 @@ def test_the_backfill_files_blocks_in_order_and_replaces_single_dates(spark, pat
     earlier = data_files(tmp_path)
     backfill_trend_reports(spark, paths["posts"], str(tmp_path), dates=days[1:])
     assert list(map(text_of, days)) == expected
-    assert [file.parent.name for file in earlier & data_files(tmp_path)] == ["report_date=2024-11-02"]
+    (untouched,) = earlier & data_files(tmp_path)
+    assert untouched.parent.name == "report_date=2024-11-02"

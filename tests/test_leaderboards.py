@@ -33,7 +33,9 @@ def test_one_text_can_fill_several_ranks_for_300_minutes(spark):
 @example(slide=2, extra=5, size=2)
 def test_panes_give_the_same_boards_as_whole_windows(spark, slide, extra, size):
     random, length = Random(slide + extra), slide + extra
-    seen = [(random.randrange(80) / 4, random.choice("abcde"), random.randrange(6)) for _ in range(99)]
+    seen = [
+        (random.randrange(80) / 4, random.choice("abcde"), random.randrange(6)) for _ in range(99)
+    ]
     rows = posts(spark, *(post(f"#{t}", m, retweets=n) for m, t, n in seen)).repartition(5)
     board = Leaderboard(SlidingWindow(length * MINUTE, slide * MINUTE), size)
     top_tags, top_pairs = [], []

@@ -75,10 +75,12 @@ def test_the_state_classifier_labels_the_posts_it_did_not_see(
     spark, request, tmp_path, folder, min_gain
 ):
     data_dir = request.getfixturevalue(folder)
-    source, shapes, codes = (table_path(data_dir, t) for t in ("posts", "state_shapes", "state_codes"))
+    names = ("posts", "state_shapes", "state_codes")
+    source, shapes, codes = (table_path(data_dir, name) for name in names)
     rows = rows_of(training.classify_states(spark, source, shapes, str(tmp_path), codes))
-    own = sql_rows(data_dir, "deliveries", f"SELECT post_id, created_at, text FROM t WHERE {OWN_ENGLISH}")
-    truth = dict(sql_rows(data_dir, "state_posts", f"SELECT post_id, state_code FROM t WHERE {OWN_ENGLISH}"))
+    from_own = f"FROM t WHERE {OWN_ENGLISH}"
+    own = sql_rows(data_dir, "deliveries", f"SELECT post_id, created_at, text {from_own}")
+    truth = dict(sql_rows(data_dir, "state_posts", f"SELECT post_id, state_code {from_own}"))
     cutoff = max(row[1] for row in own) - timedelta(hours=3)
     assert [row[0] for row in rows] == [r[0] for r in own if r[0] not in truth or r[1] >= cutoff]
     assert_depends_on_text_alone({r[0]: r[1:] for r in rows}, {r[0]: r[2] for r in own})
@@ -134,7 +136,8 @@ def test_word_weights_solve_the_ridge_equations(spark, request, folder):
 
 
 def test_forecasts_beat_repeating_the_last_count(spark, sample_dir, tmp_path):
-    rows = rows_of(training.forecast_hashtags(spark, table_path(sample_dir, "posts"), str(tmp_path)))
+    source = table_path(sample_dir, "posts")
+    rows = rows_of(training.forecast_hashtags(spark, source, str(tmp_path)))
     periods = "SELECT tag, time_bucket(INTERVAL 5 MINUTE, created_at), count(*) FROM t GROUP BY ALL"
     counts = Counter({row[:2]: row[2] for row in sql_rows(sample_dir, "tag_uses", periods)})
     assert len(rows) == 25 * 36
@@ -146,6 +149,12 @@ def test_forecasts_beat_repeating_the_last_count(spark, sample_dir, tmp_path):
     assert evaluation(tmp_path) == pytest.approx(expected)
 
 
+def test_forecasts_keep_up_with_a_burst_that_dwarfs_the_noise(spark):
+    rows = [post("#a " * (3000 if 10 <= period < 16 else 50), 5 * period) for period in range(24)]
+    errors = forecast.errors(forecast.backtest(posts(spark, *rows), test_periods=18)).first()
+    assert errors.squared_error <= 1.01 * errors.baseline_squared_error
+
+
 def test_a_forecast_does_not_see_its_own_period(spark):
     history = [post("#a " * (1 + period % 3), 5 * period) for period in range(8)]
     calm, surged = (
@@ -156,7 +165,8 @@ def test_a_forecast_does_not_see_its_own_period(spark):
 
 
 def test_markers_are_nearest_centers_and_beat_the_grid(spark, sample_dir):
-    in_box = "SELECT lon, lat, score FROM t WHERE lat BETWEEN 25.5 AND 49 AND lon BETWEEN -125 AND -67"
+    in_box = """SELECT lon, lat, score FROM t
+                WHERE lat BETWEEN 25.5 AND 49 AND lon BETWEEN -125 AND -67"""
     points = np.array(sql_rows(sample_dir, "score_lines_load", in_box))
     places, scores = points[:, :2], points[:, 2]
     found = sorted(QUERIES["map_marker_clusters"](spark, sample_dir).collect())

@@ -102,7 +102,8 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     matrix /= matrix.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * matrix.T, np.full(size, 0.15 / size))
     edges = [(*edge, weight) for edge, weight in weights.items()]
-    ranks = dict(graphs.page_rank(frame(spark, edges, "source int, target int, weight int")).collect())
+    graph = frame(spark, edges, "source int, target int, weight int")
+    ranks = dict(graphs.page_rank(graph).collect())
     assert [ranks[node] for node in range(size)] == pytest.approx(list(exact), rel=1e-3)
     assert sum(ranks.values()) == pytest.approx(1, abs=1e-12)
 

@@ -83,7 +83,7 @@ def test_the_grid_agrees_with_testing_every_edge(spark, cell_size):
 
 
 def test_the_nearest_outline_is_measured_to_edges_and_ties_go_to_the_lowest_id(spark):
-    shapes = [shape(2, "West", rectangle(0, 0, 10, 10)), shape(1, "East", rectangle(10.6, 0, 20, 9))]
+    shapes = [shape(2, "A", rectangle(0, 0, 10, 10)), shape(1, "B", rectangle(10.6, 0, 20, 9))]
     cases = [(5.0, -0.5, 2, 0.5), (10.3, 5.0, 1, 0.3), (10.2, 5.0, 2, 0.2), (-0.15, -0.2, 2, 0.25)]
     points = frame(spark, [*(case[:2] for case in cases), (-0.4, -0.4)], POINTS)
     nearest = regions.nearest_regions(points, frame(spark, shapes, schemas.STATE_SHAPES))

@@ -5,7 +5,6 @@ import os
 import time
 from datetime import timedelta
 from pathlib import Path
-from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +14,10 @@ from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.queries.tables import table_path
 from postpulse.sources import readers
 from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
-from postpulse.streaming.job import StreamOptions, stop_gracefully
+from postpulse.streaming.job import StreamOptions, request_stop, run_until_stopped
 from tests import awkward
 from tests.builders import at, data_folder, parquet, post
-from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 ONE_FILE = StreamOptions(max_files=1)
 LOOKUPS = {"lexicon": "lexicon_lines", "shapes": "state_shapes", "codes": "state_codes"}
@@ -120,7 +119,8 @@ def test_a_feed_in_arrival_order_appends_each_row_once(spark, source, build, awk
 
 
 def test_only_rows_over_ten_minutes_late_go_to_the_side_output(spark, source, build, tmp_path):
-    in_time, late = post("#kept", 0, received_at=at(10)), post("#late", 0, received_at=at(10, 0.001))
+    in_time = post("#kept", 0, received_at=at(10))
+    late = post("#late", 0, received_at=at(10, 0.001))
     land(source, [in_time, late, post("", 11)])
     assert_rows(build(trends.TopHashtags).catch_up(), [(at(1), 1, "kept", 1)])
     assert_rows(spark.read.parquet(str(tmp_path / "out/late_posts")).select("text"), [("#late",)])
@@ -167,23 +167,29 @@ def test_ingested_lines_land_once_and_feed_the_other_jobs(
     assert "<html>" in {row.payload for row in quarantined.collect()}
 
 
-def test_a_graceful_stop_commits_the_batch_in_progress(source, build, tmp_path):
-    land(source, [post("good", place=(36.0, -105.0))])
-    job, writing = build(sentiment.PostScores, ["lexicon"]), Event()
+def test_a_stop_request_lets_the_batch_in_progress_commit(spark, source, build, tmp_path):
+    job = build(sentiment.PostScores, ["lexicon"])
     write_batch = job.write_batch
 
-    def write_slowly(batch, batch_id):
-        writing.set()
-        time.sleep(1)
+    def write_after_a_request(batch, batch_id):
+        request_stop(spark, job.output)
+        time.sleep(1.5)
         write_batch(batch, batch_id)
 
-    job.write_batch = write_slowly
-    query = job.start(StreamOptions(interval=timedelta(seconds=1)))
-    assert writing.wait(60)
-    stop_gracefully(query)
-    assert not query.isActive and query.exception() is None
-    assert (tmp_path / "out/_checkpoint/commits/0").exists()
-    assert job.result().count() == 1
+    job.write_batch = write_after_a_request
+    for run in range(2):
+        land(source, [post("good", place=(36.0, -105.0))])
+        run_until_stopped(job, StreamOptions(interval=timedelta(seconds=1)))
+        assert spark.streams.active == []
+        assert (tmp_path / f"out/_checkpoint/commits/{run}").exists()
+        assert job.result().count() == run + 1
+
+
+def test_an_output_folder_is_not_resumed_by_another_job_or_with_other_settings(build):
+    build(hashtags.HashtagSessions).catch_up()
+    for other in (build(hashtags.HashtagTotals), build(hashtags.HashtagSessions, gap=timedelta(1))):
+        with pytest.raises(ValueError, match="belongs to HashtagSessions"):
+            other.catch_up()
 
 
 def test_a_write_error_fails_the_job(source, build, tmp_path):

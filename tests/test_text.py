@@ -10,7 +10,8 @@ from tests.builders import frame
 WORD = r"[\p{L}\p{Nd}_]"
 LINK = rf"(?<!{WORD})(https?|ftp|file)://[-a-zA-Z0-9_+&@#/%?=~|!:,.;]*[-a-zA-Z0-9_+&@#/%=~|]"
 NOISE = rf"[@#][a-zA-Z0-9_]*|(?<!{WORD})RT(?!{WORD})|[^@#\p{{L}}\p{{N}} ]+"
-PIECES = [*"aRT9_#@'/.,:$\\ \n\t\ré²٣\u0301\u2028𝐀🙂東", "RT", "'s", "'re", "http", "s://", "://", "ftp"]
+CHARACTERS = "aRT9_#@'/.,:$\\ \n\t\ré²٣\u0301\u2028𝐀🙂東"
+PIECES = [*CHARACTERS, "RT", "'s", "'re", "http", "s://", "://", "ftp"]
 
 
 def apply(spark, function, texts):

@@ -1,43 +1,50 @@
-"""Map markers by k-means over the distinct locations of scored points.
+"""Map markers by k-means over the locations of scored points.
 
 The search starts from the cell means of a regular grid, and no step raises the summed squared
-distance, so the markers are never worse than that grid. Only one row per marker leaves the cluster.
+distance, so the markers are never worse than that grid. It runs on a fine subdivision of the grid,
+whose size doesn't depend on the number of points; those are usually read just twice.
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postpulse.functions.geometry import grid_cell, in_box
 from postpulse.functions.json_values import constant
-from postpulse.functions.numbers import snap_to_zero
+from postpulse.operators.state_sentiment import mean_of
 from postpulse.plans.ranking import first_per_group
-from postpulse.plans.workspace import staged
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import MAINLAND, BoundingBox
 
+SUBDIVISIONS = 64
 MAX_MOVES = 10
 MIN_IMPROVEMENT = 0.02
 
 Center = tuple[float, float]
 
 
-def _mean(name: str) -> Column:
-    """A weighted mean held within its values' range, so that one location is exactly its mean."""
-    mean = F.sum(F.col(name) * F.col("n")) / F.sum("n")
-    return F.least(F.greatest(mean, F.min(name)), F.max(name)).alias(name)
+def _centroid() -> list[Column]:
+    return [(F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name) for name in ("lon", "lat")]
 
 
-def _grid_means(spots: DataFrame, box: BoundingBox, columns: int, rows: int) -> list[Center]:
-    x = grid_cell(F.col("lon") - box.west, (box.east - box.west) / columns)
-    y = grid_cell(F.col("lat") - box.south, (box.north - box.south) / rows)
-    cells = spots.groupBy(F.least(x, F.lit(columns - 1)), F.least(y, F.lit(rows - 1)))
-    return sorted((row.lon, row.lat) for row in cells.agg(_mean("lon"), _mean("lat")).collect())
+def _centers(clusters: list[Row]) -> list[Center]:
+    return sorted({(row.lon, row.lat) for row in clusters})
 
 
-def _assign(spots: DataFrame, centers: list[Center]) -> DataFrame:
-    """Spots with their nearest ``center``, its ``marker_no``, and their weighted ``cost``."""
+def _patches(points: DataFrame, box: BoundingBox, columns: int, rows: int) -> DataFrame:
+    """The number ``n`` and the centroid of the points in each patch ``(x, y)`` of the fine grid."""
+
+    def patch(name: str, low: float, high: float, cells: int) -> Column:
+        patches = cells * SUBDIVISIONS
+        return F.least(grid_cell(F.col(name) - low, (high - low) / patches), F.lit(patches - 1))
+
+    x, y = patch("lon", box.west, box.east, columns), patch("lat", box.south, box.north, rows)
+    return points.groupBy(x.alias("x"), y.alias("y")).agg(*_centroid(), F.sum("n").alias("n"))
+
+
+def _assign(places: DataFrame, centers: list[Center]) -> DataFrame:
+    """Places with their nearest ``center``, its ``marker_no``, and their weighted ``cost``."""
     table = constant(centers, "array<array<double>>")
 
     def squared_distance(center: Column) -> Column:
@@ -46,58 +53,60 @@ def _assign(spots: DataFrame, centers: list[Center]) -> DataFrame:
 
     nearest = F.array_min("distances")
     return (
-        spots.withColumn("distances", F.transform(table, squared_distance))
+        places.withColumn("distances", F.transform(table, squared_distance))
         .withColumn("marker_no", F.array_position("distances", nearest).cast("int"))
         .withColumns({"cost": F.col("n") * nearest, "center": table[F.col("marker_no") - 1]})
     )
 
 
-def _outliers(assigned: DataFrame, clusters: list[Row], wanted: int) -> list[Center]:
-    """The worst-served location of each of the ``wanted`` costliest clusters."""
-    costliest = sorted(clusters, key=lambda row: (-row.cost, row.marker_no))[:wanted]
-    numbers = [row.marker_no for row in costliest if row.cost > 0]
-    if not numbers:
-        return []
-    members = assigned.where(F.col("marker_no").isin(numbers))
-    worst = first_per_group(members, ["marker_no"], [F.desc("cost"), "lon", "lat"])
-    return [tuple(row) for row in worst.select("lon", "lat").collect()]
-
-
-def _fit(spots: DataFrame, centers: list[Center], size: int) -> list[Center]:
-    """Centers in marker order, none without points: ``size`` of them, or one per location."""
-    last_cost = math.inf
-    for step in count():
-        assigned = _assign(spots, centers)
-        summary = (_mean("lon"), _mean("lat"), F.sum("cost").alias("cost"))
-        clusters = assigned.groupBy("marker_no").agg(*summary).collect()
+def _k_means(patches: DataFrame) -> list[Center]:
+    """Centers that start as the grid's cell means and move until they hardly improve."""
+    cell = [F.floor(F.col(name) / SUBDIVISIONS) for name in ("x", "y")]
+    clusters, last_cost = patches.groupBy(*cell).agg(*_centroid()).collect(), math.inf
+    for _ in range(MAX_MOVES):
+        assigned = _assign(patches, _centers(clusters)).groupBy("marker_no")
+        clusters = assigned.agg(*_centroid(), F.sum("cost").alias("cost")).collect()
         cost = sum(row.cost for row in clusters)
-        added = _outliers(assigned, clusters, size - len(clusters))
-        # Once centers stop moving, an added one sits on a location for good, so the search ends.
-        if step >= MAX_MOVES or cost >= (1 - MIN_IMPROVEMENT) * last_cost:
-            kept = [centers[row.marker_no - 1] for row in clusters]
-            if not added:
-                return sorted(kept)
-        else:
-            kept = [(row.lon, row.lat) for row in clusters]
-        centers, last_cost = sorted({*kept, *added}), cost
+        if cost >= (1 - MIN_IMPROVEMENT) * last_cost:
+            break
+        last_cost = cost
+    return _centers(clusters)
+
+
+def _fill_up(points: DataFrame, centers: list[Center], size: int) -> DataFrame:
+    """One row per marker, once there are ``size`` with points or every location has its own.
+
+    Centers without points are dropped, and the costliest markers hand their farthest location a new
+    center. Such a center sits on a location and so keeps it, which is why the loop ends.
+    """
+    while True:
+        assigned = _assign(points, centers)
+        markers = checkpointed(
+            assigned.groupBy("marker_no").agg(
+                F.first(F.col("center")[1]).alias("lat"),
+                F.first(F.col("center")[0]).alias("lon"),
+                F.count("*").alias("n_points"),
+                mean_of("score"),
+                F.sum("cost").alias("cost"),
+                ((F.min("lon") < F.max("lon")) | (F.min("lat") < F.max("lat"))).alias("can_split"),
+            )
+        )
+        used = sorted(markers.collect(), key=lambda row: (-row.cost, row.marker_no))
+        to_split = [row.marker_no for row in used if row.can_split][: size - len(used)]
+        if to_split:
+            members = assigned.where(F.col("marker_no").isin(to_split))
+            farthest = first_per_group(members, ["marker_no"], [F.desc("cost"), "lon", "lat"])
+            used += farthest.select("lon", "lat").collect()
+        elif len(used) == len(centers):
+            return markers
+        centers = _centers(used)
 
 
 def marker_clusters(
     points: DataFrame, box: BoundingBox = MAINLAND, columns: int = 10, rows: int = 5
 ) -> DataFrame:
     """``columns * rows`` markers for the points in a box, each with its points' mean score."""
-    spots = staged(
-        points.where(in_box(F.col("lat"), F.col("lon"), box))
-        .groupBy("lon", "lat")
-        .agg(F.count("*").alias("n"), F.sum("score").alias("score_sum"))
-    )
-    centers = _fit(spots, _grid_means(spots, box, columns, rows), columns * rows)
-    center = F.col("center")
-    return (
-        _assign(spots, centers)
-        .groupBy("marker_no", center[1].alias("center_lat"), center[0].alias("center_lon"))
-        .agg(
-            F.sum("n").alias("n_points"),
-            snap_to_zero(F.sum("score_sum") / F.sum("n")).alias("mean_score"),
-        )
-    )
+    inside = points.where(in_box(F.col("lat"), F.col("lon"), box)).withColumn("n", F.lit(1))
+    centers = _k_means(checkpointed(_patches(inside, box, columns, rows)))
+    markers = _fill_up(inside, centers, columns * rows).drop("cost", "can_split")
+    return markers.withColumnsRenamed({"lat": "center_lat", "lon": "center_lon"})

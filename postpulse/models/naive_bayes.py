@@ -72,7 +72,7 @@ class NaiveBayes:
                 F.map_from_entries(F.collect_list(F.struct("label", "uses"))).alias("by_label"),
                 F.sum("uses").alias("uses"),
             )
-            .where(F.array_max(surprise) > MIN_SURPRISE)
+            .where((F.col("uses") > MIN_SURPRISE) & (F.array_max(surprise) > MIN_SURPRISE))
             .select("term", weights.cast("array<int>").alias("weights"))
         )
         return cls({row.label: row.size for row in classes}, terms)
@@ -98,7 +98,7 @@ class NaiveBayes:
         if not self.class_sizes:
             raise ValueError("the model was trained on no texts")
         key = [name for name in texts.columns if name != "terms"]
-        terms = texts.select(*key, F.explode_outer("terms").alias("term"))
+        terms = texts.select(*key, F.posexplode_outer("terms").alias("position", "term"))
         log_odds = ", ".join(
             f"ln({size}) + {WEIGHT_UNIT} * coalesce(sum(weights[{place}]), 0)"
             for place, size in enumerate(self.class_sizes.values())
@@ -106,6 +106,7 @@ class NaiveBayes:
         scored = (
             Lookup(self.terms, ["term"])
             .attach(terms)
+            .where(F.col("weights").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
             .groupBy(*key)
             .agg(F.expr(f"array({log_odds})").alias("odds"))
             .withColumn("best", F.array_max("odds"))

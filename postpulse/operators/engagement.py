@@ -26,13 +26,12 @@ def trending_sentiment(
     leaders = checkpointed(hashtags.top_hashtags(posts, board))
     pane = ["pane_start", "tag"]
     leading = Lookup(windows_to_panes(leaders, board.window).select(*pane).distinct(), pane)
-    uses = scoring.with_tokens(hashtags.may_have_tags(posts).where(has_text_in())).select(
+    uses = hashtags.may_have_tags(posts.where(has_text_in())).select(
         floor_time("created_at", board.window.pane).alias("pane_start"),
         F.explode(F.array_distinct(text.hashtags("text"))).alias("tag"),
-        "tokens",
-        "n_tokens",
+        "text",
     )
-    panes = scoring.score_totals(leading.attach(uses, "semi"), words, *pane)
+    panes = scoring.score_totals(scoring.with_tokens(leading.attach(uses, "semi")), words, *pane)
     moods = scoring.combine_totals(panes_to_windows(panes, board.window), "window_end", "tag")
     return leaders.join(moods, ["window_end", "tag"], "left").select(
         *leaders.columns, F.coalesce("n_posts", F.lit(0)).alias("n_scored"), "mean_score"

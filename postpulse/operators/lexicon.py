@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import is_finite, parse_decimal, snap_to_zero
-from postpulse.plans.joins import join_skewed
 from postpulse.plans.rows import evaluate_once, spread
 from postpulse.plans.workspace import staged
 
@@ -126,16 +125,14 @@ def spread_scores(lines: DataFrame, decay: float = 0.5) -> DataFrame:
     words, so only the links between one level and the next are ever formed.
     """
     hops = F.when(F.col("score") != 0, 0).alias("hops")
-    words = staged(word_scores(lines).select("word", hops, "score"))
-    members = staged(senses(lines).select("line_no", "word").distinct())
+    words = word_scores(lines).select("word", hops, "score")
+    members = staged(senses(lines).select("line_no", "word").distinct().join(words, "word"))
     for level in count(1):
-        frontier = words.where(F.col("hops") == level - 1)
+        frontier = members.where(F.col("hops") == level - 1)
         if frontier.isEmpty():
             break
-        offers = join_skewed(members, frontier, ["word"]).select(
-            "line_no", F.col("word").alias("synonym"), "score"
-        )
-        waiting = join_skewed(members, words.where(F.col("hops").isNull()), ["word"], "semi")
+        waiting = members.where(F.col("hops").isNull()).select("line_no", "word")
+        offers = frontier.select("line_no", F.col("word").alias("synonym"), "score")
         reached = (
             waiting.join(offers, "line_no")
             .select("word", "synonym", "score")
@@ -143,11 +140,12 @@ def spread_scores(lines: DataFrame, decay: float = 0.5) -> DataFrame:
             .groupBy("word")
             .agg(F.lit(level).alias("new_hops"), (decay * F.avg("score")).alias("new_score"))
         )
-        words = staged(
-            words.join(reached, "word", "left").select(
+        members = staged(
+            members.join(reached, "word", "left").select(
+                "line_no",
                 "word",
                 F.coalesce("new_hops", "hops").alias("hops"),
                 F.coalesce("new_score", "score").alias("score"),
             )
         )
-    return words.withColumn("score", snap_to_zero(F.col("score")))
+    return members.select("word", "hops", snap_to_zero(F.col("score")).alias("score")).distinct()

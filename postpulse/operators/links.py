@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text
 from postpulse.functions.times import floor_time
-from postpulse.plans.joins import join_skewed
 from postpulse.plans.ranking import top_per_group
 from postpulse.settings import HOUR
 
@@ -37,6 +36,6 @@ def top_link_hosts(posts: DataFrame, size: int = 25) -> DataFrame:
     )
     totals = counts.groupBy("hour_start").agg(F.sum("n").alias("total"))
     leaders = top_per_group(counts, ["hour_start"], [F.desc("n"), "host"], size)
-    return join_skewed(leaders, totals, ["hour_start"], "left").select(
+    return leaders.join(totals, "hour_start").select(
         "hour_start", "rank", "host", "n", (F.col("n") / F.col("total")).alias("share")
     )

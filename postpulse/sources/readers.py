@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.plans.workspace import staged
 from postpulse.sources import files
 from postpulse.sources.us_states import us_state_codes
 
@@ -69,8 +70,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines numbered from 1 through the files in name order, however Spark splits them.
 
     Only one row per split goes through the running total; the lines themselves are not sorted.
+    They are staged, because a second scan could split the files differently if executors are lost.
     """
-    lines = _text_lines(spark, path)
+    lines = staged(_text_lines(spark, path))
     split = ["file", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
     last_line_no = F.sum("n").over(Window.orderBy(*split))

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse import files
 from postpulse.jobs import (
     archive,
     reach,
@@ -33,7 +34,7 @@ from postpulse.settings import (
     ReportSettings,
     SlidingWindow,
 )
-from postpulse.sources import files, writers
+from postpulse.sources import writers
 from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
 from postpulse.streaming.job import StreamJob, StreamOptions, request_stop, run_until_stopped
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ZERO_TOLERANCE = 1e-9
 DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Standard errors on either side of a mean that give 95% confidence.
+Z_95 = 1.96
 POLARITIES = ("negative", "neutral", "positive")
 
 
@@ -25,6 +27,11 @@ def snap_to_zero(score: Column) -> Column:
     return F.when(F.abs(score) <= ZERO_TOLERANCE, 0.0).otherwise(score)
 
 
+def mean_of(score: Column | str, name: str = "mean_score") -> Column:
+    """The unweighted mean of a score; zeros and repeated rows count like any others."""
+    return snap_to_zero(F.avg(score)).alias(name)
+
+
 def polarity(score: Column) -> Column:
     """``negative``, ``neutral`` or ``positive`` as a score is below, at or above zero."""
     return F.when(score < 0, "negative").when(score > 0, "positive").otherwise("neutral")

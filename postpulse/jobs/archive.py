@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.operators.feed import invalid_lines, parse_lines
 from postpulse.plans.ranking import first_per_group
 from postpulse.plans.workspace import cached
-from postpulse.sources import files, readers
+from postpulse.sources import readers
 from postpulse.sources.keyed_table import KeyedTable
 
 _VERSIONS = """

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.operators import estimates
 from postpulse.settings import DAY, HOUR
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 
 def store_hashtag_reach(spark: SparkSession, posts: str, output: str) -> DataFrame:

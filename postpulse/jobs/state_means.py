@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.functions.times import utc_date
 from postpulse.jobs import lookups
 from postpulse.operators import addresses, score_lines, scoring, state_sentiment
 from postpulse.plans.workspace import checkpointed, concurrently
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 
 def _quarantine(lines: DataFrame, output: str) -> None:

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.functions.numbers import snap_to_zero
 from postpulse.functions.times import start_of_day, utc_date
 from postpulse.jobs import lookups
@@ -15,7 +16,7 @@ from postpulse.operators import score_lines
 from postpulse.operators.regions import RegionIndex
 from postpulse.plans.rows import no_rows
 from postpulse.settings import DAY
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 _SCHEMA = "state_code string, n_new bigint, n_points bigint, score_sum double, load_date date"
 

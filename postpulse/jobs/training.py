@@ -6,7 +6,7 @@ Each writes its figures, beside those of a simple baseline, to ``evaluation.json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.functions.numbers import POLARITIES
 from postpulse.jobs import lookups
 from postpulse.models import classifiers, forecast, suggestions
@@ -14,7 +14,7 @@ from postpulse.models.naive_bayes import NaiveBayes, accuracy
 from postpulse.models.word_weights import learn_word_weights
 from postpulse.operators.posts import first_deliveries, is_own_english_text
 from postpulse.plans.workspace import concurrently
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 
 def classify_sentiment(spark: SparkSession, posts: str, labels: str, output: str) -> DataFrame:

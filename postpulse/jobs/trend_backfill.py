@@ -8,11 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.functions.times import local_date, shift_time, start_of_day
 from postpulse.operators import hashtags, reports, retweets
 from postpulse.plans.workspace import checkpointed
 from postpulse.settings import DAY, STANDARD_REPORT, ReportSettings
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 
 def _shows_on(day: date, report: ReportSettings) -> Column:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse import files
 from postpulse.operators.lexicon import malformed_lines, senses, word_scores
 from postpulse.plans.workspace import checkpointed, concurrently
-from postpulse.sources import files, readers, writers
+from postpulse.sources import readers, writers
 
 
 def _quarantine(lines: DataFrame, output: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.geometry import grid_cell, in_box
 from postpulse.functions.json_values import constant
-from postpulse.operators.state_sentiment import mean_of
+from postpulse.functions.numbers import mean_of
 from postpulse.plans.ranking import first_per_group
 from postpulse.plans.workspace import checkpointed
 from postpulse.settings import MAINLAND, BoundingBox
@@ -76,19 +76,25 @@ def _k_means(patches: DataFrame) -> list[Center]:
 def _fill_up(points: DataFrame, centers: list[Center], size: int) -> DataFrame:
     """One row per marker, once there are ``size`` with points or every location has its own.
 
-    Centers without points are dropped, and the costliest markers hand their farthest location a new
-    center. Such a center sits on a location and so keeps it, which is why the loop ends.
+    Centers without points are dropped, those with a single location move onto it, and the costliest
+    markers hand their farthest location a new center. A center that sits on a location keeps it,
+    which is why the loop ends.
     """
+    can_split = (F.min("lon") < F.max("lon")) | (F.min("lat") < F.max("lat"))
+
+    def settled(name: str, place: int) -> Column:
+        return F.when(can_split, F.first(F.col("center")[place])).otherwise(F.min(name)).alias(name)
+
     while True:
         assigned = _assign(points, centers)
         markers = checkpointed(
             assigned.groupBy("marker_no").agg(
-                F.first(F.col("center")[1]).alias("lat"),
-                F.first(F.col("center")[0]).alias("lon"),
+                settled("lat", 1),
+                settled("lon", 0),
                 F.count("*").alias("n_points"),
                 mean_of("score"),
                 F.sum("cost").alias("cost"),
-                ((F.min("lon") < F.max("lon")) | (F.min("lat") < F.max("lat"))).alias("can_split"),
+                can_split.alias("can_split"),
             )
         )
         used = sorted(markers.collect(), key=lambda row: (-row.cost, row.marker_no))
@@ -97,7 +103,7 @@ def _fill_up(points: DataFrame, centers: list[Center], size: int) -> DataFrame:
             members = assigned.where(F.col("marker_no").isin(to_split))
             farthest = first_per_group(members, ["marker_no"], [F.desc("cost"), "lon", "lat"])
             used += farthest.select("lon", "lat").collect()
-        elif len(used) == len(centers):
+        if _centers(used) == centers:
             return markers
         centers = _centers(used)
 

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.functions.json_values import constant
 from postpulse.plans.joins import Lookup
 from postpulse.plans.workspace import staged
-from postpulse.sources import files, writers
+from postpulse.sources import writers
 
 # A text with more terms than this counts as this many in all, so that essays don't swamp a class.
 FULL_WEIGHT_TERMS = 30

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text
 from postpulse.functions.json_values import constant
+from postpulse.functions.numbers import mean_of
 from postpulse.functions.times import floor_time
 from postpulse.operators import scoring
 from postpulse.operators.posts import first_deliveries, is_own_english_text
-from postpulse.operators.state_sentiment import mean_of
 from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_per_group
 from postpulse.plans.workspace import cached, checkpointed

@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The kind is ``blank`` (a keep-alive), ``delete``, ``limit``, ``post`` or ``invalid``. A delete
     has the ``post_id`` that it names; otherwise only posts have values. A value of the wrong JSON
-    type, or too large for its column, counts as missing.
+    type, or too large for its column, counts as missing. Only invalid lines keep their payload.
     """
     latitude, longitude = F.col("json.geo.latitude"), F.col("json.geo.longitude")
     post = {
@@ -66,6 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     values = {name: F.when(F.col("kind") == "post", F.col(name)) for name in post}
     values["post_id"] = F.coalesce("deleted_id", values["post_id"])
+    values["payload"] = F.when(F.col("kind") == "invalid", F.col("payload"))
     return typed.withColumn("kind", kind).withColumns(values).drop("deleted_id")
 
 

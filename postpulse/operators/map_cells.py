@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.functions.geometry import grid_cell
-from postpulse.functions.numbers import snap_to_zero
-from postpulse.operators.state_sentiment import Z_95
+from postpulse.functions.numbers import Z_95, snap_to_zero
 from postpulse.plans.graphs import connected_components
 from postpulse.plans.workspace import checkpointed
 

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.sources import files
+from postpulse import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

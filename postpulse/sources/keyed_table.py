@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse import files
 from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import first_per_group
 from postpulse.plans.rows import no_rows
-from postpulse.sources import files
 from postpulse.sources.writers import MARK_SUCCESS
 
 MAX_FOLDERS = 16

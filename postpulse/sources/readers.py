@@ -9,9 +9,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.plans.workspace import staged
-from postpulse.sources import files
 from postpulse.sources.us_states import us_state_codes
 
 

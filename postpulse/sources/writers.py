@@ -6,7 +6,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.sources import files
+from postpulse import files
 
 # Jobs rely on the _SUCCESS file of a finished table, which a cluster may have turned off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.functions.times import utc_date
 from postpulse.operators import feed
 from postpulse.plans.ranking import first_per_group
-from postpulse.plans.workspace import cached, concurrently
-from postpulse.sources import files, readers, writers
+from postpulse.plans.workspace import cached
+from postpulse.sources import readers, writers
 from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming.job import StreamJob
 
@@ -41,21 +41,14 @@ class FeedIngest(StreamJob):
             files.make_folder(spark, f"{output}/{table}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        kept_payload = F.when(F.col("kind") == "invalid", F.col("payload"))
-        return feed.parse_lines(rows).withColumn("payload", kept_payload)
+        return feed.parse_lines(rows)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def write(rows: DataFrame, table: str, *partitions: str) -> None:
-            writers.append_batch(rows, f"{self.output}/{table}", batch_id, partitions=partitions)
-
         with cached(batch) as parsed:
             posts = feed.nested_posts(parsed).withColumn("day", utc_date("created_at"))
-            concurrently(
-                self.spark,
-                lambda: write(posts, "posts", "day"),
-                lambda: write(feed.notices(parsed), "notices"),
-                lambda: write(feed.invalid_lines(parsed), "quarantine"),
-            )
+            writers.append_batch(posts, f"{self.output}/posts", batch_id, partitions=["day"])
+            writers.append_batch(feed.notices(parsed), f"{self.output}/notices", batch_id)
+            writers.append_batch(feed.invalid_lines(parsed), f"{self.output}/quarantine", batch_id)
 
     def result(self) -> DataFrame:
         """Every line that was taken in, with its kind and typed values."""

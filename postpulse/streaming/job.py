@@ -14,9 +14,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse import files
 from postpulse.functions.times import interval_text
 from postpulse.settings import MINUTE
-from postpulse.sources import files, readers
+from postpulse.sources import readers
 
 _POLL_SECONDS = 0.5
 _STOP_REQUESTS = "_stop_requests"

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.functions.times import instant, micros, next_boundary, shift_time
 from postpulse.operators import hashtags, retweets
 from postpulse.plans.rows import spread
 from postpulse.plans.windows import explode_times
 from postpulse.settings import Leaderboard, SlidingWindow
-from postpulse.sources import files
 from postpulse.sources.keyed_table import KeyedTable
 
 _PROGRESS_FILES = ("_progress_a.json", "_progress_b.json")

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.plans.workspace import scratch_folder
-from postpulse.sources import files, readers
+from postpulse.sources import readers
 from postpulse.streaming.job import StreamJob, StreamOptions
 from postpulse.streaming.panes import time_span
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.functions.times import floor_time, micros, shift_time
 from postpulse.jobs import lookups
 from postpulse.operators import scoring, state_sentiment
@@ -11,7 +11,7 @@ from postpulse.operators.posts import mappable_posts
 from postpulse.plans.ranking import first_per_group
 from postpulse.plans.workspace import checkpointed
 from postpulse.settings import ENGLISH, HOUR, MAINLAND, BoundingBox
-from postpulse.sources import files, writers
+from postpulse.sources import writers
 from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming.job import StreamJob
 from postpulse.streaming.panes import Span, time_span

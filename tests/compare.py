@@ -45,12 +45,17 @@ def _plain(value: Any) -> Any:
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    is_time = pa.types.is_timestamp(column.type)
+    return column.to_numpy().astype("datetime64[us]").tolist() if is_time else column.to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence[Any]]) -> list[tuple]:
     """Rows as tuples in a fixed order, with times as naive UTC and lists as tuples."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
+        result = zip(*map(_values, result.columns))
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postpulse.sources import files, keyed_table, readers
+from postpulse import files
+from postpulse.sources import keyed_table, readers
 from postpulse.sources.keyed_table import KeyedTable
 from tests.builders import at, frame
 from tests.compare import assert_rows

@@ -13,8 +13,8 @@ from postpulse.functions.numbers import snap_to_zero
 from postpulse.functions.times import start_of_day, utc_date
 from postpulse.jobs import lookups
 from postpulse.operators import score_lines
-from postpulse.operators.regions import RegionIndex
 from postpulse.plans.rows import no_rows
+from postpulse.plans.workspace import checkpointed
 from postpulse.settings import DAY
 from postpulse.sources import readers, writers
 
@@ -44,35 +44,27 @@ class StateTotals:
         markers = files.matching(self.spark, f"{self.output}/totals/load_date=*/_SUCCESS")
         return [date.fromisoformat(re.search(r"=([\d-]+)/_SUCCESS$", path)[1]) for path in markers]
 
-    def pending_days(self, lines: DataFrame) -> list[date]:
-        """The days with lines that aren't loaded, oldest first. The scan skips the loaded days."""
+    def pending_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines of days that aren't loaded, with their ``load_date``. Scans skip the others."""
         loaded = self.loaded_days()
         gaps = zip([None, *(day + DAY for day in loaded)], [*loaded, None])
         tests = [_written_between(first, end) for first, end in gaps if not first or first != end]
-        days = lines.where(reduce(or_, tests)).select(utc_date("written_at")).distinct()
-        return sorted(day for (day,) in days.collect())
+        return lines.where(reduce(or_, tests)).withColumn("load_date", utc_date("written_at"))
 
-    def load(self, day: date, lines: DataFrame, states: RegionIndex) -> None:
-        """Add one UTC day of ``lines`` to the latest totals, unless that day is loaded already."""
+    def load(self, day: date, sums: DataFrame) -> None:
+        """Add one day's ``(state_code, n_new, score_sum)`` to the totals, unless it is loaded."""
         loaded = self.loaded_days()
         if day in loaded:
             return
         if loaded and day < loaded[-1]:
             raise ValueError(f"cannot load {day}, because the later day {loaded[-1]} is loaded")
-        todays = lines.where(_written_between(day, day + DAY))
-        folder = f"load_date={day}"
-        malformed = score_lines.malformed_lines(todays)
-        writers.write_table(malformed, self.output, f"quarantine/{folder}")
-        new = states.in_states(score_lines.points(todays)).select(
-            "state_code",
-            F.lit(1).alias("n_new"),
-            F.lit(1).alias("n_points"),
-            F.col("score").alias("score_sum"),
-        )
         carried = self._read(loaded[-1:]).drop("load_date").withColumn("n_new", F.lit(0))
-        sums = [F.sum(name).alias(name) for name in ("n_new", "n_points", "score_sum")]
-        totals = carried.unionByName(new).groupBy("state_code").agg(*sums)
-        writers.write_table(totals, self.output, f"totals/{folder}")
+        totals = (
+            carried.unionByName(sums.withColumn("n_points", F.col("n_new")))
+            .groupBy("state_code")
+            .agg(*(F.sum(name).alias(name) for name in ("n_new", "n_points", "score_sum")))
+        )
+        writers.write_table(totals, self.output, f"totals/load_date={day}")
 
     def history(self) -> DataFrame:
         """Each state's new points, points so far and mean score so far, after each load."""
@@ -99,13 +91,24 @@ def merge_state_totals(
     """Fold each day of score lines that isn't loaded yet into the stored totals per state.
 
     A day is loaded only once, so pass the last finished day as ``through`` while lines still land.
+    All pending days are summed in one pass over their lines, and then committed oldest first.
     """
     files.check_paths(spark, output, scores=scores, shapes=shapes, codes=codes)
-    lines = readers.read_score_lines(spark, scores)
     totals = StateTotals(spark, output)
-    days = [day for day in totals.pending_days(lines) if through is None or day <= through]
-    if days:
-        states = lookups.load_states(spark, shapes, codes)
-        for day in days:
-            totals.load(day, lines, states)
+    lines = totals.pending_lines(readers.read_score_lines(spark, scores))
+    if through is not None:
+        lines = lines.where(_written_between(None, through + DAY))
+    days = sorted(row.load_date for row in lines.select("load_date").distinct().collect())
+    if not days:
+        return totals.history()
+    malformed = score_lines.malformed_lines(lines, "load_date")
+    writers.replacing_partitions(malformed, "load_date").parquet(f"{output}/quarantine")
+    daily = checkpointed(
+        lookups.load_states(spark, shapes, codes)
+        .in_states(score_lines.points(lines, "load_date"))
+        .groupBy("load_date", "state_code")
+        .agg(F.count("*").alias("n_new"), F.sum("score").alias("score_sum"))
+    )
+    for day in days:
+        totals.load(day, daily.where(F.col("load_date") == day).drop("load_date"))
     return totals.history()

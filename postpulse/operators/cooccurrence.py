@@ -2,13 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import distinct_hashtags
 from postpulse.operators.posts import first_deliveries
 from postpulse.plans.graphs import connected_components
-from postpulse.plans.joins import join_skewed
+from postpulse.plans.joins import join_skewed, with_group_total
+from postpulse.plans.rows import spread
 from postpulse.plans.workspace import staged
 
 BLOCK_TAGS = 128
@@ -22,37 +23,57 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
     return tagged.groupBy("tags").agg(F.count("*").alias("n"))
 
 
-def _long_set_blocks(sets: DataFrame, frequent: DataFrame, block_tags: int) -> DataFrame:
-    """Long tag sets as ``(heads, tails, n)`` blocks that different tasks can pair up.
+def _sum_per_pair(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n"))
 
-    A tag that is too rare on its own can't be in a frequent pair, and is left out first. That
-    disposes of spam posts with thousands of one-off tags before any pair is formed.
+
+def _pair_up(sets: DataFrame, heads: Column | str, tails: Column | str) -> DataFrame:
+    pairs = sets.withColumn("tag_a", F.explode(heads)).withColumn("tag_b", F.explode(tails))
+    return pairs.where(F.col("tag_a") < F.col("tag_b")).select("tag_a", "tag_b", "n")
+
+
+def _long_set_pairs(
+    sets: DataFrame, short_pairs: DataFrame, min_posts: int, block_tags: int
+) -> DataFrame:
+    """``(tag_a, tag_b, n)`` for every pair of a long set that can turn out frequent.
+
+    Tags that enough long posts share are paired up, in blocks that go to different tasks. Any other
+    pair needs the help of a short post, so it is looked up from ``short_pairs``. A spam post with
+    thousands of tags therefore doesn't cost their square.
     """
-    members = sets.select(
-        F.sha2(F.array_join("tags", " "), 256).alias("set_id"), "n", "tags"
-    ).select("set_id", "n", F.explode("tags").alias("tag"))
-    pruned = (
-        join_skewed(members, frequent, ["tag"], "semi")
+    named = sets.withColumn("set_id", F.sha2(F.array_join("tags", " "), 256))
+    members = named.select("set_id", "n", F.explode("tags").alias("tag"))
+    members = staged(with_group_total(members, ["tag"], "n", "n_long"))
+    is_shared = F.col("n_long") >= min_posts
+    blocks = (
+        members.where(is_shared)
         .groupBy("set_id", "n")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(block_tags))))
     )
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(block_tags))
-    return (
-        pruned.withColumn("start", F.explode(starts))
-        .repartition("set_id", "start")
-        .select(
-            F.slice("tags", "start", block_tags).alias("heads"),
-            F.slice("tags", "start", F.size("tags")).alias("tails"),
-            "n",
-        )
+    among_shared = _pair_up(
+        spread(blocks, "set_id", "start"),
+        heads=F.slice("tags", "start", block_tags),
+        tails=F.slice("tags", "start", F.size("tags")),
     )
+    ends = F.explode(F.create_map("tag_a", "tag_b", "tag_b", "tag_a")).alias("tag", "partner")
+    wanted = short_pairs.select("tag_a", "tag_b", ends)
+    partners = members.select("set_id", F.col("tag").alias("partner"))
+    looked_up = (
+        join_skewed(wanted, members.where(~is_shared), ["tag"])
+        .join(partners, ["set_id", "partner"], "semi")
+        .select("set_id", "tag_a", "tag_b", "n")
+        .distinct()
+    )
+    return among_shared.union(looked_up.drop("set_id"))
 
 
 def tag_pairs(posts: DataFrame, min_posts: int = 2, block_tags: int = BLOCK_TAGS) -> DataFrame:
     """Pairs of tags that at least ``min_posts`` posts hold together, with their Jaccard index.
 
-    Each post counts once, and retweets not at all. Pairs come only from within one text, and posts
-    with the same tags are paired once for all, so a hot tag or a copied text adds no work.
+    Each post counts once, and retweets not at all. Posts with the same tags are paired once for
+    all, and only sets of up to ``block_tags`` tags outright, so neither a hot tag nor a copied or
+    very long text multiplies the work.
     """
     sets = staged(_tag_sets(posts))
     frequent = staged(
@@ -61,19 +82,13 @@ def tag_pairs(posts: DataFrame, min_posts: int = 2, block_tags: int = BLOCK_TAGS
         .agg(F.sum("n").alias("n_posts"))
         .where(F.col("n_posts") >= min_posts)
     )
-    short = sets.where(F.size("tags").between(2, block_tags)).select(
-        F.col("tags").alias("heads"), F.col("tags").alias("tails"), "n"
-    )
-    long = _long_set_blocks(sets.where(F.size("tags") > block_tags), frequent, block_tags)
-    pairs = (
-        short.union(long)
-        .withColumn("tag_a", F.explode("heads"))
-        .withColumn("tag_b", F.explode("tails"))
-        .where(F.col("tag_a") < F.col("tag_b"))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.sum("n").alias("n_both"))
-        .where(F.col("n_both") >= min_posts)
-    )
+    is_long = F.size("tags") > block_tags
+    pairs = _sum_per_pair(_pair_up(sets.where(~is_long), "tags", "tags"))
+    if not sets.where(is_long).isEmpty():
+        pairs = staged(pairs)
+        more = _long_set_pairs(sets.where(is_long), pairs, min_posts, block_tags)
+        pairs = _sum_per_pair(pairs.union(more))
+    pairs = pairs.where(F.col("n") >= min_posts).withColumnRenamed("n", "n_both")
     pairs = join_skewed(pairs, frequent.toDF("tag_a", "n_a"), ["tag_a"])
     pairs = join_skewed(pairs, frequent.toDF("tag_b", "n_b"), ["tag_b"])
     jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))

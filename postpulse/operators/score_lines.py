@@ -23,14 +23,14 @@ def _parse(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
 
 
-def points(lines: DataFrame) -> DataFrame:
+def points(lines: DataFrame, *extra: str) -> DataFrame:
     """``(line_id, score, lat, lon)`` for each line that starts with a score and a place on earth.
 
     Further fields are ignored, and equal lines stay separate observations.
     """
-    return _parse(lines).where("is_valid").select("line_id", *FIELDS)
+    return _parse(lines).where("is_valid").select("line_id", *FIELDS, *extra)
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def malformed_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """``(line_id, line)`` for every line that gives no point, blank ones and headers included."""
-    return _parse(lines).where(~F.col("is_valid")).select("line_id", "line")
+    return _parse(lines).where(~F.col("is_valid")).select("line_id", "line", *extra)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results don't depend on these settings, so the library also runs in a session built elsewhere.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,4 +31,9 @@ LARGE_STATE = {
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and resources come from ``spark-submit`` or ``overrides``."""
     settings = {**SESSION_SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        # A stream with state can't merge partitions, and Spark's 200 are far too many for one host.
+        spark.conf.set(_PARTITIONS, str(context.defaultParallelism))
+    return spark

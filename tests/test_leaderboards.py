@@ -1,6 +1,6 @@
 """Sliding windows, rankings and the text of the trend report."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 from random import Random
@@ -72,17 +72,18 @@ def test_a_gap_of_exactly_five_minutes_continues_a_session(spark):
     assert_rows(sessions, [("a", at(0), at(5), 3), ("a", at(10, 1), at(10, 1), 1)])
 
 
-def test_long_tag_lists_give_all_their_frequent_pairs(spark):
+@pytest.mark.parametrize("min_posts", [2, 3])
+def test_long_tag_lists_give_all_their_frequent_pairs(spark, min_posts):
     random = Random(3)
     tag_sets = [sorted(random.sample("abcdefghijklmnop", random.randint(1, 12))) for _ in range(12)]
-    spam = sorted(["a", "b", *(f"once{n}" for n in range(20_000))])
-    rows = posts(spark, *(post("#" + " #".join(tags)) for tags in [*tag_sets, tag_sets[0], spam]))
-    together = defaultdict(int)
-    for tags in [*tag_sets, tag_sets[0], ["a", "b"]]:
-        for pair in combinations(tags, 2):
-            together[pair] += 1
-    pairs = cooccurrence.tag_pairs(rows, block_tags=4).select("tag_a", "tag_b", "n_both")
-    assert_rows(pairs, [(*pair, n) for pair, n in together.items() if n >= 2])
+    tag_sets += [tag_sets[0], ["a", "x1"], ["x1", "x2"], ["x1", "x2"], ["x3", "z"]]
+    spam = {"a", "b", *(f"x{n}" for n in range(20_000))}
+    tag_sets += [[tag] for tag in spam]
+    rows = posts(spark, *(post("#" + " #".join(tags)) for tags in [*tag_sets, spam]))
+    together = Counter(pair for tags in tag_sets for pair in combinations(tags, 2))
+    together.update([pair for pair in together if spam.issuperset(pair)])
+    pairs = cooccurrence.tag_pairs(rows, min_posts, block_tags=4).select("tag_a", "tag_b", "n_both")
+    assert_rows(pairs, [(*pair, n) for pair, n in together.items() if n >= min_posts])
 
 
 @pytest.mark.parametrize(

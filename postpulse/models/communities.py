@@ -53,8 +53,9 @@ def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     """Links with each end replaced by its community, summed per pair of communities."""
     for end in ("source", "target"):
         names = members.select(F.col("node").alias(end), "community")
-        links = join_skewed(links, names, [end]).drop(end).withColumnRenamed("community", end)
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        renamed = join_skewed(links, names, [end]).drop(end).withColumnRenamed("community", end)
+        links = renamed.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return links
 
 
 def find_communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

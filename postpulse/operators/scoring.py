@@ -31,14 +31,18 @@ def with_tokens(posts: DataFrame, tokens: Column | None = None) -> DataFrame:
     return tokenized.withColumn("n_tokens", F.size("tokens"))
 
 
+def _token_rows(tokenized: DataFrame) -> DataFrame:
+    # The plain explode would add a filter on the array, and so tokenize every text twice.
+    tokens = tokenized.select("*", F.posexplode_outer("tokens").alias("position", "word"))
+    return tokens.withColumn("is_first", F.coalesce("position", F.lit(0)) == 0)
+
+
 def token_scores(tokenized: DataFrame, words: Lookup) -> DataFrame:
     """One row per token of ``with_tokens`` rows: its ``position``, ``word`` and lookup columns.
 
     ``is_first`` marks one row of each post; a post without tokens gets one with a null word.
     """
-    # The plain explode would add a filter on the array, and so tokenize every text twice.
-    tokens = tokenized.select("*", F.posexplode_outer("tokens").alias("position", "word"))
-    return words.attach(tokens.withColumn("is_first", F.coalesce("position", F.lit(0)) == 0))
+    return words.attach(_token_rows(tokenized))
 
 
 def score_totals(tokenized: DataFrame, words: Lookup, *group: str, **extra: Column) -> DataFrame:
@@ -67,6 +71,11 @@ def combine_totals(totals: DataFrame, *group: str) -> DataFrame:
     return totals.groupBy(*group).agg(n_posts.alias("n_posts"), mean_score.alias("mean_score"))
 
 
+def _traceable_tokens(posts: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """Token rows that keep the input ``partition`` of their post, even if a join moves them."""
+    return _token_rows(with_tokens(posts, tokens).withColumn("partition", F.spark_partition_id()))
+
+
 def _mean_per_post(tokens: DataFrame, columns: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """One row per tokenized post again, with ``columns`` and the mean of each of ``scores``.
 
@@ -74,11 +83,10 @@ def _mean_per_post(tokens: DataFrame, columns: Sequence[str], scores: Sequence[s
     lost task is run again. Exact copies share a group and are repeated afterwards; the input
     partition is part of the key, so that a flood of copies isn't repeated by a single task.
     """
-    key = dict.fromkeys([*DELIVERY, "n_tokens", *columns])
+    key = dict.fromkeys([*DELIVERY, "partition", "n_tokens", *columns])
     sums = (
         tokens.where(F.col("is_first") | F.coalesce(*scores).isNotNull())
-        .select(*key, "is_first", *scores, F.spark_partition_id().alias("partition"))
-        .groupBy(*key, "partition")
+        .groupBy(*key)
         .agg(
             F.count_if("is_first").alias("copies"),
             *(F.sum(F.coalesce(name, F.lit(0.0))).alias(name) for name in scores),
@@ -96,7 +104,7 @@ def score_posts(posts: DataFrame, words: Lookup, *columns: str) -> DataFrame:
 
     A lookup with several score columns gives one result column for each.
     """
-    return _mean_per_post(token_scores(with_tokens(posts), words), columns, words.values)
+    return _mean_per_post(words.attach(_traceable_tokens(posts)), columns, words.values)
 
 
 def score_posts_normalized(posts: DataFrame, words: Lookup, *columns: str) -> DataFrame:
@@ -104,11 +112,9 @@ def score_posts_normalized(posts: DataFrame, words: Lookup, *columns: str) -> Da
 
     A negation is worth nothing itself and reverses the word that follows it.
     """
-    tokens = token_scores(with_tokens(posts, text.folded_words("text")), words)
     previous = F.get("tokens", F.col("position") - 1)
-    worth = (
-        F.when(F.col("word").isin(*NEGATIONS), 0.0)
-        .when(previous.isin(*NEGATIONS), -F.col("score"))
-        .otherwise(F.col("score"))
-    )
-    return _mean_per_post(tokens.withColumn("score", worth), [*columns, "n_tokens"], ["score"])
+    sign = F.when(F.col("word").isin(*NEGATIONS), 0).when(previous.isin(*NEGATIONS), -1)
+    tokens = _traceable_tokens(posts, text.folded_words("text"))
+    signed = words.attach(tokens.withColumn("sign", sign.otherwise(1)))
+    worth = signed.withColumn("score", F.col("sign") * F.col("score"))
+    return _mean_per_post(worth, [*columns, "n_tokens"], ["score"])

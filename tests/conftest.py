@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.session import build_session
 from tests import awkward, builders
 
@@ -64,3 +65,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest, configure: Callable) -> None:
+    """Runs a test twice, the second time with every lookup shuffled over several partitions."""
+    if request.param == "shuffled":
+        no_merging = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        configure({BROADCAST_LIMIT_SETTING: "0", **no_merging})

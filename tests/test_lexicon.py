@@ -1,11 +1,8 @@
 """Word scores and post scores on hand-worked cases."""
 
-import pytest
-
 from postpulse import schemas
 from postpulse.operators import lexicon, scoring
 from postpulse.operators.posts import mappable_posts
-from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.settings import BoundingBox
 from tests import awkward
 from tests.builders import frame, lexicon_lines, post, posts
@@ -80,9 +77,7 @@ def test_scores_spread_along_chains_and_count_a_synonym_once(spark):
     assert_rows(lexicon.spread_scores(chain), [*expected, ("alone", None, 0.0)])
 
 
-@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
-def test_post_scores_with_and_without_a_broadcast(spark, configure, broadcast_limit):
-    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
+def test_post_scores(spark, either_join):
     cases = {
         "good bad": -3.125,
         "RT @ann: it's good http://x.co/1 #yay": 28.125,
@@ -95,7 +90,7 @@ def test_post_scores_with_and_without_a_broadcast(spark, configure, broadcast_li
     assert_rows(scoring.score_posts(rows, small_words(spark), "text"), [*cases.items()] * 3)
 
 
-def test_normalized_scores_fold_case_split_words_and_negate(spark):
+def test_normalized_scores_fold_case_split_words_and_negate(spark, either_join):
     cases = [("NOT Good", 2, -28.125), ("good-day", 2, 28.125), ("no no bad", 3, 62.5 / 3)]
     rows = posts(spark, *(post(text) for text, _, _ in cases), post("#only"))
     scored = scoring.score_posts_normalized(rows, small_words(spark), "text")

@@ -7,7 +7,6 @@ import pytest
 
 from postpulse import schemas
 from postpulse.operators import addresses, regions
-from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.settings import HOME_COUNTRY
 from postpulse.sources.us_states import US_STATE_CODES, us_state_codes
 from tests.builders import frame, rectangle, shape
@@ -29,9 +28,7 @@ def contains(rings, lon, lat):
     ) % 2
 
 
-@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
-def test_holes_islands_borders_and_overlaps(spark, configure, broadcast_limit):
-    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
+def test_holes_islands_borders_and_overlaps(spark, either_join):
     lake, island = rectangle(2, 2, 8, 8), rectangle(4, 4, 6, 6)
     shapes = [
         shape(3, "West", rectangle(0, 0, 10, 10), lake, island),

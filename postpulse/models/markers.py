@@ -46,14 +46,11 @@ def _patches(points: DataFrame, box: BoundingBox, columns: int, rows: int) -> Da
 def _assign(places: DataFrame, centers: list[Center]) -> DataFrame:
     """Places with their nearest ``center``, its ``marker_no``, and their weighted ``cost``."""
     table = constant(centers, "array<array<double>>")
-
-    def squared_distance(center: Column) -> Column:
-        east, north = F.col("lon") - center[0], F.col("lat") - center[1]
-        return east * east + north * north
-
+    # Spelled out, the distances are compiled; a lambda over the centers would be interpreted.
+    distances = ", ".join(f"pow(lon - ({x!r}D), 2) + pow(lat - ({y!r}D), 2)" for x, y in centers)
     nearest = F.array_min("distances")
     return (
-        places.withColumn("distances", F.transform(table, squared_distance))
+        places.withColumn("distances", F.expr(f"cast(array({distances}) AS array<double>)"))
         .withColumn("marker_no", F.array_position("distances", nearest).cast("int"))
         .withColumns({"cost": F.col("n") * nearest, "center": table[F.col("marker_no") - 1]})
     )

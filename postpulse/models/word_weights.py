@@ -16,7 +16,7 @@ from postpulse.operators.posts import rated_posts
 from postpulse.plans.joins import Lookup
 from postpulse.plans.workspace import cached, checkpointed
 
-MAX_STEPS = 500
+MAX_STEPS = 5_000
 
 _STATE = ("n_posts", "weight", "residual", "direction", "direction_image")
 
@@ -30,15 +30,14 @@ def _solve(cells: DataFrame, words: Lookup, penalty: float, tolerance: float) ->
     residual = F.col("residual")
     probe = residual / (F.col("n_posts") + penalty)
     probe_image = F.col("shared") + penalty * probe
+    in_posts = F.col("copies") * F.sum("probe").over(Window.partitionBy("post_id"))
     state = words.table.withColumns(
         {name: F.lit(0.0) for name in _STATE if name not in words.values}
     )
     last_progress, step = math.inf, 1.0
     for _ in range(MAX_STEPS):
         probes = words.with_values(state.select("word", probe.alias("probe")))
-        shared = probes.attach(cells, "inner").select(
-            "word", F.sum("probe").over(Window.partitionBy("post_id")).alias("shared")
-        )
+        shared = probes.attach(cells, "inner").select("word", in_posts.alias("shared"))
         state = checkpointed(
             state.unionByName(shared, allowMissingColumns=True)
             .groupBy("word")
@@ -80,16 +79,24 @@ def learn_word_weights(
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
     target = F.array_position(F.lit(list(POLARITIES)), F.col("label")) - 2.0
-    cells = rated_posts(posts, labels.where(~F.col("held_out"))).select(
-        "post_id",
-        target.alias("target"),
-        F.explode(F.array_distinct(text.words("text"))).alias("word"),
+    # Posts with the same words are stood for by the first of them.
+    cells = (
+        rated_posts(posts, labels.where(~F.col("held_out")))
+        .groupBy(F.sort_array(F.array_distinct(text.words("text"))).alias("words"))
+        .agg(
+            F.min("post_id").alias("post_id"),
+            F.count("*").alias("copies"),
+            F.sum(target).alias("target"),
+        )
+        .repartition("post_id")
+        .select("post_id", "copies", "target", F.explode_outer("words").alias("word"))
+        .where(F.col("word").isNotNull())
     )
     # Cached in post order, the cells are summed per post at each step without a shuffle or a sort.
     with cached(cells.sortWithinPartitions("post_id")) as cells:
         vocabulary = (
             cells.groupBy("word")
-            .agg(F.count("*").alias("n_posts"), F.sum("target").alias("residual"))
+            .agg(F.sum("copies").alias("n_posts"), F.sum("target").alias("residual"))
             .where(F.col("n_posts") >= min_posts)
         )
         solved = _solve(cells, Lookup(vocabulary, ["word"]), penalty, tolerance)

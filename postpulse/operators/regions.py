@@ -5,12 +5,13 @@ point is then an equi-join on its cell plus a test against a few edges. The join
 or regroups points, so it needs no shuffle, is untroubled by crowded spots and works on streams.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import geometry
 from postpulse.functions.numbers import ZERO_TOLERANCE, is_finite, snap_to_zero
 from postpulse.plans.joins import Lookup
+from postpulse.plans.ranking import first_per_group
 from postpulse.plans.rows import evaluate_once, spread
 from postpulse.settings import HOME_COUNTRY
 
@@ -123,7 +124,8 @@ def state_index(shapes: DataFrame, codes: DataFrame) -> RegionIndex:
 def nearest_regions(points: DataFrame, shapes: DataFrame, max_degrees: float = 0.5) -> DataFrame:
     """The rows within ``max_degrees`` of an outline's edge, with the nearest outline's columns.
 
-    Distances that differ only by rounding tie, and the lowest ``region_id`` then wins.
+    The rows must differ from each other, such as by an id. Distances that differ only by rounding
+    tie, and the lowest ``region_id`` then wins.
     """
     if max_degrees <= 0:
         raise ValueError("max_degrees must be positive")
@@ -131,31 +133,26 @@ def nearest_regions(points: DataFrame, shapes: DataFrame, max_degrees: float = 0
     size = max(max_degrees, CELL_HEIGHT)
     xs = geometry.grid_cells(_west_end(edge) - reach, _east_end(edge) + reach, size)
     ys = geometry.grid_cells(edge["y1"] - reach, edge["y2"] + reach, size)
+    in_cells = _edges(shapes).withColumn("cell_x", F.explode(xs))
     cells = (
-        _edges(shapes)
-        .withColumn("cell_x", F.explode(xs))
+        spread(in_cells, "cell_x")
         .withColumn("cell_y", F.explode(ys))
-        .repartition(*_CELL)
         .groupBy(*_CELL, "region")
         .agg(F.collect_list(edge).alias("edges"))
-        .groupBy(*_CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("region", "edges"))).alias("outlines"))
     )
-
-    def measure(outline: Column) -> Column:
-        distances = F.transform(
-            outline["edges"],
-            lambda each: geometry.distance_to_edge(each, F.col("lat"), F.col("lon")),
-        )
-        return F.struct(outline["region"].alias("region"), F.array_min(distances).alias("distance"))
-
     near = Lookup(cells, _CELL).attach(_with_cell(points, size, size), "inner")
-    in_reach = F.filter(F.transform("outlines", measure), lambda o: o["distance"] <= max_degrees)
-    measured = near.select(*points.columns, in_reach.alias("outlines"))
-    cutoff = F.array_min(F.col("outlines")["distance"]) + ZERO_TOLERANCE
-    nearest = F.slice(F.filter("outlines", lambda each: each["distance"] <= cutoff), 1, 1)
-    return measured.select(*points.columns, F.inline(nearest)).select(
-        *points.columns, "region.*", snap_to_zero(F.col("distance")).alias("distance_degrees")
+    distance = F.col("distance")
+    candidates = (
+        near.withColumn("edge", F.explode("edges"))
+        .withColumn("distance", geometry.distance_to_edge(edge, F.col("lat"), F.col("lon")))
+        .where(distance <= max_degrees)
+        .groupBy(*points.columns, "region")
+        .agg(F.min(distance).alias("distance"))
+        .withColumn("least", F.min(distance).over(Window.partitionBy(*points.columns)))
+    )
+    tied = candidates.where(distance <= F.col("least") + ZERO_TOLERANCE)
+    return first_per_group(tied, points.columns, ["region"]).select(
+        *points.columns, "region.*", snap_to_zero(distance).alias("distance_degrees")
     )
 
 

@@ -190,6 +190,29 @@ def test_few_locations_get_one_marker_each(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_influence_solves_the_page_rank_equations(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    edges = sql_rows(
+        data_dir,
+        "deliveries",
+        """SELECT user_id, original_user_id, count(DISTINCT post_id) FROM t
+           WHERE user_id <> original_user_id GROUP BY ALL""",
+    )
+    accounts = sorted({account for edge in edges for account in edge[:2]})
+    size, places = len(accounts), {account: place for place, account in enumerate(accounts)}
+    matrix = np.zeros((size, size))
+    for source, target, weight in edges:
+        matrix[places[source], places[target]] = weight
+    retweeters = np.count_nonzero(matrix, axis=0)
+    matrix[matrix.sum(axis=1) == 0] = 1
+    matrix /= matrix.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * matrix.T, np.full(size, 0.15 / size))
+    found = sorted(QUERIES["author_influence"](spark, data_dir).collect())
+    assert [(row.user_id, row.n_retweeters) for row in found] == list(zip(accounts, retweeters))
+    assert [row.influence for row in found] == pytest.approx(list(exact), rel=1e-3)
+
+
 def test_planted_communities_are_found_despite_a_viral_account(spark):
     random, rows = Random(29), []
     for first, text in ((100, "good #red"), (200, "bad #blue"), (300, "plain #green")):

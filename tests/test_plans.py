@@ -15,7 +15,7 @@ from postpulse.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, join_skewed
 from postpulse.plans.medians import exact_medians
 from postpulse.queries.catalog import QUERIES
 from tests.builders import at, frame
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -124,6 +124,29 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def lose_first_map_outputs(spark) -> int:
+    """Forget one task's output of each recent shuffle, as the loss of an executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
+    lost = 0
+    for shuffle_id in sorted(map(int, shuffles))[-12:]:
+        status = tracker.shuffleStatuses().get(shuffle_id)
+        if status.isDefined() and status.get().numAvailableMapOutputs() > 0:
+            status.get().removeMapOutput(0, executor)
+            lost += 1
+    tracker.incrementEpoch()
+    return lost
+
+
+@pytest.mark.parametrize("name", ["post_sentiment", "top_recent_retweets"])
+def test_lost_shuffle_output_is_rebuilt_to_the_same_result(spark, sample_dir, either_join, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.collect()
+    assert lose_first_map_outputs(spark) > 0
+    assert_matches_sql(result, name, sample_dir)
+
+
 def test_scoring_pushes_its_filters_and_shuffles_once_without_text(spark, sample_dir):
     scored = QUERIES["post_sentiment"](spark, sample_dir)
     plan = physical_plan(scored, "formatted")

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -55,13 +56,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that lasts until the application ends, or the result is called."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     make_folder(spark, path)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True) and system.cancelDeleteOnExit(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -76,19 +78,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source_path, target_path, options)
 
 
-def write_json(spark: SparkSession, folder: str, name: str, value: Any) -> None:
-    """Write one small JSON file. Readers see the earlier content or the new, never a part."""
-    text = json.dumps(value, allow_nan=False) + "\n"
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Write one small file. Readers see the earlier content or the new, never a part."""
     draft = f"{folder}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, f"{folder}/{name}")
 
 
+def write_json(spark: SparkSession, folder: str, name: str, value: Any) -> None:
+    """Write one small JSON file in one step."""
+    write_bytes(spark, folder, name, (json.dumps(value, allow_nan=False) + "\n").encode("utf-8"))
+
+
 def read_json(spark: SparkSession, folder: str, name: str) -> Any:
     """The content of one small JSON file; None if it doesn't exist."""
     system, location = _locate(spark, f"{folder}/{name}")

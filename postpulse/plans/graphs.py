@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.plans.joins import has_hot_key, join_skewed, with_group_total
-from postpulse.plans.workspace import staged
+from postpulse.plans.workspace import release, staged, staged_after
 
 _STEPS_PER_CHECKPOINT = 6
 _EXTRAPOLATE_AT_CHECKPOINT = 2
@@ -20,21 +20,25 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 
 def _star_steps(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step; ``moved`` marks the links that they changed."""
+    """One large-star and one small-star step."""
     hooked = join_skewed(links, _least_neighbours(links, "low"), ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
+        "high", F.coalesce("least", "low").alias("low")
     )
-    is_least = F.col("low") == F.col("least")
+    node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
         join_skewed(hooked, _least_neighbours(hooked, "high"), ["high"])
-        .groupBy(
-            F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("node"), F.col("least")
-        )
-        .agg(F.bool_or(F.col("moved") | ~is_least))
-        .toDF("high", "low", "moved")
+        .select(node.alias("high"), F.col("least").alias("low"))
+        .distinct()
     )
 
 
+def _centres(links: DataFrame) -> DataFrame:
+    """Each node's least neighbour or itself, and whether the node ``is_torn`` between two stars."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    is_torn = F.min("low") != F.max("low")
+    return ends.groupBy("node").agg(F.min("low").alias("component"), is_torn.alias("is_torn"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of each ``(source, target)`` edge between two nodes.
 
@@ -44,15 +48,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = staged(
         edges.where(F.col("source") != F.col("target")).select(
-            F.greatest("source", "target").alias("high"),
-            F.least("source", "target").alias("low"),
-            F.lit(True).alias("moved"),
+            F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
         )
     )
-    while not links.where("moved").isEmpty():
-        links = staged(_star_steps(links))
-    centres = links.select("low").distinct().select(F.col("low").alias("high"), "low")
-    return links.select("high", "low").union(centres).toDF("node", "component")
+    centres = staged(_centres(links))
+    while not centres.where("is_torn").isEmpty():
+        links = staged_after(_star_steps(links), links, centres)
+        centres = staged(_centres(links))
+    release(links)
+    return centres.drop("is_torn")
 
 
 def _flow(shares: DataFrame, ranks: DataFrame, is_skewed: bool = True) -> GroupedData:
@@ -103,12 +107,13 @@ def _inner_ranks(inner: DataFrame, damping: float, tolerance: float) -> DataFram
     ranks = inner.where(boost.isNotNull()).select("source", "boost").toDF("node", "rank")
     is_skewed = has_hot_key(inner, ["source"])
     base = 1 - damping
+    stored = ranks
     for checkpoint_no in count(1):
         ranks = ranks.select("node", rank, rank.alias("start"))
         next_rank = (base * F.max(boost) + incoming).alias("rank")
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = _flow(inner, ranks, is_skewed).agg(next_rank, *carried)
-        ranks = staged(ranks)
+        ranks = stored = staged_after(ranks, stored)
         change = (rank - previous) / F.col("own_boost")
         mean_change = F.sum(rank - previous) / F.sum("own_boost")
         summary = ranks.agg(F.min(change), F.max(change), mean_change).first()

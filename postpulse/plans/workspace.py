@@ -4,9 +4,11 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,13 @@ from postpulse import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = Lock()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a folder that goes when it ends.
     """
     context = spark.sparkContext
     with _setup:
@@ -29,7 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="postpulse-"))
+            fallback = Path(tempfile.gettempdir(), f"postpulse-{uuid4().hex}").as_uri()
+            if not configured:
+                files.make_temporary_folder(spark, fallback)
+            context.setCheckpointDir(configured or fallback)
         return configured or context.getCheckpointDir()
 
 
@@ -45,7 +51,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from a Parquet copy that lasts until the application ends.
+    """Compute rows once and continue from a Parquet copy, until ``release`` or the application ends.
 
     This suits results that grow with the data, since the copy is compressed and read by column. It
     also suits loops: a checkpoint inherits its plan's size estimate, which every join multiplies,
@@ -53,9 +59,25 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the copies behind results of ``staged``. Other DataFrames are left as they are."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def staged_after(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Stage the next state of a loop, and release the earlier ones that it replaces."""
+    table = staged(rows)
+    release(*earlier)
+    return table
 
 
 @contextmanager

@@ -123,7 +123,9 @@ class Words:
     def shapes(self) -> np.ndarray:
         """The ``Kind`` flags of the characters in each word."""
         data, bounds = utf8_bytes(self.vocabulary)
-        return np.bitwise_or.reduceat(_KINDS[data], bounds[:-1])[self.codes]
+        # The vocabulary may end in the empty string, which needs a byte to start at.
+        kinds = np.append(_KINDS[data], np.uint8(0))
+        return np.bitwise_or.reduceat(kinds, bounds[:-1])[self.codes]
 
     def n_characters(self) -> np.ndarray:
         """The number of code points in each word."""

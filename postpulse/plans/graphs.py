@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.plans.joins import has_hot_key, join_skewed, with_group_total
-from postpulse.plans.workspace import release, staged, staged_after
+from postpulse.plans.workspace import release, staged, staged_after, without_columns
 
 _STEPS_PER_CHECKPOINT = 6
 _EXTRAPOLATE_AT_CHECKPOINT = 2
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least node. Every component is contracted to a star around that
     node, in a number of passes that grows with the logarithm of its size (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014).
+    "Connected Components in MapReduce and Beyond", 2014). The result is staged.
     """
     links = staged(
         edges.where(F.col("source") != F.col("target")).select(
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = staged_after(_star_steps(links), links, centres)
         centres = staged(_centres(links))
     release(links)
-    return centres.drop("is_torn")
+    return without_columns(centres, "is_torn")
 
 
 def _flow(shares: DataFrame, ranks: DataFrame, is_skewed: bool = True) -> GroupedData:

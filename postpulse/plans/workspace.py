@@ -51,7 +51,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from a Parquet copy, until ``release`` or the application ends.
+    """Compute rows once and continue from a Parquet copy, kept until ``release`` or the run's end.
 
     This suits results that grow with the data, since the copy is compressed and read by column. It
     also suits loops: a checkpoint inherits its plan's size estimate, which every join multiplies,
@@ -73,6 +73,13 @@ def release(*tables: DataFrame) -> None:
             remove()
 
 
+def without_columns(table: DataFrame, *names: str) -> DataFrame:
+    """A result of ``staged`` without some columns, which can be released in its place."""
+    narrower = table.drop(*names)
+    _removers[narrower] = _removers.pop(table)
+    return narrower
+
+
 def staged_after(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
     """Stage the next state of a loop, and release the earlier ones that it replaces."""
     table = staged(rows)

@@ -1,198 +1,36 @@
 """Groups of near-duplicate documents, by similarity sketches, banding and exact verification.
 
-Documents whose sketches agree in a band share a bucket. The result is what verifying every pair in
-every bucket would give, but those pairs are never formed:
-
-1. Documents with equal sets of shingles are linked at once, and one of them stands for the rest.
-2. Each member of a bucket is compared with the bucket's first. That settles groups of near copies.
-3. A bucket stays open only while its members lie in different components. A few of them at a time
-   are compared with the others, and then leave it. From crowded buckets, an exact bound first
-   removes the documents that have too much text of their own to match anything.
-
-Only the texts of documents that share a bucket are shuffled.
+One pass over the texts gives each document a fingerprint of its set of shingles and a key per band
+of its sketch. Documents with equal sets are linked at once, and one of them stands for the rest.
+Those that agree in a band share a bucket, and only their texts are kept for verification.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.batches import struct_of, text_function, unused_name, with_fields
-from postpulse.llm.sampling import uniform
-from postpulse.llm.shared_shingles import shared_shingle_bounds
-from postpulse.llm.shingles import ShingleSets, band_keys
-from postpulse.plans.graphs import connected_components
+from postpulse.llm.batches import text_function, unused_name, with_fields
+from postpulse.llm.buckets import linked_components, with_components
+from postpulse.llm.similarity import SKETCH, Similarity
 from postpulse.plans.joins import Lookup, join_skewed
-from postpulse.plans.workspace import release, staged, staged_after
-
-_SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "bands": pa.list_(pa.int64())})
-# How many members of an open bucket are compared with the others: at first, and how it grows.
-_FIRST_PROBES, _PROBE_GROWTH = 8, 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are near duplicates, and how candidates are found.
-
-    With the defaults, a pair exactly on the threshold shares no band once in 200,000 times, and a
-    pair at 0.8 once in 20 million.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 75
-    n_bands: int = 32
-    band_size: int = 4
-
-    def __post_init__(self) -> None:
-        if min(self.shingle_words, self.n_bands, self.band_size) < 1:
-            raise ValueError("shingle_words, n_bands and band_size must be positive")
-        if not 0 < self.min_percent <= 100:
-            raise ValueError("min_percent must lie above 0 and at most at 100")
-
-    def is_reached(self, overlap: Column | np.ndarray, both_sizes: Column | np.ndarray):
-        """Whether two sets whose sizes add up to ``both_sizes`` are similar with this overlap."""
-        return 100 * overlap >= self.min_percent * (both_sizes - overlap)
-
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """The size, the fingerprint and the band keys of each text's set."""
-        sets = ShingleSets.of(texts, self.shingle_words)
-        keys = band_keys(sets.sketches(self.n_bands * self.band_size), self.n_bands)
-        return struct_of(
-            size=sets.sizes(),
-            fingerprint=pa.array(xxhash.xxh3_128_digest(sets.members(n)) for n in range(len(sets))),
-            bands=pa.FixedSizeListArray.from_arrays(keys.ravel(), self.n_bands),
-        )
-
-    def verify(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether the full sets of each pair of texts are similar."""
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        sets = ShingleSets.of(texts.dictionary, self.shingle_words)
-        pairs = texts.indices.to_numpy().reshape(2, -1)
-        overlaps = np.fromiter(map(sets.overlap, *pairs), np.int64)
-        return pa.array((overlaps > 0) & self.is_reached(overlaps, sets.sizes()[pairs].sum(axis=0)))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``(source, target)`` pairs whose texts are similar. A target may be in many."""
-    verify = text_function(pairs.sparkSession, similarity.verify, pa.bool_())
-    pairs = pairs.toDF("source", "target").distinct()
-    for end in ("target", "source"):
-        pairs = join_skewed(pairs, texts.toDF(end, f"{end}_text"), [end])
-    return pairs.where(verify("source_text", "target_text")).select("source", "target")
-
-
-def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still link two components, with a summary of their bucket.
-
-    That holds its ``main`` component, the ``n_strays`` in other ones, and its ``centre``: the
-    member that has the most to share for its size, and so is the likeliest partner for the others.
-    """
-    size, shared = F.col("size"), F.col("shared")
-    margin = 100 * shared - similarity.min_percent * (size - shared)
-    members = members.where(similarity.is_reached(shared, size + shared))
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"),
-        F.min(size).alias("size"),
-        F.min(F.struct((-margin).alias("deficit"), "id")).alias("centre"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"),
-        F.sum("n").alias("n_members"),
-        (F.sum("n") - F.max("n")).alias("n_strays"),
-        F.min("centre")["id"].alias("centre"),
-        F.min(size).alias("least_size"),
-    )
-    has_hope = similarity.is_reached(shared, size + F.col("least_size"))
-    return join_skewed(members, buckets.where("n_strays > 0"), ["bucket"]).where(has_hope)
-
-
-def _core(members: DataFrame) -> DataFrame:
-    return members.select("bucket", "id", "size", "shared", "component")
-
-
-def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tighten ``shared`` within crowded buckets, and drop the members that it rules out."""
-    is_crowded = F.col("n_members") > _FIRST_PROBES
-    crowd = members.where(is_crowded).groupBy("id", "component").agg(F.max("size").alias("size"))
-    n_shingles = crowd.agg(F.sum("size")).first()[0]
-    if n_shingles is None:
-        return members
-    bounds = shared_shingle_bounds(crowd.join(texts, "id"), similarity.shingle_words, n_shingles)
-    bound = F.when(is_crowded, F.coalesce("bound", F.lit(0)))
-    bounded = members.join(bounds.toDF("id", "bound"), "id", "left")
-    tightened = _core(bounded.withColumn("shared", F.least("shared", bound)))
-    return staged_after(_open_buckets(tightened, similarity), members)
-
-
-def _probe_pairs(members: DataFrame, is_probe: Column, similarity: Similarity) -> DataFrame:
-    """``(member, probe)`` within a bucket, wherever their link could join two components."""
-    fields = ("id", "size", "shared", "component")
-    probes = members.where(is_probe).select("bucket", F.struct(*fields).alias("probe"))
-    probe = F.col("probe")
-    overlap = F.least("shared", probe["shared"])
-    return (
-        join_skewed(members, probes, ["bucket"])
-        .where(F.col("component") != probe["component"])
-        .where(~is_probe | (F.col("id") > probe["id"]))
-        .where(similarity.is_reached(overlap, F.col("size") + probe["size"]))
-        .select("id", probe["id"])
-    )
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows with the current ``component`` of their id."""
-    known = rows.drop("component").join(components.toDF("id", "component"), "id", "left")
-    return known.withColumn("component", F.coalesce("component", "id"))
-
-
-def _settle(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Merge components until no bucket holds a similar pair from two of them."""
-    n_probes, stored = _FIRST_PROBES, members
-    while not members.isEmpty():
-        current = _core(_labelled(members, components))
-        stored = staged_after(_open_buckets(current, similarity), stored)
-        if stored.isEmpty():
-            break
-        texts = staged_after(texts.join(stored.select("id").distinct(), "id", "semi"), texts)
-        stored = _thin_crowds(stored, texts, similarity)
-        # The draw is the same in every bucket, so that bands mostly ask for the same pairs.
-        is_drawn = uniform(0, "id") * F.col("n_strays") < n_probes
-        goes_on = F.col("n_strays") > n_probes
-        is_centre = F.col("id") == F.col("centre")
-        is_probe = (F.col("component") != F.col("main")) & is_drawn | goes_on & is_centre
-        links = staged(_verified(_probe_pairs(stored, is_probe, similarity), texts, similarity))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        release(links)
-        members, n_probes = stored.where(goes_on & ~is_probe), n_probes * _PROBE_GROWTH
-    release(stored, texts)
-    return components
+from postpulse.plans.workspace import release, staged
 
 
 def _components(rows: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the ids that are linked with another."""
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    firsts = linkable.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    copies = join_skewed(linkable.select("fingerprint", "id"), firsts, ["fingerprint"])
+    first, n_rows = F.min("id").alias("first"), F.count("*").alias("n")
+    copied = linkable.groupBy("fingerprint").agg(first, n_rows).where("n > 1")
+    copies = join_skewed(linkable.select("fingerprint", "id"), copied, ["fingerprint"])
     banded = (
         linkable.groupBy("fingerprint", "size")
         .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
         .select(F.explode("bands").alias("bucket"), "id", "size")
     )
-    buckets = banded.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    members = staged(join_skewed(banded, buckets.where("n > 1"), ["bucket"]))
+    shared_buckets = banded.groupBy("bucket").agg(first, n_rows).where("n > 1").drop("n")
+    members = staged(join_skewed(banded, shared_buckets, ["bucket"]))
     wanted = Lookup(members.select("id").distinct(), ["id"], salts=1)
-    texts = staged(wanted.attach(rows, "semi").distinct())
-    later = members.where(F.col("id") != F.col("first"))
-    links = _verified(later.select("id", "first"), texts, similarity)
-    components = connected_components(links.union(copies.select("id", "first")))
-    unsettled = later.where("n > 2").withColumn("shared", F.col("size"))
-    components = _settle(unsettled, components, texts, similarity)
+    texts = wanted.attach(rows, "semi").distinct()
+    components = linked_components(members, texts, copies.select("id", "first"), similarity)
     release(members)
     return components
 
@@ -209,19 +47,19 @@ def near_duplicate_groups(
     the threshold. A component is named by the least id that its links reach, and that id is kept.
 
     A text that is null or has no words is linked with nothing. Neither is a row without an id: it
-    is kept, in a null component. Rows that share an id are one document, linked by any of its texts,
-    and each gets a result row. Other columns are ignored, and an empty table gives no rows.
+    is kept, in a null component. Rows that share an id are one document, linked by any of its
+    texts, and each gets a result row. Other columns are ignored, and an empty table gives no rows.
     """
     id_value = F.col(id_column).cast("bigint")
     rows = docs.select(id_value.alias("id"), F.col(text).cast("string").alias("text"))
-    sketch = text_function(docs.sparkSession, similarity.sketch, _SKETCH)
+    sketch = text_function(docs.sparkSession, similarity.sketch, SKETCH)
     sketches = staged(with_fields(rows, sketch("text")).drop("text"))
     components = _components(rows, sketches, similarity)
+    sizes, has_id = sketches.select("id", "size"), F.col("id").isNotNull()
     # Rows without an id go around the join, in which they would all meet in one task.
-    named, unnamed = (sketches.select("id", "size").where(f"id IS {no} NULL") for no in ("NOT", ""))
     return (
-        _labelled(named, components)
-        .unionByName(unnamed, allowMissingColumns=True)
+        with_components(sizes.where(has_id), components)
+        .unionByName(sizes.where(~has_id), allowMissingColumns=True)
         .select("id", "size", "component", F.col("id").eqNullSafe(F.col("component")))
         .toDF(id_column, "n_shingles", "component_id", "kept")
     )
@@ -240,12 +78,13 @@ def drop_near_duplicates(
     key, n_kept, place = (unused_name(docs, name) for name in ("key", "n_kept", "place"))
     groups = near_duplicate_groups(docs, similarity, text, id_column)
     counts = groups.groupBy(F.col(id_column).alias(key)).agg(F.count_if("kept").alias(n_kept))
-    exceptions = counts.where(F.col(key).isNotNull() & (F.col(n_kept) != 1))
-    exceptions = Lookup(exceptions, [key], salts=1)
-    keyed = docs.withColumn(key, F.col(id_column).cast("bigint"))
-    kept = exceptions.attach(keyed, "anti").drop(key)
-    if exceptions.table.where(F.col(n_kept) > 1).isEmpty():
-        return kept
-    repeated = exceptions.attach(keyed, "inner").where(F.col(n_kept) > 1)
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    return kept.union(repeated.withColumn(place, rank).where(F.col(place) == 1).drop(key, n_kept, place))
+    is_exception = F.col(key).isNotNull() & (F.col(n_kept) != 1)
+    exceptions = Lookup(counts.where(is_exception), [key], salts=1)
+    keyed, has_id = docs.withColumn(key, F.col(id_column).cast("bigint")), F.col(key).isNotNull()
+    kept = exceptions.attach(keyed.where(has_id), "anti").unionByName(keyed.where(~has_id))
+    if not exceptions.table.where(F.col(n_kept) > 1).isEmpty():
+        repeated = exceptions.attach(keyed, "inner").where(F.col(n_kept) > 1)
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
+        firsts = repeated.withColumn(place, rank).where(F.col(place) == 1)
+        kept = kept.unionByName(firsts.drop(n_kept, place))
+    return kept.drop(key)

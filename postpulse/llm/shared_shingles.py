@@ -6,7 +6,7 @@ their own occurs nowhere else, so this bound rules them out without comparing an
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,11 @@ _ENTRY = np.dtype(
 # A shingle in more texts of one batch counts as shared at once, so no frequent one piles up.
 _MAX_ENTRIES_PER_SHINGLE = 4
 _ENTRIES_PER_RANGE = 1_000_000
+_MAX_RANGE_BYTES = 3 * _ENTRIES_PER_RANGE * _ENTRY.itemsize
 
 
 def _entries(sets: ShingleSets, ids: np.ndarray, components: np.ndarray) -> np.ndarray:
-    """An entry per use of a rare shingle, per frequent shingle, and per text for its frequent ones."""
+    """An entry per use of a rare shingle, per frequent one, and per text for its frequent ones."""
     shingles, shingle_of, uses = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     is_frequent = uses > _MAX_ENTRIES_PER_SHINGLE
     is_rare = ~is_frequent[shingle_of]
@@ -42,14 +43,30 @@ def _entries(sets: ShingleSets, ids: np.ndarray, components: np.ndarray) -> np.n
     return np.concatenate([rare, frequent, credits])
 
 
-def _count_shared(blocks: pa.Table) -> pa.Table:
-    """Each id's weight of shared entries, within one range of shingles."""
-    entries = np.frombuffer(b"".join(blocks["entries"].to_pylist()), _ENTRY)
+def _weights_by_id(entries: np.ndarray) -> pa.RecordBatch:
+    entries = entries[entries["weight"] > 0]
+    ids, id_of = np.unique(entries["id"], return_inverse=True)
+    weights = np.bincount(id_of, entries["weight"]).astype(np.int64)
+    return pa.record_batch({"id": ids, "shared": weights})
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id's weight of shared entries, within one range of shingles.
+
+    All entries of a range that overflows count as shared. That only loosens the bound a little.
+    """
+    blocks = (b"".join(batch["entries"].to_pylist()) for batch in batches)
+    held = bytearray()
+    for block in blocks:
+        held += block
+        if len(held) > _MAX_RANGE_BYTES:
+            yield from (_weights_by_id(np.frombuffer(b, _ENTRY)) for b in chain([held], blocks))
+            return
+    entries = np.frombuffer(held, _ENTRY)
     _, first, shingle_of = np.unique(entries["shingle"], return_index=True, return_inverse=True)
-    is_proof = entries["is_shared"] | (entries["component"] != entries["component"][first][shingle_of])
-    shared = entries[np.bincount(shingle_of, is_proof)[shingle_of] * entries["weight"] > 0]
-    ids, id_of = np.unique(shared["id"], return_inverse=True)
-    return pa.table({"id": ids, "shared": np.bincount(id_of, shared["weight"]).astype(np.int64)})
+    components = entries["component"]
+    is_proof = entries["is_shared"] | (components != components[first][shingle_of])
+    yield _weights_by_id(entries[np.bincount(shingle_of, is_proof)[shingle_of] > 0])
 
 
 def shared_shingle_bounds(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sets of word shingles, their similarity sketches and their exact overlap, for a batch of texts."""
+"""Sets of word shingles for a batch of texts, their similarity sketches and their exact overlap."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,7 +23,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        """The runs of ``width`` words, with A to Z in lower case. A shorter text is one shingle."""
+        """The runs of ``width`` words, with A to Z in lower case. A shorter text is one run."""
         words = Words.of(pc.ascii_lower(texts))
         # Zeros after each text keep windows apart, and fill up the one window of a short text.
         gap = width - 1
@@ -66,7 +66,7 @@ class ShingleSets:
         Two sets agree in a coordinate with the probability of their Jaccard similarity, and the
         number of agreements obeys Chernoff bounds, as it would with independent hash functions.
         """
-        sketches = np.full((len(self), size), _UNFILLED)
+        sketches = np.full((len(self), size), _UNFILLED, np.uint64)
         hashes, owners = self.hashes, self.owners
         is_open = self.sizes() > 0
         for pass_no, salt in enumerate(scramble(np.arange(1, 2 * size + 1, dtype=np.uint64))):

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from postpulse.llm import near_duplicates
+from postpulse.llm import buckets, shared_shingles
 from postpulse.llm.batches import ship_library
-from postpulse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from postpulse.llm.shared_shingles import shared_shingle_bounds
+from postpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from postpulse.llm.shingles import ShingleSets, band_keys
+from postpulse.llm.similarity import Similarity
 from tests.compare import assert_rows
 from tests.llm import corpus
 
@@ -61,7 +61,7 @@ def test_every_coordinate_fills_whatever_else_is_in_the_batch():
 
 def test_sketches_are_unbiased_and_concentrated_on_the_threshold():
     for unit in (1, 10, 100):
-        pairs = [numbered(f"p{n}-", start, start + 7 * unit) for n in range(400) for start in (0, unit)]
+        pairs = [numbered(f"p{n}-", at, at + 7 * unit) for n in range(400) for at in (0, unit)]
         sketches = ShingleSets.of(pa.array(pairs), 1).sketches(128)
         estimates = (sketches[::2] == sketches[1::2]).mean(axis=1)
         assert abs(estimates.mean() - 0.75) < 0.01
@@ -77,12 +77,12 @@ def test_threshold_is_inclusive():
 
 
 def test_hard_groups_match_brute_force_without_comparing_all_pairs(spark, monkeypatch):
-    base, hub = corpus.words(1, 200), corpus.words(2, 200)
+    base, hub, passage = corpus.words(1, 200), corpus.words(2, 200), numbered("passage", 0, 100)
     texts = [
         *(edited(base, seed, 1 + seed % 7) for seed in range(300)),
         *(edited(hub, seed, 5) for seed in range(300, 400)),
         " ".join(hub),
-        *(numbered("passage", 0, 100) + " " + numbered(f"own{n}-", 0, 12 + n % 40) for n in range(300)),
+        *(f"{passage} " + numbered(f"own{n}-", 0, 12 + n % 40) for n in range(300)),
         *(numbered("chain", 12 * n, 12 * n + 100) for n in range(12)),
         *["one text many times over and over"] * 200,
         *corpus.ODD_TEXTS,
@@ -90,13 +90,14 @@ def test_hard_groups_match_brute_force_without_comparing_all_pairs(spark, monkey
         corpus.LONG_TEXT + " and more",
     ]
     random.Random(0).shuffle(texts)
-    n_compared, verified = [], near_duplicates._verified
+    n_compared, compared = [], buckets._compared
 
     def counting(pairs, *rest):
-        n_compared.append(pairs.distinct().count())
-        return verified(pairs, *rest)
+        verdicts = compared(pairs, *rest)
+        n_compared.append(verdicts.count())
+        return verdicts
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(buckets, "_compared", counting)
     assert_rows(near_duplicate_groups(corpus.documents(spark, texts)), brute_force(texts))
     assert sum(n_compared) < 10 * len(texts)
 
@@ -105,15 +106,32 @@ def test_shared_shingle_bound_holds_and_ignores_own_component(spark):
     ship_library(spark)
     texts = [numbered("all", 0, 20) + " " + numbered(f"pair{n // 2}-", 0, 30) for n in range(40)]
     components = [n // 2 if n < 20 else n for n in range(40)]
-    docs = spark.createDataFrame(pa.table({"id": range(40), "component": components, "text": texts}))
+    table = pa.table({"id": range(40), "component": components, "text": texts})
+    docs = spark.createDataFrame(table)
     expected = [(n, 16 if n < 20 else 46) for n in range(40)]
-    assert_rows(shared_shingle_bounds(docs.repartition(9), 5, 40 * 46), expected)
+    assert_rows(shared_shingles.shared_shingle_bounds(docs.repartition(9), 5, 40 * 46), expected)
+
+
+def test_a_range_that_overflows_counts_as_shared(monkeypatch):
+    sets = ShingleSets.of(pa.array([numbered("a", 0, 14), numbered("b", 0, 9)]), 5)
+    entries = shared_shingles._entries(sets, np.array([1, 2]), np.array([1, 2]))
+    blocks = [pa.record_batch({"entries": [entry.tobytes()]}) for entry in entries]
+
+    def bounds():
+        counted = pa.Table.from_batches(shared_shingles._count_shared(iter(blocks)))
+        return counted.group_by("id").aggregate([("shared", "sum")])
+
+    assert_rows(bounds(), [])
+    monkeypatch.setattr(shared_shingles, "_MAX_RANGE_BYTES", 100)
+    assert_rows(bounds(), [(1, 10), (2, 5)])
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(7, "a b"), (7, "a b"), (9, "A B"), (None, "a b"), (None, "a b"), (3, None), (4, None), (9, "c"), (11, "c")]
+    rows = [(7, "a b"), (7, "a b"), (9, "A B"), (9, "c"), (11, "c")]
+    rows += [(None, "a b"), (None, "a b"), (3, None), (4, None)]
     ids, texts = zip(*rows)
-    clashing = dict.fromkeys(("id", "key", "kept", "n_kept", "place", "size", "component"), F.lit("mine"))
+    names = ("id", "key", "kept", "n_kept", "place", "size", "component")
+    clashing = dict.fromkeys(names, F.lit("mine"))
     docs = corpus.documents(spark, texts, ids=ids).withColumns(clashing)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -78,7 +78,10 @@ def token_pieces(
 
 
 def _side_table(spark: SparkSession, name: str, fields: str, rows: Sequence[tuple]) -> DataFrame:
-    """A broadcast table of whole numbers, held in one struct so that no field can clash."""
+    """A table of whole numbers, held in one struct so that no field can clash.
+
+    It is broadcast, since each such table has a few rows per possible length or per task.
+    """
     struct = pa.struct(dict.fromkeys(fields.split(), pa.int64()))
     return F.broadcast(spark.createDataFrame(pa.table({name: pa.array(rows, struct)})))
 
@@ -96,7 +99,9 @@ def _slots(runs: Sequence[Run]) -> Iterator[tuple]:
         sequence += run.n_sequences
 
 
-def _with_ranks(pieces: DataFrame, counts: dict[int, int], order: Sequence[str], name: str) -> DataFrame:
+def _with_ranks(
+    pieces: DataFrame, counts: dict[int, int], order: Sequence[str], name: str
+) -> DataFrame:
     """Number the pieces of each length from 0, in cells so that a common length is spread out.
 
     There is a cell for each length, and one more per task or per 128 million tokens.
@@ -109,8 +114,9 @@ def _with_ranks(pieces: DataFrame, counts: dict[int, int], order: Sequence[str],
         for size, n in counts.items()
     ]
     spread, cell, start = (unused_name(pieces, name) for name in ("spread", "cell", "first"))
+    cells_per_length = _side_table(spark, spread, "length n", spreads)
     celled = (
-        pieces.join(_side_table(spark, spread, "length n", spreads), length == F.col(spread)["length"])
+        pieces.join(cells_per_length, length == F.col(spread)["length"])
         .withColumn(cell, random_bits(63, 0, *order) % F.col(spread)["n"])
         .drop(spread)
     )
@@ -131,14 +137,15 @@ def _with_ranks(pieces: DataFrame, counts: dict[int, int], order: Sequence[str],
 def with_placements(
     pieces: DataFrame,
     capacity: int = CAPACITY,
-    n_groups: int = 256,
+    n_groups: int = 128,
     key: Sequence[str] = ("doc_id", "piece"),
 ) -> DataFrame:
-    """Add the ``sequence_id`` and the ``offset`` there, both gapless from 0, to rows with a ``length``.
+    """Give rows with a ``length`` a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
     A hash of ``key`` decides between pieces of equal length, so the packing doesn't depend on the
-    partitioning. Repeated rows are each placed. Other columns pass through the one shuffle, and
-    existing result columns are replaced. A length that is null or doesn't fit is an error.
+    order of the rows. Repeated rows are each placed. Other columns pass through the one shuffle,
+    and existing result columns are replaced. An empty table gives no rows. A length that
+    ``token_pieces`` can't have given, as it is null or doesn't fit, is an error.
     """
     pieces, length = staged(pieces), F.col("length")
     bounded = F.when(length.between(1, capacity), length).otherwise(0)

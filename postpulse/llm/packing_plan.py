@@ -6,15 +6,15 @@ capacity and not on the number of documents.
 """
 
 import math
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 # Lengths up to this share of the capacity are small, and only fill the gaps that the others leave.
-_SMALL_SHARE = 1 / 16
+_SMALL_SHARE = 1 / 5
 # The linear programme ends once it is proven to be within this share of its optimum.
 _OPTIMALITY_GAP = 1e-3
 _ROUNDING = 1e-9
@@ -27,18 +27,13 @@ class Run(NamedTuple):
     contents: tuple[tuple[int, int], ...]
 
 
-def _equal_groups(counts: Mapping[int, int], n_groups: int) -> dict[int, deque[list[int]]]:
-    """``[length, count]`` from the longest down, by the length that their group is rounded up to."""
-    group_size = math.ceil(sum(counts.values()) / n_groups)
-    groups, room, ceiling = defaultdict(deque), 0, 0
-    for length, count in sorted(counts.items(), reverse=True):
-        while count:
-            if not room:
-                room, ceiling = group_size, length
-            taken = min(count, room)
-            groups[ceiling].append([length, taken])
-            count, room = count - taken, room - taken
-    return groups
+def _rounded_up(counts: Mapping[int, int], n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest lengths of groups of equal cardinality, ascending, and the items given each."""
+    lengths = np.array(sorted(counts))
+    ends = np.cumsum([counts[length] for length in lengths])
+    group_ends = np.arange(ends[-1], 0, -math.ceil(ends[-1] / n_groups))[::-1]
+    sizes, size_of = np.unique(lengths[np.searchsorted(ends, group_ends)], return_inverse=True)
+    return sizes, np.bincount(size_of, np.diff(group_ends, prepend=0))
 
 
 def _richest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -88,25 +83,40 @@ def optimal_configurations(
         inverse[leaving], uses[leaving], configurations[leaving] = row, amount, entering
 
 
-def _substitute(slots: list[deque[list[int]]], n_sequences: int) -> Iterator[Run]:
-    """Fill so many sequences with one actual length from the group of each slot, while any last."""
-    while n_sequences > 0 and any(slots):
-        sources = []
-        for group in filter(None, slots):
-            sources.append(group[0])
-            group[0][1] -= 1
-            if not group[0][1]:
-                group.popleft()
-        # Further sequences are the same until one of these lengths runs out.
-        needs = Counter(map(id, sources))
-        more = min(n_sequences - 1, *(source[1] // needs[id(source)] for source in sources))
-        for source in sources:
-            source[1] -= more
-        for group in slots:
-            if group and not group[0][1]:
-                group.popleft()
-        yield Run(1 + more, tuple(Counter(length for length, _ in sources).items()))
-        n_sequences -= 1 + more
+class _Stock:
+    """The large items that have no place yet."""
+
+    def __init__(self, counts: Mapping[int, int]) -> None:
+        self.counts = Counter(counts)
+        self._lengths = sorted(counts)
+
+    def _take(self, length: int, count: int) -> None:
+        self.counts[length] -= count
+        if count and not self.counts[length]:
+            self._lengths.remove(length)
+
+    def substitute(self, slots: Sequence[int], n_sequences: int, capacity: int) -> Iterator[Run]:
+        """Fill so many sequences with an actual item for each slot of a rounded length.
+
+        A slot takes the longest item that fits into it and into what the slots before it left
+        over. That never costs another slot its item, and wins back room that rounding gave away.
+        """
+        while n_sequences > 0:
+            room, contents = capacity - sum(slots), Counter()
+            for slot in slots:
+                room += slot
+                if n_fitting := bisect_right(self._lengths, room):
+                    length = self._lengths[n_fitting - 1]
+                    self._take(length, 1)
+                    contents[length] += 1
+                    room -= length
+            # Further sequences are the same until one of these lengths runs out.
+            supplies = [self.counts[length] // copies for length, copies in contents.items()]
+            more = min([n_sequences - 1, *supplies])
+            for length, copies in contents.items():
+                self._take(length, more * copies)
+            yield Run(1 + more, tuple(contents.items()))
+            n_sequences -= 1 + more
 
 
 class _BestFit:
@@ -124,7 +134,7 @@ class _BestFit:
             insort(self._rooms, room)
 
     def place(self, length: int, count: int) -> None:
-        """Put each of ``count`` items into the fullest sequence that has room, or into a new one."""
+        """Put each of ``count`` items into the fullest sequence that has room, or a new one."""
         while count:
             at = bisect_left(self._rooms, length)
             room = self._rooms.pop(at) if at < len(self._rooms) else self._capacity
@@ -143,25 +153,23 @@ class _BestFit:
 def plan_packing(counts: Mapping[int, int], capacity: int, n_groups: int) -> list[Run]:
     """Runs of sequences that hold exactly ``counts[length]`` items of each length.
 
-    Large lengths are rounded up within ``n_groups`` groups of equal cardinality, which costs at most
-    one group's number of sequences. The few sizes left are packed by a linear programme, and actual
-    lengths take their places. What its fractions leave over and the small lengths go by best fit.
+    Large lengths are rounded up within ``n_groups`` groups of equal cardinality, which costs at
+    most one group's number of sequences. The few sizes left are packed by a linear programme, and
+    actual lengths take their places. What its fractions leave and the small lengths go by best fit.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must lie between 1 and the capacity of {capacity}")
     large = {length: n for length, n in counts.items() if length > _SMALL_SHARE * capacity}
-    rest = Counter({length: n for length, n in counts.items() if length not in large})
-    sequences = _BestFit(capacity)
-    if groups := _equal_groups(large, n_groups):
-        sizes = np.array(sorted(groups))
-        demand = np.array([sum(n for _, n in groups[size]) for size in sizes], float)
-        for configuration, uses in zip(*optimal_configurations(sizes, demand, capacity)):
-            slots = [groups[size] for size in np.repeat(sizes, configuration)[::-1]]
-            for run in _substitute(slots, math.floor(uses + _ROUNDING)):
+    stock, sequences = _Stock(large), _BestFit(capacity)
+    if large:
+        sizes, demand = _rounded_up(large, n_groups)
+        configurations, uses = optimal_configurations(sizes, demand, capacity)
+        slots = [np.repeat(sizes, configuration)[::-1].tolist() for configuration in configurations]
+        # Room that is won back passes on to ever shorter slots, and at last to the small items.
+        for number in sorted(range(len(slots)), key=lambda number: -slots[number][-1]):
+            n_sequences = math.floor(uses[number] + _ROUNDING)
+            for run in stock.substitute(slots[number], n_sequences, capacity):
                 sequences.add(run)
-        for group in groups.values():
-            for length, count in group:
-                rest[length] += count
-    for length, count in sorted(rest.items(), reverse=True):
+    for length, count in sorted({**counts, **stock.counts}.items(), reverse=True):
         sequences.place(length, count)
     return sequences.runs()

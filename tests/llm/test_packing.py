@@ -24,7 +24,7 @@ def encode():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def n_planned(counts, capacity, n_groups=256):
+def n_planned(counts, capacity, n_groups=128):
     runs, placed = plan_packing(counts, capacity, n_groups), Counter()
     for run in runs:
         assert run.n_sequences > 0 and 0 < sum(length * n for length, n in run.contents) <= capacity
@@ -59,16 +59,16 @@ def test_every_item_gets_one_place(counts, n_groups):
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
-    counts = {1030: 60, 520: 60, 516: 60, 500: 120}
+    counts = {1030: 60, 520: 60, 517: 60, 500: 120}
     assert n_best_fit_decreasing(Counter(counts).elements(), 2048) == 110
     assert n_planned(counts, 2048) == 90
 
 
 @pytest.mark.parametrize("copies", [1, 10**8])
-def test_usual_lengths_waste_under_one_percent(copies):
+def test_usual_lengths_waste_little(copies):
     lengths = (np.random.default_rng(0).lognormal(6.4, 0.9, 3000).astype(int) % 2048 + 1).tolist()
     counts = {length: n * copies for length, n in Counter(lengths).items()}
-    assert n_planned(counts, 2048) <= 1.01 * math.ceil(sum(lengths) * copies / 2048)
+    assert n_planned(counts, 2048) <= 1.005 * math.ceil(sum(lengths) * copies / 2048)
 
 
 def test_sequences_give_back_odd_and_repeated_documents(spark, encode):
@@ -80,10 +80,17 @@ def test_sequences_give_back_odd_and_repeated_documents(spark, encode):
     placed = packing.with_placements(pieces.withColumns(clashing), capacity=64)
     rows = placed.collect()
     assert_gapless(rows, 64)
-    assert_rows(packing.with_placements(pieces.repartition(3).withColumns(clashing), capacity=64), rows)
-
-    sequences = {row.sequence_id: np.frombuffer(row.ids, packing.ID_TYPE) for row in packing.packed_sequences(placed).collect()}
-    found = [(row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist()) for row in rows]
+    reordered = pieces.repartition(3).withColumns(clashing)
+    assert_rows(packing.with_placements(reordered, capacity=64), rows)
+
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, packing.ID_TYPE).tolist()
+        for row in packing.packed_sequences(placed).collect()
+    }
+    found = [
+        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length])
+        for row in rows
+    ]
     expected = []
     for doc_id, tokens in zip(ids, map(encode, texts)):
         for piece, end in enumerate(reversed(range(len(tokens), 0, -64))):
@@ -94,7 +101,8 @@ def test_sequences_give_back_odd_and_repeated_documents(spark, encode):
 def test_a_very_long_document_is_cut_into_full_pieces(spark, encode):
     pieces = recipe.checked_pieces(corpus.documents(spark, [corpus.LONG_TEXT])).collect()
     assert {piece.length for piece in pieces[1:]} == {2048}
-    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == encode(corpus.LONG_TEXT)
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
+    assert ids.tolist() == encode(corpus.LONG_TEXT)
 
 
 def test_query_has_the_checksum_of_every_piece(spark, odd_corpus_dir, encode):
@@ -103,7 +111,8 @@ def test_query_has_the_checksum_of_every_piece(spark, odd_corpus_dir, encode):
     rows = queries.packed_pieces(spark, odd_corpus_dir).collect()
     assert_gapless(rows, 2048)
     assert sum(row.length for row in rows) == sum(map(len, tokens.values()))
-    assert all(row.ids_crc32 == zlib.crc32(tokens[row.doc_id][row.start :][: row.length]) for row in rows)
+    for row in rows:
+        assert row.ids_crc32 == zlib.crc32(tokens[row.doc_id][row.start :][: row.length])
 
 
 def test_a_piece_over_the_capacity_is_refused(spark):

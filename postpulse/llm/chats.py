@@ -1,12 +1,13 @@
 """Formatting chat turns as canonical JSON, with every tool result linked to its call.
 
-Turns with tool markup (see ``tool_markup``) are parsed once. A hash join on conversation and call id
-then finds the call behind each result and each dependency, wherever in the log they were written.
-The texts of all other turns are shuffled once, straight into their conversation.
+Turns with tool markup (see ``tool_markup``) are parsed once. A hash join on conversation and call
+id then finds the call behind each result and each dependency, wherever in the log they stand. The
+texts of all other turns are shuffled once, straight into their conversation.
+
+A turn is known by its ``origin``: its number and a hash of its role and text.
 """
 
 import json
-from collections import Counter
 from collections.abc import Mapping
 from typing import Any
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.batches import text_function, with_fields
 from postpulse.llm.json_schema import Schema, canonical, check_schema
 from postpulse.llm.tool_markup import CALL_TAG, PARSED_TURN, parse_turns
-from postpulse.plans.joins import join_skewed
+from postpulse.plans.joins import Lookup, join_skewed
 from postpulse.plans.workspace import staged
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -40,44 +41,58 @@ def _mentions(parsed: DataFrame) -> DataFrame:
     def uses(kind: str, items: Column, call_id: str, *details: str) -> DataFrame:
         listed = parsed.select("conv_id", "origin", F.posexplode(items).alias("step", "item"))
         identity = F.lit(kind).alias("kind"), F.col(call_id).alias("call_id")
-        return listed.select("conv_id", "origin", "step", *identity, *details)
+        place = F.struct("origin", "step").alias("place")
+        return listed.select("conv_id", place, *identity, *details)
 
-    return (
-        uses("call", F.col("calls"), "item.id", "item.name")
-        .unionByName(uses("need", F.flatten("calls.depends_on"), "item"), True)
-        .unionByName(uses("result", F.col("results"), "item.id", "item.content"), True)
-    )
+    calls = uses("call", F.col("calls"), "item.id", "item.name")
+    needs = uses("need", F.flatten("calls.depends_on"), "item")
+    results = uses("result", F.col("results"), "item.id", "item.content")
+    others = needs.unionByName(results, allowMissingColumns=True)
+    return calls.unionByName(others, allowMissingColumns=True)
 
 
 def _linked_entries(parsed: DataFrame) -> DataFrame:
-    """Each result at the place of its call, and an entry for each use of an id that is wrong."""
+    """Each call's first result at the call's place, and every wrong use of an id at its own."""
     mentions = _mentions(parsed)
-    call, origin, kind = F.col("call"), F.col("origin"), F.col("kind")
-    first_call = F.min(F.struct("origin", "step", "name")).alias("call")
-    calls = mentions.where(kind == "call").groupBy("conv_id", "call_id").agg(first_call)
-    joined = join_skewed(mentions, calls.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-    is_result, is_elsewhere = kind == "result", (call["origin"] != origin) | (call["step"] != F.col("step"))
-    error = (
-        F.when(is_result & call.isNull(), "orphan_result")
-        .when((kind == "need") & (call.isNull() | (call["origin"] > origin)), "unknown_dependency")
-        .when((kind == "call") & is_elsewhere, "repeated_call_id")
+    place, call_place = F.col("place"), F.col("call.place")
+    is_call, is_need, is_result = (F.col("kind") == kind for kind in ("call", "need", "result"))
+    firsts = mentions.groupBy("conv_id", "call_id").agg(
+        F.min(F.when(is_call, F.struct("place", "name"))).alias("call"),
+        F.min(F.when(is_result, place)).alias("first_result"),
     )
-    is_linked = is_result & call.isNotNull()
-    return joined.where(is_result | error.isNotNull()).select(
+    joined = join_skewed(mentions, firsts.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+    is_called_later = call_place["origin"] > place["origin"]
+    fault = (
+        F.when(is_result & call_place.isNull(), "orphan_result")
+        .when(is_result & (place != F.col("first_result")), "repeated_result")
+        .when(is_need & (call_place.isNull() | is_called_later), "unknown_dependency")
+        .when(is_call & (place != call_place), "repeated_call_id")
+    )
+    return joined.where(is_result | fault.isNotNull()).select(
         "conv_id",
-        F.when(is_linked, call["origin"]).otherwise(origin).alias("origin"),
-        F.when(is_linked, call["step"]).otherwise(F.col("step")).alias("step"),
+        F.inline(F.array(F.when(fault.isNull(), call_place).otherwise(place))),
         F.when(is_result, "tool").alias("role"),
         "content",
         "call_id",
-        F.when(is_linked, call["name"]).alias("name"),
-        F.array_compact(F.array(F.concat(error, F.lit(" "), "call_id"))).alias("errors"),
+        F.when(fault.isNull(), F.col("call.name")).alias("name"),
+        F.array_compact(F.array(F.concat(fault, F.lit(" "), "call_id"))).alias("errors"),
     )
 
 
+def _contested_numbers(rows: DataFrame) -> Lookup:
+    """The turn numbers that different turns claim, with the digest of the one that ``stays``."""
+    claims = rows.select("conv_id", "origin.*").groupBy("conv_id", "turn")
+    digests = claims.agg(F.min("digest").alias("stays"), F.max("digest").alias("last"))
+    return Lookup(digests.where("stays != last").drop("last"), ["conv_id", "turn"])
+
+
 def _message(entry: dict[str, Any]) -> dict[str, Any]:
     calls = [call | {"arguments": json.loads(call["arguments"])} for call in entry.get("calls", ())]
-    optional = {"tool_calls": calls or None, "tool_call_id": entry.get("call_id"), "name": entry.get("name")}
+    optional = {
+        "tool_calls": calls or None,
+        "tool_call_id": entry.get("call_id"),
+        "name": entry.get("name"),
+    }
     present = {key: value for key, value in optional.items() if value is not None}
     return {"role": entry.get("role"), "content": entry["content"], **present}
 
@@ -85,64 +100,81 @@ def _message(entry: dict[str, Any]) -> dict[str, Any]:
 def _record(entries: list[dict[str, Any]]) -> tuple:
     """The fields of ``_RECORD`` for a conversation's entries in order."""
     messages = [_message(entry) for entry in entries if "content" in entry]
-    errors = {error for entry in entries for error in entry.get("errors", ())}
     call_ids = [call["id"] for message in messages for call in message.get("tool_calls", ())]
-    answers = Counter(message["tool_call_id"] for message in messages if "name" in message)
-    errors |= {f"missing_result {call_id}" for call_id in call_ids if not answers[call_id]}
-    errors |= {f"repeated_result {call_id}" for call_id, n in answers.items() if n > 1}
+    linked = {message["tool_call_id"] for message in messages if "name" in message}
+    errors = {error for entry in entries for error in entry.get("errors", ())}
+    errors |= {entry["position_error"] for entry in entries if "position_error" in entry}
+    errors |= {f"missing_result {call_id}" for call_id in call_ids if call_id not in linked}
     errors |= {"unknown_role" for message in messages if message["role"] not in ROLES}
-    origins = {(entry["origin"].get("turn"), entry["origin"]["digest"]) for entry in entries}
-    turns = Counter(turn for turn, _ in origins)
-    errors |= {f"repeated_turn {turn}" for turn, n in turns.items() if n > 1}
-    errors |= {"missing_position" for entry in entries if not entry["has_position"]}
-    return canonical(messages), len(messages), len(call_ids), len(answers), sorted(errors), not errors
+    counts = len(messages), len(call_ids), len(linked)
+    return canonical(messages), *counts, sorted(errors), not errors
 
 
 def _records(conversations: pa.Array) -> pa.Array:
     return pa.array([_record(json.loads(text)) for text in conversations.to_pylist()], _RECORD)
 
 
+def _entries(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """The messages and the errors of all turns, each with the origin and the step it belongs at."""
+    role, content = F.col("role"), F.col("content")
+    has_calls = role.eqNullSafe("assistant") & content.contains(f"<{CALL_TAG}>")
+    has_markup = has_calls | role.eqNullSafe("tool")
+    parse = text_function(rows.sparkSession, lambda *turn: parse_turns(*turn, tools), PARSED_TURN)
+    parsed = staged(with_fields(rows.where(has_markup), parse("role", "content")))
+    return (
+        _linked_entries(parsed)
+        .unionByName(parsed.where(content.isNotNull()).drop("results"), allowMissingColumns=True)
+        .unionByName(rows.where(~has_markup), allowMissingColumns=True)
+    )
+
+
 def format_conversations(
     turns: DataFrame, tools: Mapping[str, Schema], max_turns: int = 256
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)``, given each tool's JSON Schema by name.
 
-    A result row is one ``part`` of a conversation, with the turns numbered from ``part * max_turns``
-    up to the next part, so that an endless conversation never has to fit into one task. It holds:
+    A result row is one ``part`` of a conversation, with the turns numbered from
+    ``part * max_turns`` up to the next part, so that no conversation has to fit into one task:
 
     - ``messages``: a canonical JSON array. A turn's calls stand in dependency order, and their
       results follow directly in that order, even if they were logged earlier or in another part.
+      A second result of one call stays where it was logged.
     - ``n_messages``, ``n_calls`` and ``n_linked``, the number of calls that have a result.
     - ``errors``, each a kind and then its details, and ``valid`` if there are none.
 
     Rows that are equal count once, and other columns are ignored. A null text is empty. A null or
-    unknown role is kept and reported. So are different turns with one number, in an order fixed by
-    their hash. A turn without a conversation or a number is a record of its own, with a null part,
-    and is reported. An empty table gives no rows.
+    unknown role is kept and reported. A turn without a conversation or a number is reported in a
+    record of its own, with a null part. So are all but one of different turns with one number; a
+    hash decides which stays. An empty table gives no rows.
     """
+    if max_turns < 1:
+        raise ValueError("max_turns must be positive")
     for schema in tools.values():
         check_schema(schema)
-    spark, role, turn = turns.sparkSession, F.col("role"), F.col("origin.turn")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    origin = F.struct(F.col("turn").cast("bigint").alias("turn"), F.xxhash64(role, text).alias("digest"))
-    rows = turns.select("conv_id", origin, role.cast("string"), text).toDF("conv_id", "origin", "role", "content")
-    has_calls = role.eqNullSafe("assistant") & F.col("content").contains(f"<{CALL_TAG}>")
-    has_markup = has_calls | role.eqNullSafe("tool")
-    parse = text_function(spark, lambda roles, texts: parse_turns(roles, texts, tools), PARSED_TURN)
-    parsed = staged(with_fields(rows.where(has_markup), parse("role", "content")))
-
-    entries = (
-        _linked_entries(parsed)
-        .unionByName(parsed.where(F.col("content").isNotNull()).drop("results"), True)
-        .unionByName(rows.where(~has_markup), True)
-        .withColumn("has_position", F.col("conv_id").isNotNull() & turn.isNotNull())
+    role = F.col("role").cast("string").alias("role")
+    content = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content")
+    turn, stays = F.col("turn"), F.col("stays")
+    origin = F.struct(turn.cast("bigint").alias("turn"), F.xxhash64(role, content).alias("digest"))
+    rows = turns.select("conv_id", origin.alias("origin"), role, content)
+
+    has_position = F.col("conv_id").isNotNull() & turn.isNotNull()
+    is_placed = has_position & (stays.isNull() | (stays == F.col("origin.digest")))
+    position_error = F.when(~has_position, "missing_position").when(
+        stays.isNotNull(), F.format_string("repeated_turn %d", turn)
     )
+    entries = _entries(rows, tools)
     # Entries sort by origin and then by step, where the turn itself, which has none, comes first.
-    ordered = F.sort_array(F.collect_set(F.struct(*entries.drop("conv_id").columns)))
-    parts = entries.groupBy(
-        "conv_id",
-        F.when(F.col("has_position"), F.floor(turn / max_turns)).alias("part"),
-        F.when(~F.col("has_position"), F.col("origin")).alias("stray"),
-    ).agg(F.to_json(ordered, {"ignoreNullFields": "true"}).alias("entries"))
-    serialise = text_function(spark, _records, _RECORD)
+    entry = F.struct(*entries.drop("conv_id").columns, position_error.alias("position_error"))
+    ordered = F.to_json(F.sort_array(F.collect_set(entry)), {"ignoreNullFields": "true"})
+    parts = (
+        _contested_numbers(rows)
+        .attach(entries.withColumn("turn", F.col("origin.turn")))
+        .groupBy(
+            "conv_id",
+            F.when(is_placed, F.floor(turn / max_turns)).alias("part"),
+            F.when(~is_placed, F.col("origin")).alias("stray"),
+        )
+        .agg(ordered.alias("entries"))
+    )
+    serialise = text_function(turns.sparkSession, _records, _RECORD)
     return with_fields(parts, serialise("entries")).drop("stray", "entries")

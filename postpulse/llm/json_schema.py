@@ -64,11 +64,15 @@ def parse_object(text: str) -> dict[str, Any] | None:
     return value if isinstance(value, dict) else None
 
 
+def _type_names(schema: Schema) -> list[str]:
+    names = schema.get("type", list(_TYPES))
+    return [names] if isinstance(names, str) else names
+
+
 def check_schema(schema: Schema) -> None:
     """Raise ValueError if a schema asks for anything that ``violations`` would not check."""
-    names = schema.get("type", [])
     unknown = {*schema} - {*_RULES, *_LIMITS, *_REMARKS}
-    unknown |= {*([names] if isinstance(names, str) else names)} - {*_TYPES}
+    unknown |= {*_type_names(schema)} - {*_TYPES}
     if unknown:
         raise ValueError(f"unsupported in a schema: {sorted(unknown)}")
     re.compile(schema.get("pattern", ""))
@@ -83,13 +87,13 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
     if isinstance(schema, bool):
         yield from () if schema else (f"{path}: not allowed",)
         return
-    names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
+    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
         yield f"{path}: type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path}: enum"
     for keyword, (types, measure, holds) in _LIMITS.items():
-        if keyword in schema and type(value) in types and not holds(measure(value), schema[keyword]):
+        applies = keyword in schema and type(value) in types
+        if applies and not holds(measure(value), schema[keyword]):
             yield f"{path}: {keyword}"
     if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
         yield f"{path}: pattern"
@@ -97,7 +101,8 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        missing = [key for key in schema.get("required", ()) if key not in value]
+        yield from (f"{path}.{key}: required" for key in missing)
         for key, member in sorted(value.items()):
             rules = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(member, rules, f"{path}.{key}")

@@ -1,8 +1,12 @@
 """Reading the tool calls and results that are written into the text of one chat turn.
 
-An assistant calls a tool with ``<tool_call>{"id": ..., "name": ..., "arguments": {...}}</tool_call>``,
-where the arguments may also be a string of JSON, and ``"depends_on"`` may list the ids of calls that
-must come first. A tool answers with ``<tool_result>{"id": ..., "content": ...}</tool_result>``.
+An assistant calls a tool, and the tool answers, like this::
+
+    <tool_call>{"id": ..., "name": ..., "arguments": {...}}</tool_call>
+    <tool_result>{"id": ..., "content": ...}</tool_result>
+
+The arguments may also be a string of JSON, and ``"depends_on"`` may list the ids of calls that must
+come first.
 """
 
 import heapq

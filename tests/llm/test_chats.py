@@ -39,9 +39,16 @@ FAULTY = {
     "missing_result a": [("assistant", call("a"))],
     "orphan_result a": [("tool", result("a"))],
     "repeated_result a": [("assistant", call("a")), ("tool", result("a") + result("a"))],
-    "repeated_call_id a": [("assistant", call("a")), ("tool", result("a")), ("assistant", call("a"))],
+    "repeated_call_id a": [
+        ("assistant", call("a")),
+        ("tool", result("a")),
+        ("assistant", call("a")),
+    ],
     "unknown_tool a": [("assistant", call("a", "other")), ("tool", result("a"))],
-    "invalid_arguments a $.city: required": [("assistant", call("a", "weather")), ("tool", result("a"))],
+    "invalid_arguments a $.city: required": [
+        ("assistant", call("a", "weather")),
+        ("tool", result("a")),
+    ],
     "dependency_cycle a": [("assistant", call("a", depends_on=["a"])), ("tool", result("a"))],
     "unknown_dependency z": [("assistant", call("a", depends_on=["z"])), ("tool", result("a"))],
     "unknown_dependency b": [
@@ -49,14 +56,17 @@ FAULTY = {
         ("assistant", call("b")),
         ("tool", result("a") + result("b")),
     ],
-    "malformed_call": [("assistant", '<tool_call>{"id": "a", ' + call(3) + call("b", arguments=[1]))],
+    "malformed_call": [
+        ("assistant", '<tool_call>{"id": "a", ' + call(3) + call("b", arguments=[1])),
+    ],
     "malformed_result": [("tool", None), ("tool", "plain words")],
     "unknown_role": [(None, None), ("narrator", call("a"))],
 }
 
 
 def test_results_follow_their_calls_in_dependency_order(spark):
-    calls = call("b", depends_on=["a"]) + call("a", "weather", arguments='{"days": 2.0, "city": "Z\\u00fcrich"}')
+    arguments = '{"days": 2.0, "city": "Z\\u00fcrich"}'
+    calls = call("b", depends_on=["a"]) + call("a", "weather", arguments=arguments)
     turns = [
         (1, 0, "user", 'Rain "today"?\x1f'),
         (1, 1, "tool", result("b", {"z": 1.0, "y": None})),
@@ -64,7 +74,8 @@ def test_results_follow_their_calls_in_dependency_order(spark):
         (1, 3, "assistant", "No."),
         (1, 900, "tool", result("a", "dry")),
     ]
-    rows = spark.createDataFrame(turns * 2, TURNS).withColumns(dict.fromkeys(("origin", "part"), F.lit(0)))
+    clashing = dict.fromkeys(("origin", "part"), F.lit(0))
+    rows = spark.createDataFrame(turns * 2, TURNS).withColumns(clashing)
     messages = (
         r'[{"content":"Rain \"today\"?\u001f","role":"user"},'
         '{"content":"One moment.","role":"assistant","tool_calls":['
@@ -78,38 +89,51 @@ def test_results_follow_their_calls_in_dependency_order(spark):
 
 
 def test_each_fault_is_reported_in_its_own_conversation(spark):
-    turns = [(n, turn, *said) for n, log in enumerate(FAULTY.values()) for turn, said in enumerate(log)]
-    rows = format_conversations(spark.createDataFrame(turns, TURNS), TOOLS).orderBy("conv_id").collect()
+    logs = enumerate(FAULTY.values())
+    turns = [(n, turn, *said) for n, log in logs for turn, said in enumerate(log)]
+    rows = sorted(format_conversations(spark.createDataFrame(turns, TURNS), TOOLS).collect())
     assert [(row.errors, row.valid) for row in rows] == [([error], False) for error in FAULTY]
 
 
 def test_ties_and_missing_positions(spark):
-    turns = [(1, 0, "user", "a"), (1, 0, "user", "b"), (1, None, "user", "c"), (None, 0, "user", "d"), (None, 1, "user", "")]
-    rows = format_conversations(spark.createDataFrame(turns, TURNS), TOOLS).orderBy("part", "conv_id").collect()
+    places = [(1, 0), (1, 0), (1, 1), (2, None), (None, 0), (None, 1)]
+    turns = [(*place, "user", text) for place, text in zip(places, "abcdef")]
+    records = format_conversations(spark.createDataFrame(turns, TURNS), TOOLS)
+    rows = records.orderBy("part", "conv_id").collect()
     assert [(row.conv_id, row.part, row.n_messages, row.errors) for row in rows] == [
         (None, None, 1, ["missing_position"]),
         (None, None, 1, ["missing_position"]),
-        (1, None, 1, ["missing_position"]),
+        (1, None, 1, ["repeated_turn 0"]),
+        (2, None, 1, ["missing_position"]),
         (1, 0, 2, ["repeated_turn 0"]),
     ]
 
 
+def test_a_hot_turn_number_or_call_id_fills_no_record_and_loses_no_turn(spark):
+    turns = [(1, n % 3, "user", f"text {n}") for n in range(300)]
+    turns += [(2, 0, "assistant", call("a")), *((2, n, "tool", result("a")) for n in range(1, 300))]
+    rows = format_conversations(spark.createDataFrame(turns, TURNS), TOOLS, max_turns=10).collect()
+    assert max(row.n_messages for row in rows) == 10
+    assert sum(row.n_messages for row in rows) == 600 and sum(row.n_linked for row in rows) == 1
+
+
 def test_a_long_conversation_comes_back_whole_from_its_parts(spark):
     texts = [*corpus.ODD_TEXTS, corpus.LONG_TEXT, *corpus.words(0, 1000)]
     turns = spark.createDataFrame([(1, n, "user", text) for n, text in enumerate(texts)], TURNS)
     rows = format_conversations(turns, TOOLS, max_turns=100).orderBy("part").collect()
     assert max(row.n_messages for row in rows) == 100
-    assert [m["content"] for row in rows for m in json.loads(row.messages)] == [text or "" for text in texts]
+    contents = [message["content"] for row in rows for message in json.loads(row.messages)]
+    assert contents == [text or "" for text in texts]
     assert format_conversations(turns.limit(0), TOOLS).collect() == []
 
 
-@given(st.permutations("abcde"), st.sets(st.tuples(st.sampled_from("abcde"), st.sampled_from("abcde"))))
+@given(st.permutations("abcde"), st.sets(st.tuples(*[st.sampled_from("abcde")] * 2)))
 def test_order_is_the_first_one_that_respects_all_dependencies(written, pairs):
     calls = [Call(name, "any", "{}", [a for a, b in pairs if a < b == name]) for name in written]
     expected = next(
         order
         for order in permutations(calls)
-        if all({c.id for c in order[:place]} >= {*later.depends_on} for place, later in enumerate(order))
+        if all({c.id for c in order[:at]} >= {*later.depends_on} for at, later in enumerate(order))
     )
     assert dependency_order(calls) == (list(expected), [])
 
@@ -133,5 +157,6 @@ def test_rules_that_would_go_unchecked_are_refused():
 
 
 def test_ambiguous_json_is_not_parsed():
-    texts = ['{"a": 1, "a": 2}', '{"a": NaN}', '{"a": 1e999}', r'{"a": "\ud800"}', "[]", "[" * 100_000]
+    texts = ['{"a": 1, "a": 2}', '{"a": NaN}', '{"a": 1e999}', r'{"a": "\ud800"}']
+    texts += ["[]", "[" * 100_000]
     assert [json_schema.parse_object(text) for text in texts] == [None] * len(texts)

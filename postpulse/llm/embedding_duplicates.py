@@ -20,7 +20,7 @@ from postpulse.llm.sampling import bounded_sample, random_bits
 from postpulse.plans.graphs import connected_components
 from postpulse.plans.joins import Lookup, join_skewed
 from postpulse.plans.rows import no_rows
-from postpulse.plans.workspace import release, staged
+from postpulse.plans.workspace import staged, staged_after
 
 _LINKS = "id bigint, n_links bigint, root bigint"
 
@@ -31,6 +31,12 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
+def _fingerprint() -> Column:
+    """128 bits that tell different vectors apart."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in range(2))
+    return F.unhex(F.concat(*halves))
+
+
 def _described(vectors: DataFrame, pivots: np.ndarray, search: PivotSearch) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
@@ -44,7 +50,7 @@ def _described(vectors: DataFrame, pivots: np.ndarray, search: PivotSearch) -> D
 def _tiles(described: DataFrame, block_size: int, search: PivotSearch) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, in which it has to be."""
     pivot = F.explode(F.slice("nearest", 1, search.n_posted)).alias("pivot")
-    postings = described.select("*", F.size("vector").alias("width"), pivot)
+    postings = described.select("*", pivot)
     n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
     parts = postings.groupBy("pivot", "width", "core").agg(n_blocks)
     others = parts.toDF("pivot", "width", "other_core", "n_other_blocks")
@@ -80,36 +86,41 @@ def _tile_links(tile: pa.Table, search: PivotSearch) -> pa.Table:
     return pa.table({"id": ids, "n_links": n_links, "root": least[roots]}).filter(n_links > 0)
 
 
-def _links(vectors: DataFrame, search: PivotSearch) -> DataFrame:
-    """Rows of ``(id, n_links, root)`` that add up to the links between distinct vectors."""
-    n_vectors = vectors.count()
+def _links(distinct: DataFrame, vectors: DataFrame, search: PivotSearch) -> DataFrame:
+    """Rows of ``(id, n_links, root)`` that add up to the links between distinct vectors.
+
+    ``distinct`` has each one's ``fingerprint``, least ``id`` and number of ``copies``.
+    """
+    n_vectors = distinct.count()
     if not n_vectors:
         return no_rows(vectors.sparkSession, _LINKS)
     n_sampled = min(search.max_pivots, math.ceil(4 * math.sqrt(n_vectors)))
-    sample = bounded_sample(vectors, n_sampled, search.seed, "vector").select("vector").toArrow()
+    drawn = F.broadcast(bounded_sample(distinct, n_sampled, search.seed, "fingerprint"))
+    sample = vectors.join(drawn, "fingerprint", "semi").distinct().toArrow().sort_by("fingerprint")
     pivots = pivot_index.choose_pivots(sample["vector"].combine_chunks(), search)
     # Blocks as long as two average lists leave most lists whole, and make all tiles alike in size.
     block_size = min(search.max_block, math.ceil(2 * search.n_posted * n_vectors / n_sampled))
 
-    described = staged(_described(vectors, pivots, search))
+    indexed = distinct.join(vectors.dropDuplicates(["fingerprint"]), "fingerprint")
+    described = staged(_described(indexed.drop("fingerprint"), pivots, search))
     cores = (
-        described.where(F.col("core") != NO_CORE)
-        .groupBy("core", F.size("vector").alias("core_width"))
+        described.where((F.col("core") != NO_CORE) & (F.size("vector") == pivots.shape[1]))
+        .groupBy("core", F.size("vector").alias("width"))
         .agg(F.count("*").alias("n"), F.sum("copies").alias("total"), F.min("id").alias("root"))
-        .where((F.col("n") > block_size) & (F.col("core_width") == pivots.shape[1]))
-        .select("core", "total", "root")
+        .where(F.col("n") > block_size)
     )
     # There is at most one crowded core per pivot. The others are treated like no core.
-    crowded_core = F.when(F.col("root").isNotNull(), F.col("core")).otherwise(NO_CORE)
-    marked = described.join(F.broadcast(cores), "core", "left").withColumn("core", crowded_core)
+    marked = (
+        described.withColumn("width", F.size("vector"))
+        .join(F.broadcast(cores), ["core", "width"], "left")
+        .withColumn("core", F.when(F.col("root").isNotNull(), F.col("core")).otherwise(NO_CORE))
+    )
     within_cores = marked.where(F.col("core") != NO_CORE).select(
         "id", F.col("total") - F.col("copies"), "root"
     )
     tiles = _tiles(marked, block_size, search).groupBy("pivot", "width", "low", "high")
     compared = tiles.applyInArrow(lambda tile: _tile_links(tile, search), _LINKS)
-    links = staged(compared.union(within_cores))
-    release(described)
-    return links
+    return staged_after(compared.union(within_cores), described)
 
 
 def embedding_duplicate_groups(
@@ -126,22 +137,20 @@ def embedding_duplicate_groups(
 
     A vector that is null, empty, zero or has a null or non-finite component is linked with nothing,
     and vectors of different lengths aren't linked. A row without an id is linked with nothing and
-    kept, in a null component. Rows that share an id are one vector, the least of theirs, and each
-    gets its result. Other columns are ignored, and an empty table gives no rows.
+    kept, in a null component. Rows that share an id are one vector, chosen by a hash, and each gets
+    its result. Other columns are ignored, and an empty table gives no rows.
     """
     ship_library(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_column).cast("bigint"), vector).toDF("id", "vector")
     named = rows.where(F.col("id").isNotNull())
-    usable = named.where(_has_direction(F.col("vector"))).groupBy("id").agg(F.min("vector"))
-    fingerprint = F.struct(*(random_bits(63, half, "vector").alias(f"half_{half}") for half in (0, 1)))
-    usable = staged(usable.toDF("id", "vector").withColumn("fingerprint", fingerprint))
+    usable = named.where(_has_direction(F.col("vector"))).withColumn("fingerprint", _fingerprint())
+    owners = staged(usable.groupBy("id").agg(F.min("fingerprint").alias("fingerprint")))
     distinct = staged(
-        usable.groupBy("fingerprint").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
+        owners.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    links = _links(distinct.drop("fingerprint"), search)
-    components = connected_components(links.select("id", "root").toDF("source", "target").distinct())
+    links = _links(distinct, usable.drop("id"), search)
+    spanning = links.select("id", "root").toDF("source", "target").distinct()
+    components = connected_components(spanning)
     n_links = F.coalesce("n_links", F.lit(0))
     results = (
         distinct.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
@@ -150,7 +159,7 @@ def embedding_duplicate_groups(
         .toDF("fingerprint", "n_links", "component")
         .where("n_links > 0")
     )
-    linked = join_skewed(usable.select("id", "fingerprint"), results, ["fingerprint"])
+    linked = join_skewed(owners, results, ["fingerprint"])
     component = F.coalesce("component", "id")
     return (
         named.select("id")

@@ -25,8 +25,8 @@ class PivotSearch:
 
     The pivots come from a sample of four times the root of the number of vectors, and of at most
     ``max_pivots``. A vector is described by its ``n_nearest`` pivots and posted in the lists of the
-    first ``n_posted``. Two vectors in one list are compared if their descriptions have ``min_shared``
-    pivots in common. A task holds at most two blocks of about ``max_block`` vectors.
+    first ``n_posted``. Two vectors in one list are compared if their descriptions have
+    ``min_shared`` pivots in common. A task holds at most two blocks of about ``max_block`` vectors.
     """
 
     min_cosine: float = 0.95
@@ -51,7 +51,7 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors scaled to length 1 in double precision, then cut or padded to ``width`` components."""
+    """Vectors scaled to length 1 in double precision, then cut or padded to ``width``."""
     lengths = vectors.value_lengths().to_numpy()
     units = np.zeros((len(vectors), width))
     for length in np.unique(lengths):

@@ -39,7 +39,8 @@ def brute_force(vectors):
 def test_recall_just_above_the_threshold_and_no_link_below(spark):
     draw = np.random.default_rng(0)
     originals = unit(draw.normal(size=(4000, 64)))
-    vectors = np.vstack([originals, turned(originals[:2000], 0.9501, draw), turned(originals[2000:], 0.9499, draw)])
+    above, below = turned(originals[:2000], 0.9501, draw), turned(originals[2000:], 0.9499, draw)
+    vectors = np.vstack([originals, above, below])
     rows = sorted(embedding_duplicate_groups(embeddings(spark, vectors)).collect())
     assert np.mean([row.component_id == row.vec_id - 4000 for row in rows[4000:6000]]) >= 0.98
     assert {row.n_links for row in rows[2000:4000] + rows[6000:]} == {0}
@@ -74,11 +75,14 @@ def test_hot_groups_are_counted_exactly_in_small_tiles(spark, monkeypatch):
 
 
 def test_odd_vectors_ids_and_columns(spark):
-    unusable = [None, [], [0, 0], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [1, -math.inf]]
-    usable = [[1, 1], [1e30, 1e30], [1e-30, 1e-30], [1, 1], [1, 1], [1, 1], [-1, -1], [1, 1, 0], [2, 2, 0]]
+    unusable = [None, [], [0, 0], [0, -0.0]]
+    unusable += [[1, odd] for odd in (None, math.nan, math.inf, -math.inf)]
+    usable = [[1, 1], [1e30, 1e30], [1e-30, 1e-30], *[[1, 1]] * 3, [-1, -1], [1, 1, 0], [2, 2, 0]]
     ids = [*range(16), 20, 21, 22, 23, 23, None, 24, 25, 26]
     rows = embeddings(spark, unusable * 2 + usable, ids)
-    found = embedding_duplicate_groups(rows.withColumns(dict.fromkeys(("id", "vector", "kept"), F.lit(0))))
+    clashing = dict.fromkeys(("id", "vector", "kept"), F.lit(0))
+    found = embedding_duplicate_groups(rows.withColumns(clashing))
     expected = [(n, 0, n, True) for n in (*range(16), 24, None)]
-    expected += [(n, 3, 20, n == 20) for n in (20, 21, 22, 23, 23)] + [(25, 1, 25, True), (26, 1, 25, False)]
+    expected += [(n, 3, 20, n == 20) for n in (20, 21, 22, 23, 23)]
+    expected += [(25, 1, 25, True), (26, 1, 25, False)]
     assert_rows(found, expected)

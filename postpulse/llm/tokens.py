@@ -24,12 +24,14 @@ from postpulse.llm.words import bounds_of, sums_between, utf8_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Every batch of texts costs one pass over the remembered segments, so batches are large.
-TEXT_BATCH_BYTES = 8 << 20
+TEXT_BATCH_BYTES = 4 << 20
 # A tokenizer needs over a hundred bytes of memory for each byte that it encodes at once.
 _ENCODING_BATCH_BYTES = 32 << 10
 _MEMORY_BYTES = 48 << 20
 
 _SPACE = ord(" ")
+# What sentencepiece writes for a space, and so takes for one where a text holds it.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}".encode()
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last but one byte of each white-space character beyond ASCII, in UTF-8.
 _MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -79,7 +81,8 @@ class Encoder:
         cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
         if self._is_sentencepiece:
             # A segment that is a lone space would be encoded as nothing.
-            return cuts[(data[cuts] == _SPACE) & ~is_start[cuts + 1]]
+            cuts = cuts[(data[cuts] == _SPACE) & ~is_start[cuts + 1]]
+            return cuts[data[cuts - 1] != _SPACE_MARK[-1]]
         return cuts[~_MAY_END_WIDE_SPACE[data[cuts - 2]]]
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

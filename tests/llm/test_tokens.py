@@ -18,6 +18,7 @@ from tests.llm import corpus
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0    　'sé́Σ1.中▁", "  ", "the", "<|endoftext|>"]
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 
 @cache
@@ -44,7 +45,7 @@ def assert_same_as_whole(name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=6))
+@given(texts=st.lists(TRICKY_TEXT, min_size=1, max_size=6))
 def test_segments_encode_like_whole_texts(name, texts):
     assert encoder(name).cuts_texts
     assert_same_as_whole(name, texts)
@@ -65,16 +66,19 @@ def test_tokenizer_whose_tokens_cross_spaces_gets_whole_texts():
 
 def test_batches_are_bounded_by_bytes():
     texts = pa.array(["a" * 30, None, "b" * 500, "c" * 30, "d" * 30, "e" * 30])
-    assert [(rows.start, rows.stop) for rows in balanced_slices(texts, limit=100)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    batches = [(rows.start, rows.stop) for rows in balanced_slices(texts, limit=100)]
+    assert batches == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
 def test_counts_of_odd_long_and_repeated_rows(spark):
     texts = [*corpus.ODD_TEXTS, corpus.LONG_TEXT]
-    docs = corpus.documents(spark, texts, ids=[None] * len(texts)).withColumn("N_TOKENS", F.lit("x"))
+    docs = corpus.documents(spark, texts, ids=[None] * len(texts))
+    docs = docs.withColumn("N_TOKENS", F.lit("x"))
     counted = tokens.with_token_counts(docs, tokens.tokenizer_path(FILES[0]))
     assert len(counted.columns) == len(docs.columns)
     assert "Exchange" not in physical_plan(counted)
-    assert_rows(counted.select("n_tokens"), [(len(whole_encoding(FILES[0])(text or "")),) for text in texts])
+    expected = [(len(whole_encoding(FILES[0])(text or "")),) for text in texts]
+    assert_rows(counted.select("n_tokens"), expected)
 
 
 def test_query_counts_every_document(spark, odd_corpus_dir):

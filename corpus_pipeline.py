@@ -31,7 +31,7 @@ def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the least id of each group of near duplicates, and all rows without an id."""
+    """Keep one row with the least id of each group of near duplicates, and rows without an id."""
     return near_duplicates.drop_near_duplicates(docs)
 
 

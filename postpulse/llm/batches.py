@@ -17,7 +17,7 @@ from postpulse import files
 from postpulse.plans.workspace import scratch_folder
 
 # Working arrays take some tens of bytes per byte of text.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
 
@@ -62,7 +62,7 @@ def text_function(
     result_type: pa.DataType,
     batch_bytes: int = BATCH_BYTES,
 ) -> Callable[..., Column]:
-    """A column function that calls ``compute`` on balanced batches of texts, with nulls as empty."""
+    """A column function that calls ``compute`` on balanced batches of texts, nulls as empty."""
     ship_library(spark)
 
     def over_texts(*columns: pa.Array) -> pa.Array:

@@ -108,8 +108,8 @@ class _Scanner:
                 start, end = (len(spaced) * n // n_seeds for n in (seed_no, seed_no + 1))
                 uses = self._seeds.get(spaced[start:end], ())
                 self._seeds.add_word(spaced[start:end], (*uses, (notice_no, end)))
-            phrase = regex.escape(notice.phrase)
-            self._patterns.append([regex.compile(f" (?:{phrase}){{e<={n}}} ") for n in range(n_seeds)])
+            fuzzy = (f" (?:{regex.escape(notice.phrase)}){{e<={n}}} " for n in range(n_seeds))
+            self._patterns.append([regex.compile(pattern) for pattern in fuzzy])
         self._seeds.make_automaton()
 
     def _hits(self, folded: str) -> Iterator[_Hit]:
@@ -147,8 +147,8 @@ class _Scanner:
             n_words = folded.count(" ", hit.start, hit.end)
             words = list(islice(_WORD.finditer(original, start), skipped, skipped + n_words))
             word_no, folded_at, start = word_no + skipped, hit.start, words[0].start()
-            notice = self._notices[hit.notice_no]
-            matches.append((notice.label, notice.phrase, hit.edits, word_no, start, words[-1].end()))
+            notice, end = self._notices[hit.notice_no], words[-1].end()
+            matches.append((notice.label, notice.phrase, hit.edits, word_no, start, end))
         return folded.count(" ") - 1, matches
 
 
@@ -170,9 +170,9 @@ def with_notices(
     """Add ``n_words`` and ``notices``, the matches in each whole text in order, without a shuffle.
 
     A match covers whole words. It has the notice's ``label`` and ``phrase``, its ``edits``, the
-    number of its ``first_word`` from 0, and the code points from ``start`` up to ``end`` of the text
-    as it is. Every exact occurrence is reported. Of overlapping matches of one notice with edits,
-    the closest wins, and on a tie the first.
+    number of its ``first_word`` from 0, and the code points from ``start`` up to ``end`` of the
+    text as it is. Every exact occurrence is reported. Of overlapping matches of one notice with
+    edits, the closest wins, and on a tie the first.
 
     A null or empty text has no matches. Repeated rows get equal results, other columns pass
     through, and existing result columns are replaced.

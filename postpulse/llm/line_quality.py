@@ -7,6 +7,7 @@ document alone. A text is therefore judged the same however many copies of it th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -228,8 +229,8 @@ def judge_texts(texts: pa.Array, model: ChainModel, rules: QualityRules) -> pa.S
 
 
 def _verdict(docs: DataFrame, model: ChainModel, rules: QualityRules, text: str) -> Column:
-    judge = text_function(docs.sparkSession, lambda texts: judge_texts(texts, model, rules), _VERDICT)
-    return judge(text)
+    judge = partial(judge_texts, model=model, rules=rules)
+    return text_function(docs.sparkSession, judge, _VERDICT)(text)
 
 
 def with_line_quality(

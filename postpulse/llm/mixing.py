@@ -28,7 +28,7 @@ _BITS_PER_PASS = 8
 
 
 def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
-    """Weights that are dealt out in turn to the sources by code point, with the null source last."""
+    """Weights that are dealt out in turn to the sources by code point, the null source last."""
     return lambda sources: dict(zip(sorted(sources, key=lambda s: (s is None, s)), cycle(pattern)))
 
 
@@ -110,7 +110,7 @@ class Mix:
         return planned.select("id", "source", "size", "plan.source_size", "plan.target", repeats)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each row as often as the mix takes it, with its columns unchanged and without a shuffle."""
+        """Each row as often as the mix takes it, with its columns unchanged and no shuffle."""
         plan, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
         same_source = self._source.eqNullSafe(F.col(plan)["source"])
         copies = F.array_repeat(F.lit(True), _repeats(F.col(plan), self._draw))
@@ -143,7 +143,8 @@ def plan_mix(
     source_name, words = F.col(source).cast("string"), F.col(text).cast("string")
     draw = random_bits(_DRAW_BITS, seed, id_column, words)
     size = F.coalesce(F.regexp_count(words, F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = staged(docs.select(id_column, source_name, size, draw).toDF("id", "source", "size", "draw"))
+    measured = docs.select(id_column, source_name, size, draw).toDF("id", "source", "size", "draw")
+    sizes = staged(measured)
     totals = dict(sizes.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")

@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 It is trained by follow-the-regularised-leader updates (McMahan et al., "Ad Click Prediction: a View
-from the Trenches", 2013). Shards of the examples are trained side by side and their weights averaged.
+from the Trenches", 2013). Shards of the examples are trained side by side and then averaged.
 
 N-grams are taken both of the words and of their shapes, such as "capitals with an exclamation mark"
 or "the same word again". Shapes carry what is learned over to words and languages never seen.
@@ -46,7 +46,7 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _sparse_features(texts: pa.Array, training: Training) -> tuple[np.ndarray, ...]:
-    """``(text, slot, value)`` entries. An n-gram counts one over its text's words; slot 0 the bias."""
+    """``(text, slot, value)`` entries: the bias in slot 0, and each n-gram over the word count."""
     words = Words.of(texts)
     shapes = words.shapes().astype(np.uint64) << 1 | words.is_stutter()
     owners, slots = [np.arange(len(texts))], [np.zeros(len(texts), np.int64)]
@@ -92,7 +92,8 @@ def train_weights(texts: pa.Array, labels: np.ndarray, training: Training) -> np
             weights = leader(pull, root)
             gradient = (_logistic((weights * values).sum()) - label) * values
             squares[slots] = square = square + gradient**2
-            pulls[slots] = pull + gradient - (np.sqrt(square) - root) / training.learning_rate * weights
+            tightening = (np.sqrt(square) - root) / training.learning_rate
+            pulls[slots] = pull + gradient - tightening * weights
     return leader(pulls, np.sqrt(squares))
 
 

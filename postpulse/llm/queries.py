@@ -53,8 +53,9 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 
 BASE_RULES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
@@ -63,7 +64,8 @@ WITH texts AS (
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, window_words) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM repeated, range(3) AS steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -124,7 +126,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document mentions, and where three common notices stand unchanged."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     notices = F.col("notices")
-    base = F.filter(notices, lambda match: match["phrase"].isin(*_BASE_PHRASES) & (match["edits"] == 0))
+    base = F.filter(notices, lambda hit: hit["phrase"].isin(*_BASE_PHRASES) & (hit["edits"] == 0))
     return licenses.with_notices(docs).select(
         "doc_id",
         "n_words",
@@ -174,4 +176,5 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         "text",
     )
-    return sharding.with_shards(docs).drop("text").withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = sharding.with_shards(docs).drop("text")
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))

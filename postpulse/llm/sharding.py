@@ -30,7 +30,7 @@ _PROBES_PER_SPLITTER = 32
 class Sharding:
     """How a corpus is cut. A splitter may be off by ``tolerance`` times the mean size of a shard.
 
-    Shards are numbered and written in cells of at most ``cell_bytes``, which different tasks handle.
+    Shards are numbered and written in cells of at most ``cell_bytes``, each in a task of its own.
     """
 
     n_shards: int = 16
@@ -165,7 +165,9 @@ def with_shards(
     return keyed.withColumns(results).drop(key_name, cell_name)
 
 
-def write_shards(docs: DataFrame, path: str, sharding: Sharding = Sharding(), **columns: str) -> None:
+def write_shards(
+    docs: DataFrame, path: str, sharding: Sharding = Sharding(), **columns: str
+) -> None:
     """Write ``with_shards`` as Parquet, in a folder ``shard=N`` each, to a path that is new."""
     sharded = with_shards(docs, sharding, **columns).sortWithinPartitions("shard", "slot")
     sharded.write.partitionBy("shard").parquet(path)

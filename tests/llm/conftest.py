@@ -21,8 +21,9 @@ def _folder(folder: Path, **tables: pa.Table) -> str:
 @pytest.fixture(scope="session")
 def odd_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Forty good documents, forty bad ones, some notices and the odd texts."""
-    notices = ["CC BY", "cc-by_CC\nby", "acc by é all Rights, reserved", "GNU General Public Licenses"]
-    texts = [*map(corpus.prose, range(100, 140)), *map(corpus.junk, range(40)), *notices, *corpus.ODD_TEXTS]
+    notices = ["CC BY", "cc-by_CC\nby", "acc by é all Rights, reserved", "General Public Licenses"]
+    good, bad = map(corpus.prose, range(100, 140)), map(corpus.junk, range(40))
+    texts = [*good, *bad, *notices, *corpus.ODD_TEXTS]
     sources = [("b", "a", None, "é")[number % 4] for number in range(len(texts))]
     return _folder(
         tmp_path_factory.mktemp("odd-corpus"),

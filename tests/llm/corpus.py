@@ -30,7 +30,8 @@ def words(seed: int, n: int) -> list[str]:
 def prose(seed: int, n_words: int = 120) -> str:
     """Lines of up to twenty words, each written as a sentence."""
     chosen = words(seed, n_words)
-    return "\n".join(" ".join(chosen[at : at + 20]).capitalize() + "." for at in range(0, n_words, 20))
+    sentences = (" ".join(chosen[at : at + 20]).capitalize() + "." for at in range(0, n_words, 20))
+    return "\n".join(sentences)
 
 
 def junk(seed: int) -> str:
@@ -65,10 +66,13 @@ ODD_TEXTS = [
 LONG_TEXT = "\n".join([prose(2, 2000)] * 200)
 
 
-def table(texts: Sequence[str | None], ids: Iterable | None = None, sources: Iterable = ()) -> pa.Table:
+def table(
+    texts: Sequence[str | None], ids: Iterable | None = None, sources: Iterable = ()
+) -> pa.Table:
     """Documents with the given texts, by default numbered from 0 and without a source."""
     nulls = [None] * len(texts)
-    columns = list(range(len(texts)) if ids is None else ids), texts, nulls, list(sources) or nulls, nulls
+    doc_ids = list(range(len(texts)) if ids is None else ids)
+    columns = doc_ids, texts, nulls, list(sources) or nulls, nulls
     return pa.table(dict(zip(DOCUMENTS.names, columns)), DOCUMENTS)
 
 

@@ -12,7 +12,8 @@ from tests.llm import corpus
 
 
 def matches(text, *notices):
-    return licenses.find_notices(pa.array([text]), notices or licenses.NOTICES)[0]["notices"].as_py()
+    (scan,) = licenses.find_notices(pa.array([text]), notices or licenses.NOTICES).to_pylist()
+    return scan["notices"]
 
 
 def edit_distance(left, right):
@@ -24,7 +25,9 @@ def edit_distance(left, right):
     return row[-1]
 
 
-@pytest.mark.parametrize("notice", [Notice("x", "all rights reserved", 2), Notice("x", "creative commons", 3)])
+@pytest.mark.parametrize(
+    "notice", [Notice("x", "all rights reserved", 2), Notice("x", "creative commons", 3)]
+)
 def test_seeds_miss_no_match(notice):
     draw = random.Random(0)
     for _ in range(300):
@@ -37,14 +40,18 @@ def test_seeds_miss_no_match(notice):
         closest = min(edit_distance(run, notice.phrase) for run in runs)
         text = " ".join(words)
         found = matches(text, notice)
-        assert [match["edits"] for match in found] == [closest] * (closest <= notice.max_edits), text
+        expected = [closest] if closest <= notice.max_edits else []
+        assert [match["edits"] for match in found] == expected, text
         for match in found:
             assert edit_distance(text[match["start"] : match["end"]], notice.phrase) == closest
 
 
 def test_spans_point_into_the_original_text():
     text = "😀 é -- (CC  BY-NC 4.0); GNU Genral\nPublic Licence. ALL RIGHTS RESERVED"
-    found = [(m["label"], m["edits"], m["first_word"], text[m["start"] : m["end"]]) for m in matches(text)]
+    found = [
+        (match["label"], match["edits"], match["first_word"], text[match["start"] : match["end"]])
+        for match in matches(text)
+    ]
     assert found == [
         ("cc-by", 0, 2, "CC  BY"),
         ("cc-by-nc", 0, 2, "CC  BY-NC"),
@@ -69,6 +76,9 @@ def test_labels_and_confidence_of_odd_rows(spark):
     texts = [None, "", corpus.LONG_TEXT + " all rights reservd", *["MIT License, cc by, CC BY"] * 2]
     docs = corpus.documents(spark, texts).withColumn("notices", F.lit(1))
     found = F.col("notices")
-    summary = licenses.with_notices(docs).select("n_words", licenses.labels_of(found), licenses.confidence_of(found))
-    expected = [(0, [], 0.0)] * 2 + [(400_003, ["reserved"], 1 - 1 / 19)] + [(6, ["cc-by", "mit"], 1.0)] * 2
-    assert summary.collect() == expected
+    digests = licenses.labels_of(found), licenses.confidence_of(found)
+    assert licenses.with_notices(docs).select("n_words", *digests).collect() == [
+        *[(0, [], 0.0)] * 2,
+        (400_003, ["reserved"], 1 - 1 / 19),
+        *[(6, ["cc-by", "mit"], 1.0)] * 2,
+    ]

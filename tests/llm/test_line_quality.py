@@ -14,7 +14,13 @@ from tests.compare import physical_plan
 from tests.llm import corpus
 
 # A made-up web page.
-MENU = ["Home", "About us", "Products | Prices | Contact", "https://shop.example.com/cart", "LOG IN"]
+MENU = [
+    "Home",
+    "About us",
+    "Products | Prices | Contact",
+    "https://shop.example.com/cart",
+    "LOG IN",
+]
 
 
 def path_scores(model, features):
@@ -53,14 +59,16 @@ def test_gradient_matches_the_enumerated_likelihood():
             total += np.log(sum(agreeing) / sum(odds.values()))
         return total
 
-    slopes = [(likelihood(model.moved(step)) - likelihood(model)) / 1e-6 for step in 1e-6 * np.eye(7)]
+    steps = 1e-6 * np.eye(7)
+    slopes = [(likelihood(model.moved(step)) - likelihood(model)) / 1e-6 for step in steps]
     assert model.gradient(Chains.of(features, labels)) == pytest.approx(slopes, abs=1e-4)
 
 
 def test_training_learns_to_use_neighbours():
     draw = np.random.default_rng(0)
     labels = (draw.random((400, 20)) < 0.08).cumsum(axis=1) + np.arange(400)[:, None] & 1
-    features = np.stack([np.ones(labels.shape), 2 * labels - 1 + draw.normal(0, 1.3, labels.shape)], axis=2)
+    noisy_hints = 2 * labels - 1 + draw.normal(0, 1.3, labels.shape)
+    features = np.stack([np.ones(labels.shape), noisy_hints], axis=2)
     untrained = ChainModel(np.zeros(2), np.zeros((2, 2)))
     model = untrained.fitted(Chains.of(features[:300], labels[:300]), prior_strength=1.0)
     held_out, truth = features[300:].reshape(-1, 2), labels[300:].ravel()
@@ -79,19 +87,22 @@ def test_a_short_line_takes_the_label_of_its_neighbours():
 def test_base_rules_pass_exactly_on_their_limits():
     fresh = [f"word{n}" for n in range(100)]
     texts = [fresh[:49], fresh[:50], [*fresh[:75], *fresh[:25]], [*fresh[:74], *fresh[:25]]]
-    assert [row["base_failed"] for row in judge(*map(" ".join, texts))] == [True, False, False, True]
+    verdicts = judge(*map(" ".join, texts))
+    assert [verdict["base_failed"] for verdict in verdicts] == [True, False, False, True]
 
 
 def test_columns_and_cleaned_text_of_odd_rows(spark):
     page = "\n".join([*MENU, corpus.prose(0), MENU[2]])
     texts = [page, page, None, "", corpus.junk(0), corpus.LONG_TEXT]
-    docs = corpus.documents(spark, texts).withColumns({"kept": F.lit("x"), "computed": F.lit("mine")})
+    clashing = {"kept": F.lit("x"), "computed": F.lit("mine")}
+    docs = corpus.documents(spark, texts).withColumns(clashing)
     model = line_quality.fit_line_model(docs)
     judged = line_quality.with_line_quality(docs, model)
     assert "Exchange" not in physical_plan(judged)
     rows = judged.withColumn("text", line_quality.content_text()).orderBy("doc_id").collect()
     assert [row.kept for row in rows] == [True, True, False, False, False, False]
-    assert [row.text for row in rows] == [corpus.prose(0)] * 2 + [None, "", "", corpus.prose(2, 2000)]
+    cleaned = [corpus.prose(0), corpus.prose(0), None, "", "", corpus.prose(2, 2000)]
+    assert [row.text for row in rows] == cleaned
     assert (rows[-1].n_words, rows[-1].n_dup_lines, rows[-1].computed) == (400_000, 19_900, "mine")
     assert line_quality.keep_content(docs, model).collect() == docs.take(2)
 

@@ -18,7 +18,10 @@ def clamp_repeatedly(sizes, weights):
     while True:
         rest = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes if source not in full)
-        targets = {s: 3 * sizes[s] if s in full else Fraction(rest * weights[s], weight) for s in sizes}
+        targets = {
+            source: 3 * size if source in full else Fraction(rest * weights[source], weight)
+            for source, size in sizes.items()
+        }
         if not (over := {source for source in sizes if targets[source] > 3 * sizes[source]}):
             return targets
         full |= over
@@ -32,7 +35,8 @@ def test_one_pass_equals_repeated_clamping(sources):
 
 
 def test_budget_beyond_all_caps_and_sources_without_weight():
-    targets = mixing.water_fill({"a": 10, "b": 5, None: 7}, {"a": 1, "b": 0}, Fraction(100), Fraction(3))
+    sizes = {"a": 10, "b": 5, None: 7}
+    targets = mixing.water_fill(sizes, {"a": 1, "b": 0}, Fraction(100), Fraction(3))
     assert targets == {"a": 30, "b": 0, None: 0}
 
 
@@ -42,7 +46,8 @@ def test_weights_repeat_by_code_point_with_null_last():
 
 
 def test_query_meets_each_target_within_half_a_document(spark, sample_dir):
-    docs = {doc.doc_id: doc for doc in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
+    table = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs = {doc.doc_id: doc for doc in table.collect()}
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, sample_dir).collect():
         assert row.size == len(corpus.split(docs[row.doc_id].text)) and row.taken <= 3 * row.size
@@ -51,8 +56,9 @@ def test_query_meets_each_target_within_half_a_document(spark, sample_dir):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     targets = clamp_repeatedly(sizes, dict(zip(sorted(sizes), [5, 2, 1] * 7)))
     for source, rows in by_source.items():
-        assert {(row.source_size, row.target) for row in rows} == {(sizes[source], float(targets[source]))}
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= (max(row.size for row in rows) + 1) / 2
+        target, longest = targets[source], max(row.size for row in rows)
+        assert {(row.source_size, row.target) for row in rows} == {(sizes[source], float(target))}
+        assert abs(sum(row.taken for row in rows) - target) <= (longest + 1) / 2
 
 
 def test_mix_of_a_hot_source_and_odd_rows(spark):

@@ -27,7 +27,8 @@ def test_updates_follow_the_regularised_leader():
         rate = (training.smoothing + math.sqrt(n[slot])) / training.learning_rate + training.l2
         return (math.copysign(training.l1, z[slot]) - z[slot]) / rate
 
-    for (slots, values), label in list(zip(quality_classifier._vectors(texts, training), labels)) * 2:
+    examples = list(zip(quality_classifier._vectors(texts, training), labels))
+    for (slots, values), label in examples * training.epochs:
         current = [weight(slot) for slot in slots]
         error = 1 / (1 + math.exp(-np.dot(current, values))) - label
         for slot, value, before in zip(slots, values.tolist(), current):
@@ -41,24 +42,29 @@ def test_updates_follow_the_regularised_leader():
 
 def test_held_out_accuracy(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir)
-    rows = scores.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id", "left").collect()
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    rows = scores.join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= 0.97
+        tested = [row for row in rows if row.held_out and row.quality == label]
+        assert np.mean([row.predicted == label for row in tested]) >= 0.97
 
 
 def test_sharded_sample_scores_odd_rows_the_same_under_any_partitioning(spark):
     texts = [*map(corpus.prose, range(100)), *map(corpus.junk, range(100, 200)), None]
     docs = corpus.documents(spark, texts * 2, ids=[*range(201)] * 2).withColumn("quality", F.lit(9))
-    marks = [(n, int(n < 100)) for n in range(201)] + [(5, 1), (None, 1), (6, None), (7, 3), (999, 0)]
-    labels, training = spark.createDataFrame(marks, LABELS), Training(max_examples=150, shard_examples=50)
+    marks = [(n, int(n < 100)) for n in range(201)]
+    labels = spark.createDataFrame([*marks, (5, 1), (None, 1), (6, None), (7, 3), (999, 0)], LABELS)
+    training = Training(max_examples=150, shard_examples=50)
     model = fit_quality_classifier(docs, labels, training)
-    assert np.array_equal(model.weights, fit_quality_classifier(docs.repartition(3), labels, training).weights)
+    other = fit_quality_classifier(docs.repartition(3), labels, training)
+    assert np.array_equal(model.weights, other.weights)
 
-    unseen = [corpus.prose(500), corpus.prose(500), corpus.LONG_TEXT, *map(corpus.junk, range(4)), None, ""]
+    unseen = [*[corpus.prose(500)] * 2, corpus.LONG_TEXT, *map(corpus.junk, range(4)), None, ""]
     others = corpus.documents(spark, unseen).withColumn("score", F.lit("mine"))
-    scores = [row.score for row in model.with_scores(others).drop("text").orderBy("doc_id").collect()]
+    scored = model.with_scores(others).select("doc_id", "score")
+    scores = [score for _, score in sorted(scored.collect())]
     assert scores[0] == scores[1] and scores[-1] == scores[-2]
     assert min(scores[:3]) > 0.9 and max(scores[3:7]) < 0.3
     good = model.keep_good(others.where("doc_id < 7")).select("doc_id", "score").collect()

@@ -29,7 +29,8 @@ def test_query_balances_bytes_with_one_exchange(spark, sample_dir):
     rows = result.collect()
     assert_balanced(rows, Sharding())
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
-    expected = [(doc.doc_id, len(doc.text.encode()) + 1, zlib.crc32(doc.text.encode()), "bytes", None) for doc in docs]
+    encoded = {doc.doc_id: doc.text.encode() for doc in docs}
+    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes", None) for n, text in encoded.items()]
     assert_rows([(*row[:4], row.grown_shard) for row in rows], expected)
 
 
@@ -49,7 +50,8 @@ def test_result_depends_on_neither_partitions_nor_cells(spark, configure):
     docs = corpus.documents(spark, [f"text {n}" for n in range(5000)])
     expected = sharding.with_shards(docs, Sharding(tolerance=0.05)).collect()
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert_rows(sharding.with_shards(docs.repartition(2), Sharding(tolerance=0.05, cell_bytes=200)), expected)
+    small_cells = Sharding(tolerance=0.05, cell_bytes=200)
+    assert_rows(sharding.with_shards(docs.repartition(2), small_cells), expected)
 
 
 def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):

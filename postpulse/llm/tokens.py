@@ -1,12 +1,13 @@
 """Token counts and token ids, exactly as a tokenizer's library gives them.
 
-Texts are cut into segments at boundaries that no token crosses: where white space follows a word.
-That keeps a call of the tokenizer small however long a text is. And as most segments are common
-words, each distinct one is encoded once and remembered, which saves most of the tokenizer's work.
+Texts are cut into segments at boundaries that no token crosses: where white space follows a word,
+and for most tokenizers where a comma or a full stop does. That keeps a call of the tokenizer small
+however long a text is. And as most segments are common words, each distinct one is encoded once and
+remembered, which saves most of the tokenizer's work.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -24,19 +25,17 @@ from postpulse.llm.words import bounds_of, sums_between, utf8_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Every batch of texts costs one pass over the remembered segments, so batches are large.
-TEXT_BATCH_BYTES = 4 << 20
+TEXT_BATCH_BYTES = 6 << 20
 # A tokenizer needs over a hundred bytes of memory for each byte that it encodes at once.
 _ENCODING_BATCH_BYTES = 32 << 10
 _MEMORY_BYTES = 48 << 20
 
-_SPACE = ord(" ")
 # What sentencepiece writes for a space, and so takes for one where a text holds it.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}".encode()
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last but one byte of each white-space character beyond ASCII, in UTF-8.
-_MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # A tokenizer that encodes this differently in segments is only given whole texts.
-_BOUNDARY_PROBE = " It's one of the  2,048\n\n ways:\tof\r\nthe café ́.\n  中 - 1 2 "
+_BOUNDARY_PROBE = " It's one, of the  2,048\n\n ways:\tof\r\nthe.e caf\xe9 ́.\n  中 - 1 2 "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,93 +43,121 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
-def _json_encoding(model: bytes) -> Callable[[list[str]], list[Sequence[int]]]:
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+def _is_any(data: np.ndarray, values: Sequence[int]) -> np.ndarray:
+    found = np.zeros(len(data), bool)
+    for value in values:
+        found |= data == value
+    return found
 
 
-def _sentencepiece_encoding(model: bytes) -> Callable[[list[str]], list[Sequence[int]]]:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    # Every segment starts with a space, and the model puts that back.
-    return lambda texts: processor.encode([text[1:] for text in texts], num_threads=1)
+class _JsonModel:
+    """A model of the tokenizers library."""
+
+    lead = ""
+
+    def __init__(self, content: bytes) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        splitter = self._tokenizer.pre_tokenizer
+        self._parts_punctuation = splitter and len(splitter.pre_tokenize_str("a, b.")) == 4
+        self.added_tokens = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, segments: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def is_safe_cut(self, data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        """Whether a segment may start at each byte but the first."""
+        is_space = _is_any(data, b" \t\n\v\f\r")
+        is_cut = is_space[1:] & ~is_space[:-1]
+        is_cut[1:] &= ~_is_any(data[:-2], _WIDE_SPACE_BYTES)
+        if self._parts_punctuation:
+            is_cut |= _is_any(data[1:], b",.") & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        return is_cut
+
+
+class _PieceModel:
+    """A sentencepiece model. It puts a space before all it encodes, so each segment drops one."""
+
+    lead = " "
+    added_tokens = ()
+
+    def __init__(self, content: bytes) -> None:
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(self, segments: list[str]) -> list[list[int]]:
+        return self._processor.encode([segment[1:] for segment in segments], num_threads=1)
+
+    def is_safe_cut(self, data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        """Whether a segment may start at each byte but the first. None may be a lone space."""
+        follows_space = _is_any(data[:-1], [ord(" "), _SPACE_MARK[-1]])
+        return (data[1:] == ord(" ")) & ~follows_space & ~is_start[2:]
 
 
 class Encoder:
     """Encodes Arrow batches of texts without nulls, in bounded memory."""
 
     def __init__(self, model: bytes, is_sentencepiece: bool) -> None:
-        self._is_sentencepiece = is_sentencepiece
-        self._encode = (_sentencepiece_encoding if is_sentencepiece else _json_encoding)(model)
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
-        probe = pa.array([_BOUNDARY_PROBE, _BOUNDARY_PROBE.strip()])
+        self._model = _PieceModel(model) if is_sentencepiece else _JsonModel(model)
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        probe = pa.array([_BOUNDARY_PROBE, _BOUNDARY_PROBE.strip(), *self._model.added_tokens])
         self.cuts_texts = False
         whole, _ = self.ids(probe)
         self.cuts_texts = True
         self.cuts_texts = np.array_equal(whole, self.ids(probe)[0])
 
-    def _safe_cuts(self, data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
-        """The places in the bytes of texts where white space directly follows anything else."""
-        is_space = _IS_ASCII_SPACE[data]
-        cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-        if self._is_sentencepiece:
-            # A segment that is a lone space would be encoded as nothing.
-            cuts = cuts[(data[cuts] == _SPACE) & ~is_start[cuts + 1]]
-            return cuts[data[cuts - 1] != _SPACE_MARK[-1]]
-        return cuts[~_MAY_END_WIDE_SPACE[data[cuts - 2]]]
-
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, and the bounds of each text among them."""
-        if self._is_sentencepiece:
-            texts = pc.binary_replace_slice(texts, 0, 0, " ")
+        if self._model.lead:
+            texts = pc.binary_replace_slice(texts, 0, 0, self._model.lead)
         data, bounds = utf8_bytes(texts)
         is_start = np.zeros(len(data) + 1, bool)
         is_start[bounds] = True
         if self.cuts_texts:
-            is_start[self._safe_cuts(data, is_start)] = True
+            is_start[1:-1] |= self._model.is_safe_cut(data, is_start)
         starts = np.flatnonzero(is_start)
-        buffers = pa.py_buffer(starts), pa.py_buffer(data)
-        segments = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+        buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
+        segments = pa.StringArray.from_buffers(len(starts) - 1, *buffers)
         return segments, np.searchsorted(starts, bounds)
 
-    def _learn(self, segments: pa.Array) -> np.ndarray:
-        """Encode the segments that aren't known yet, and return where each is remembered."""
+    def _learn(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of distinct segments. Those that aren't known yet are encoded and remembered."""
         while self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            # Common segments come early, so the later half is the one to forget.
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        coded = segments.dictionary_encode()
-        wanted = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
+            # Common segments come early, so the later ones are those to forget.
+            n_kept = len(self._known) * 3 // 4
+            self._known, self._known_ids = self._known[:n_kept], self._known_ids[:n_kept]
+        wanted = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = coded.dictionary.filter(places < 0)
+        new = segments.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         new_ids = [
-            pa.array(self._encode(new[rows].to_pylist()), self._known_ids.type)
+            pa.array(self._model.encode(new[rows].to_pylist()), self._known_ids.type)
             for rows in balanced_slices(new, limit=_ENCODING_BATCH_BYTES)
         ]
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         self._known = pa.concat_arrays([self._known, new])
-        return places[coded.indices.to_numpy()]
+        return self._known_ids.take(places)
+
+    def _coded(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of the distinct segments, which one each segment is, and the texts' lengths."""
+        segments, bounds = self._segments(texts)
+        coded = segments.dictionary_encode()
+        ids, codes = self._learn(coded.dictionary), coded.indices.to_numpy()
+        return ids, codes, sums_between(ids.value_lengths().to_numpy()[codes], bounds)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        segments, bounds = self._segments(texts)
-        places = self._learn(segments)
-        return sums_between(self._known_ids.value_lengths().to_numpy()[places], bounds)
+        return self._coded(texts)[-1]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and the bounds of each text in them."""
-        segments, bounds = self._segments(texts)
-        places = self._learn(segments)
-        ids = self._known_ids.take(places)
-        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[bounds]
+        ids, codes, lengths = self._coded(texts)
+        return ids.take(codes).flatten().to_numpy(), bounds_of(lengths)
 
 
 @lru_cache(maxsize=1)

@@ -68,7 +68,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive parts of the given sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,31 +1,36 @@
-"""The components that verifying every pair in every bucket would give, without forming the pairs.
+"""Connecting every similar pair in every bucket, without emitting pairs or gathering a bucket.
 
-1. Each document is compared with one partner, the one that comes first in most of its buckets. That
-   settles most groups of near copies, however large they are.
-2. A bucket stays open only while its members lie in different components. From crowded buckets, an
-   exact bound removes the documents that have too much text of their own to match anything.
-3. A few probes from each open bucket are compared with its other components, and then leave it.
+Buckets with the same centre, at first their least id, form a family, so that a text travels once
+for all the bands that ask for it. A pass cuts each family into blocks, some of which hold probes. A
+task verifies one tile, a block of probes with another block, and returns at most a link per text.
 
-The last two steps repeat with more probes each time, until no bucket is open.
+A family is finished once all documents outside its main component were probes, which for all but
+the largest happens in the first pass. The others go on without their probes, and shrink quickly:
+
+- A bucket stays open only while its members lie in different components.
+- An exact bound removes the documents that have too much text of their own to match anything.
+- Each pass allows more probes than the one before.
 """
 
-from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.batches import text_function
-from postpulse.llm.sampling import uniform
+from postpulse.llm.sampling import random_bits, uniform
 from postpulse.llm.shared_shingles import shared_shingle_bounds
 from postpulse.llm.similarity import Similarity
 from postpulse.plans.graphs import connected_components
 from postpulse.plans.joins import join_skewed
 from postpulse.plans.workspace import release, staged, staged_after
 
-# A bucket with more members than this is crowded. Any other is finished in one pass.
-_FEW_MEMBERS = 8
+# A document weighs its shingles, but at least this much, which bounds the documents in a block.
+_LEAST_WEIGHT = 400
+# A family is finished if that takes at most this many times the pass's probes. So many times more
+# are allowed in the next pass.
+_PROBE_GROWTH = 4
+# While there is little to verify, blocks shrink to this many tasks' shares, so that all have work.
+_SHARES_PER_BLOCK = 1.5
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -34,119 +39,117 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "id"))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Staged ``(source, target, is_link)`` for pairs of ids. A target may be in very many."""
-    verify = text_function(pairs.sparkSession, similarity.verify, pa.bool_())
-    pairs = pairs.toDF("source", "target")
-    # In this order the pairs of a busy target are wide when they meet, so Spark splits them up.
-    for end in ("source", "target"):
-        pairs = join_skewed(pairs, texts.toDF(end, f"{end}_text"), [end])
-    is_link = verify("source_text", "target_text").alias("is_link")
-    return staged(pairs.select("source", "target", is_link))
+def _families(members: DataFrame) -> DataFrame:
+    """Each document once per family, with the ``main`` component there and what the rest weighs."""
+    weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight")
+    documents = members.groupBy("centre", "component", "id").agg(weight)
+    parts = documents.groupBy("centre", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n")
+    )
+    main = F.max(F.struct("weight", "component", "n"))
+    families = parts.groupBy("centre").agg(
+        main.alias("main"),
+        (F.sum("weight") - main["weight"]).alias("stray_weight"),
+        (F.sum("n") - main["n"]).alias("n_strays"),
+    )
+    return join_skewed(documents, families.where("n_strays > 0"), ["centre"])
+
+
+def _with_roles(families: DataFrame, probe_weight: int, seed: int) -> DataFrame:
+    """Add whether each document ``is_probe``, and whether its family ``goes_on`` after the pass."""
+    goes_on = F.col("stray_weight") > _PROBE_GROWTH * probe_weight
+    is_stray = F.col("component") != F.col("main.component")
+    is_drawn = is_stray & (uniform(seed, "id") * F.col("stray_weight") < probe_weight)
+    is_probe = F.when(goes_on, is_drawn | (F.col("id") == F.col("centre"))).otherwise(is_stray)
+    probed = F.when(goes_on, probe_weight).otherwise(F.col("stray_weight"))
+    return families.withColumns({"goes_on": goes_on, "is_probe": is_probe, "probe_weight": probed})
 
 
-def _links(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("is_link").drop("is_link")
+def _tiles(families: DataFrame, texts: DataFrame, block_weight: float, seed: int) -> DataFrame:
+    """Each text once for every pair of blocks, ``low`` and ``high``, in which it has to be."""
+
+    def n_blocks(weight: Column, n_documents: Column) -> Column:
+        return F.least(F.ceil(weight / block_weight), n_documents)
+
+    n_strays, is_probe, block, other = map(F.col, ("n_strays", "is_probe", "block", "other"))
+    n_probe_blocks = n_blocks(F.col("probe_weight"), n_strays)
+    n_other_blocks = n_blocks(
+        F.col("main.weight") + F.col("stray_weight") - F.col("probe_weight"),
+        F.col("main.n") + F.when(F.col("goes_on"), n_strays).otherwise(0),
+    )
+    draw = random_bits(63, seed, "id", "centre")
+    own = F.when(is_probe, draw % n_probe_blocks).otherwise(n_probe_blocks + draw % n_other_blocks)
+    n_met = n_probe_blocks + F.when(is_probe, n_other_blocks).otherwise(0)
+    return (
+        families.withColumn("block", own)
+        .join(texts, "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .where(other != block)
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .select("centre", "low", "high", "component", "text")
+    )
 
 
 def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still link two components, with a summary of their bucket.
+    """The members that could still link two components, with their bucket's new ``centre``.
 
-    A member has at most ``shared`` shingles in common with any of another component. The summary
-    holds the bucket's ``main`` component, the ``n_strays`` in other ones, and its ``centre``: the
-    member that has the most to share for its size, and so is the likeliest partner for the others.
+    A member has at most ``shared`` shingles in common with any of another component. The centre has
+    the most to share for its size, and so is the likeliest partner for the others.
     """
     size, shared = F.col("size"), F.col("shared")
     margin = 100 * shared - similarity.min_percent * (size - shared)
     members = members.select("bucket", "id", size, shared, "component")
     members = members.where(similarity.is_reached(shared, size + shared))
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"),
-        F.min(size).alias("size"),
-        F.min(F.struct((-margin).alias("deficit"), "id")).alias("centre"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"),
-        (F.sum("n") > _FEW_MEMBERS).alias("is_crowded"),
-        (F.sum("n") - F.max("n")).alias("n_strays"),
-        F.min("centre")["id"].alias("centre"),
+    buckets = members.groupBy("bucket").agg(
+        (F.min("component") != F.max("component")).alias("is_open"),
+        F.min(F.struct((-margin).alias("deficit"), "id"))["id"].alias("centre"),
         F.min(size).alias("least_size"),
     )
     has_hope = similarity.is_reached(shared, size + F.col("least_size"))
-    return join_skewed(members, buckets.where("n_strays > 0"), ["bucket"]).where(has_hope)
+    hopeful = join_skewed(members, buckets.where("is_open"), ["bucket"]).where(has_hope)
+    return hopeful.select(*members.columns, "centre")
 
 
-def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tighten ``shared`` within crowded buckets, and drop the members that it rules out."""
-    crowd = members.where("is_crowded").groupBy("id", "component").agg(F.max("size").alias("size"))
-    n_shingles = crowd.agg(F.sum("size")).first()[0]
+def _thinned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Staged members with ``shared`` counted anew, without those that it rules out."""
+    documents = members.groupBy("id", "component").agg(F.max("size").alias("size"))
+    n_shingles = documents.agg(F.sum("size")).first()[0]
     if n_shingles is None:
         return members
-    bounds = shared_shingle_bounds(crowd.join(texts, "id"), similarity.shingle_words, n_shingles)
-    bound = F.when(F.col("is_crowded"), F.coalesce("bound", F.lit(0)))
-    bounded = members.join(bounds.toDF("id", "bound"), "id", "left")
-    tightened = bounded.withColumn("shared", F.least("shared", bound))
+    width = similarity.shingle_words
+    bounds = shared_shingle_bounds(documents.join(texts, "id"), width, n_shingles)
+    bounded = members.join(bounds.toDF("id", "bound"), "id")
+    tightened = bounded.withColumn("shared", F.least("shared", "bound"))
     return staged_after(_open_buckets(tightened, similarity), members)
 
 
-def _probe_pairs(
-    members: DataFrame, is_probe: Column, tried: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Each new ``(member, probe)`` of a bucket once, if their link could join two components."""
-    fields = ("id", "size", "shared", "component")
-    probes = members.where(is_probe).select("bucket", F.struct(*fields).alias("probe"))
-    probe, high, low = F.col("probe"), F.col("high"), F.col("low")
-    overlap = F.least("shared", probe["shared"])
-    return (
-        join_skewed(members, probes, ["bucket"])
-        .where(F.col("component") != probe["component"])
-        .where(similarity.is_reached(overlap, F.col("size") + probe["size"]))
-        .groupBy(F.greatest("id", "probe.id").alias("high"), F.least("id", "probe.id").alias("low"))
-        .agg(F.min("probe.id").alias("target"))
-        .join(tried.toDF("high", "low", "is_link"), ["high", "low"], "anti")
-        .select(F.when(F.col("target") == low, high).otherwise(low), "target")
-    )
-
-
-def _passes() -> Iterator[tuple[Column, Column]]:
-    """For each pass: which members are probes, and whose buckets it leaves unfinished."""
-    for n_drawn in chain([0], (_FEW_MEMBERS**power for power in count(1))):
-        goes_on = F.col("is_crowded") & (F.col("n_strays") > n_drawn)
-        # The draw is the same in every bucket, so that bands mostly ask for the same pairs.
-        is_drawn = ~goes_on | (uniform(0, "id") * F.col("n_strays") < n_drawn)
-        is_stray, is_centre = F.col("component") != F.col("main"), F.col("id") == F.col("centre")
-        yield (is_stray & is_drawn) | (goes_on & is_centre), goes_on
-
-
 def linked_components(
     members: DataFrame, texts: DataFrame, known_links: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """``(node, component)`` for the ids that ``known_links`` or a similar pair in a bucket connect.
 
     ``members`` has a ``bucket``, an ``id``, the ``size`` of its set and the bucket's least id as
-    ``first``. ``texts`` has the ``id`` and the ``text`` of each member.
+    ``centre``. ``texts`` has the ``id`` and the ``text`` of each member.
     """
-    texts = staged(texts)
-    later = members.where(F.col("id") != F.col("first"))
-    partners = later.groupBy("id").agg(F.mode("first", deterministic=True))
-    tried = _compared(partners, texts, similarity)
-    components = connected_components(_links(tried).union(known_links))
-    unsettled = stored = members.withColumn("shared", F.col("size"))
-    for is_probe, goes_on in _passes():
-        unsettled = _open_buckets(with_components(unsettled, components), similarity)
-        stored = staged_after(unsettled, stored)
-        if stored.isEmpty():
-            break
-        texts = staged_after(texts.join(stored.select("id").distinct(), "id", "semi"), texts)
-        stored = _thin_crowds(stored, texts, similarity)
-        verdicts = _compared(_probe_pairs(stored, is_probe, tried, similarity), texts, similarity)
-        if not _links(verdicts).isEmpty():
-            earlier = components
-            components = connected_components(_links(verdicts).union(earlier))
-            release(earlier)
-        release(verdicts)
-        unsettled = stored.where(goes_on & ~is_probe)
-        if unsettled.where(F.col("component") != F.col("main")).isEmpty():
-            break
-    release(stored, texts, tried)
-    return components
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts, components = staged(texts), known_links
+    members = members.withColumns({"shared": F.col("size"), "component": F.col("id")})
+    for pass_no in count():
+        probe_weight = similarity.block_shingles * _PROBE_GROWTH**pass_no
+        families = staged(_with_roles(_families(members), probe_weight, pass_no))
+        weight, goes_on = families.agg(F.sum("weight"), F.max("goes_on")).first()
+        block_weight = min(similarity.block_shingles, _SHARES_PER_BLOCK * (weight or 1) / n_tasks)
+        tiles = _tiles(families, texts, block_weight, pass_no).groupBy("centre", "low", "high")
+        links = tiles.applyInArrow(lambda tile: similarity.links(tile), "source long, target long")
+        earlier, components = components, connected_components(links.union(components))
+        release(earlier)
+        if goes_on:
+            waiting = families.where(F.col("goes_on") & ~F.col("is_probe"))
+            left = with_components(members.join(waiting, ["centre", "id"], "semi"), components)
+            members = staged_after(_open_buckets(left, similarity), members)
+            texts = staged_after(texts.join(members.select("id").distinct(), "id", "semi"), texts)
+            members = _thinned(members, texts, similarity)
+        release(families)
+        if not goes_on or members.isEmpty():
+            release(members, texts)
+            return components

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import pivot_index
 from postpulse.llm.batches import ship_library, with_fields
+from postpulse.llm.forests import merge_roots
 from postpulse.llm.pivot_index import NO_CORE, PivotSearch
 from postpulse.llm.sampling import bounded_sample, random_bits
 from postpulse.plans.graphs import connected_components
@@ -80,7 +81,7 @@ def _tile_links(tile: pa.Table, search: PivotSearch) -> pa.Table:
         for left, right in pivot_index.linked_pairs(pivot, nearest, units, n_left, search):
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
-            roots = pivot_index.merge_roots(roots, left, right)
+            roots = merge_roots(roots, left, right)
     least = ids.copy()
     np.minimum.at(least, roots, ids)
     return pa.table({"id": ids, "n_links": n_links, "root": least[roots]}).filter(n_links > 0)

@@ -18,19 +18,19 @@ from postpulse.plans.workspace import release, staged
 def _components(rows: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the ids that are linked with another."""
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    first, n_rows = F.min("id").alias("first"), F.count("*").alias("n")
-    copied = linkable.groupBy("fingerprint").agg(first, n_rows).where("n > 1")
+    centre, n_rows = F.min("id").alias("centre"), F.count("*").alias("n")
+    copied = linkable.groupBy("fingerprint").agg(centre, n_rows).where("n > 1")
     copies = join_skewed(linkable.select("fingerprint", "id"), copied, ["fingerprint"])
     banded = (
         linkable.groupBy("fingerprint", "size")
         .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
         .select(F.explode("bands").alias("bucket"), "id", "size")
     )
-    shared_buckets = banded.groupBy("bucket").agg(first, n_rows).where("n > 1").drop("n")
+    shared_buckets = banded.groupBy("bucket").agg(centre, n_rows).where("n > 1").drop("n")
     members = staged(join_skewed(banded, shared_buckets, ["bucket"]))
     wanted = Lookup(members.select("id").distinct(), ["id"], salts=1)
     texts = wanted.attach(rows, "semi").distinct()
-    components = linked_components(members, texts, copies.select("id", "first"), similarity)
+    components = linked_components(members, texts, copies.select("id", "centre"), similarity)
     release(members)
     return components
 

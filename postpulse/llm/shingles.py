@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from postpulse.llm.words import GOLDEN_GAMMA, Words, bounds_of, scramble, window_hashes
 
 _BIN_BITS = 24
+_SLAB_COLUMNS = 512
 _UNFILLED = np.iinfo(np.uint64).max
 
 
@@ -50,11 +51,24 @@ class ShingleSets:
         """The sorted hashes of one set."""
         return self.hashes[self.bounds[number] : self.bounds[number + 1]]
 
-    def overlap(self, left: int, right: int) -> int:
-        """The number of shingles that two sets share."""
-        merged = np.concatenate([self.members(left), self.members(right)])
-        merged.sort()
-        return np.count_nonzero(merged[1:] == merged[:-1])
+    def overlaps(self, rows: np.ndarray) -> np.ndarray:
+        """How many shingles each of the sets numbered ``rows`` shares with each of all the sets."""
+        _, shingle_of, uses = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        holders = np.zeros(len(uses), np.uint64)
+        np.add.at(holders, shingle_of, scramble(self.owners.astype(np.uint64) + GOLDEN_GAMMA))
+        # The shingles that the same sets hold, such as those of a passage, are one weighted column.
+        columns = np.full(len(uses), -1)
+        _, columns[uses > 1] = np.unique(holders[uses > 1], return_inverse=True)
+        weights, columns = np.bincount(columns[uses > 1]), columns[shingle_of]
+        overlaps = np.zeros((len(rows), len(self)))
+        for start in range(0, len(weights), _SLAB_COLUMNS):
+            slab = weights[start : start + _SLAB_COLUMNS]
+            in_slab = (columns >= start) & (columns < start + len(slab))
+            holds = np.zeros((len(self), len(slab)))
+            holds[self.owners[in_slab], columns[in_slab] - start] = 1
+            overlaps += (holds[rows] * slab) @ holds.T
+        overlaps[np.arange(len(rows)), rows] = self.sizes()[rows]
+        return overlaps
 
     def sketches(self, size: int) -> np.ndarray:
         """One row of ``size`` coordinates per set (Dahlgaard et al., "Fast Similarity Sketching").

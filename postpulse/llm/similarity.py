@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import Column
 
 from postpulse.llm.batches import struct_of
+from postpulse.llm.forests import merge_roots
 from postpulse.llm.shingles import ShingleSets, band_keys
 
 SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "bands": pa.list_(pa.int64())})
@@ -21,17 +22,18 @@ class Similarity:
     """A least Jaccard similarity of word shingles, and the bands in which sketches may agree.
 
     With the defaults, a pair exactly on the threshold shares no band once in 200,000 times, and a
-    pair at 0.8 once in 20 million.
+    pair at 0.8 once in 20 million. A task verifies two blocks of about ``block_shingles`` at once.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     n_bands: int = 32
     band_size: int = 4
+    block_shingles: int = 400_000
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.n_bands, self.band_size) < 1:
-            raise ValueError("shingle_words, n_bands and band_size must be positive")
+        if min(self.shingle_words, self.n_bands, self.band_size, self.block_shingles) < 1:
+            raise ValueError("the sizes of shingles, bands and blocks must be positive")
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must lie above 0 and at most at 100")
 
@@ -49,10 +51,17 @@ class Similarity:
             bands=pa.FixedSizeListArray.from_arrays(keys.ravel(), self.n_bands),
         )
 
-    def verify(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether the full sets of each pair of texts are similar."""
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        sets = ShingleSets.of(texts.dictionary, self.shingle_words)
-        pairs = texts.indices.to_numpy().reshape(2, -1)
-        overlaps = np.fromiter(map(sets.overlap, *pairs), np.int64)
-        return pa.array((overlaps > 0) & self.is_reached(overlaps, sets.sizes()[pairs].sum(axis=0)))
+    def links(self, tile: pa.Table) -> pa.Table:
+        """Verify rows of ``component`` and ``text`` against each other, on their full sets.
+
+        Each component that similar texts connect with a lower one is a ``source``, and the lowest
+        that they reach is its ``target``.
+        """
+        sets = ShingleSets.of(tile["text"].combine_chunks().fill_null(""), self.shingle_words)
+        names, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        strays = np.flatnonzero(labels != np.bincount(labels).argmax())
+        sizes, roots = sets.sizes(), np.arange(len(names))
+        for stray, overlaps in zip(strays, sets.overlaps(strays)):
+            similar = labels[(overlaps > 0) & self.is_reached(overlaps, sizes[stray] + sizes)]
+            roots = merge_roots(roots, np.full_like(similar, labels[stray]), similar)
+        return pa.table({"source": names, "target": names[roots]}).filter(names != names[roots])

@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing every pair, and the statistics of the sketches."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -45,10 +46,11 @@ def edited(words, seed, n_edits):
 
 def test_sets_and_overlaps_of_odd_texts():
     texts = [text or "" for text in corpus.ODD_TEXTS]
-    sets = ShingleSets.of(pa.array(texts), 5)
-    assert sets.sizes().tolist() == [len(shingles(text)) for text in texts]
-    for left, right in combinations(range(len(texts)), 2):
-        assert sets.overlap(left, right) == len(shingles(texts[left]) & shingles(texts[right]))
+    texts += [edited(corpus.words(0, 2000), seed, 100) for seed in range(20)]
+    sets, plain = ShingleSets.of(pa.array(texts), 5), [shingles(text) for text in texts]
+    assert sets.sizes().tolist() == [len(members) for members in plain]
+    expected = [[len(left & right) for right in plain] for left in plain]
+    assert sets.overlaps(np.arange(len(texts))).tolist() == expected
 
 
 def test_every_coordinate_fills_whatever_else_is_in_the_batch():
@@ -71,12 +73,15 @@ def test_sketches_are_unbiased_and_concentrated_on_the_threshold():
 
 
 def test_threshold_is_inclusive():
-    left = pa.array([numbered("w", 0, 104)] * 2 + [""])
-    right = pa.array([numbered("W", 0, 79), numbered("w", 0, 78), " "])
-    assert Similarity().verify(left, right).to_pylist() == [True, False, False]
+    def n_links(*texts):
+        return Similarity().links(pa.table({"component": [1, 2], "text": texts})).num_rows
 
+    assert n_links(numbered("w", 0, 104), numbered("W", 0, 79)) == 1
+    assert n_links(numbered("w", 0, 104), numbered("w", 0, 78)) == 0
+    assert n_links("", " ") == 0
 
-def test_hard_groups_match_brute_force_without_comparing_all_pairs(spark, monkeypatch):
+
+def test_hard_groups_match_brute_force_in_few_small_tiles(spark, monkeypatch):
     base, hub, passage = corpus.words(1, 200), corpus.words(2, 200), numbered("passage", 0, 100)
     texts = [
         *(edited(base, seed, 1 + seed % 7) for seed in range(300)),
@@ -90,16 +95,18 @@ def test_hard_groups_match_brute_force_without_comparing_all_pairs(spark, monkey
         corpus.LONG_TEXT + " and more",
     ]
     random.Random(0).shuffle(texts)
-    n_compared, compared = [], buckets._compared
-
-    def counting(pairs, *rest):
-        verdicts = compared(pairs, *rest)
-        n_compared.append(verdicts.count())
-        return verdicts
-
-    monkeypatch.setattr(buckets, "_compared", counting)
-    assert_rows(near_duplicate_groups(corpus.documents(spark, texts)), brute_force(texts))
-    assert sum(n_compared) < 10 * len(texts)
+    passes, tiles = [], buckets._tiles
+
+    def measuring(*arguments):
+        rows = tiles(*arguments)
+        passes.append(Counter(rows.select("centre", "low", "high").collect()))
+        return rows
+
+    monkeypatch.setattr(buckets, "_tiles", measuring)
+    found = near_duplicate_groups(corpus.documents(spark, texts), Similarity(block_shingles=16_000))
+    assert_rows(found, brute_force(texts))
+    assert len(passes) > 1 and max(max(sizes.values()) for sizes in passes) < 150
+    assert sum(sizes.total() for sizes in passes) < 20 * len(texts)
 
 
 def test_shared_shingle_bound_holds_and_ignores_own_component(spark):

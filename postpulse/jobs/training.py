@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from postpulse import files, schemas
 from postpulse.functions.numbers import POLARITIES
 from postpulse.jobs import lookups
-from postpulse.models import classifiers, forecast, suggestions
+from postpulse.models import classifiers, forecast
 from postpulse.models.naive_bayes import NaiveBayes, accuracy
+from postpulse.models.suggestions import Suggester
 from postpulse.models.word_weights import learn_word_weights
 from postpulse.operators.posts import first_deliveries, is_own_english_text
 from postpulse.plans.workspace import concurrently
@@ -61,9 +62,9 @@ def suggest_hashtags(spark: SparkSession, posts: str, output: str) -> DataFrame:
     is_early = classifiers.is_before_test_period(history)
     early = first_deliveries(history, "text", where=is_own_english_text() & is_early)
     recent = first_deliveries(history, "text", where=is_own_english_text() & ~is_early)
-    votes = writers.write_table(suggestions.train(early), output, "model")
-    suggested = writers.write_table(suggestions.suggest(votes, recent), output, "suggestions")
-    writers.write_evaluation(suggestions.hits(votes, suggested, recent), output)
+    model = Suggester.train(early).saved(f"{output}/model")
+    suggested = writers.write_table(model.suggest(recent), output, "suggestions")
+    writers.write_evaluation(model.hits(suggested, recent), output)
     return suggested
 
 

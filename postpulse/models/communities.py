@@ -5,6 +5,8 @@ the same (Blondel et al., "Fast unfolding of communities in large networks", 200
 label propagation, this doesn't let one viral account swallow the graph.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,23 @@ from postpulse.operators import scoring
 from postpulse.operators.accounts import retweet_edges
 from postpulse.operators.posts import first_deliveries, has_text_in
 from postpulse.plans.joins import Lookup, join_skewed
-from postpulse.plans.ranking import first_per_group, top_per_group
-from postpulse.plans.workspace import staged
-
-LEVELS = 3
-SWEEPS_PER_LEVEL = 4
+from postpulse.plans.ranking import top_per_group
+from postpulse.plans.workspace import release, staged, staged_after
 
 
-def _move(links: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _move(
+    links: DataFrame, nodes: DataFrame, total_weight: int, level: int, sweep: int
+) -> DataFrame:
     """Move half of the ``(node, degree, community)`` rows to their best community.
 
-    The other half moves in the next sweep; neighbours moving at once would just trade places.
+    The other half moves in the next sweep; neighbours moving at once would just trade places. Each
+    row also tells the community that it ``held``, and its ``merit``: its part in their modularity.
     """
 
     def has_turn(node: str) -> Column:
-        return F.pmod(F.xxhash64(node, F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+        return F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
 
-    outward = links.where(has_turn("source") & (F.col("source") != F.col("target")))
+    outward = links.where(F.col("source") != F.col("target"))
     neighbours = nodes.select(F.col("node").alias("target"), F.col("community").alias("option"))
     ties = (
         join_skewed(outward, neighbours, ["target"])
@@ -44,9 +46,30 @@ def _move(links: DataFrame, nodes: DataFrame, total_weight: int, sweep: int) ->
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("weight") - others / total_weight * degree
     # Two movers that fancy each other's community meet in the lower one instead of swapping.
-    open_options = options.where((F.col("option") <= F.col("community")) | ~has_turn("option"))
-    best = first_per_group(open_options, ["node"], [gain.desc(), stays.desc(), "option"])
-    return best.select("node", "degree", F.col("option").alias("community"))
+    is_open = (F.col("option") < F.col("community")) | ~has_turn("option")
+    open_options = options.where(stays | (has_turn("node") & is_open))
+    return open_options.groupBy("node", "degree", F.col("community").alias("held")).agg(
+        F.min(F.struct(-gain, ~stays, "option"))["option"].alias("community"),
+        F.sum(F.when(stays, gain / total_weight)).alias("merit"),
+    )
+
+
+def _settle(
+    links: DataFrame, total_weight: int, level: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Sweep until a turn for every node raises modularity by less than ``tolerance``.
+
+    Returns staged nodes with the community that each ``held``, and the modularity that they gained.
+    """
+    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes, gained = degrees.withColumn("community", F.col("node")), 0.0
+    for sweep in count():
+        current = nodes.select("node", "degree", "community")
+        nodes = staged_after(_move(links, current, total_weight, level, sweep), nodes)
+        if sweep and sweep % 2 == 0:
+            before, gained = gained, nodes.agg(F.sum("merit")).first()[0] or 0.0
+            if gained - before < tolerance:
+                return nodes, gained
 
 
 def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -58,23 +81,27 @@ def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
-def find_communities(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(node, community)`` for weighted edges, and the links between and within communities."""
-    links = staged(edges)
-    links = links.union(links.select("target", "source", "weight"))
-    total_weight = links.agg(F.sum("weight")).first()[0] or 1
-    members = None
-    for level in range(LEVELS):
-        degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        nodes = degrees.withColumn("community", F.col("node"))
-        for sweep in range(level * SWEEPS_PER_LEVEL, (level + 1) * SWEEPS_PER_LEVEL):
-            nodes = staged(_move(links, nodes, total_weight, sweep))
-        links = staged(_between_communities(links, nodes))
-        merged = nodes.select("node", "community")
-        if members is not None:
-            merged = join_skewed(members.toDF("member", "node"), merged, ["node"]).drop("node")
-        members = merged.toDF("node", "community")
-    return staged(members), links
+def find_communities(edges: DataFrame, tolerance: float = 0.001) -> tuple[DataFrame, DataFrame]:
+    """``(node, community)`` for weighted edges, and the links between and within communities.
+
+    Communities are contracted and moved again until that gains less modularity than ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
+    stored = staged(edges)
+    links = stored.union(stored.select("target", "source", "weight"))
+    total_weight = links.agg(F.sum("weight")).first()[0]
+    members = links.select("source", "source").toDF("node", "community").distinct()
+    levels, gained = count(), tolerance if total_weight else 0.0
+    while gained >= tolerance:
+        nodes, gained = _settle(links, total_weight, next(levels), tolerance)
+        if gained > 0:
+            merged = nodes.select("node", F.col("held").alias("community"))
+            renamed = join_skewed(members.toDF("member", "node"), merged, ["node"]).drop("node")
+            members = staged_after(renamed.toDF("node", "community"), members)
+            links = stored = staged_after(_between_communities(links, merged), stored)
+        release(nodes)
+    return members, links
 
 
 def retweet_communities(posts: DataFrame, words: Lookup, n_tags: int = 5) -> DataFrame:

@@ -6,19 +6,17 @@ that repeats the last count and suits a burst. The forecast blends them by their
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import floor_time, instant, micros
+from postpulse.functions.times import micros
 from postpulse.operators.hashtags import pane_counts
+from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_overall
-from postpulse.plans.windows import explode_times
 from postpulse.plans.workspace import staged
 from postpulse.settings import FIVE_MINUTES, HASHTAG_BOARD
 
 SMOOTHING_RATES = (0.05, 0.1, 0.2, 0.35, 0.6, 1.0)
-# Even at the slowest rate, counts older than this weigh less than a thousandth.
-MEMORY_PERIODS = 144
 # A level never trails the last count by more than chance explains, so it jumps with a burst.
 NOISE_DEVIATIONS = 2.0
 ERROR_DECAY = 0.85
@@ -26,19 +24,44 @@ ERROR_DECAY = 0.85
 ERROR_POWER = 3
 
 
-def _smooth(counts: Column, rate: Column) -> Column:
-    """The ``level`` after a series of counts, and the fading sum of its squared ``error``."""
+def _state(period_no: Column, actual: Column, level: Column, error: Column) -> Column:
+    """The last period seen with its count, the level after it, and the fading squared error."""
+    fields = {"period_no": period_no, "actual": actual, "level": level, "error": error}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def update(state: Column, count: Column) -> Column:
-        miss, noise = count - state["level"], NOISE_DEVIATIONS * F.sqrt(count + 1)
+
+def _smooth(start: Column, series: Column, rate: Column) -> Column:
+    """The state after a series of ``(period_no, actual)``, in which any gap follows a zero.
+
+    Through a gap the level falls geometrically, so it takes one step however long it is.
+    """
+
+    def update(state: Column, period: Column) -> Column:
+        gap = F.coalesce(period["period_no"] - state["period_no"] - 1, F.lit(0))
+        fade, decay = (1 - rate) ** 2, F.lit(ERROR_DECAY) ** gap
+        gap_error = state["level"] ** 2 * (decay - fade**gap) / (ERROR_DECAY - fade)
+        count, error = period["actual"], decay * state["error"] + gap_error
+        miss = count - state["level"] * (1 - rate) ** gap
+        noise = NOISE_DEVIATIONS * F.sqrt(count + 1)
         lag = F.least(F.greatest((1 - rate) * miss, -noise), noise)
-        return F.struct(
-            (count - lag).alias("level"),
-            (ERROR_DECAY * state["error"] + miss * miss).alias("error"),
-        )
+        return _state(period["period_no"], count, count - lag, ERROR_DECAY * error + miss * miss)
+
+    return F.aggregate(series, start, update)
 
-    start = F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("error"))
-    return F.aggregate(counts, start, update)
+
+def _series(counts: DataFrame, leaders: Lookup, first: int, last: int) -> DataFrame:
+    """Each leader's ``series``: its periods with uses, those after them, and all in a range."""
+    used = leaders.attach(counts, "semi").select("tag", "period_no", "actual")
+    following = used.select("tag", F.least(F.col("period_no") + 1, F.lit(last)), F.lit(0))
+    tested = leaders.table.select("tag", F.explode(F.sequence(F.lit(first), F.lit(last))), F.lit(0))
+    return (
+        used.union(following)
+        .union(tested)
+        .groupBy("tag", "period_no")
+        .agg(F.sum("actual").alias("actual"))
+        .groupBy("tag")
+        .agg(F.sort_array(F.collect_list(F.struct("period_no", "actual"))).alias("series"))
+    )
 
 
 def backtest(
@@ -49,32 +72,36 @@ def backtest(
 ) -> DataFrame:
     """``(tag, period_start, actual, forecast, baseline)`` for the last ``test_periods`` periods.
 
-    The tags are the ``size`` most used before those periods. Each forecast sees only the periods
-    before its own; the baseline repeats the previous count.
+    The tags are the ``size`` most used before those periods. Each forecast sees all the periods
+    before its own and no other; the baseline repeats the previous count.
     """
-    last = posts.agg(F.unix_micros(floor_time(F.max("created_at"), period))).first()[0] or 0
-    first = last - (test_periods - 1) * micros(period)
-    counts = staged(pane_counts(posts, period).toDF("period_start", "tag", "actual"))
-    is_tested = F.col("period_start") >= instant(first)
-    totals = counts.where(~is_tested).groupBy("tag").agg(F.sum("actual").alias("total"))
-    leaders = top_overall(totals, [F.desc("total"), "tag"], size).select("tag")
-    remembered = instant(first - MEMORY_PERIODS * micros(period))
-    series = (
-        explode_times(leaders, "period_start", remembered, instant(last), period)
-        .join(counts.where(F.col("period_start") >= remembered), ["tag", "period_start"], "left")
-        .fillna(0, ["actual"])
-    )
-    before = Window.partitionBy("tag").orderBy("period_start").rowsBetween(-MEMORY_PERIODS, -1)
-    levels = (
-        series.withColumn("past", F.collect_list("actual").over(before))
-        .where(is_tested)
+
+    def number(time: Column | str) -> Column:
+        return F.floor(F.unix_micros(time) / micros(period)).alias("period_no")
+
+    last = posts.agg(number(F.max("created_at"))).first()[0] or 0
+    first = last - test_periods + 1
+    panes = pane_counts(posts, period)
+    counts = staged(panes.select("tag", number("pane_start"), F.col("n").alias("actual")))
+    totals = counts.where(F.col("period_no") < first).groupBy("tag").agg(F.sum("actual").alias("n"))
+    leaders = Lookup(top_overall(totals, [F.desc("n"), "tag"], size).select("tag"), ["tag"])
+
+    rate, nothing = F.col("rate"), F.lit(None).cast("bigint")
+    history = F.slice("series", 1, F.size("series") - test_periods)
+    learned = _smooth(_state(nothing, nothing, F.lit(0.0), F.lit(0.0)), history, rate)
+    tested = F.slice("series", -test_periods, test_periods)
+    states = (
+        _series(counts, leaders, first - 1, last)
         .withColumn("rate", F.explode(F.lit(list(SMOOTHING_RATES))))
-        .select("*", F.inline(F.array(_smooth(F.col("past"), F.col("rate")))))
+        .select("tag", rate, learned.alias("learned"), tested.alias("tested"))
+        .select("*", F.posexplode("tested").alias("n_before", "period"))
+        .withColumn("state", _smooth(F.col("learned"), F.slice("tested", 1, "n_before"), rate))
     )
-    say = (F.col("error") + 1) ** -ERROR_POWER
-    return levels.groupBy("tag", "period_start", "actual").agg(
-        (F.sum(say * F.col("level")) / F.sum(say)).alias("forecast"),
-        F.max(F.element_at("past", -1)).alias("baseline"),
+    say = (F.col("state.error") + 1) ** -ERROR_POWER
+    period_start = F.timestamp_micros(F.col("period.period_no") * micros(period))
+    return states.groupBy("tag", period_start.alias("period_start"), "period.actual").agg(
+        (F.sum(say * F.col("state.level")) / F.sum(say)).alias("forecast"),
+        F.max("state.actual").alias("baseline"),
     )
 
 

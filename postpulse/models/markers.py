@@ -18,7 +18,6 @@ from postpulse.plans.workspace import checkpointed
 from postpulse.settings import MAINLAND, BoundingBox
 
 SUBDIVISIONS = 64
-MAX_MOVES = 10
 MIN_IMPROVEMENT = 0.02
 
 Center = tuple[float, float]
@@ -60,14 +59,13 @@ def _k_means(patches: DataFrame) -> list[Center]:
     """Centers that start as the grid's cell means and move until they hardly improve."""
     cell = [F.floor(F.col(name) / SUBDIVISIONS) for name in ("x", "y")]
     clusters, last_cost = patches.groupBy(*cell).agg(*_centroid()).collect(), math.inf
-    for _ in range(MAX_MOVES):
+    while True:
         assigned = _assign(patches, _centers(clusters)).groupBy("marker_no")
         clusters = assigned.agg(*_centroid(), F.sum("cost").alias("cost")).collect()
         cost = sum(row.cost for row in clusters)
         if cost >= (1 - MIN_IMPROVEMENT) * last_cost:
-            break
+            return _centers(clusters)
         last_cost = cost
-    return _centers(clusters)
 
 
 def _fill_up(points: DataFrame, centers: list[Center], size: int) -> DataFrame:

@@ -8,30 +8,47 @@ from pyspark.sql import functions as F
 from postpulse import files
 from postpulse.functions.json_values import constant
 from postpulse.plans.joins import Lookup
+from postpulse.plans.rows import evaluate_once
 from postpulse.plans.workspace import staged
 from postpulse.sources import writers
 
-# A text with more terms than this counts as this many in all, so that essays don't swamp a class.
-FULL_WEIGHT_TERMS = 30
-# A term is kept if some class uses it this many standard deviations more often than chance would.
-MIN_SURPRISE = 2.0
+# Weights shrink towards zero as far as chance explains them. They are halved for a term whose most
+# unusual count lies this many standard deviations from its expected one.
+SHRINKAGE_DEVIATIONS = 2.0
 # Weights are whole multiples of this, so their sums don't depend on the order of adding.
 WEIGHT_UNIT = 1e-6
 
 _TERMS = "term string, weights array<int>"
 
 
+def _term_weights(terms: DataFrame) -> DataFrame:
+    """``(term, weights)`` from the ``cells`` of each term: its seen and expected uses per label."""
+    surprises = F.transform(
+        "cells", lambda cell: (cell["seen"] - cell["expected"]) ** 2 / (cell["expected"] + 1)
+    )
+    trust = F.col("surprise") / (F.col("surprise") + SHRINKAGE_DEVIATIONS**2)
+    weights = F.transform(
+        "cells", lambda cell: trust * F.log((cell["seen"] + 1) / (cell["expected"] + 1))
+    )
+    units = F.transform(weights, lambda weight: (weight / WEIGHT_UNIT).cast("int"))
+    judged = evaluate_once(terms.withColumn("surprise", F.array_max(surprises)), "surprise")
+    return judged.select("term", units.alias("weights"))
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The number of training texts per label, and each telling term's weight for every label."""
+    """The number of training texts per label, and each term's weight for every label."""
 
     class_sizes: dict[str, int]
     terms: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame) -> "NaiveBayes":
-        """Learn from ``(label, terms)`` rows in one pass; ``label`` takes a few fixed values."""
-        weight = F.least(F.lit(1.0), F.try_divide(F.lit(FULL_WEIGHT_TERMS), F.size("terms")))
+        """Learn from ``(label, terms)`` rows in one pass; ``label`` takes a few fixed values.
+
+        A text's terms weigh one over the root of their number, so that essays don't swamp a class.
+        """
+        weight = F.size("terms") ** -0.5
         # The null term, which every text gets once, counts the texts.
         term = F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term")
         counts = staged(
@@ -45,10 +62,12 @@ class NaiveBayes:
             .agg(
                 F.sum(F.when(~is_term, F.col("n"))).alias("size"),
                 F.sum(F.when(is_term, F.col("uses")).otherwise(0.0)).alias("uses"),
+                F.sum(F.when(is_term, F.col("n")).otherwise(0)).alias("n_terms"),
             )
             .collect()
         )
         all_uses = sum(row.uses for row in classes) or 1.0
+        scale = sum(row.n_terms for row in classes) / all_uses
         shares = constant(
             [{"label": row.label, "share": row.uses / all_uses} for row in classes],
             "array<struct<label: string, share: double>>",
@@ -60,22 +79,16 @@ class NaiveBayes:
                 (F.col("uses") * each["share"]).alias("expected"),
             ),
         )
-        surprise = F.transform(
-            cells, lambda cell: (cell["seen"] - cell["expected"]) / F.sqrt(cell["expected"] + 1)
-        )
-        weights = F.transform(
-            cells, lambda cell: F.log((cell["seen"] + 1) / (cell["expected"] + 1)) / WEIGHT_UNIT
-        )
-        terms = (
+        uses = (
             counts.where(is_term)
+            .withColumn("uses", scale * F.col("uses"))
             .groupBy("term")
             .agg(
                 F.map_from_entries(F.collect_list(F.struct("label", "uses"))).alias("by_label"),
                 F.sum("uses").alias("uses"),
             )
-            .where((F.col("uses") > MIN_SURPRISE) & (F.array_max(surprise) > MIN_SURPRISE))
-            .select("term", weights.cast("array<int>").alias("weights"))
         )
+        terms = _term_weights(uses.select("term", cells.alias("cells")))
         return cls({row.label: row.size for row in classes}, terms)
 
     def save(self, folder: str) -> None:

@@ -1,84 +1,85 @@
 """Suggesting hashtags from a post's words.
 
-Each word votes for the tags that it was seen with, by how much more likely it makes them. The model
-is the table of those votes.
+Words point to a topic, and a topic to the tags that its posts use most. Words never meet tags
+directly, so a post costs its words plus its tags, however many it has of each.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text
-from postpulse.plans.joins import Lookup, join_skewed, with_group_total
+from postpulse.models.mixture import fit_mixture, likeliest_topics
+from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_overall, top_per_group
-from postpulse.plans.rows import evaluate_once
 from postpulse.plans.workspace import staged
+from postpulse.sources import writers
 
-SUGGESTIONS = 3
-# Every word is treated as if it had also been in this many posts with other tags, which keeps a
-# rare word from voting strongly.
-SMOOTHING_POSTS = 30
-# A word speaks for a tag only if it gives it this probability, so it votes for at most 50 tags.
-MIN_PROBABILITY = 0.02
-# Votes are whole numbers, so their sums don't depend on the order of adding.
-VOTE_SCALE = 1_000_000_000
-
-# No real word is empty. This one is in every post, and its weak votes fill any open places.
-_ANY_POST = ""
+# The topic of a post without a known word. It has the tags that are commonest overall.
+NO_TOPIC = 0
 
 
 def _words() -> Column:
     lowered = F.split(F.lower(text.cleaned_text("text")), " ")
-    return F.array_distinct(F.array_append(lowered, _ANY_POST))
+    return F.array_distinct(F.array_remove(lowered, "")).alias("words")
+
+
+@dataclass(frozen=True)
+class Suggester:
+    """``words`` has each word's ``weights`` per topic, and ``tags`` each topic's ranked tags."""
 
+    words: DataFrame
+    tags: DataFrame
 
-def train(posts: DataFrame, size: int = SUGGESTIONS) -> DataFrame:
-    """``(word, tag, vote)`` from one row per post. A post's weight is shared among its tags."""
-    tagged = posts.where(F.col("text").contains("#")).select(
-        _words().alias("words"), text.distinct_hashtags("text").alias("tags")
-    )
-    counts = staged(
-        evaluate_once(tagged, "words", "tags")
-        .withColumn("tag", F.explode("tags"))
-        .withColumn("word", F.explode("words"))
-        .groupBy("word", "tag")
-        .agg(F.count("*").alias("n_posts"), F.sum(1 / F.size("tags")).alias("weight"))
-    )
-    probability = F.col("weight") / (F.col("total") + SMOOTHING_POSTS)
-    chances = with_group_total(counts, ["word"], "weight", "total").withColumn("p", probability)
-    is_any = F.col("word") == _ANY_POST
-    priors = chances.where(is_any).select("tag", F.col("p").alias("prior"))
-    likely = join_skewed(chances.where(F.col("p") >= MIN_PROBABILITY), priors, ["tag"])
-    gain = F.round((F.col("p") - F.col("prior")) * VOTE_SCALE).cast("bigint")
-    votes = likely.select("word", "tag", gain.alias("vote")).where(F.col("vote") > 0)
-    favourites = top_overall(counts.where(is_any), [F.desc("n_posts"), "tag"], size)
-    return votes.union(favourites.select("word", "tag", size + 1 - F.col("rank")))
+    @classmethod
+    def train(
+        cls, posts: DataFrame, size: int = 3, n_topics: int = 32, tolerance: float = 0.01
+    ) -> "Suggester":
+        """Learn to suggest ``size`` tags from one row per post. Tags help to shape the topics."""
+        tags = text.distinct_hashtags("text").alias("tags")
+        parsed = staged(posts.where(F.col("text").contains("#")).select("post_id", _words(), tags))
+        tagged = parsed.where(F.size("tags") > 0)
+        terms = F.concat("words", F.transform("tags", lambda tag: F.concat(F.lit("#"), tag)))
+        model = fit_mixture(tagged.select(terms.alias("words")), n_topics, tolerance)
+        words = model.where(~F.col("word").startswith("#")).drop("uses")
 
+        uses = tagged.select("post_id", F.explode("tags").alias("tag"))
+        favourites = top_overall(uses.groupBy("tag").count(), [F.desc("count"), "tag"], size)
+        # In every topic the favourites count as less than one use, and so fill any open places.
+        every_topic = F.explode(F.sequence(F.lit(NO_TOPIC), F.lit(n_topics))).alias("topic")
+        counts = (
+            uses.join(likeliest_topics(words, tagged), "post_id")
+            .select("topic", "tag", F.lit(1.0).alias("n"))
+            .union(favourites.select(every_topic, "tag", 1 / (F.col("rank") + 1)))
+            .groupBy("topic", "tag")
+            .agg(F.sum("n").alias("n"))
+        )
+        return cls(words, top_per_group(counts, ["topic"], [F.desc("n"), "tag"], size).drop("n"))
 
-def suggest(votes: DataFrame, posts: DataFrame, size: int = SUGGESTIONS) -> DataFrame:
-    """``(post_id, rank, tag)``: the ``size`` tags with the most votes from each post's words."""
-    words = posts.select("post_id", F.explode(_words()).alias("word"))
-    totals = (
-        Lookup(votes, ["word"])
-        .attach(words, "inner")
-        .groupBy("post_id", "tag")
-        .agg(F.sum("vote").alias("votes"))
-    )
-    best = top_per_group(totals, ["post_id"], [F.desc("votes"), "tag"], size)
-    return best.select("post_id", "rank", "tag")
+    def saved(self, folder: str) -> "Suggester":
+        """Write the model to a folder, and return the stored copy."""
+        words = writers.write_table(self.words, folder, "words")
+        return Suggester(words, writers.write_table(self.tags, folder, "tags"))
 
+    def suggest(self, posts: DataFrame) -> DataFrame:
+        """``(post_id, rank, tag)``: the tags of each post's likeliest topic."""
+        topics = likeliest_topics(self.words, posts.select("post_id", _words()))
+        placed = posts.select("post_id").join(topics, "post_id", "left").fillna(NO_TOPIC, ["topic"])
+        return Lookup(self.tags, ["topic"]).attach(placed, "inner").select("post_id", "rank", "tag")
 
-def hits(votes: DataFrame, suggested: DataFrame, posts: DataFrame) -> DataFrame:
-    """How many tagged posts hold a suggested tag, beside always suggesting the commonest tags."""
-    held = posts.select("post_id", F.explode(text.distinct_hashtags("text")).alias("tag"))
-    favourites = Lookup(votes.where(F.col("word") == _ANY_POST).drop("word"), ["tag"])
-    per_post = (
-        favourites.attach(held)
-        .join(suggested, ["post_id", "tag"], "left")
-        .groupBy("post_id")
-        .agg(F.min("rank").alias("rank"), F.max("vote").alias("vote"))
-    )
-    return per_post.agg(
-        F.count("*").alias("n_tested"),
-        F.count("rank").alias("hits"),
-        F.count("vote").alias("baseline_hits"),
-    )
+    def hits(self, suggested: DataFrame, posts: DataFrame) -> DataFrame:
+        """How many tagged posts hold a suggested tag, beside always suggesting the commonest."""
+        held = posts.select("post_id", F.explode(text.distinct_hashtags("text")).alias("tag"))
+        favourites = Lookup(self.tags.where(F.col("topic") == NO_TOPIC).drop("rank"), ["tag"])
+        per_post = (
+            favourites.attach(held)
+            .join(suggested, ["post_id", "tag"], "left")
+            .groupBy("post_id")
+            .agg(F.min("rank").alias("rank"), F.min("topic").alias("topic"))
+        )
+        return per_post.agg(
+            F.count("*").alias("n_tested"),
+            F.count("rank").alias("hits"),
+            F.count("topic").alias("baseline_hits"),
+        )

@@ -1,96 +1,34 @@
-"""The topics that English posts discuss, learned from their words without using hashtags.
+"""The topics that English posts discuss, learned from their words without using hashtags."""
 
-A post is too short to mix topics, so the model gives each post one: a mixture of unigrams, fitted
-by expectation maximization (Nigam et al., "Text Classification from Labeled and Unlabeled Documents
-using EM", 2000). Each step joins the posts' words to the word table and sums them up again.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text
-from postpulse.functions.json_values import constant
 from postpulse.functions.numbers import mean_of
 from postpulse.functions.times import floor_time
+from postpulse.models.mixture import fit_mixture, likeliest_topics
 from postpulse.operators import scoring
 from postpulse.operators.posts import first_deliveries, is_own_english_text
 from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_per_group
-from postpulse.plans.workspace import cached, checkpointed
 from postpulse.settings import HOUR
 
-STEPS = 8
-# A text with more words than this counts as this many in all, so that essays don't swamp a topic.
-FULL_WEIGHT_WORDS = 30
-
-
-def _per_topic(template: str, n_topics: int) -> Column:
-    """An array with one SQL expression for each topic number ``{0}``."""
-    return F.expr(f"array({', '.join(map(template.format, range(n_topics)))})")
-
-
-def _words() -> Column:
-    return F.sort_array(F.array_distinct(text.folded_words("text"))).alias("words")
-
-
-def _word_weights(uses: DataFrame, n_topics: int) -> DataFrame:
-    """Add ``weights``: the log of each topic's ``uses`` of a word over what chance would give."""
-    sizes = uses.agg(_per_topic("coalesce(sum(uses[{0}]), 1)", n_topics)).first()[0]
-    shares = constant([size / sum(sizes) for size in sizes], "array<double>")
-    weights = F.zip_with(
-        "uses", shares, lambda seen, share: F.log((seen + 1) / (F.col("total") * share + 1))
-    )
-    return uses.withColumn("weights", weights)
-
-
-def _fit(wordings: DataFrame, vocabulary: Lookup, n_topics: int) -> DataFrame:
-    """``(word, uses, weights)`` from ``(wording, words)`` rows that start in arbitrary topics."""
-    weight = F.least(F.lit(1.0), F.try_divide(F.lit(FULL_WEIGHT_WORDS), F.size("words")))
-    cells = wordings.select("wording", weight.alias("weight"), F.explode("words").alias("word"))
-    with cached(vocabulary.attach(cells, "semi").sortWithinPartitions("wording")) as cells:
-        start = _per_topic(f"double(pmod(wording, {n_topics}) = {{0}})", n_topics)
-        believed = cells.withColumn("belief", start)
-        for _ in range(STEPS):
-            uses = believed.groupBy("word").agg(
-                _per_topic("sum(weight * belief[{0}])", n_topics).alias("uses"),
-                F.sum("weight").alias("total"),
-            )
-            model = _word_weights(checkpointed(uses), n_topics)
-            beliefs = (
-                vocabulary.with_values(model.select("word", "weights"))
-                .attach(cells, "inner")
-                .groupBy("wording")
-                .agg(_per_topic("sum(weights[{0}])", n_topics).alias("fit"))
-                .withColumn("odds", _per_topic("exp(fit[{0}] - array_max(fit))", n_topics))
-                .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-                .select("wording", _per_topic("odds[{0}] / all_odds", n_topics).alias("belief"))
-            )
-            believed = cells.join(beliefs.hint("merge"), "wording")
-    return model
-
 
 def post_topics(
     posts: DataFrame,
     word_scores: Lookup,
     n_topics: int = 20,
     n_words: int = 10,
-    min_wordings: int = 5,
-    max_share: float = 0.02,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """``(topic, words, hour_start, n_posts, mean_score)`` over the accounts' own English posts.
 
-    Training sees each wording once, so that robots don't make topics. Words in fewer than
-    ``min_wordings`` or more than ``max_share`` of them say nothing about a topic; posts with no
-    other words are reported under a null topic. ``words`` are a topic's most telling ones.
+    ``words`` are a topic's most telling ones. Posts that share no word with a differently worded
+    one are reported under a null topic. For ``tolerance``, see ``fit_mixture``.
     """
     own = first_deliveries(posts, "created_at", "text", where=is_own_english_text())
-    hashed = own.select(_words()).withColumn("wording", F.xxhash64("words"))
-    with cached(hashed.dropDuplicates(["wording"])) as wordings:
-        counts = wordings.select(F.explode("words").alias("word")).groupBy("word").count()
-        telling = counts.where(F.col("count").between(min_wordings, max_share * wordings.count()))
-        no_weights = F.array_repeat(F.lit(0.0), n_topics).alias("weights")
-        vocabulary = Lookup(telling.select("word", no_weights), ["word"])
-        model = _fit(wordings, vocabulary, n_topics)
+    worded = own.select("post_id", F.array_distinct(text.folded_words("text")).alias("words"))
+    model = fit_mixture(worded, n_topics, tolerance)
 
     strengths = F.zip_with("uses", "weights", lambda uses, weight: uses * weight)
     candidates = model.select("word", F.posexplode(strengths).alias("place", "strength"))
@@ -99,16 +37,9 @@ def post_topics(
         .groupBy((F.col("place") + 1).alias("topic"))
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
     )
-    topics = (
-        vocabulary.with_values(model.select("word", "weights"))
-        .attach(own.select("post_id", F.explode(_words()).alias("word")), "inner")
-        .groupBy("post_id")
-        .agg(_per_topic("sum(weights[{0}])", n_topics).alias("fit"))
-        .select("post_id", F.array_position("fit", F.array_max("fit")).cast("int").alias("topic"))
-    )
     hours = (
         scoring.score_posts(own, word_scores, "post_id", "created_at")
-        .join(topics.hint("merge"), "post_id", "left")
+        .join(likeliest_topics(model, worded).hint("merge"), "post_id", "left")
         .groupBy("topic", floor_time("created_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("n_posts"), mean_of("score"))
     )

@@ -3,6 +3,9 @@
 The normal equations are solved by preconditioned conjugate gradients, in the form that needs one
 reduction per step (Chronopoulos and Gear, 1989). Both the posts and the weights stay in tables, and
 the word-by-word matrix is never formed.
+
+What slows that method most are words that only the copies of one wording hold, since no post tells
+them apart. Their weights have a closed form, so they are taken out of the equations beforehand.
 """
 
 import math
@@ -14,35 +17,33 @@ from postpulse.functions import text
 from postpulse.functions.numbers import POLARITIES
 from postpulse.operators.posts import rated_posts
 from postpulse.plans.joins import Lookup
-from postpulse.plans.workspace import cached, checkpointed
+from postpulse.plans.workspace import cached, staged, staged_after
 
 MAX_STEPS = 5_000
 
-_STATE = ("n_posts", "weight", "residual", "direction", "direction_image")
+_STATE = ("n_posts", "diagonal", "weight", "residual", "direction", "direction_image")
 
 
 def _solve(cells: DataFrame, words: Lookup, penalty: float, tolerance: float) -> DataFrame:
-    """Iterate on ``(word, n_posts, residual)`` until each ``weight`` is within ``tolerance``.
+    """Iterate on each word's ``diagonal`` and ``residual`` until its ``weight`` is close enough.
 
     Every eigenvalue of the system is at least ``penalty``, so no weight is further from the minimum
     than the length of the residual over ``penalty``.
     """
     residual = F.col("residual")
-    probe = residual / (F.col("n_posts") + penalty)
+    probe = residual / (F.col("diagonal") + penalty)
     probe_image = F.col("shared") + penalty * probe
     in_posts = F.col("copies") * F.sum("probe").over(Window.partitionBy("post_id"))
-    state = words.table.withColumns(
+    state = stored = words.table.withColumns(
         {name: F.lit(0.0) for name in _STATE if name not in words.values}
     )
     last_progress, step = math.inf, 1.0
     for _ in range(MAX_STEPS):
         probes = words.with_values(state.select("word", probe.alias("probe")))
         shared = probes.attach(cells, "inner").select("word", in_posts.alias("shared"))
-        state = checkpointed(
-            state.unionByName(shared, allowMissingColumns=True)
-            .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in (*_STATE, "shared")))
-        )
+        sums = [F.sum(name).alias(name) for name in (*_STATE, "shared")]
+        by_word = state.unionByName(shared, allowMissingColumns=True).groupBy("word")
+        state = stored = staged_after(by_word.agg(*sums), stored)
         progress, curvature, squared_residual = state.agg(
             F.sum(residual * probe), F.sum(probe_image * probe), F.sum(residual * residual)
         ).first()
@@ -56,6 +57,7 @@ def _solve(cells: DataFrame, words: Lookup, penalty: float, tolerance: float) ->
         state = state.select(
             "word",
             "n_posts",
+            "diagonal",
             (F.col("weight") + step * direction).alias("weight"),
             (residual - step * direction_image).alias("residual"),
             direction.alias("direction"),
@@ -80,7 +82,7 @@ def learn_word_weights(
         raise ValueError("penalty and tolerance must be positive")
     target = F.array_position(F.lit(list(POLARITIES)), F.col("label")) - 2.0
     # Posts with the same words are stood for by the first of them.
-    cells = (
+    wordings = staged(
         rated_posts(posts, labels.where(~F.col("held_out")))
         .groupBy(F.sort_array(F.array_distinct(text.words("text"))).alias("words"))
         .agg(
@@ -88,16 +90,29 @@ def learn_word_weights(
             F.count("*").alias("copies"),
             F.sum(target).alias("target"),
         )
-        .repartition("post_id")
-        .select("post_id", "copies", "target", F.explode_outer("words").alias("word"))
-        .where(F.col("word").isNotNull())
     )
+    cells = wordings.select("post_id", "copies", "target", F.explode("words").alias("word"))
+    counts = cells.groupBy("word").agg(
+        F.sum("copies").alias("n_posts"), (F.count("*") == 1).alias("is_private")
+    )
+    vocabulary = Lookup(counts.where(F.col("n_posts") >= min_posts), ["word"])
+    # Private words absorb this much of their wording's error, as if it had fewer copies.
+    wording, copies = Window.partitionBy("post_id"), F.col("copies")
+    left = penalty / (penalty + copies * F.count_if("is_private").over(wording))
+    reduced = {"copies": left * copies, "target": left * F.col("target")}
     # Cached in post order, the cells are summed per post at each step without a shuffle or a sort.
-    with cached(cells.sortWithinPartitions("post_id")) as cells:
-        vocabulary = (
-            cells.groupBy("word")
-            .agg(F.sum("copies").alias("n_posts"), F.sum("target").alias("residual"))
-            .where(F.col("n_posts") >= min_posts)
+    with cached(vocabulary.attach(cells, "inner").withColumns(reduced)) as cells:
+        common = cells.where(~F.col("is_private"))
+        equations = common.groupBy("word", "n_posts").agg(
+            F.sum(copies).alias("diagonal"), F.sum("target").alias("residual")
+        )
+        solved = _solve(common, Lookup(equations, ["word"]), penalty, tolerance)
+        error = F.col("target") - copies * F.sum(F.coalesce("weight", F.lit(0.0))).over(wording)
+        private = (
+            vocabulary.with_values(solved.select("word", "weight"))
+            .attach(cells)
+            .withColumn("weight", error / penalty)
+            .where("is_private")
         )
-        solved = _solve(cells, Lookup(vocabulary, ["word"]), penalty, tolerance)
-    return solved.select("word", "n_posts", "weight")
+        result = ["word", "n_posts", "weight"]
+        return staged_after(solved.select(result).union(private.select(result)), solved, wordings)

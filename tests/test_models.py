@@ -9,8 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.jobs import training
-from postpulse.models import classifiers, communities, forecast, markers, suggestions, topics
+from postpulse.models import classifiers, communities, forecast, markers, mixture, topics
+from postpulse.models.suggestions import Suggester
+from postpulse.models.word_weights import learn_word_weights
 from postpulse.operators.scoring import word_lookup
 from postpulse.queries.catalog import QUERIES
 from postpulse.queries.tables import Tables, table_path
@@ -19,6 +22,7 @@ from tests.compare import assert_rows, rows_of, sql_rows
 
 OWN_ENGLISH = "is_first AND lang = 'en' AND text IS NOT NULL AND NOT is_retweet"
 POINTS = "lon double, lat double, score double"
+EDGES = "source bigint, target bigint, weight bigint"
 
 
 def evaluation(folder):
@@ -109,11 +113,26 @@ def test_suggestions_beat_the_commonest_tags(spark, sample_dir, tmp_path):
 
 
 def test_a_post_without_known_words_gets_all_of_the_few_known_tags(spark):
-    votes = suggestions.train(posts(spark, post("rain #wet #"), post("#wet"), post("sun #dry")))
-    suggested = suggestions.suggest(votes, posts(spark, post("!!!", post_id=1)))
+    model = Suggester.train(posts(spark, post("rain #wet #"), post("#wet"), post("sun #dry")))
+    suggested = model.suggest(posts(spark, post("!!!", post_id=1)))
     assert_rows(suggested, [(1, 1, "wet"), (1, 2, "dry")])
 
 
+def test_a_post_with_thousands_of_words_and_tags_costs_their_sum(spark, monkeypatch):
+    sizes, staged_after = [], mixture.staged_after
+
+    def measuring(*tables):
+        table = staged_after(*tables)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(mixture, "staged_after", measuring)
+    text = " ".join(f"word{n} #tag{n}" for n in range(2000))
+    model = Suggester.train(posts(spark, post(text), post("word1999 #tag1999")), 1, n_topics=2)
+    assert max(sizes) == 4000
+    assert_rows(model.suggest(posts(spark, post("word1999", post_id=1))), [(1, 1, "tag1999")])
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_word_weights_solve_the_ridge_equations(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -135,6 +154,13 @@ def test_word_weights_solve_the_ridge_equations(spark, request, folder):
     assert {r.word: r.weight for r in found} == pytest.approx(dict(zip(counts, exact)), abs=0.01)
 
 
+def test_words_of_one_copied_text_need_no_steps_of_the_solver(spark, monkeypatch):
+    monkeypatch.setattr("postpulse.models.word_weights.MAX_STEPS", 1)
+    rows = posts(spark, *(post("only here", post_id=n) for n in range(20)))
+    labels = frame(spark, [(n, "positive", False) for n in range(20)], schemas.POST_LABELS)
+    assert_rows(learn_word_weights(rows, labels), [("only", 20, 0.4), ("here", 20, 0.4)])
+
+
 def test_forecasts_beat_repeating_the_last_count(spark, sample_dir, tmp_path):
     source = table_path(sample_dir, "posts")
     rows = rows_of(training.forecast_hashtags(spark, source, str(tmp_path)))
@@ -164,6 +190,21 @@ def test_a_forecast_does_not_see_its_own_period(spark):
     assert_rows(calm, surged)
 
 
+def test_a_forecast_equals_smoothing_every_period_of_a_long_history(spark):
+    counts = Counter({0: 900, 1: 40, 30: 3, 158: 2, 162: 1})
+    rows = [post("#a " * n, 5 * period) for period, n in counts.items()]
+    rates = np.array(forecast.SMOOTHING_RATES)
+    levels, errors, expected = np.zeros_like(rates), np.zeros_like(rates), []
+    for period in range(163):
+        count, blend = counts[period], np.average(levels, weights=(errors + 1) ** -3)
+        expected.append(("a", at(5 * period), count, float(blend), counts[period - 1]))
+        misses, noise = count - levels, 2 * np.sqrt(count + 1)
+        levels = count - np.clip((1 - rates) * misses, -noise, noise)
+        errors = 0.85 * errors + misses**2
+    found = rows_of(forecast.backtest(posts(spark, *rows), test_periods=8))
+    assert_rows(found, expected[-8:])
+
+
 def test_markers_are_nearest_centers_and_beat_the_grid(spark, sample_dir):
     in_box = """SELECT lon, lat, score FROM t
                 WHERE lat BETWEEN 25.5 AND 49 AND lon BETWEEN -125 AND -67"""
@@ -231,15 +272,50 @@ def test_planted_communities_are_found_despite_a_viral_account(spark):
     assert all(row.internal_share > 0.8 for row in found)
 
 
-def test_planted_topics_are_found_with_their_mood(spark):
+def modularity(edges, communities_of):
+    volumes, inside = Counter(), 0
+    for source, target, _ in edges:
+        volumes.update([communities_of[source], communities_of[target]])
+        inside += communities_of[source] == communities_of[target]
+    return inside / len(edges) - sum((volume / len(edges) / 2) ** 2 for volume in volumes.values())
+
+
+def test_communities_grow_until_no_merger_would_raise_modularity(spark):
+    ring = [(node, (node + 1) % 64, 1) for node in range(64)]
+    members, _ = communities.find_communities(frame(spark, ring, EDGES), tolerance=0.005)
+    found = dict(members.collect())
+    for source, target, _ in ring:
+        merged = found | {node: found[source] for node in found if found[node] == found[target]}
+        assert modularity(ring, merged) < modularity(ring, found) + 0.01
+    assert modularity(ring, found) > 0.72
+
+
+def planted_posts(spark):
+    """A hundred posts on each of two subjects, and two posts without words."""
     random, rows = Random(31), [post("!!!", 120), post(None)]
     for minute, stem, mood in ((0, "sun", "good"), (60, "rain", "bad")):
-        for _ in range(150):
+        for _ in range(100):
             words = random.sample([f"{stem}{n}" for n in range(20)], 4)
             rows.append(post(" ".join([*words, "the", mood]), minute))
-    found = topics.post_topics(posts(spark, *rows), two_words(spark), n_topics=2, max_share=0.3)
-    hours = {hour: (words, n, score) for _, words, hour, n, score in rows_of(found)}
-    assert found.count() == 3 and hours[at(120)] == (None, 1, 0.0)
+    return posts(spark, *rows)
+
+
+def test_planted_topics_are_found_with_their_mood(spark):
+    found = rows_of(topics.post_topics(planted_posts(spark), two_words(spark), n_topics=2))
+    hours = {hour: (words, n, score) for _, words, hour, n, score in found}
+    assert len(found) == 3 and hours[at(120)] == (None, 1, 0.0)
     for minute, stem, score in ((0, "sun", 10.0), (60, "rain", -10.0)):
         assert all(word.startswith(stem) for word in hours[at(minute)][0])
-        assert hours[at(minute)][1:] == pytest.approx((150, score))
+        assert hours[at(minute)][1:] == pytest.approx((100, score))
+
+
+def test_a_small_corpus_gets_unmixed_topics_with_the_default_settings(spark):
+    found = rows_of(topics.post_topics(planted_posts(spark), two_words(spark)))
+    sunny, rainy = ({row[0] for row in found if row[2] == at(minute)} for minute in (0, 60))
+    assert sunny.isdisjoint(rainy) and None not in sunny | rainy
+
+
+def test_topics_that_do_not_converge_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        topics.post_topics(planted_posts(spark), two_words(spark), n_topics=2)

@@ -2,12 +2,16 @@
 
 import json
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's readers skip the files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,13 +46,27 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
         children = system.listStatusIterator(status.getPath())
         while children.hasNext():
             child = children.next()
-            if not child.getPath().getName().startswith(("_", ".")) and (found := search(child)):
+            if not child.getPath().getName().startswith(_HIDDEN) and (found := search(child)):
                 return found
         return None
 
     return next(filter(None, map(search, system.globStatus(location) or ())), None)
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with the given bytes."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readNBytes(len(prefix)) == prefix
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all that lies at a file, folder or pattern."""
+    system, location = _locate(spark, path)
+    found = system.globStatus(location) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where they are missing."""
     system, location = _locate(spark, path)
@@ -78,15 +96,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source_path, target_path, options)
 
 
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that Spark would read below one folder to the same places below another."""
+    system, location = _locate(spark, source)
+    for child in system.listStatus(location):
+        name = child.getPath().getName()
+        if name.startswith(_HIDDEN):
+            continue
+        _, destination = _locate(spark, f"{target}/{name}")
+        if system.isDirectory(destination):
+            move_data(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not system.rename(child.getPath(), destination):
+            raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write one small file. Readers see the earlier content or the new, never a part."""
     draft = f"{folder}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(bytearray(content))
-    finally:
-        stream.close()
     move(spark, draft, f"{folder}/{name}")
 
 
@@ -100,11 +129,8 @@ def read_json(spark: SparkSession, folder: str, name: str) -> Any:
     system, location = _locate(spark, f"{folder}/{name}")
     if not system.exists(location):
         return None
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 class OwnFolders:

@@ -1,26 +1,33 @@
 """Arithmetic on instants that gives the same result in every session time zone."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postpulse.settings import DAY, MICROSECOND
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
     return duration // MICROSECOND
 
 
+def epoch_micros(time: datetime) -> int:
+    """An instant in microseconds since the epoch. A time without a zone is taken for UTC."""
+    return micros(time.replace(tzinfo=time.tzinfo or timezone.utc) - EPOCH)
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that triggers, watermarks and ``window`` take."""
     return f"{micros(duration)} microseconds"
 
 
-def instant(epoch_micros: int) -> Column:
-    """A timestamp literal."""
-    return F.timestamp_micros(F.lit(epoch_micros))
+def instant(since_epoch: int) -> Column:
+    """A timestamp literal, from microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(since_epoch))
 
 
 def start_of_day(day: date, zone: str = "UTC") -> Column:
@@ -56,12 +63,17 @@ def utc_date(time: Column | str) -> Column:
 
 
 def format_time(time: Column | str, pattern: str, zone: str = "UTC") -> Column:
-    """An instant as wall-clock text in ``zone``.
+    """An instant as wall-clock text in ``zone``; null for null.
 
     ``date_format`` always goes through the session's zone, whereas the CSV formatter takes one.
     """
     options = {"timestampFormat": pattern, "timeZone": zone, "sep": "\t"}
-    return F.to_csv(F.struct(time), options)
+    return F.when(F.isnotnull(time), F.to_csv(F.struct(time), options))
+
+
+def hour_label(time: Column | str) -> Column:
+    """The UTC hour of an instant as text that sorts by time and can name a folder."""
+    return format_time(time, "yyyy-MM-dd'T'HH")
 
 
 def local_date(time: Column | str, zone: str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import files
+from postpulse.functions.times import hour_label
 from postpulse.operators import estimates
 from postpulse.settings import DAY, HOUR
 from postpulse.sources import readers, writers
@@ -12,11 +13,17 @@ from postpulse.sources import readers, writers
 def store_hashtag_reach(spark: SparkSession, posts: str, output: str) -> DataFrame:
     """Store hourly sketches of each hashtag's accounts in the table ``hourly_audiences``.
 
-    ``estimates.reach`` reads any longer period off that table, without the posts. Returns the
-    estimates per hour and per UTC day.
+    ``estimates.reach`` reads any longer period off that table, without the posts. The table is
+    divided by the UTC hour in which posts arrived, and a run replaces only the hours that its posts
+    cover, so each run should be given whole hours. Returns the estimates of the whole table, per
+    hour and per UTC day of posting.
     """
     files.check_paths(spark, output, posts=posts)
     audiences = estimates.hourly_audiences(readers.read_posts(spark, posts))
-    stored = writers.write_table(audiences, output, "hourly_audiences")
+    filed = audiences.withColumn("arrived", hour_label("arrived"))
+    path = f"{output}/hourly_audiences"
+    files.make_folder(spark, path)
+    writers.replacing_partitions(filed.hint("rebalance", F.col("arrived")), "arrived").parquet(path)
+    stored = spark.read.schema(filed.schema).parquet(path)
     hourly = estimates.reach(stored, HOUR).select(F.lit("hour").alias("grain"), "*")
     return hourly.union(estimates.reach(stored, DAY).select(F.lit("day"), "*"))

@@ -19,6 +19,7 @@ from postpulse.settings import DAY
 from postpulse.sources import readers, writers
 
 _SCHEMA = "state_code string, n_new bigint, n_points bigint, score_sum double, load_date date"
+_N_LINES = "_n_lines.json"
 
 
 def _written_between(first: date | None, end: date | None) -> Column:
@@ -44,27 +45,36 @@ class StateTotals:
         markers = files.matching(self.spark, f"{self.output}/totals/load_date=*/_SUCCESS")
         return [date.fromisoformat(re.search(r"=([\d-]+)/_SUCCESS$", path)[1]) for path in markers]
 
-    def pending_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines of days that aren't loaded, with their ``load_date``. Scans skip the others."""
-        loaded = self.loaded_days()
-        gaps = zip([None, *(day + DAY for day in loaded)], [*loaded, None])
+    def is_pending(self) -> Column:
+        """Whether a line was written on a day that isn't loaded, or on the last one that is."""
+        closed = self.loaded_days()[:-1]
+        gaps = zip([None, *(day + DAY for day in closed)], [*closed, None])
         tests = [_written_between(first, end) for first, end in gaps if not first or first != end]
-        return lines.where(reduce(or_, tests)).withColumn("load_date", utc_date("written_at"))
-
-    def load(self, day: date, sums: DataFrame) -> None:
-        """Add one day's ``(state_code, n_new, score_sum)`` to the totals, unless it is loaded."""
-        loaded = self.loaded_days()
-        if day in loaded:
-            return
-        if loaded and day < loaded[-1]:
-            raise ValueError(f"cannot load {day}, because the later day {loaded[-1]} is loaded")
-        carried = self._read(loaded[-1:]).drop("load_date").withColumn("n_new", F.lit(0))
+        return reduce(or_, tests)
+
+    def has_grown(self, day: date, n_lines: int) -> bool:
+        """Whether a day has more lines than were loaded. With fewer, what is new is unknown."""
+        n_loaded = files.read_json(self.spark, self._folder(day), _N_LINES) or 0
+        if n_lines < n_loaded:
+            raise ValueError(f"{day} was loaded with {n_loaded} lines; give all of it or none")
+        return n_lines > n_loaded
+
+    def load(self, day: date, sums: DataFrame, n_lines: int) -> None:
+        """Add one day's ``(state_code, n_new, score_sum)`` to the totals of the day before.
+
+        The last loaded day may be loaded again, which replaces it.
+        """
+        others = [loaded for loaded in self.loaded_days() if loaded != day]
+        if others and day < others[-1]:
+            raise ValueError(f"cannot load {day}, because the later day {others[-1]} is loaded")
+        carried = self._read(others[-1:]).drop("load_date").withColumn("n_new", F.lit(0))
         totals = (
             carried.unionByName(sums.withColumn("n_points", F.col("n_new")))
             .groupBy("state_code")
             .agg(*(F.sum(name).alias(name) for name in ("n_new", "n_points", "score_sum")))
         )
         writers.write_table(totals, self.output, f"totals/load_date={day}")
+        files.write_json(self.spark, self._folder(day), _N_LINES, n_lines)
 
     def history(self) -> DataFrame:
         """Each state's new points, points so far and mean score so far, after each load."""
@@ -72,12 +82,14 @@ class StateTotals:
         stored = self._read(self.loaded_days())
         return stored.select("load_date", "state_code", "n_new", "n_points", mean_score)
 
+    def _folder(self, day: date) -> str:
+        return f"{self.output}/totals/load_date={day}"
+
     def _read(self, days: list[date]) -> DataFrame:
         if not days:
             return no_rows(self.spark, _SCHEMA)
-        table = f"{self.output}/totals"
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", table)
-        return reader.parquet(*(f"{table}/load_date={day}" for day in days))
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", f"{self.output}/totals")
+        return reader.parquet(*map(self._folder, days))
 
 
 def merge_state_totals(
@@ -90,17 +102,19 @@ def merge_state_totals(
 ) -> DataFrame:
     """Fold each day of score lines that isn't loaded yet into the stored totals per state.
 
-    A day is loaded only once, so pass the last finished day as ``through`` while lines still land.
+    The last loaded day is loaded anew if it has more lines by now; earlier ones are never read.
     All pending days are summed in one pass over their lines, and then committed oldest first.
     """
     files.check_paths(spark, output, scores=scores, shapes=shapes, codes=codes)
     totals = StateTotals(spark, output)
-    lines = totals.pending_lines(readers.read_score_lines(spark, scores))
-    if through is not None:
-        lines = lines.where(_written_between(None, through + DAY))
-    days = sorted(row.load_date for row in lines.select("load_date").distinct().collect())
+    is_wanted = totals.is_pending() & _written_between(None, through and through + DAY)
+    lines = readers.read_score_lines(spark, scores, is_wanted)
+    lines = lines.withColumn("load_date", utc_date("written_at"))
+    n_lines = dict(lines.groupBy("load_date").count().collect())
+    days = [day for day in sorted(n_lines) if totals.has_grown(day, n_lines[day])]
     if not days:
         return totals.history()
+    lines = lines.where(_written_between(days[0], None))
     malformed = score_lines.malformed_lines(lines, "load_date")
     writers.replacing_partitions(malformed, "load_date").parquet(f"{output}/quarantine")
     daily = checkpointed(
@@ -110,5 +124,5 @@ def merge_state_totals(
         .agg(F.count("*").alias("n_new"), F.sum("score").alias("score_sum"))
     )
     for day in days:
-        totals.load(day, daily.where(F.col("load_date") == day).drop("load_date"))
+        totals.load(day, daily.where(F.col("load_date") == day).drop("load_date"), n_lines[day])
     return totals.history()

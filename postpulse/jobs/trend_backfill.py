@@ -23,6 +23,18 @@ def _shows_on(day: date, report: ReportSettings) -> Column:
     return (created_at >= since) & (created_at < start_of_day(day + DAY, report.zone))
 
 
+def _windows_on(day: date, history: DataFrame, report: ReportSettings) -> DataFrame:
+    """The window ends of a report date. Of other days it only matters whether they have a post."""
+    start, end = (start_of_day(bound, report.zone) for bound in (day, day + DAY))
+    created_at, times = F.col("created_at"), history.select("created_at")
+    known = times.where((created_at >= start) & (created_at < end))
+    beyond = (created_at < start, shift_time(start, -report.slide)), (created_at >= end, end)
+    for is_beyond, edge in beyond:
+        if not times.where(is_beyond).isEmpty():
+            known = known.union(history.sparkSession.range(1).select(edge))
+    return reports.report_windows(known, report).where(local_date("window_end", report.zone) == day)
+
+
 def backfill_trend_reports(
     spark: SparkSession,
     posts: str,
@@ -39,7 +51,8 @@ def backfill_trend_reports(
     report_date = local_date("window_end", report.zone)
     windows = reports.report_windows(history, report)
     if dates:
-        windows = windows.where(report_date.isin(*dates))
+        days = [_windows_on(day, history, report) for day in set(dates)]
+        windows = reduce(DataFrame.union, days)
         history = history.where(reduce(or_, (_shows_on(day, report) for day in dates)))
     blocks = reports.report_blocks(
         windows,

@@ -27,9 +27,13 @@ TAG_SUMMARY = """
 
 
 def hourly_audiences(posts: DataFrame) -> DataFrame:
-    """``(hour_start, tag, n, users)``: exact uses and a HyperLogLog sketch of the accounts."""
-    uses = tag_uses(posts, floor_time("created_at", HOUR).alias("hour_start"), "user_id")
-    return uses.groupBy("hour_start", "tag").agg(
+    """Exact uses ``n`` and a HyperLogLog sketch of the ``users``, per ``hour_start`` and ``tag``.
+
+    Posts are kept apart by the hour in which they ``arrived``, so late ones can be added later.
+    """
+    hour_start = floor_time("created_at", HOUR).alias("hour_start")
+    uses = tag_uses(posts, hour_start, floor_time("received_at", HOUR).alias("arrived"), "user_id")
+    return uses.groupBy("hour_start", "arrived", "tag").agg(
         F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 
@@ -38,11 +42,9 @@ def reach(audiences: DataFrame, period: timedelta) -> DataFrame:
     """Uses and estimated accounts per tag and period of whole hours, from ``hourly_audiences``."""
     if period < HOUR or period % HOUR:
         raise ValueError("the period must be a whole number of hours")
-    periods = audiences.withColumn("period_start", floor_time("hour_start", period))
-    if period > HOUR:
-        periods = periods.groupBy("period_start", "tag").agg(
-            F.sum("n").alias("n"), F.hll_union_agg("users").alias("users")
-        )
+    periods = audiences.groupBy(floor_time("hour_start", period).alias("period_start"), "tag").agg(
+        F.sum("n").alias("n"), F.hll_union_agg("users").alias("users")
+    )
     accounts = F.least(F.greatest(F.hll_sketch_estimate("users"), F.lit(1)), F.col("n"))
     return periods.select("period_start", "tag", "n", accounts.alias("approx_users"))
 

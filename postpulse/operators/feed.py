@@ -23,7 +23,9 @@ PAYLOAD_SCHEMA = """
 MAX_DELAY = timedelta(minutes=10)
 
 # A time such as "Sat Nov 02 20:00:01 +0000 2024"; the group leaves out the weekday.
-_FEED_TIME = r"\A[A-Za-z]{3} ([A-Za-z]{3} \d\d \d\d:\d\d:\d\d [+-](?:0\d|1[0-7])\d\d \d{4})\z"
+_FEED_TIME = (
+    r"\A[A-Za-z]{3} ([A-Za-z]{3} \d\d \d\d:\d\d:\d\d [+-](?:0\d{3}|1[0-7]\d\d|1800) \d{4})\z"
+)
 _FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 

@@ -32,5 +32,9 @@ def points(lines: DataFrame, *extra: str) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame, *extra: str) -> DataFrame:
-    """``(line_id, line)`` for every line that gives no point, blank ones and headers included."""
-    return _parse(lines).where(~F.col("is_valid")).select("line_id", "line", *extra)
+    """``(line_id, line)`` for every line that gives no point, blank ones and headers included.
+
+    Lines that came with a ``file`` and a ``line_no`` keep them.
+    """
+    origin = [name for name in ("file", "line_no") if name in lines.columns]
+    return _parse(lines).where(~F.col("is_valid")).select("line_id", "line", *origin, *extra)

@@ -72,18 +72,19 @@ def combine_totals(totals: DataFrame, *group: str) -> DataFrame:
 
 
 def _traceable_tokens(posts: DataFrame, tokens: Column | None = None) -> DataFrame:
-    """Token rows that keep the input ``partition`` of their post, even if a join moves them."""
-    return _token_rows(with_tokens(posts, tokens).withColumn("partition", F.spark_partition_id()))
+    """Token rows with their text's ``digest`` and input ``partition``, which a join preserves."""
+    origin = {"digest": F.xxhash64("text"), "partition": F.spark_partition_id()}
+    return _token_rows(with_tokens(posts, tokens).withColumns(origin))
 
 
 def _mean_per_post(tokens: DataFrame, columns: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """One row per tokenized post again, with ``columns`` and the mean of each of ``scores``.
 
-    Rows are told apart by their delivery rather than by a generated id, which could change when a
-    lost task is run again. Exact copies share a group and are repeated afterwards; the input
+    Rows are told apart by their delivery and text rather than by a generated id, which could change
+    when a lost task is run again. Exact copies share a group and are repeated afterwards; the input
     partition is part of the key, so that a flood of copies isn't repeated by a single task.
     """
-    key = dict.fromkeys([*DELIVERY, "partition", "n_tokens", *columns])
+    key = dict.fromkeys([*DELIVERY, "digest", "partition", "n_tokens", *columns])
     sums = (
         tokens.where(F.col("is_first") | F.coalesce(*scores).isNotNull())
         .groupBy(*key)

@@ -1,8 +1,6 @@
 """An as-of join that splits each key's history by time."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import floor_time
@@ -11,14 +9,14 @@ from postpulse.settings import HOUR
 
 
 def join_latest(
-    rows: DataFrame, events: DataFrame, key: str, time: str, period: timedelta = HOUR
+    rows: DataFrame, events: DataFrame, key: str, time: str, period: Column | None = None
 ) -> DataFrame:
     """Add to each row, as the struct ``latest``, its key's last event at or before its time.
 
     Among events of one instant the greatest wins, comparing their other columns in order.
     ``latest`` is null without such an event. Both sides are first reduced to one row per key and
     instant; a task then scans one ``period`` of one key, starting from the last event of the
-    earlier periods.
+    earlier periods. A period is an hour unless it is given, as a value that rises with the time.
     """
     details = [name for name in events.columns if name not in (key, time)]
     marks = events.select(key, time, F.struct(time, *details).alias("event"))
@@ -26,7 +24,7 @@ def join_latest(
         marks.unionByName(rows.select(key, time), allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.max("event").alias("event"))
-        .withColumn("period", floor_time(time, period))
+        .withColumn("period", floor_time(time, HOUR) if period is None else period)
     )
     earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

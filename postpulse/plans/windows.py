@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import micros, next_boundary, shift_time
+from postpulse.plans.rows import spread
 from postpulse.settings import SlidingWindow
 
+# One stray timestamp can stretch a grid over decades, so tasks each make this much of it.
+STEPS_PER_TASK = 50_000
+
 
 def explode_times(
     rows: DataFrame, name: str, first: Column | str, last: Column | str, step: timedelta
@@ -24,7 +28,10 @@ def explode_times(
 def time_grid(rows: DataFrame, time: Column, step: timedelta, name: str) -> DataFrame:
     """One row for every ``step`` from the least to the greatest ``time`` of the rows."""
     span = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    return explode_times(span, name, "first", "last", step).select(name)
+    stretch = STEPS_PER_TASK * step
+    starts = spread(explode_times(span, "start", "first", "last", stretch), "start")
+    end = F.least("last", shift_time("start", stretch - step))
+    return explode_times(starts, name, "start", end, step).select(name)
 
 
 def panes_to_windows(panes: DataFrame, window: SlidingWindow) -> DataFrame:

@@ -66,6 +66,15 @@ HOME_COUNTRY = "United States of America"
 MAINLAND = BoundingBox(south=25.5, north=49.0, west=-125.0, east=-67.0)
 
 
+def check_zone(zone: str) -> None:
+    """Raise ValueError unless a name is that of a time zone."""
+    if zone != PACIFIC:
+        try:
+            ZoneInfo(zone)
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"unknown time zone: {zone}") from None
+
+
 @dataclass(frozen=True)
 class ReportSettings:
     """The two leaderboards of a trend report, and the time zone of its headers."""
@@ -78,11 +87,7 @@ class ReportSettings:
     def __post_init__(self) -> None:
         if self.hashtags.window.slide != self.retweets.window.slide:
             raise ValueError("both leaderboards of a report must have the same slide")
-        if self.zone != PACIFIC:
-            try:
-                ZoneInfo(self.zone)
-            except ZoneInfoNotFoundError:
-                raise ValueError(f"unknown time zone: {self.zone}") from None
+        check_zone(self.zone)
 
     @property
     def slide(self) -> timedelta:

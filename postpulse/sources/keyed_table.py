@@ -7,6 +7,9 @@ a batch again gives the same table. Reading takes each key's row from the latest
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from postpulse.plans.rows import no_rows
 from postpulse.sources.writers import MARK_SUCCESS
 
 MAX_FOLDERS = 16
+# Wanted keys are found in at most two to the power of so many cells, and read in so many ranges.
+_CELL_BITS, _MAX_RANGES = 12, 16
 
 
 class _Batches(NamedTuple):
@@ -33,13 +38,38 @@ class _Batches(NamedTuple):
         return self.last - self.first + 1
 
 
-class KeyedTable:
-    """A stored table with one row per non-null key, changed by one writer at a time."""
+def covering_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold all of a column of integers, and leave out its widest gaps."""
+    (column,) = keys.columns
+    bounds = F.min(column).alias("low"), F.max(column).alias("high")
+    low, high = keys.agg(*bounds).first()
+    if low is None:
+        return []
+    cell = F.shiftright(column, max(0, (high - low).bit_length() - _CELL_BITS))
+    cells = sorted(keys.groupBy(cell).agg(*bounds).select("low", "high").collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]
+    return [(cells[first].low, cells[end - 1].high) for first, end in pairwise(cuts)]
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+class KeyedTable:
+    """A stored table with one row per non-null key, changed by one writer at a time.
+
+    One that ``is_append_only`` never gets a key in two batches, and so is read by a plain scan.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        is_append_only: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.is_append_only = is_append_only
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self._file_schema = f"{schema}, _batch bigint, _removed boolean"
@@ -62,16 +92,16 @@ class KeyedTable:
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose value in one integer key column is in ``keys``, a table of that column.
 
-        Row groups outside the range of ``keys`` are skipped. As ids grow with time, a live batch
-        reads little of a long history.
+        Files are sorted by key, and their parts outside the ``covering_ranges`` are skipped. As ids
+        grow with time, a live batch reads little of a long history, even if it has some old ids.
         """
         rows = self.read(before)
         if not self._folders(before):
             return rows
         (column,) = keys.columns
         wanted = Lookup(keys.distinct(), [column], salts=1)
-        low, high = wanted.table.agg(F.min(column), F.max(column)).first()
-        return wanted.attach(rows.where(F.col(column).between(low, high)), "semi")
+        tests = [F.col(column).between(*bounds) for bounds in covering_ranges(wanted.table)]
+        return wanted.attach(rows.where(reduce(or_, tests, F.lit(False))), "semi")
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Commit one batch: insert or replace ``rows``, and drop the other keys in ``removed``."""
@@ -89,7 +119,8 @@ class KeyedTable:
     def _write(self, changes: DataFrame, batches: _Batches) -> None:
         location = self._location(batches)
         self._own.create(location)
-        changes.write.mode("overwrite").options(**MARK_SUCCESS).parquet(location)
+        writer = changes.sortWithinPartitions(*self.key).write
+        writer.mode("overwrite").options(**MARK_SUCCESS).parquet(location)
 
     def _folders(self, before: int | None = None) -> list[_Batches]:
         """The committed folders that no merged folder covers, oldest first."""
@@ -108,9 +139,9 @@ class KeyedTable:
         if not folders:
             return no_rows(self.spark, self._file_schema)
         reader = self.spark.read.schema(self._file_schema)
+        if len(folders) == 1 or self.is_append_only:
+            return reader.parquet(*map(self._location, folders))
         oldest = reader.parquet(self._location(folders[0]))
-        if len(folders) == 1:
-            return oldest
         newer = reader.parquet(*map(self._location, folders[1:]))
         unchanged = oldest.join(newer.select(*self.key), self.key, "left_anti")
         return unchanged.unionByName(first_per_group(newer, self.key, [F.desc("_batch")]))
@@ -127,10 +158,7 @@ class KeyedTable:
         for place, batches in enumerate(folders):
             if batches.length <= folders[-1].last - batches.last:
                 merged = self._latest(folders[place:]).repartitionByRange(*self.key)
-                self._write(
-                    merged.sortWithinPartitions(*self.key),
-                    _Batches(batches.first, folders[-1].last),
-                )
+                self._write(merged, _Batches(batches.first, folders[-1].last))
                 for stale in self._merged_away:
                     self._own.discard(self._location(stale))
                 self._merged_away = folders[place:]

@@ -1,23 +1,27 @@
 """Batch and streaming readers. A path may name a file, a folder or a glob pattern.
 
 Tables are Parquet or JSON lines. The lexicon, score lines and feed lines may also be the plain
-text files that their producers write. The format is told from the file names.
+text files that their producers write. Parquet is told by its first bytes, and JSON by its names.
 """
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import files, schemas
+from postpulse.plans.joins import Lookup
 from postpulse.plans.workspace import staged
 from postpulse.sources.us_states import us_state_codes
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def file_format(spark: SparkSession, path: str) -> str:
     """``parquet``, ``json`` or ``text``. A folder without files is taken for Parquet."""
     found = files.first_data_file(spark, path)
-    if found is None or found.endswith((".parquet", ".parq")) or path.endswith(".parquet"):
+    is_named_parquet = found is None or found.endswith(".parquet") or path.endswith(".parquet")
+    if is_named_parquet or files.starts_with(spark, found, _PARQUET_MAGIC):
         return "parquet"
     return "json" if re.search(r"\.(json|jsonl|ndjson)(\.\w+)?$", found) else "text"
 
@@ -54,56 +58,84 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return flatten_posts(read_table(spark, path, schemas.POSTS))
 
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the file split they were read from and an id that rises within that split."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan with its ``file``, the file's time and its split's start."""
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("scan_id"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("line"),
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines numbered from 1 through the files in name order, however Spark splits them.
+def _text_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return _with_origin(spark.read.text(path, recursiveFileLookup=True, **options))
+
+
+def _in_scan_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("scan_id", F.monotonically_increasing_id())
+
+
+def _with_numbers(lines: DataFrame, *within: str) -> DataFrame:
+    """Add ``line_no``, from 1 ``within`` each file or else through the files in name order.
 
     Only one row per split goes through the running total; the lines themselves are not sorted.
-    They are staged, because a second scan could split the files differently if executors are lost.
     """
-    lines = staged(_text_lines(spark, path))
     split = ["file", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
-    last_line_no = F.sum("n").over(Window.orderBy(*split))
+    last_line_no = F.sum("n").over(Window.partitionBy(*within).orderBy(*split))
     offsets = sizes.select(*split, (last_line_no - F.col("last_id")).alias("offset"))
-    return lines.join(offsets, split).withColumn("line_no", F.col("scan_id") + F.col("offset"))
+    placed = Lookup(offsets, split, salts=1).attach(lines, "inner")
+    return placed.withColumn("line_no", F.col("scan_id") + F.col("offset"))
+
+
+def _numbered(lines: DataFrame, *within: str) -> DataFrame:
+    """Number a scan. It is staged, as a second one could split the files differently."""
+    return _with_numbers(staged(_in_scan_order(lines)), *within)
+
+
+def _line_id() -> Column:
+    """An id that depends only on a line's file and place, and rises within the file."""
+    return (F.shiftrightunsigned(F.xxhash64("file"), 2) + F.col("line_no")).alias("line_id")
+
+
+def _as_feed_lines(lines: DataFrame) -> DataFrame:
+    """A raw line arrives a microsecond after the one above it, starting at its file's time."""
+    arrival = F.timestamp_micros(F.unix_micros("written_at") + F.col("line_no") - 1)
+    return lines.select(_line_id(), arrival.alias("received_at"), F.col("line").alias("payload"))
 
 
 def read_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` from a tab-separated lexicon file or a table of its lines."""
     if file_format(spark, path) == "parquet":
         return spark.read.schema(schemas.LEXICON_LINES).parquet(path)
-    return _numbered_lines(spark, path).select("line_no", "line")
+    return _numbered(_text_lines(spark, path)).select("line_no", "line")
 
 
-def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, written_at, line)`` from score CSV files or a table of their lines."""
+def read_score_lines(spark: SparkSession, path: str, written: Column | None = None) -> DataFrame:
+    """``(line_id, written_at, line)`` from score CSV files or a table of their lines.
+
+    Lines of CSV files also have their ``file`` and ``line_no``. ``written`` is a test of
+    ``written_at``; files that fail it aren't read.
+    """
+    written = F.lit(True) if written is None else written
     if file_format(spark, path) == "parquet":
-        return spark.read.schema(schemas.SCORE_LINES).parquet(path)
-    return _text_lines(spark, path).select(
-        F.col("scan_id").alias("line_id"), F.col("modified_at").alias("written_at"), "line"
-    )
+        return spark.read.schema(schemas.SCORE_LINES).parquet(path).where(written)
+    lines = _numbered(_text_lines(spark, path).where(written), "file")
+    return lines.select(_line_id(), "written_at", "line", "file", "line_no")
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_id, received_at, payload)`` from raw feed files or a table of their lines."""
     if file_format(spark, path) == "parquet":
         return spark.read.schema(schemas.FEED_LINES).parquet(path)
-    return _numbered_lines(spark, path).select(
-        F.col("line_no").alias("line_id"),
-        F.col("modified_at").alias("received_at"),
-        F.col("line").alias("payload"),
-    )
+    return _as_feed_lines(_numbered(_text_lines(spark, path, lineSep="\n"), "file"))
+
+
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line_no, line)`` from trend reports, in which only a line feed ends a line."""
+    lines = _numbered(_text_lines(spark, path, lineSep="\n"), "file")
+    return lines.select("file", "line_no", "line")
 
 
 def read_state_codes(spark: SparkSession, path: str | None) -> DataFrame:
@@ -132,12 +164,18 @@ def stream_posts(
 def stream_feed_lines(
     spark: SparkSession, path: str, source_format: str | None = None, **options: str
 ) -> DataFrame:
-    """Feed lines from the files that land at a path. Lines of raw files have no ``line_id``."""
+    """The lines of the files that land at a path. Each batch has to pass ``feed_batch``."""
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if (source_format or file_format(spark, path)) == "parquet":
         return reader.schema(schemas.FEED_LINES).parquet(_watchable(spark, path))
-    return reader.text(_watchable(spark, path), lineSep="\n").select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
-    )
+    return _with_origin(reader.text(_watchable(spark, path), lineSep="\n"))
+
+
+def feed_batch(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_feed_lines`` as ``read_feed_lines`` would give it.
+
+    The splits of a batch are fixed, so the lines of raw files are numbered without a copy.
+    """
+    if "payload" in batch.columns:
+        return batch
+    return _as_feed_lines(_with_numbers(_in_scan_order(batch), "file"))

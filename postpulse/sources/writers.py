@@ -17,11 +17,18 @@ STATE_EXPORT_HEADER = ["State", "Sentiment Score"]
 _LAST_BATCH = "_last_batch.json"
 
 
-def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+def _replacing_table(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
+    return writer.partitionBy(*partitions)
+
+
+def write_table(
+    rows: DataFrame, output: str, name: str, partitions: Sequence[str] = ()
+) -> DataFrame:
     """Store rows as the Parquet table ``name`` of an output folder and return the stored copy."""
     path = f"{output}/{name}"
-    rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _replacing_table(rows, *partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -39,13 +46,20 @@ def append_batch(
 ) -> None:
     """Add one batch of a stateless stream to a table, unless an earlier attempt has finished it.
 
-    Finished files are never written again, so a job that follows the table sees each row once.
+    The batch is written out of sight and then moved into the table. An attempt that finds it
+    written only completes the move, so a job that follows the table sees each row in one file.
     """
     spark = rows.sparkSession
-    if files.read_json(spark, path, _LAST_BATCH) != batch_id:
+    if files.read_json(spark, path, _LAST_BATCH) == batch_id:
+        return
+    pending, own = f"{path}/_pending-{batch_id}", files.OwnFolders(spark)
+    own.create(pending)
+    if not files.is_file(spark, f"{pending}/_SUCCESS"):
         numbered = rows.withColumn("batch", F.lit(batch_id))
-        replacing_partitions(numbered, *partitions, "batch").save(path, file_format)
-        files.write_json(spark, path, _LAST_BATCH, batch_id)
+        _replacing_table(numbered, *partitions, "batch").save(pending, file_format)
+    files.move_data(spark, pending, path)
+    files.write_json(spark, path, _LAST_BATCH, batch_id)
+    own.discard(pending)
 
 
 def replace_days(rows: DataFrame, covered: DataFrame, path: str) -> DataFrame:

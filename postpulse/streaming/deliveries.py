@@ -41,10 +41,10 @@ class FeedIngest(StreamJob):
             files.make_folder(spark, f"{output}/{table}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return feed.parse_lines(rows)
+        return rows
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(feed.parse_lines(readers.feed_batch(batch))) as parsed:
             posts = feed.nested_posts(parsed).withColumn("day", utc_date("created_at"))
             writers.append_batch(posts, f"{self.output}/posts", batch_id, partitions=["day"])
             writers.append_batch(feed.notices(parsed), f"{self.output}/notices", batch_id)

@@ -113,6 +113,9 @@ class HeavyHashtags(StreamJob):
             spark, f"{output}/hourly_summaries", estimates.TAG_SUMMARY, ["hour_start"]
         )
 
+    def parameters(self) -> tuple:
+        return (self.counters,)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return tag_uses(rows, floor_time("created_at", HOUR).alias("hour_start")).drop("tag_no")
 

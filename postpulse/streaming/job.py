@@ -7,6 +7,7 @@ attempt replaces the first.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from uuid import uuid4
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import files
 from postpulse.functions.times import interval_text
+from postpulse.plans.workspace import cached
 from postpulse.settings import MINUTE
 from postpulse.sources import readers
 
@@ -49,6 +51,8 @@ class StreamJob(ABC):
     """A job from a ``source`` path to an ``output`` folder, which also holds its checkpoint."""
 
     output_mode = "append"
+    # The columns of stored posts that the job needs, which are all that a replay copies.
+    reads: tuple[str, ...] = ("*",)
     read_source = staticmethod(readers.stream_posts)
 
     def __init__(self, spark: SparkSession, source: str, output: str, **inputs: str | None) -> None:
@@ -73,6 +77,9 @@ class StreamJob(ABC):
         """The settings that stored results depend on, which a restart must therefore keep."""
         return ()
 
+    def finish(self) -> None:
+        """Write what is still owed when a run ends because it has taken in everything."""
+
     def _claim_output(self) -> None:
         description = f"{type(self).__name__}{self.parameters()!r}"
         earlier = files.read_json(self.spark, self.output, _PARAMETERS)
@@ -88,12 +95,19 @@ class StreamJob(ABC):
             limit = {"maxBytesPerTrigger": str(options.max_bytes)}
         else:
             limit = {"maxFilesPerTrigger": str(options.max_files)}
-        rows = self.read_source(self.spark, self.source, options.source_format, **limit)
+        source_format = options.source_format or readers.file_format(self.spark, self.source)
+        rows = self.read_source(self.spark, self.source, source_format, **limit)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # A job may read its batch several times, which is cheap unless it has to be parsed.
+            with cached(batch) if source_format == "json" else nullcontext():
+                self.write_batch(batch, batch_id)
+
         writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write)
         )
         if options.interval is None:
             return writer.trigger(availableNow=True).start()
@@ -102,6 +116,7 @@ class StreamJob(ABC):
     def catch_up(self, options: StreamOptions = StreamOptions()) -> DataFrame:
         """Take in all files that have landed, stop, and return the ``result``."""
         self.start(replace(options, interval=None)).awaitTermination()
+        self.finish()
         return self.result()
 
 
@@ -143,3 +158,5 @@ def run_until_stopped(
         if is_interrupted() or requests() != answered:
             stop_gracefully(query)
             return
+    if options.interval is None:
+        job.finish()

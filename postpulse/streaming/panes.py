@@ -14,7 +14,7 @@ from postpulse import files
 from postpulse.functions.times import instant, micros, next_boundary, shift_time
 from postpulse.operators import hashtags, retweets
 from postpulse.plans.rows import spread
-from postpulse.plans.windows import explode_times
+from postpulse.plans.windows import STEPS_PER_TASK, explode_times
 from postpulse.settings import Leaderboard, SlidingWindow
 from postpulse.sources.keyed_table import KeyedTable
 
@@ -31,12 +31,6 @@ class Span(NamedTuple):
         """Whether a timestamp column lies in the range."""
         return F.col(time).between(instant(self.first), instant(self.last))
 
-    def split(self, parts: int) -> list["Span"]:
-        """At most ``parts`` consecutive ranges of equal length that cover this one."""
-        length = (self.last - self.first) // parts + 1
-        starts = range(self.first, self.last + 1, length)
-        return [Span(start, start + length - 1) for start in starts]
-
 
 def time_span(rows: DataFrame, time: str) -> Span | None:
     """The range of a timestamp column; None without rows."""
@@ -83,7 +77,8 @@ def changed_windows(earlier: Span, batch: Span, window: SlidingWindow) -> Span:
 
 def window_ends(spark: SparkSession, ends: Span, slide: timedelta) -> DataFrame:
     """One row per ``window_end`` of a range."""
-    steps = spark.range(ends.first, ends.last + 1, micros(slide), numPartitions=1)
+    n_tasks = (ends.last - ends.first) // (micros(slide) * STEPS_PER_TASK) + 1
+    steps = spark.range(ends.first, ends.last + 1, micros(slide), max(n_tasks, 1))
     return steps.select(F.timestamp_micros("id").alias("window_end"))
 
 
@@ -109,6 +104,7 @@ class TagPanes:
             f"{output}/tag_panes",
             "pane_start timestamp, tag string, batch_id bigint, n bigint",
             ["pane_start", "tag", "batch_id"],
+            is_append_only=True,
         )
 
     def add(self, batch_id: int, posts: DataFrame, time: str) -> None:
@@ -134,6 +130,7 @@ class RetweetPanes:
             f"{output}/retweet_panes",
             "pane_start timestamp, rank int, batch_id bigint, retweet_count int, text string",
             ["pane_start", "rank", "batch_id"],
+            is_append_only=True,
         )
 
     def add(self, batch_id: int, posts: DataFrame, time: str) -> None:

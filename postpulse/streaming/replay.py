@@ -1,40 +1,62 @@
 """Feeding stored history to a streaming job in the order in which it once arrived."""
 
+import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import files, schemas
 from postpulse.plans.workspace import scratch_folder
 from postpulse.sources import readers
 from postpulse.streaming.job import StreamJob, StreamOptions
-from postpulse.streaming.panes import time_span
 
+# Even a short history comes in several batches, as a long one does.
+MIN_SLICES = 2
 # The files of one slice are in no order among themselves, so they must be taken in together.
-_ONE_BATCH = StreamOptions(max_bytes=sys.maxsize)
+_ONE_BATCH = StreamOptions(interval=None, max_bytes=sys.maxsize)
+
+
+def _slice_no(value: Column, ends: Sequence[int], first_no: int = 0) -> Column:
+    """The number of the first of the sorted ``ends`` that isn't below a value, by bisection."""
+    if not ends:
+        return F.lit(first_no)
+    middle = len(ends) // 2
+    later = _slice_no(value, ends[middle + 1 :], first_no + middle + 1)
+    return F.when(value <= ends[middle], _slice_no(value, ends[:middle], first_no)).otherwise(later)
 
 
 def replay(
-    spark: SparkSession, posts: str, job_for: Callable[[str], StreamJob], slices: int = 3
+    spark: SparkSession,
+    posts: str,
+    job_for: Callable[[str], StreamJob],
+    slice_bytes: int = StreamOptions.max_bytes,
 ) -> DataFrame:
     """Run the job that ``job_for`` builds for a source path over stored posts; return its result.
 
-    A stored table has no row order. It is cut into ``slices`` ranges of ``received_at``, which land
-    at the job's source one after the other, and the job catches up after each.
+    A stored table has no row order. The columns that the job reads are copied once, into ranges of
+    ``received_at`` that each stand for at most about ``slice_bytes`` of the table. These slices
+    land at the job's source one after the other, and the job catches up after each.
     """
-    if slices < 1:
-        raise ValueError("a replay needs at least one slice")
-    history = readers.read_table(spark, posts, schemas.POSTS)
+    if slice_bytes < 1:
+        raise ValueError("slice_bytes must be positive")
+    history, arrival = readers.read_table(spark, posts, schemas.POSTS), F.unix_micros("received_at")
+    n_slices = max(MIN_SLICES, math.ceil(files.total_bytes(spark, posts) / slice_bytes))
+    shares = [number / n_slices for number in range(1, n_slices)]
+    ends = history.agg(F.percentile_approx(arrival, shares, 100 * n_slices)).first()[0] or []
     landing = scratch_folder(spark, "replay")
-    own = files.OwnFolders(spark)
-    own.create(landing)
+    remove_landing = files.make_temporary_folder(spark, landing)
     try:
         job = job_for(landing)
-        received = time_span(history, "received_at")
-        for part in received.split(slices) if received else ():
-            history.where(part.holds("received_at")).write.mode("append").parquet(landing)
-            job.catch_up(_ONE_BATCH)
+        sliced = history.select(*job.reads, _slice_no(arrival, ends).alias("slice"))
+        writer = sliced.hint("rebalance", F.col("slice")).write.partitionBy("slice")
+        writer.parquet(f"{landing}/_waiting")
+        for number in range(n_slices):
+            for folder in files.matching(spark, f"{landing}/_waiting/slice={number}"):
+                files.move(spark, folder, f"{landing}/{number}")
+                job.start(_ONE_BATCH).awaitTermination()
+        job.finish()
         return job.result()
     finally:
-        own.discard(landing)
+        remove_landing()

@@ -6,7 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.times import shift_time
 from postpulse.operators import retweets
+from postpulse.plans.joins import join_skewed
 from postpulse.plans.workspace import checkpointed
 from postpulse.settings import HOUR
 from postpulse.sources.keyed_table import KeyedTable
@@ -20,8 +22,8 @@ class RetweetPickup(StreamJob):
     """Match new posts with their retweets, to see how each is picked up in its first hour.
 
     Either side may arrive first, however late, which rules out a watermarked stream join. First
-    deliveries are stored under their thread, the id of the original, and each batch counts again
-    just the threads that it touches.
+    deliveries are stored under their thread, the id of the original, and a batch counts a thread
+    again only if it changes the original or a retweet within its ``horizon``.
     """
 
     def __init__(
@@ -58,14 +60,23 @@ class RetweetPickup(StreamJob):
         self._threads.upsert(batch_id, fresh, replaced.join(fresh, self._threads.key, "anti"))
 
         is_original = F.col("original_post_id").isNull()
-        touched = self._threads.read_keys(fresh.unionByName(replaced).select("thread_id"))
-        counts = retweets.pickup(
-            touched.where(is_original), touched.where(~is_original), self.horizon
-        )
+        affected = checkpointed(self._affected_originals(fresh.unionByName(replaced)))
+        responses = self._threads.read_keys(affected.select("thread_id")).where(~is_original)
+        counts = retweets.pickup(affected, responses, self.horizon)
         # An earlier delivery can show that a stored original was a retweet after all.
         demoted = replaced.where(is_original).join(fresh.where(~is_original), "post_id", "semi")
         self.table.upsert(batch_id, counts, demoted)
 
+    def _affected_originals(self, changed: DataFrame) -> DataFrame:
+        """The originals with a changed post, themselves included, made within their horizon."""
+        named = self._threads.read_keys(changed.select(F.col("thread_id").alias("post_id")))
+        originals = named.where(F.col("original_post_id").isNull())
+        originals = originals.select("thread_id", "post_id", "created_at")
+        changes = changed.select("thread_id", F.col("created_at").alias("made_at"))
+        horizon = F.col("created_at"), shift_time("created_at", self.horizon)
+        joined = join_skewed(changes, originals, ["thread_id"])
+        return joined.where(F.col("made_at").between(*horizon)).drop("made_at").distinct()
+
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -74,6 +85,7 @@ class RetweetMilestones(StreamJob):
     """Raise one alert when a post is first seen to reach each of ``milestones`` retweets."""
 
     output_mode = "update"
+    reads = ("post_id", "received_at", "original_post_id", "retweeted_status")
 
     def __init__(
         self,
@@ -92,6 +104,9 @@ class RetweetMilestones(StreamJob):
             ["original_post_id", "milestone"],
         )
 
+    def parameters(self) -> tuple:
+        return tuple(self.milestones)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         # On a stream, current_timestamp() is fixed per batch and kept for a second attempt. Storing
         # it with the first sighting tells that batch from later ones that merely touch the key.

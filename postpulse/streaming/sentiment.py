@@ -36,6 +36,9 @@ class PostScores(StreamJob):
         self._words = lookups.load_words(spark, lexicon)
         files.make_folder(spark, self.scores)
 
+    def parameters(self) -> tuple:
+        return (self.lang, self.box)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         posts = mappable_posts(rows, self.lang, self.box)
         return posts.select(*scoring.DELIVERY, "text", "lat", "lon")

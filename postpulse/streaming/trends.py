@@ -1,12 +1,12 @@
 """Live hashtag and retweet leaderboards."""
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postpulse.functions.times import format_time, interval_text, micros
-from postpulse.operators import hashtags, reports
+from postpulse.functions.times import hour_label, micros
+from postpulse.operators import reports
 from postpulse.operators.feed import MAX_DELAY, is_late
 from postpulse.plans.workspace import concurrently
 from postpulse.settings import (
@@ -34,9 +34,12 @@ class TrendReport(StreamJob):
     """Write a text report of the top hashtags and retweets for every minute of arrival time.
 
     Blocks go to one file per UTC hour under ``report``. The newest block is written at once and
-    completed by later batches, and minutes in which the feed was silent get their blocks too.
+    completed by later batches. Minutes in which the feed was silent get their blocks when it
+    resumes; ``OutageReport`` writes them as they pass.
     """
 
+    reads = ("received_at", "text", "retweeted_status")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,31 +62,38 @@ class TrendReport(StreamJob):
         return rows.select("received_at", "text", "retweet_count")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        received = self._add_panes(batch, batch_id)
+        if received is not None:
+            earlier = panes.record_progress(self.spark, self.output, batch_id, received)
+            reach = SlidingWindow(self.report.longest_window, self.report.slide)
+            self._publish(batch_id, panes.changed_windows(earlier, received, reach))
+
+    def _add_panes(self, batch: DataFrame, batch_id: int) -> Span | None:
+        """Store the panes of a batch, and return when its rows were received."""
         received, _, _ = concurrently(
             self.spark,
             lambda: panes.time_span(batch, "received_at"),
             lambda: self._tags.add(batch_id, batch, "received_at"),
             lambda: self._retweets.add(batch_id, batch, "received_at"),
         )
-        if received is None:
-            return
-        earlier = panes.record_progress(self.spark, self.output, batch_id, received)
-        reach = SlidingWindow(self.report.longest_window, self.report.slide)
-        ends = panes.changed_windows(earlier, received, reach)
+        return received
+
+    def _publish(self, version: int, ends: Span) -> None:
+        """Store the blocks of a range of window ends, and write the text of their hours."""
         blocks = reports.report_blocks(
             panes.window_ends(self.spark, ends, self.report.slide),
             self._tags.leaders(ends),
             self._retweets.leaders(ends),
             self.report,
         )
-        self.blocks.upsert(batch_id, blocks)
+        self.blocks.upsert(version, blocks)
         self._write_hours(ends)
 
     def _write_hours(self, ends: Span) -> None:
         whole_hours = Span(
             panes.boundary_until(ends.first, HOUR), panes.boundary_after(ends.last, HOUR) - 1
         )
-        hour = format_time("window_end", "yyyy-MM-dd'T'HH").alias("hour")
+        hour = hour_label("window_end").alias("hour")
         blocks = self.blocks.read().where(whole_hours.holds("window_end"))
         text = blocks.select(hour, "window_end", reports.block_text())
         writers.write_report_text(text, f"{self.output}/report", "hour")
@@ -124,51 +134,44 @@ class TopRetweets(StreamJob):
         return self.table.read()
 
 
-class TopHashtags(StreamJob):
-    """Publish final hashtag leaderboards by posting time, waiting ``max_delay`` for late posts.
+class _FinalHashtags(StreamJob):
+    """A job that appends each window's leaderboard once the feed has passed its end by ``wait``.
 
-    A row that arrives more than ``max_delay`` after it was posted goes to the table ``late_posts``
-    instead. Once the feed has passed a window's end by that delay, nothing can change the window,
-    and it is appended. Should files land out of order all the same, published windows are
-    corrected rather than rows lost.
+    Should files land out of order all the same, published windows are corrected and no row is lost.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str,
-        board: Leaderboard = HASHTAG_BOARD,
-        max_delay: timedelta = MAX_DELAY,
+        self, spark: SparkSession, source: str, output: str, board: Leaderboard, wait: timedelta
     ) -> None:
         super().__init__(spark, source, output)
         self.board = board
-        self.max_delay = max_delay
+        self.wait = wait
         self.table = KeyedTable(spark, f"{output}/top_hashtags", _TOP_HASHTAGS, _PLACE)
         self._tags = TagPanes(spark, output, board)
 
+    @abstractmethod
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the hashtags of a batch into the panes."""
+
     def parameters(self) -> tuple:
-        return (self.board, self.max_delay)
+        return (self.board, self.wait)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("post_id", "created_at", "received_at", "user_id", "text")
+        return rows.select(*self.reads)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = is_late(self.max_delay)
-        late_posts = f"{self.output}/late_posts"
-        received, _, _ = concurrently(
+        received, _ = concurrently(
             self.spark,
             lambda: panes.time_span(batch, "received_at"),
-            lambda: self._tags.add(batch_id, batch.where(~late), "created_at"),
-            lambda: writers.append_batch(batch.where(late), late_posts, batch_id),
+            lambda: self._store(batch, batch_id),
         )
         if received is None:
             return
         earlier = panes.record_progress(self.spark, self.output, batch_id, received)
-        delay, slide = micros(self.max_delay), self.board.window.slide
+        wait, slide = micros(self.wait), self.board.window.slide
         settled = Span(
-            panes.boundary_after(min(earlier.last, received.first) - delay, slide),
-            panes.boundary_until(max(earlier.last, received.last) - delay, slide),
+            panes.boundary_after(min(earlier.last, received.first) - wait, slide),
+            panes.boundary_until(max(earlier.last, received.last) - wait, slide),
         )
         if settled.first <= settled.last:
             self.table.upsert(batch_id, self._tags.leaders(settled))
@@ -177,44 +180,52 @@ class TopHashtags(StreamJob):
         return self.table.read()
 
 
-class TopHashtagsByArrival(StreamJob):
-    """Publish hashtag leaderboards by arrival time, keeping no history but the open windows.
+class TopHashtags(_FinalHashtags):
+    """Publish final hashtag leaderboards by posting time, waiting ``max_delay`` for late posts.
 
-    Pane and window counts live in Spark's state store. A window is ranked and forgotten once a
-    hashtag has arrived ``disorder`` after its end, so files must land in order to within that time.
+    A row that arrives more than ``max_delay`` after it was posted goes to the table ``late_posts``
+    instead. Once the feed has passed a window's end by that delay, nothing can change the window.
     """
 
+    reads = ("post_id", "created_at", "received_at", "user_id", "text")
+
     def __init__(
         self,
         spark: SparkSession,
         source: str,
         output: str,
         board: Leaderboard = HASHTAG_BOARD,
-        disorder: timedelta = MINUTE,
+        max_delay: timedelta = MAX_DELAY,
     ) -> None:
-        super().__init__(spark, source, output)
-        self.board = board
-        self.disorder = disorder
-        self.table = KeyedTable(spark, f"{output}/top_hashtags", _TOP_HASHTAGS, _PLACE)
-
-    def parameters(self) -> tuple:
-        return (self.board,)
+        super().__init__(spark, source, output, board, max_delay)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        window = self.board.window
-        sliding = F.window("window", interval_text(window.length), interval_text(window.slide))
-        return (
-            hashtags.tag_uses(rows, "received_at")
-            .withWatermark("received_at", interval_text(self.disorder))
-            .groupBy(F.window("received_at", interval_text(window.pane)), "tag")
-            .count()
-            .groupBy(sliding, "tag")
-            .agg(F.sum("count").alias("n"))
-            .select(F.col("window.end").alias("window_end"), "tag", "n")
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        late = is_late(self.wait)
+        concurrently(
+            self.spark,
+            lambda: self._tags.add(batch_id, batch.where(~late), "created_at"),
+            lambda: writers.append_batch(batch.where(late), f"{self.output}/late_posts", batch_id),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, hashtags.rank_tags(batch, self.board.size))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+class TopHashtagsByArrival(_FinalHashtags):
+    """Publish hashtag leaderboards by arrival time, counting every row that is received.
+
+    A window is published once any post has arrived ``disorder`` after its end. A file that lands
+    later than that corrects it.
+    """
+
+    reads = ("received_at", "text")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        board: Leaderboard = HASHTAG_BOARD,
+        disorder: timedelta = MINUTE,
+    ) -> None:
+        super().__init__(spark, source, output, board, disorder)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self._tags.add(batch_id, batch, "received_at")

@@ -52,6 +52,8 @@ def test_times_apply_their_offset_and_ignore_their_weekday(spark):
         "Mon Nov 02 20:00:01 +0000 2024": datetime(2024, 11, 2, 20, 0, 1),
         "Sat Nov 02 20:00:01 -0730 2024": datetime(2024, 11, 3, 3, 30, 1),
         "Thu Feb 29 00:00:00 +1400 2024": datetime(2024, 2, 28, 10),
+        "Sat Nov 02 20:00:01 +1800 2024": datetime(2024, 11, 2, 2, 0, 1),
+        "Sat Nov 02 20:00:01 +1801 2024": None,
         "Sun Nov 31 20:00:01 +0000 2024": None,
         "Sat Nov 02 24:00:00 +0000 2024": None,
         "Sat Nov 02 20:00:60 +0000 2024": None,

@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse import files
 from postpulse.plans import graphs, workspace
 from postpulse.plans.as_of import join_latest
 from postpulse.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, join_skewed
 from postpulse.plans.medians import exact_medians
+from postpulse.plans.windows import STEPS_PER_TASK, time_grid
 from postpulse.queries.catalog import QUERIES
+from postpulse.settings import MINUTE
 from tests.builders import at, frame
 from tests.compare import assert_matches_sql, assert_rows, physical_plan
 
@@ -118,6 +121,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in workspace.staged(spark.range(3)).inputFiles()[0]
 
 
+def test_a_loop_releases_each_copy_once_the_next_is_written(spark):
+    first = workspace.staged(spark.range(3))
+    written = first.inputFiles()[0]
+    second = workspace.staged_after(first.where("id > 0"), first)
+    assert not files.is_file(spark, written) and second.count() == 2
+
+
+def test_a_long_time_grid_is_made_by_several_tasks(spark):
+    n_minutes = 5 * STEPS_PER_TASK
+    ends = frame(spark, [(at(-n_minutes),), (at(),)], "time timestamp")
+    grid = time_grid(ends, F.col("time"), MINUTE, "time").withColumn("task", F.spark_partition_id())
+    *counts, n_tasks = grid.agg(F.count("*"), *map(F.count_distinct, grid.columns)).first()
+    assert counts == [n_minutes + 1] * 2 and n_tasks > 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

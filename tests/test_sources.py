@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postpulse import files
+from postpulse import files, schemas
 from postpulse.sources import keyed_table, readers
 from postpulse.sources.keyed_table import KeyedTable
-from tests.builders import at, frame
-from tests.compare import assert_rows
+from tests.builders import at, frame, parquet
+from tests.compare import assert_rows, physical_plan
 
 PAIRS = "id bigint, value string"
 
@@ -40,6 +40,12 @@ def test_posts_are_read_from_nested_json(spark, tmp_path):
     assert_rows(readers.read_posts(spark, str(tmp_path)), [flat])
 
 
+def test_parquet_files_need_no_suffix(spark, tmp_path):
+    rows = [(1, at(), "1,36,-105")]
+    parquet(tmp_path / "000000_0", rows, schemas.SCORE_LINES)
+    assert_rows(readers.read_score_lines(spark, str(tmp_path)), rows)
+
+
 @pytest.mark.parametrize(
     ("source", "output"),
     [("missing", "out"), ("in", "in"), ("in", "in/out"), ("in/a.txt", "in"), ("in", "file")],
@@ -82,6 +88,17 @@ def test_a_keyed_table_follows_a_dict_through_merges_and_repeats(spark, tmp_path
     assert len(list(tmp_path.iterdir())) < 8
 
 
+def test_one_old_key_does_not_open_the_range_up_to_the_new_ones(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
+    table.upsert(0, spark.range(100_000).withColumn("value", F.lit("x")))
+    wanted = frame(spark, [(3,), (99_990,), (99_995,)], "id bigint")
+    assert keyed_table.covering_ranges(wanted) == [(3, 3), (99_990, 99_995)]
+    found = table.read_keys(wanted)
+    assert "GreaterThanOrEqual(id,99990)" in physical_plan(found, "formatted")
+    assert_rows(found.select("id"), wanted)
+
+
 def test_a_failed_upsert_leaves_the_earlier_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
     table.upsert(0, frame(spark, [(1, "old")], PAIRS))

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import signal
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from threading import Event
 from typing import Any
 
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse import files
 from postpulse.jobs import (
     archive,
+    audit,
+    profiles,
     reach,
     state_means,
     state_totals,
     training,
     trend_backfill,
+    trend_import,
     word_table,
 )
 from postpulse.queries.catalog import QUERIES
@@ -35,7 +38,7 @@ from postpulse.settings import (
     SlidingWindow,
 )
 from postpulse.sources import writers
-from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
+from postpulse.streaming import deliveries, hashtags, outages, retweets, sentiment, trends
 from postpulse.streaming.job import StreamJob, StreamOptions, request_stop, run_until_stopped
 
 
@@ -47,6 +50,7 @@ def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFra
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "trend-report": trends.TrendReport,
+    "outage-report": outages.OutageReport,
     "score-posts": sentiment.PostScores,
     "state-sentiment": sentiment.StateSentiment,
     "sentiment-alerts": sentiment.SentimentAlerts,
@@ -70,7 +74,10 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "store-post-scores": state_means.store_post_scores,
     "merge-state-totals": state_totals.merge_state_totals,
     "backfill-trend-report": trend_backfill.backfill_trend_reports,
+    "load-trend-reports": trend_import.load_trend_reports,
     "update-archive": archive.update_archive,
+    "reconcile-collectors": audit.reconcile_collectors,
+    "store-account-profiles": profiles.store_account_profiles,
     "store-hashtag-reach": reach.store_hashtag_reach,
     "classify-sentiment": training.classify_sentiment,
     "classify-states": training.classify_states,
@@ -111,12 +118,15 @@ _FLAGS: dict[str, dict[str, Any]] = {
     "codes": {"help": "state names and codes (default: the built-in US codes)"},
     "replies": {"help": "geocoder replies, as Parquet or JSON lines"},
     "labels": {"help": "human ratings, as Parquet or JSON lines"},
+    "reports": {"help": "saved trend reports, as text"},
     "data": {"help": "folder with one NAME.parquet per table"},
     "output": {"help": "folder for everything that the job writes"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "by_rank": {"action": "store_true", "help": "weight senses by rank, not in file order"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "report dates (default: all)"},
     "through": {"type": date.fromisoformat, "help": "last UTC day to load (default: all)"},
+    "until": {"type": datetime.fromisoformat, "help": "replay to this time, by default in UTC"},
+    "zone": {"default": STANDARD_REPORT.zone, "help": "time zone of the headers"},
     "lang": {"help": f"language code (default: {ENGLISH})"},
     "box": {"type": box, "metavar": "SOUTH,NORTH,WEST,EAST", "help": f"default: {MAINLAND}"},
     "board": _BOARD,
@@ -131,7 +141,7 @@ def _add_job_flags(parser: argparse.ArgumentParser, job: Callable[..., Any]) ->
         elif name == "report":
             parser.add_argument("--hashtags", default=HASHTAG_BOARD, **_BOARD)
             parser.add_argument("--retweets", default=RETWEET_BOARD, **_BOARD)
-            parser.add_argument("--zone", default=STANDARD_REPORT.zone, help="zone of the headers")
+            parser.add_argument("--zone", **_FLAGS["zone"])
             parser.add_argument("--zone-label", default=STANDARD_REPORT.zone_label)
 
 
@@ -146,7 +156,7 @@ def _add_stream_flags(parser: argparse.ArgumentParser) -> None:
         help="take in what has landed, then stop",
     )
     parser.add_argument("--max-files", type=int, default=None, help="files per batch")
-    parser.add_argument("--source-format", choices=["parquet", "json"], default=None)
+    parser.add_argument("--source-format", choices=["parquet", "json", "text"], default=None)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -193,7 +203,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
     try:
-        if "zone" in arguments:
+        if "zone_label" in arguments:
             report = _take(arguments, "hashtags", "retweets", "zone", "zone_label")
             arguments["report"] = ReportSettings(**report)
         spark = spark or build_session(f"postpulse {command}", LARGE_STATE)

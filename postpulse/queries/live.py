@@ -1,12 +1,17 @@
 """What each streaming job has stored once it has taken in all posts of a data folder."""
 
+from datetime import timedelta
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.functions.times import EPOCH
 from postpulse.jobs.state_means import export_from_outlines
 from postpulse.plans.workspace import scratch_folder
-from postpulse.queries.tables import table_path
-from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
+from postpulse.queries.tables import Tables, table_path
+from postpulse.streaming import deliveries, hashtags, outages, retweets, sentiment, trends
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.panes import time_span
 from postpulse.streaming.replay import replay
 
 _STATE_INPUTS = {"lexicon": "lexicon_lines", "shapes": "state_shapes", "codes": "state_codes"}
@@ -19,10 +24,10 @@ def _catch_up(spark: SparkSession, data_dir: str, job: type[StreamJob], **tables
     return job(spark, source=source, output=output, **inputs).catch_up()
 
 
-def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], **options: Any) -> DataFrame:
     """Run a job that expects posts in the order of their arrival."""
-    output = scratch_folder(spark, job.__name__)
-    return replay(spark, table_path(data_dir, "posts"), lambda source: job(spark, source, output))
+    posts, output = table_path(data_dir, "posts"), scratch_folder(spark, job.__name__)
+    return replay(spark, posts, lambda source: job(spark, source, output, **options))
 
 
 def stream_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +35,20 @@ def stream_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, trends.TrendReport)
 
 
+def stream_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which the feed was silent, up to ten after its last row, with their blocks."""
+    received = time_span(Tables(spark, data_dir).posts(), "received_at")
+    until = EPOCH + timedelta(minutes=10, microseconds=received.last if received else 0)
+    return _replay(spark, data_dir, outages.OutageReport, until=until)
+
+
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final top-25 hashtag lists, published after waiting ten minutes for late posts."""
     return _replay(spark, data_dir, trends.TopHashtags)
 
 
 def stream_top_hashtags_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-25 hashtag lists by arrival time, for the windows that the watermark has closed."""
+    """The top-25 hashtag lists by arrival time, for the windows that the feed has passed."""
     return _replay(spark, data_dir, trends.TopHashtagsByArrival)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import accounts, retweets
+from postpulse.operators import accounts, coordination, retweets
 from postpulse.queries.tables import Tables
 
 
@@ -39,3 +39,8 @@ def retweet_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's influence; being retweeted by influential accounts counts for more."""
     return accounts.influence(Tables(spark, data_dir).posts())
+
+
+def coordinated_retweeters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that repeatedly retweet the same posts within a minute of each other."""
+    return coordination.coordinated_retweeters(Tables(spark, data_dir).posts())

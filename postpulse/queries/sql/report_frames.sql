@@ -1,8 +1,10 @@
--- The three fixed lines of each report block, by posting time and by arrival time.
+-- The three fixed lines of each report block, by posting time, by arrival time, and by a clock that
+-- runs on for ten minutes after the last arrival.
 -- uses: deliveries
 WITH minutes AS (
-    SELECT unnest(['created_at', 'received_at']) AS clock,
-           date_trunc('minute', unnest([created_at, received_at])) + INTERVAL 1 MINUTE AS window_end
+    SELECT unnest(['created_at', 'received_at', 'running on', 'running on']) AS clock,
+           date_trunc('minute', unnest([created_at, received_at, received_at, received_at]))
+               + to_minutes(unnest([1, 1, 1, 10])) AS window_end
     FROM deliveries
 ), windows AS (
     SELECT clock,

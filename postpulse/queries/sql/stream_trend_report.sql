@@ -1,24 +1,8 @@
--- uses: deliveries, report_frames, top_hashtags_by_arrival
-WITH pairs AS (
-    SELECT received_at, retweet_count, replace(text, chr(10), ' ') AS flat_text,
-           dense_rank() OVER (ORDER BY retweet_count DESC, flat_text) AS pair_no
-    FROM deliveries
-    WHERE retweet_count IS NOT NULL AND text IS NOT NULL
-), seen AS (
-    SELECT DISTINCT pair_no,
-           date_trunc('minute', received_at) + to_minutes(unnest(range(1, 301))) AS window_end
-    FROM pairs
-), leaders AS (
-    SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY pair_no) AS rank
-    FROM seen
-    QUALIFY rank <= 3
-), lines AS (
+-- uses: report_frames, arrival_report_entries
+WITH lines AS (
     SELECT window_end, place, line FROM report_frames WHERE clock = 'received_at'
-    UNION
-    SELECT window_end, rank, format('({},{})', n, tag) FROM top_hashtags_by_arrival
-    UNION
-    SELECT window_end, 100 + rank, format('{} (retweeted {} times)', flat_text, retweet_count)
-    FROM leaders JOIN pairs USING (pair_no)
+    UNION ALL
+    SELECT * FROM arrival_report_entries
 )
 SELECT window_end, row_number() OVER block::INTEGER AS line_no, line
 FROM lines

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.jobs import lookups, state_means, word_table
 from postpulse.jobs.archive import PostArchive
+from postpulse.jobs.audit import reconcile_collectors
+from postpulse.jobs.reach import store_hashtag_reach
 from postpulse.jobs.state_totals import StateTotals, merge_state_totals
 from postpulse.jobs.trend_backfill import backfill_trend_reports
+from postpulse.jobs.trend_import import load_trend_reports
+from postpulse.operators import reports
 from postpulse.queries.tables import table_path
 from postpulse.sources import readers
 from tests import awkward
@@ -66,7 +70,8 @@ def test_a_rerun_replaces_the_whole_export(spark, outlines, tmp_path):
 
     lines = ["3,36,-105", "3,36,-105", "0,31,-109", "1.5E-4,35,-99", "9,31,-102", "oops"]
     assert export(*lines) == [HEADER, ["US-EL", 0.00015], ["US-WL", 2.0]]
-    assert_rows(spark.read.parquet(str(output / "quarantine")).select("line"), [("oops",)])
+    (broken,) = spark.read.parquet(str(output / "quarantine")).collect()
+    assert (broken.line, Path(broken.file).name, broken.line_no) == ("oops", "scores.csv", 6)
     assert export("1,0,0") == [HEADER]
 
 
@@ -130,6 +135,69 @@ def test_state_totals_refuse_a_day_that_turns_up_after_a_later_one(spark, outlin
         merge(-24 * 60)
 
 
+def test_a_day_that_has_grown_since_midday_is_loaded_anew(spark, outlines, tmp_path):
+    lines = [(n, at(minute), f"{n},36,-105") for n, minute in enumerate([-1440, 0, 600, 1440])]
+
+    def merge(rows):
+        scores = parquet(tmp_path / "scores.parquet", rows, schemas.SCORE_LINES)
+        return merge_state_totals(spark, scores, output=str(tmp_path / "out"), **outlines)
+
+    merge(lines[:2])
+    days = {2: (1, 1, 0.0), 3: (2, 3, 1.0), 4: (1, 4, 1.5)}
+    assert_rows(merge(lines), [(date(2024, 11, day), "US-WL", *days[day]) for day in days])
+
+
+def test_a_later_reach_run_adds_to_earlier_hours_and_replaces_only_its_own(spark, tmp_path):
+    def store(*rows):
+        source = parquet(tmp_path / "posts.parquet", rows, schemas.POSTS)
+        return store_hashtag_reach(spark, source, str(tmp_path / "out"))
+
+    later = [post("#a", 60, user_id=2), post("#a", 59, user_id=3, received_at=at(61))]
+    store(post("#a", 0), later[0])
+    expected = [("hour", at(0), "a", 2, 2), ("hour", at(60), "a", 1, 1)]
+    assert_rows(store(*later), [*expected, ("day", at(-480), "a", 3, 3)])
+
+
+def test_the_audit_stores_both_sides_of_what_differs(spark, paths, awkward_dir, tmp_path):
+    reconcile_collectors(spark, paths["posts"], paths["feed_lines"], str(tmp_path))
+    select = "SELECT status, count(*) FROM t GROUP BY status"
+    counts = {"same": 0} | dict(sql_rows(awkward_dir, "collector_reconciliation", select))
+    assert json.loads((tmp_path / "status_counts.json").read_text()) == counts
+    for row in spark.read.parquet(str(tmp_path / "comparison/status=different")).collect():
+        assert all(row.in_posts[name] != row.in_feed[name] for name in row.differing)
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert "<html>" in {row.payload for row in quarantined}
+
+
+def test_saved_reports_are_read_through_a_clock_change_and_broken_lines(spark, tmp_path):
+    def block(end, *tags, retweets=()):
+        header = reports.HASHTAG_HEADER % (25, "11/03/2024 00:00:00", end, "Pacific Time")
+        return [header, *tags, reports.RETWEET_HEADER % 3, *retweets, reports.RULE]
+
+    # A made-up report, in which lines 1, 4, 8 and 21 to 23 are deliberately out of place.
+    lines = [
+        "(1,above all)",
+        *block("11/03/2024 01:59:00", "(2,a)\r)", "?", retweets=["(1,b) (retweeted 9 times)"]),
+        "(1,between)",
+        *block("11/03/2024 01:00:00", "(3,)"),
+        *block("11/03/2024 01:01:00", retweets=[" (retweeted 1 times) (retweeted 4 times)"]),
+        *block("11/03/2024 02:00:00", "(5,c)"),
+        *block("13/03/2024 02:01:00", "(6,d)"),
+    ]
+    (tmp_path / "report.txt").write_bytes("\n".join(lines).encode())
+    entries = load_trend_reports(spark, str(tmp_path / "report.txt"), str(tmp_path / "out"))
+    expected = [
+        (at(59), "hashtag", 1, "a)\r", 2),
+        (at(59), "retweet", 1, "(1,b)", 9),
+        (at(60), "hashtag", 1, "", 3),
+        (at(61), "retweet", 1, " (retweeted 1 times)", 4),
+        (at(120), "hashtag", 1, "c", 5),
+    ]
+    assert_rows(entries, expected)
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "line")
+    assert_rows(quarantine, [(n, lines[n - 1]) for n in (1, 4, 8, 21, 22, 23)])
+
+
 def test_the_archive_is_the_same_for_any_order_and_repeat_of_loads(
     spark, paths, awkward_dir, tmp_path
 ):

@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from postpulse import schemas
+from postpulse import files, schemas
 from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.queries.tables import table_path
 from postpulse.sources import readers
-from postpulse.streaming import deliveries, hashtags, retweets, sentiment, trends
+from postpulse.streaming import deliveries, hashtags, outages, retweets, sentiment, trends
 from postpulse.streaming.job import StreamOptions, request_stop, run_until_stopped
+from postpulse.streaming.replay import replay
 from tests import awkward
 from tests.builders import at, data_folder, parquet, post
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -24,6 +25,7 @@ LOOKUPS = {"lexicon": "lexicon_lines", "shapes": "state_shapes", "codes": "state
 JOBS = {
     "stream_trend_report": (trends.TrendReport, ()),
     "stream_top_hashtags": (trends.TopHashtags, ()),
+    "stream_top_hashtags_by_arrival": (trends.TopHashtagsByArrival, ()),
     "stream_top_retweets": (trends.TopRetweets, ()),
     "stream_hashtag_totals": (hashtags.HashtagTotals, ()),
     "stream_hashtag_sessions": (hashtags.HashtagSessions, ()),
@@ -126,11 +128,63 @@ def test_only_rows_over_ten_minutes_late_go_to_the_side_output(spark, source, bu
     assert_rows(spark.read.parquet(str(tmp_path / "out/late_posts")).select("text"), [("#late",)])
 
 
-def test_watermarked_leaderboards_survive_a_crash(source, build, awkward_dir):
-    land(source, *thirds(in_arrival_order()))
-    crash_after_writing(build(trends.TopHashtagsByArrival), failing_batch=2)
+def test_any_post_closes_windows_by_arrival_and_a_late_file_corrects_them(source, build):
+    land(source, [post("#a", 0), post("no tag", 165)], [post("#late", 4.5)])
     result = build(trends.TopHashtagsByArrival).catch_up(ONE_FILE)
-    assert_matches_sql(result, "stream_top_hashtags_by_arrival", awkward_dir)
+    expected = [(at(minute), 1, "a" if minute <= 5 else "late", 1) for minute in range(1, 10)]
+    assert_rows(result, [*expected, (at(5), 2, "late", 1)])
+
+
+def test_a_replay_lands_even_slices_of_the_needed_columns_in_order(spark, awkward_dir, tmp_path):
+    history, batches = table_path(awkward_dir, "posts"), []
+
+    def recording_job(source):
+        job = trends.TopHashtagsByArrival(spark, source, str(tmp_path))
+        job.transform = lambda rows: rows.select("received_at", "user_id")
+        job.write_batch = lambda batch, _: batches.append(sorted(rows_of(batch)))
+        return job
+
+    replay(spark, history, recording_job, slice_bytes=os.path.getsize(history) // 4 + 1)
+    assert sum(batches, []) == [(row["received_at"], None) for row in in_arrival_order()]
+    assert len(batches) == 4 and max(map(len, batches)) < 0.35 * len(awkward.deliveries())
+
+
+def test_the_outage_log_is_the_same_for_any_row_order_and_after_a_crash(source, build, awkward_dir):
+    until = in_arrival_order()[-1]["received_at"] + timedelta(minutes=10)
+    first, *others = thirds(awkward.deliveries())
+    land(source, first, sum(others, []))
+    crash_after_writing(build(outages.OutageReport, until=until), failing_batch=0)
+    result = build(outages.OutageReport, until=until).catch_up(ONE_FILE)
+    assert_matches_sql(result, "stream_outage_report", awkward_dir)
+
+
+def test_a_live_report_goes_on_without_rows_and_resumes_during_the_silence(
+    source, build, tmp_path, monkeypatch
+):
+    readings = [at(1, 5), at(3, 5)]
+    monkeypatch.setattr(outages, "wall_clock", lambda: readings.pop(0) if readings else at(3, 9))
+    land(source, [post("#a", 0.5, retweets=7)])
+    job = build(outages.OutageReport)
+    run_until_stopped(job, StreamOptions(interval=timedelta(seconds=1)), lambda: not readings)
+    assert_rows(job.silences.read(), [(at(2), at(0.5), 1), (at(3), at(0.5), 2)])
+
+    readings += [at(3, 30), at(6)]
+    log = sorted(rows_of(build(outages.OutageReport).catch_up()))
+    assert [(minutes, "(1,a)" in block) for _, _, minutes, block in log] == [
+        (minutes, minutes < 5) for minutes in range(1, 6)
+    ]
+    (report,) = tmp_path.glob("out/report/*/part-*")
+    assert report.read_text().count("#a (retweeted 7 times)") == 6
+
+
+def test_a_retweet_after_the_first_hour_is_stored_without_a_recount(spark, source, build):
+    def retweet(minute):
+        return post("RT", minute, retweets=minute, original_post_id=1, user_id=minute)
+
+    land(source, [post("new", post_id=1), retweet(60)], [retweet(61)])
+    job = build(retweets.RetweetPickup)
+    assert_rows(job.catch_up(ONE_FILE), [(1, at(0), 1, 1, 3600, 60)])
+    assert rows_ever_written(spark, job.table) == 1
 
 
 def test_the_live_export_follows_the_table_also_without_broadcasts(
@@ -167,6 +221,33 @@ def test_ingested_lines_land_once_and_feed_the_other_jobs(
     assert "<html>" in {row.payload for row in quarantined.collect()}
 
 
+def test_raw_versions_of_a_post_are_scored_once_each_after_a_crash_before_the_marker(
+    spark, source, build, tmp_path, monkeypatch
+):
+    # Two made-up versions of one post.
+    made = {"id": 1, "user": {"id": 2}, "created_at": "Sat Nov 02 20:00:01 +0000 2024"}
+    made |= {"lang": "en", "geo": {"latitude": 36, "longitude": -105}}
+    versions = [json.dumps(made | {"text": text}) for text in ("good day", "bad day")]
+    (source / "feed.log").write_text("\n".join(versions))
+    (tmp_path / "words.tsv").write_text("a\t1\t0.5\t0\tgood#1\na\t2\t0\t0.5\tbad#1\n")
+    move_data = files.move_data
+
+    def move_then_crash(*arguments):
+        move_data(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        patch.setattr(files, "move_data", move_then_crash)
+        build(deliveries.FeedIngest).catch_up()
+    paths = (str(tmp_path / name) for name in ("out/posts", "words.tsv", "scored"))
+    follower = sentiment.PostScores(spark, *paths)
+    assert follower.catch_up().count() == 2
+
+    first, second = sorted(build(deliveries.FeedIngest).catch_up().collect())
+    assert (first.text, second.line_id - first.line_id) == ("good day", 1)
+    assert_rows(follower.catch_up().select("score"), [(25.0,), (-25.0,)])
+
+
 def test_a_stop_request_lets_the_batch_in_progress_commit(spark, source, build, tmp_path):
     job = build(sentiment.PostScores, ["lexicon"])
     write_batch = job.write_batch
@@ -192,6 +273,20 @@ def test_an_output_folder_is_not_resumed_by_another_job_or_with_other_settings(b
             other.catch_up()
 
 
+@pytest.mark.parametrize(
+    ("job", "lookups", "change"),
+    [
+        (sentiment.PostScores, ["lexicon"], {"lang": "es"}),
+        (hashtags.HeavyHashtags, [], {"counters": 5}),
+        (retweets.RetweetMilestones, [], {"milestones": [7]}),
+    ],
+)
+def test_every_setting_of_a_job_is_guarded_on_restart(build, job, lookups, change):
+    build(job, lookups).catch_up()
+    with pytest.raises(ValueError, match="belongs to"):
+        build(job, lookups, **change).catch_up()
+
+
 def test_a_write_error_fails_the_job(source, build, tmp_path):
     land(source, [post("#a")])
     (tmp_path / "out").mkdir()

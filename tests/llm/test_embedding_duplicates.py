@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from postpulse.llm import embedding_duplicates
+from postpulse.llm import embedding_duplicates, queries
 from postpulse.llm.embedding_duplicates import embedding_duplicate_groups
 from postpulse.llm.pivot_index import PivotSearch
 from tests.compare import assert_rows
@@ -47,6 +47,14 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
     assert max(row.n_links for row in rows) == 1
 
 
+def test_query_matches_brute_force_on_the_sample_table(spark, sample_dir):
+    table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").select("vec_id", "embedding")
+    ids, vectors = zip(*sorted(table.collect()))
+    exact = brute_force(np.array(vectors))
+    expected = [(ids[at], n_links, ids[least], kept) for at, n_links, least, kept in exact]
+    assert_rows(queries.embedding_duplicates(spark, sample_dir), expected)
+
+
 def test_hot_groups_are_counted_exactly_in_small_tiles(spark, monkeypatch):
     draw = np.random.default_rng(1)
     others = unit(draw.normal(size=(600, 32)))

@@ -29,8 +29,7 @@ _LEAST_WEIGHT = 400
 # A family is finished if that takes at most this many times the pass's probes. So many times more
 # are allowed in the next pass.
 _PROBE_GROWTH = 4
-# While there is little to verify, blocks shrink to this many tasks' shares, so that all have work.
-_SHARES_PER_BLOCK = 1.5
+_LINKS = "source bigint, target bigint"
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -138,11 +137,12 @@ def linked_components(
         probe_weight = similarity.block_shingles * _PROBE_GROWTH**pass_no
         families = staged(_with_roles(_families(members), probe_weight, pass_no))
         weight, goes_on = families.agg(F.sum("weight"), F.max("goes_on")).first()
-        block_weight = min(similarity.block_shingles, _SHARES_PER_BLOCK * (weight or 1) / n_tasks)
+        # While there is little to verify, blocks shrink to one task's share, so that all have work.
+        block_weight = min(similarity.block_shingles, (weight or 1) / n_tasks)
         tiles = _tiles(families, texts, block_weight, pass_no).groupBy("centre", "low", "high")
-        links = tiles.applyInArrow(lambda tile: similarity.links(tile), "source long, target long")
+        links = staged(tiles.applyInArrow(lambda tile: similarity.links(tile), _LINKS))
         earlier, components = components, connected_components(links.union(components))
-        release(earlier)
+        release(earlier, links)
         if goes_on:
             waiting = families.where(F.col("goes_on") & ~F.col("is_probe"))
             left = with_components(members.join(waiting, ["centre", "id"], "semi"), components)

@@ -81,7 +81,7 @@ def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.001) -> tuple[DataFrame, DataFrame]:
+def find_communities(edges: DataFrame, tolerance: float = 0.005) -> tuple[DataFrame, DataFrame]:
     """``(node, community)`` for weighted edges, and the links between and within communities.
 
     Communities are contracted and moved again until that gains less modularity than ``tolerance``.

@@ -116,7 +116,7 @@ def fit_mixture(texts: DataFrame, n_topics: int, tolerance: float) -> DataFrame:
             if math.isclose(gain, last_gain, rel_tol=tolerance, abs_tol=_WEIGHT_UNIT):
                 return model
             weights, last_gain = model.drop("uses"), gain
-            words = words.with_values(weights) if words else Lookup(weights, ["word"])
+            words = words.with_values(weights) if words else Lookup(weights, ["word"], salts=1)
             believed = cells.join(_beliefs(words, cells, n_topics).hint("merge"), "wording")
     raise ArithmeticError(f"the topics did not converge in {MAX_STEPS} steps")
 

@@ -19,7 +19,7 @@ def post_topics(
     word_scores: Lookup,
     n_topics: int = 20,
     n_words: int = 10,
-    tolerance: float = 0.002,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """``(topic, words, hour_start, n_posts, mean_score)`` over the accounts' own English posts.
 

@@ -106,7 +106,7 @@ def learn_word_weights(
         equations = common.groupBy("word", "n_posts").agg(
             F.sum(copies).alias("diagonal"), F.sum("target").alias("residual")
         )
-        solved = _solve(common, Lookup(equations, ["word"]), penalty, tolerance)
+        solved = _solve(common, Lookup(equations, ["word"], salts=1), penalty, tolerance)
         error = F.col("target") - copies * F.sum(F.coalesce("weight", F.lit(0.0))).over(wording)
         private = (
             vocabulary.with_values(solved.select("word", "weight"))

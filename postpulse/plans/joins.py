@@ -37,7 +37,8 @@ class Lookup:
 
     Up to ``spark.postpulse.maxBroadcastBytes`` it is broadcast, and the rows don't move. A larger
     table is joined by a shuffle in which each key's rows are spread over ``salts`` partitions.
-    Both ways work on streams.
+    Both ways work on streams. Each salt needs a copy of the table, so a batch job that joins it
+    many times passes 1, and leaves hot keys to adaptive execution.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str], salts: int = SALTS) -> None:

@@ -15,6 +15,7 @@ from postpulse.models import classifiers, communities, forecast, markers, mixtur
 from postpulse.models.suggestions import Suggester
 from postpulse.models.word_weights import learn_word_weights
 from postpulse.operators.scoring import word_lookup
+from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.queries.catalog import QUERIES
 from postpulse.queries.tables import Tables, table_path
 from tests.builders import at, frame, post, posts
@@ -133,8 +134,9 @@ def test_a_post_with_thousands_of_words_and_tags_costs_their_sum(spark, monkeypa
     assert_rows(model.suggest(posts(spark, post("word1999", post_id=1))), [(1, 1, "tag1999")])
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_word_weights_solve_the_ridge_equations(spark, request, folder):
+@pytest.mark.parametrize(("folder", "limit"), [("sample_dir", 1 << 26), ("awkward_dir", 0)])
+def test_word_weights_solve_the_ridge_equations(spark, request, configure, folder, limit):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
     data_dir = request.getfixturevalue(folder)
     tokens = dict(sql_rows(data_dir, "text_tokens"))
     rated = sql_rows(
@@ -300,7 +302,7 @@ def planted_posts(spark):
     return posts(spark, *rows)
 
 
-def test_planted_topics_are_found_with_their_mood(spark):
+def test_planted_topics_are_found_with_their_mood(spark, either_join):
     found = rows_of(topics.post_topics(planted_posts(spark), two_words(spark), n_topics=2))
     hours = {hour: (words, n, score) for _, words, hour, n, score in found}
     assert len(found) == 3 and hours[at(120)] == (None, 1, 0.0)

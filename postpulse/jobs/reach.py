@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import files
-from postpulse.functions.times import hour_label
+from postpulse.functions.times import floor_time, hour_label
 from postpulse.operators import estimates
 from postpulse.settings import DAY, HOUR
 from postpulse.sources import readers, writers
@@ -19,7 +19,8 @@ def store_hashtag_reach(spark: SparkSession, posts: str, output: str) -> DataFra
     hour and per UTC day of posting.
     """
     files.check_paths(spark, output, posts=posts)
-    audiences = estimates.hourly_audiences(readers.read_posts(spark, posts))
+    history, arrived = readers.read_posts(spark, posts), floor_time("received_at", HOUR)
+    audiences = estimates.hourly_audiences(history.withColumn("arrived", arrived), "arrived")
     filed = audiences.withColumn("arrived", hour_label("arrived"))
     path = f"{output}/hourly_audiences"
     files.make_folder(spark, path)

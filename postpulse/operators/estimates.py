@@ -26,14 +26,14 @@ TAG_SUMMARY = """
 """
 
 
-def hourly_audiences(posts: DataFrame) -> DataFrame:
+def hourly_audiences(posts: DataFrame, *apart: str) -> DataFrame:
     """Exact uses ``n`` and a HyperLogLog sketch of the ``users``, per ``hour_start`` and ``tag``.
 
-    Posts are kept apart by the hour in which they ``arrived``, so late ones can be added later.
+    Posts that differ in the columns ``apart`` get separate rows, which ``reach`` merges again.
     """
     hour_start = floor_time("created_at", HOUR).alias("hour_start")
-    uses = tag_uses(posts, hour_start, floor_time("received_at", HOUR).alias("arrived"), "user_id")
-    return uses.groupBy("hour_start", "arrived", "tag").agg(
+    uses = tag_uses(posts, hour_start, *apart, "user_id")
+    return uses.groupBy("hour_start", *apart, "tag").agg(
         F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 

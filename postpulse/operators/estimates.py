@@ -18,11 +18,11 @@ from postpulse.settings import HASHTAG_BOARD, HOUR
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 PERCENTS = (5, 25, 50, 75, 95)
-# With 999 counters, a count falls short by at most a thousandth of the total.
-TAG_COUNTERS = 999
+# With so many counters, an estimate is too high by less than a thousandth of the total.
+TAG_COUNTERS = 3_072
 TAG_SUMMARY = """
-    hour_start timestamp, total bigint, shortfall bigint,
-    counters array<struct<tag: string, n: bigint>>
+    hour_start timestamp, total bigint,
+    tags struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>
 """
 
 
@@ -111,53 +111,32 @@ def state_sample(points: DataFrame, size: int = 200, seed: int = 0) -> DataFrame
     )
 
 
-def add_to_tag_summaries(
-    summaries: DataFrame, counts: DataFrame, counters: int = TAG_COUNTERS
-) -> DataFrame:
-    """Fold ``(hour_start, tag, n)`` counts into one Misra-Gries summary per hour.
+def tag_summaries(uses: DataFrame, counters: int = TAG_COUNTERS) -> DataFrame:
+    """The exact ``total`` and a frequent-items sketch of the ``tags``, per ``hour_start`` of uses.
 
-    A summary is ``(hour_start, total, shortfall, counters)``. When more than ``counters`` tags
-    compete, all are lowered by the count of the first that doesn't fit. A tag's true count is
-    therefore between its counter and that plus ``shortfall``, which stays within
-    ``total / (counters + 1)`` over any number of merges (Agarwal et al., "Mergeable Summaries",
-    2012).
+    Each task sketches its own rows, so neither its memory nor the shuffle grows with the number of
+    different tags (Anderson et al., "A High-Performance Algorithm for Identifying Frequent Items in
+    Data Streams", 2017).
     """
-    merged = (
-        summaries.select("hour_start", F.inline("counters"))
-        .unionByName(counts)
-        .groupBy("hour_start", "tag")
-        .agg(F.sum("n").alias("n"))
-    )
-    leaders = (
-        top_per_group(merged, ["hour_start"], [F.desc("n"), "tag"], counters + 1)
-        .groupBy("hour_start")
-        .agg(
-            F.collect_list(F.struct("tag", "n")).alias("leaders"),
-            F.max(F.when(F.col("rank") > counters, F.col("n")).otherwise(0)).alias("cut"),
-        )
-    )
-    totals = (
-        summaries.select("hour_start", "total", "shortfall")
-        .union(counts.select("hour_start", "n", F.lit(0)))
-        .groupBy("hour_start")
-        .agg(F.sum("total").alias("total"), F.sum("shortfall").alias("shortfall"))
-    )
-    cut = F.col("cut")
-    lowered = F.transform(
-        F.filter("leaders", lambda tag: tag["n"] > cut),
-        lambda tag: tag.withField("n", tag["n"] - cut),
-    )
-    return totals.join(leaders, "hour_start").select(
-        "hour_start",
-        "total",
-        (F.col("shortfall") + cut).alias("shortfall"),
-        lowered.alias("counters"),
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(counters))
+    return uses.groupBy("hour_start").agg(F.count("*").alias("total"), sketch.alias("tags"))
 
 
-def heavy_tags(summaries: DataFrame, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
-    """Every tag of the hourly summaries that may have reached ``min_share`` of its hour's uses."""
-    tags = summaries.select("hour_start", "total", "shortfall", F.inline("counters"))
-    at_most = F.col("n") + F.col("shortfall")
-    heavy = tags.where(at_most * min_share.denominator >= F.col("total") * min_share.numerator)
-    return heavy.select("hour_start", "tag", F.col("n").alias("approx_n"), "total")
+def merge_tag_summaries(summaries: DataFrame, counters: int = TAG_COUNTERS) -> DataFrame:
+    """One of ``tag_summaries`` per hour. Its bound on errors holds after any number of merges."""
+    sketch = F.call_function("approx_top_k_combine", F.col("tags"), F.lit(counters))
+    return summaries.groupBy("hour_start").agg(F.sum("total").alias("total"), sketch.alias("tags"))
+
+
+def heavy_tags(
+    summaries: DataFrame, counters: int = TAG_COUNTERS, min_share: Fraction = Fraction(1, 200)
+) -> DataFrame:
+    """Every tag of the hourly summaries that may have reached ``min_share`` of its hour's uses.
+
+    No estimate is below the true count, and all are exact in an hour with no more different tags
+    than ``counters``.
+    """
+    frequent = F.call_function("approx_top_k_estimate", F.col("tags"), F.lit(counters))
+    tags = summaries.select("hour_start", F.inline(frequent).alias("tag", "approx_n"), "total")
+    least = F.col("total") * min_share.numerator
+    return tags.where(F.col("approx_n") * min_share.denominator >= least)

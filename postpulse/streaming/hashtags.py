@@ -120,10 +120,10 @@ class HeavyHashtags(StreamJob):
         return tag_uses(rows, floor_time("created_at", HOUR).alias("hour_start")).drop("tag_no")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = checkpointed(batch.groupBy("hour_start", "tag").agg(F.count("*").alias("n")))
-        hours = counts.select("hour_start").distinct()
-        touched = self.table.read(before=batch_id).join(hours, "hour_start", "semi")
-        self.table.upsert(batch_id, estimates.add_to_tag_summaries(touched, counts, self.counters))
+        added = checkpointed(estimates.tag_summaries(batch, self.counters))
+        touched = self.table.read(before=batch_id).join(added, "hour_start", "semi")
+        merged = estimates.merge_tag_summaries(touched.unionByName(added), self.counters)
+        self.table.upsert(batch_id, merged)
 
     def result(self) -> DataFrame:
-        return estimates.heavy_tags(self.table.read())
+        return estimates.heavy_tags(self.table.read(), self.counters)

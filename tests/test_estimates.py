@@ -1,5 +1,6 @@
 """Sketches and samples against exact answers."""
 
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -14,7 +15,10 @@ from postpulse.queries.catalog import QUERIES
 from postpulse.settings import DAY
 from postpulse.streaming.hashtags import HeavyHashtags
 from tests.builders import at, parquet, post
-from tests.compare import assert_rows, rows_of, sql_rows
+from tests.compare import assert_rows, physical_plan, rows_of, sql_rows
+
+# A stored counter is a count, a length and a tag, which in these tests has up to 12 bytes.
+COUNTER_BYTES = 24
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -114,12 +118,26 @@ def test_heavy_hashtags(spark, data_dir):
 def test_heavy_hashtags_keep_their_bounds_when_counters_run_out(spark, tmp_path):
     random, truth = Random(23), Counter()
     for batch in range(3):
-        tags = [f"rare{random.randrange(3000)}" for _ in range(9000)]
+        tags = [f"rare{random.randrange(30_000)}" for _ in range(9000)]
         tags += [f"near{n}" for n in range(35, 65) for _ in range(n)] + [f"burst{batch}"] * 170
         truth.update((at(), tag) for tag in tags)
         rows = [post(f"#{tag}", 59 - batch) for tag in tags]
         parquet(tmp_path / "source" / f"{batch}.parquet", rows, schemas.POSTS)
         job = HeavyHashtags(spark, str(tmp_path / "source"), str(tmp_path / "out"))
         assert_heavy_hitters(rows_of(job.catch_up()), truth)
+    assert any(n > truth[hour, tag] for hour, tag, n, _ in rows_of(job.result()))
     (summary,) = job.table.read().collect()
-    assert summary.shortfall > 0 and len(summary.counters) <= estimates.TAG_COUNTERS
+    assert len(summary.tags.sketch) <= COUNTER_BYTES * estimates.TAG_COUNTERS
+
+
+def test_tasks_sketch_their_tags_instead_of_shuffling_them(spark):
+    tag = F.when(F.col("id") % 200 == 0, "").when(F.col("id") % 400 == 1, "light")
+    uses = spark.range(0, 400_000, 1, 4).select(
+        F.lit(at()).alias("hour_start"), tag.otherwise(F.col("id").cast("string")).alias("tag")
+    )
+    summaries = estimates.tag_summaries(uses)
+    (exchange,) = re.findall(r"hashpartitioning\(.*?\)", physical_plan(summaries))
+    assert "tag" not in exchange
+    assert len(summaries.first().tags.sketch) <= COUNTER_BYTES * estimates.TAG_COUNTERS
+    (heavy,) = estimates.heavy_tags(summaries).collect()
+    assert (heavy.tag, heavy.total) == ("", 400_000) and 2_000 <= heavy.approx_n <= 2_400

@@ -1,12 +1,13 @@
 """Token counts and token ids, exactly as a tokenizer's library gives them.
 
 Texts are cut into segments at boundaries that no token crosses: where white space follows a word,
-and for most tokenizers where a comma or a full stop does. That keeps a call of the tokenizer small
-however long a text is. And as most segments are common words, each distinct one is encoded once and
+and for most tokenizers where punctuation does. That keeps a call of the tokenizer small however
+long a text is. And as most segments are common words, each distinct one is encoded once and
 remembered, which saves most of the tokenizer's work.
 """
 
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,13 +30,18 @@ TEXT_BATCH_BYTES = 6 << 20
 # A tokenizer needs over a hundred bytes of memory for each byte that it encodes at once.
 _ENCODING_BATCH_BYTES = 32 << 10
 _MEMORY_BYTES = 48 << 20
+# A longer segment, as of Chinese, Japanese or minified code, is searched for further boundaries.
+_LONG_SEGMENT_BYTES = 1 << 10
 
 # What sentencepiece writes for a space, and so takes for one where a text holds it.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}".encode()
 # The last but one byte of each white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Between a digit, a Latin letter, a hiragana or an ideograph and the punctuation after it.
+_BEFORE_PUNCTUATION = re.compile('(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[!"&()+,./:;=?、。！，？])')
 # A tokenizer that encodes this differently in segments is only given whole texts.
 _BOUNDARY_PROBE = " It's one, of the  2,048\n\n ways:\tof\r\nthe.e caf\xe9 ́.\n  中 - 1 2 "
+_PUNCTUATION_PROBE = '{"A":f(x1)+2.5/y;z=3}?a&b!c? 中文，是。は、中！は？'
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,6 +56,12 @@ def _is_any(data: np.ndarray, values: Sequence[int]) -> np.ndarray:
     return found
 
 
+def _punctuation_cuts(segment: np.ndarray) -> np.ndarray:
+    """The bounds of the parts of a segment's UTF-8 bytes, which end before punctuation."""
+    parts = _BEFORE_PUNCTUATION.split(segment.tobytes().decode())
+    return bounds_of([len(part.encode()) for part in parts])
+
+
 class _JsonModel:
     """A model of the tokenizers library."""
 
@@ -62,7 +74,7 @@ class _JsonModel:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         splitter = self._tokenizer.pre_tokenizer
-        self._parts_punctuation = splitter and len(splitter.pre_tokenize_str("a, b.")) == 4
+        self.parts_punctuation = splitter and len(splitter.pre_tokenize_str("a, b.")) == 4
         self.added_tokens = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, segments: list[str]) -> list[list[int]]:
@@ -74,7 +86,7 @@ class _JsonModel:
         is_space = _is_any(data, b" \t\n\v\f\r")
         is_cut = is_space[1:] & ~is_space[:-1]
         is_cut[1:] &= ~_is_any(data[:-2], _WIDE_SPACE_BYTES)
-        if self._parts_punctuation:
+        if self.parts_punctuation:
             is_cut |= _is_any(data[1:], b",.") & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
         return is_cut
 
@@ -84,6 +96,7 @@ class _PieceModel:
 
     lead = " "
     added_tokens = ()
+    parts_punctuation = False
 
     def __init__(self, content: bytes) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -104,11 +117,14 @@ class Encoder:
         self._model = _PieceModel(model) if is_sentencepiece else _JsonModel(model)
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array([_BOUNDARY_PROBE, _BOUNDARY_PROBE.strip(), *self._model.added_tokens])
-        self.cuts_texts = False
+        probes = _BOUNDARY_PROBE, _BOUNDARY_PROBE.strip(), _PUNCTUATION_PROBE
+        probe = pa.array([*probes, *self._model.added_tokens])
+        # In the probe every segment counts as long, so that all kinds of boundaries are tried.
+        self.cuts_texts, self._long_bytes = False, 0
         whole, _ = self.ids(probe)
         self.cuts_texts = True
         self.cuts_texts = np.array_equal(whole, self.ids(probe)[0])
+        self._long_bytes = _LONG_SEGMENT_BYTES
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, and the bounds of each text among them."""
@@ -120,6 +136,11 @@ class Encoder:
         if self.cuts_texts:
             is_start[1:-1] |= self._model.is_safe_cut(data, is_start)
         starts = np.flatnonzero(is_start)
+        long_ones = np.flatnonzero(np.diff(starts) > self._long_bytes)
+        if self.cuts_texts and self._model.parts_punctuation and len(long_ones):
+            for start, end in zip(starts[long_ones], starts[long_ones + 1]):
+                is_start[start + _punctuation_cuts(data[start:end])] = True
+            starts = np.flatnonzero(is_start)
         buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
         segments = pa.StringArray.from_buffers(len(starts) - 1, *buffers)
         return segments, np.searchsorted(starts, bounds)

@@ -1,6 +1,7 @@
 """Token counts and ids against the tokenizers' own encoding of whole texts."""
 
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tests.llm import corpus
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0    　'sé́Σ1.,中▁", "  ", "the", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
+PUNCTUATED = [*TRICKY, *'Azはー!"&()+/:;=?、。！，？|', "\N{COMBINING LONG SOLIDUS OVERLAY}"]
+PUNCTUATED_TEXT = st.lists(st.sampled_from(PUNCTUATED), max_size=30).map("".join)
 
 
 @cache
@@ -51,6 +54,24 @@ def test_segments_encode_like_whole_texts(name, texts):
     assert_same_as_whole(name, texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(PUNCTUATED_TEXT, min_size=1, max_size=6))
+def test_cuts_before_punctuation_change_no_token(name, texts):
+    with patch.object(encoder(name), "_long_bytes", 0):
+        assert_same_as_whole(name, texts)
+
+
+@pytest.mark.parametrize("name", FILES[:2])
+def test_long_texts_without_spaces_are_encoded_in_small_parts(name):
+    chinese = "".join(f"第{number}句话没有空格，但是有标点。" for number in range(3000))
+    minified = "".join(f'{{"ID":{number}}}' for number in range(10_000))
+    model = encoder(name)._model
+    with patch.object(model, "encode", wraps=model.encode) as encode:
+        assert_same_as_whole(name, [chinese, minified])
+    assert max(len(segment) for call in encode.call_args_list for segment in call.args[0]) < 50
+
+
 def test_forgetting_segments_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
     for seed in range(5):

@@ -56,6 +56,27 @@ def balanced_slices(*texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slic
         start = stop
 
 
+def release_free_memory() -> None:
+    """Give the memory that Arrow and numpy have freed back to the system.
+
+    A Python worker outlives its tasks, and both allocators would keep the most that they ever held.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def group_function(compute: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` that gives back the memory that a large group took."""
+
+    def over_group(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        if group.nbytes > BATCH_BYTES:
+            release_free_memory()
+        return result
+
+    return over_group
+
+
 def text_function(
     spark: SparkSession,
     compute: Callable[..., pa.Array],
@@ -71,6 +92,7 @@ def text_function(
             compute(*(column[rows] for column in texts)).cast(result_type)
             for rows in balanced_slices(*texts, limit=batch_bytes)
         ]
+        release_free_memory()
         return pa.concat_arrays(parts or [pa.array([], result_type)])
 
     function = F.arrow_udf(over_texts, from_arrow_type(result_type))

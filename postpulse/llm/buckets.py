@@ -17,6 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.batches import group_function
 from postpulse.llm.sampling import random_bits, uniform
 from postpulse.llm.shared_shingles import shared_shingle_bounds
 from postpulse.llm.similarity import Similarity
@@ -140,7 +141,7 @@ def linked_components(
         # While there is little to verify, blocks shrink to one task's share, so that all have work.
         block_weight = min(similarity.block_shingles, (weight or 1) / n_tasks)
         tiles = _tiles(families, texts, block_weight, pass_no).groupBy("centre", "low", "high")
-        links = staged(tiles.applyInArrow(lambda tile: similarity.links(tile), _LINKS))
+        links = staged(tiles.applyInArrow(group_function(similarity.links), _LINKS))
         earlier, components = components, connected_components(links.union(components))
         release(earlier, links)
         if goes_on:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.llm.batches import balanced_slices, ship_library, unused_name
+from postpulse.llm.batches import balanced_slices, release_free_memory, ship_library, unused_name
 from postpulse.llm.packing_plan import Run, plan_packing
 from postpulse.llm.sampling import random_bits
 from postpulse.llm.tokens import TEXT_BATCH_BYTES, SharedTokenizer
@@ -73,6 +73,7 @@ def token_pieces(
                 ids, bounds = tokenizer.encoder().ids(batch[1][rows])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield pa.record_batch(_cut(batch[0][rows], ids, bounds, capacity), schema.names)
+            release_free_memory()
 
     return texts.mapInArrow(tokenise, schema)
 

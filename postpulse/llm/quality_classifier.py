@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.batches import balanced_slices, ship_library, text_function
+from postpulse.llm.batches import balanced_slices, group_function, ship_library, text_function
 from postpulse.llm.sampling import bounded_sample, random_bits
 from postpulse.llm.words import GOLDEN_GAMMA, Words, scramble, window_hashes
 from postpulse.plans.workspace import release, staged
@@ -165,7 +165,7 @@ def fit_quality_classifier(
         .withColumn("shard", F.col("order") % n_shards)
         .repartition(4 * n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(train_shard, "shard bigint, weights binary")
+        .applyInArrow(group_function(train_shard), "shard bigint, weights binary")
         .collect()
     )
     release(sample)

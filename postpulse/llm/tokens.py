@@ -25,11 +25,14 @@ from postpulse.llm.batches import balanced_slices, text_function
 from postpulse.llm.words import bounds_of, sums_between, utf8_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Every batch of texts costs one pass over the remembered segments, so batches are large.
-TEXT_BATCH_BYTES = 6 << 20
+# A batch of texts costs a pass over the remembered segments, and some 15 times its size in memory.
+TEXT_BATCH_BYTES = 2 << 20
 # A tokenizer needs over a hundred bytes of memory for each byte that it encodes at once.
 _ENCODING_BATCH_BYTES = 32 << 10
 _MEMORY_BYTES = 48 << 20
+_PAGE_BYTES = 1 << 20
+_IDS = pa.list_(pa.uint32())
+_PAGE = pa.schema({"segment": pa.string(), "ids": _IDS})
 # A longer segment, as of Chinese, Japanese or minified code, is searched for further boundaries.
 _LONG_SEGMENT_BYTES = 1 << 10
 
@@ -115,8 +118,7 @@ class Encoder:
 
     def __init__(self, model: bytes, is_sentencepiece: bool) -> None:
         self._model = _PieceModel(model) if is_sentencepiece else _JsonModel(model)
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._pages: list[pa.RecordBatch] = []
         probes = _BOUNDARY_PROBE, _BOUNDARY_PROBE.strip(), _PUNCTUATION_PROBE
         probe = pa.array([*probes, *self._model.added_tokens])
         # In the probe every segment counts as long, so that all kinds of boundaries are tried.
@@ -126,7 +128,7 @@ class Encoder:
         self.cuts_texts = np.array_equal(whole, self.ids(probe)[0])
         self._long_bytes = _LONG_SEGMENT_BYTES
 
-    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _segments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of all texts, and the bounds of each text among them."""
         if self._model.lead:
             texts = pc.binary_replace_slice(texts, 0, 0, self._model.lead)
@@ -143,32 +145,41 @@ class Encoder:
             starts = np.flatnonzero(is_start)
         buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
         segments = pa.StringArray.from_buffers(len(starts) - 1, *buffers)
-        return segments, np.searchsorted(starts, bounds)
+        return segments.dictionary_encode(), np.searchsorted(starts, bounds)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        """Add segments with their ids to the memory, whose full pages are never copied."""
+        if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        filled = np.cumsum([kept.nbytes for kept in self._pages])
+        if filled[-1] > _MEMORY_BYTES:
+            # Common segments come early, so the later ones are those to forget.
+            del self._pages[np.searchsorted(filled, _MEMORY_BYTES * 3 // 4) :]
 
     def _learn(self, segments: pa.Array) -> pa.ListArray:
         """The ids of distinct segments. Those that aren't known yet are encoded and remembered."""
-        while self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            # Common segments come early, so the later ones are those to forget.
-            n_kept = len(self._known) * 3 // 4
-            self._known, self._known_ids = self._known[:n_kept], self._known_ids[:n_kept]
-        wanted = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
-        places = np.full(len(segments), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = segments.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        new_ids = [
-            pa.array(self._model.encode(new[rows].to_pylist()), self._known_ids.type)
+        known = pa.Table.from_batches(self._pages, _PAGE)
+        wanted = pc.index_in(known["segment"], segments)
+        known_ids, places = known["ids"].filter(wanted.is_valid()), wanted.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(segments)), places)
+        new = segments.take(new_places)
+        encoded = [
+            pa.array(self._model.encode(new[rows].to_pylist()), _IDS)
             for rows in balanced_slices(new, limit=_ENCODING_BATCH_BYTES)
         ]
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        self._known = pa.concat_arrays([self._known, new])
-        return self._known_ids.take(places)
+        new_ids = pa.chunked_array(encoded, _IDS).combine_chunks()
+        self._remember(pa.record_batch([new, new_ids], _PAGE))
+        order = np.empty(len(segments), np.int64)
+        order[np.append(places, new_places)] = np.arange(len(segments))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
 
     def _coded(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of the distinct segments, which one each segment is, and the texts' lengths."""
-        segments, bounds = self._segments(texts)
-        coded = segments.dictionary_encode()
+        coded, bounds = self._segments(texts)
         ids, codes = self._learn(coded.dictionary), coded.indices.to_numpy()
+        # Arrow would hold on to its hash tables' room, which neither numpy nor the model can use.
+        pa.default_memory_pool().release_unused()
         return ids, codes, sums_between(ids.value_lengths().to_numpy()[codes], bounds)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:

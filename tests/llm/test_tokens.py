@@ -72,10 +72,13 @@ def test_long_texts_without_spaces_are_encoded_in_small_parts(name):
     assert max(len(segment) for call in encode.call_args_list for segment in call.args[0]) < 50
 
 
-def test_forgetting_segments_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
+@pytest.mark.parametrize("memory_bytes", [2000, 20_000])
+def test_forgetting_segments_changes_nothing(monkeypatch, memory_bytes):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", memory_bytes)
+    monkeypatch.setattr(tokens, "_PAGE_BYTES", 500)
     for seed in range(5):
         assert_same_as_whole(FILES[1], [corpus.prose(seed, 300), corpus.prose(0)])
+        assert sum(page.nbytes for page in encoder(FILES[1])._pages) <= memory_bytes
 
 
 def test_tokenizer_whose_tokens_cross_spaces_gets_whole_texts():

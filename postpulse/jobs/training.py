@@ -14,7 +14,7 @@ from postpulse.models.naive_bayes import NaiveBayes, accuracy
 from postpulse.models.suggestions import Suggester
 from postpulse.models.word_weights import learn_word_weights
 from postpulse.operators.posts import first_deliveries, is_own_english_text
-from postpulse.plans.workspace import concurrently
+from postpulse.plans.workspace import concurrently, staged
 from postpulse.sources import readers, writers
 
 
@@ -61,7 +61,7 @@ def suggest_hashtags(spark: SparkSession, posts: str, output: str) -> DataFrame:
     history = readers.read_posts(spark, posts)
     is_early = classifiers.is_before_test_period(history)
     early = first_deliveries(history, "text", where=is_own_english_text() & is_early)
-    recent = first_deliveries(history, "text", where=is_own_english_text() & ~is_early)
+    recent = staged(first_deliveries(history, "text", where=is_own_english_text() & ~is_early))
     model = Suggester.train(early).saved(f"{output}/model")
     suggested = writers.write_table(model.suggest(recent), output, "suggestions")
     writers.write_evaluation(model.hits(suggested, recent), output)

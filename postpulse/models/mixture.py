@@ -2,18 +2,23 @@
 
 A post is too short to mix topics, so the model gives each post one: a mixture of unigrams, fitted
 by expectation maximization (Nigam et al., "Text Classification from Labeled and Unlabeled Documents
-using EM", 2000). Each step joins the posts' words to the word table and sums them up again.
+using EM", 2000).
+
+A few words make up most of any text. As many of the commonest as fit are broadcast, so that tasks
+weigh and sum them where the posts are. Only the uses of the remaining, rare words are joined.
 """
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.json_values import constant
-from postpulse.plans.joins import Lookup
-from postpulse.plans.rows import no_rows
-from postpulse.plans.workspace import cached, staged_after
+from postpulse.models.beliefs import believed_uses, numbered, weight_matrix
+from postpulse.plans.joins import Lookup, broadcast_limit, join_skewed
+from postpulse.plans.rows import no_rows, spread
+from postpulse.plans.workspace import release, staged_after
 
 MAX_STEPS = 1_000
 # Weights are whole multiples of this, so their sums don't depend on the order of adding.
@@ -26,35 +31,38 @@ def _per_topic(template: str, n_topics: int) -> Column:
     return F.expr(f"array({', '.join(map(template.format, range(n_topics)))})")
 
 
-def _fits(words: Lookup, cells: DataFrame, key: str, n_topics: int) -> DataFrame:
-    """How well each topic would ``fit`` each text, whose ``key`` comes with every ``word``."""
-    fit = _per_topic("sum(weights[{0}])", n_topics).alias("fit")
-    return words.attach(cells, "inner").groupBy(key).agg(fit)
+def _fit(n_topics: int) -> Column:
+    """How well each topic would ``fit`` a group of words with their ``weights``."""
+    return _per_topic("sum(weights[{0}])", n_topics).alias("fit")
+
+
+def _rare_limit(words: DataFrame, n_topics: int) -> int:
+    """The least count such that the weights of all words with a higher ``n`` fit a broadcast."""
+    room = broadcast_limit(words.sparkSession)
+    histogram = words.groupBy("n").agg(F.sum(F.octet_length("word") + 8 * (n_topics + 4)))
+    for n, n_bytes in sorted(histogram.collect(), reverse=True):
+        if (room := room - n_bytes) < 0:
+            return n
+    return 0
 
 
-def _beliefs(words: Lookup, cells: DataFrame, n_topics: int) -> DataFrame:
-    """Each wording's ``belief`` in every topic, and the log likelihood that topics ``gain`` it."""
-    best = F.col("best")
-    odds = F.aggregate("fit", F.lit(0.0), lambda so_far, fit: so_far + F.exp(fit - best))
-    belief = _per_topic(f"exp(fit[{{0}}] - gain) / {n_topics}", n_topics)
-    return (
-        _fits(words, cells, "wording", n_topics)
-        .withColumn("best", F.array_max("fit"))
-        .withColumn("gain", best + F.log(odds / n_topics))
-        .select("wording", "gain", belief.alias("belief"))
+def _vocabulary(wordings: DataFrame) -> DataFrame:
+    """Each ``word``, which ``n`` wordings hold, with its ``weight`` and ``share`` in them all."""
+    cells = wordings.withColumn("size", F.size("words")).withColumn("word", F.explode("words"))
+    return cells.groupBy("word").agg(
+        F.count("*").alias("n"),
+        F.sum(1 / F.sqrt("size")).alias("weight"),
+        F.sum(1 / F.col("size")).alias("share"),
     )
 
 
-def _scales(cells: DataFrame) -> tuple[float, Column] | None:
-    """The mean ``weight`` of a cell, and the importance of a word that ``n`` wordings hold.
+def _scales(words: DataFrame) -> tuple[float, Column] | None:
+    """The mean weight of a word's use, and the importance of a word that ``n`` wordings hold.
 
-    Importance is the inverse document frequency, with a mean of 1 over all cells. It is discounted
+    Importance is the inverse document frequency, with a mean of 1 over all uses. It is discounted
     for rare words, down to nothing for one that can't link two wordings. None without any word.
     """
     n = F.col("n")
-    words = cells.groupBy("word").agg(
-        F.count("*").alias("n"), F.sum("weight").alias("weight"), F.sum("share").alias("share")
-    )
     totals = words.agg(F.sum(n), F.sum("share"), F.sum("weight"), F.sum(n * F.log(n)))
     n_cells, n_wordings, weight, log_frequencies = totals.first()
     if n_cells is None:
@@ -76,6 +84,26 @@ def _word_table(counts: DataFrame, sizes: list[float]) -> DataFrame:
     return counts.where(F.col("importance") > 0).select("word", "uses", weights)
 
 
+def _with_rare_words(
+    wordings: DataFrame, cells: DataFrame | None, model: DataFrame, n_topics: int
+) -> DataFrame:
+    """Numbered wordings with their ``rare`` words in ``cells`` and those words' ``fit``, if any."""
+    # Handing a run of null arrays to Arrow takes quadratic time, so these are empty instead.
+    empty = {"rare": F.array().cast("array<string>"), "fit": F.array().cast("array<double>")}
+    plain = wordings.withColumns(empty)
+    if cells is None:
+        return plain
+    fits = (
+        join_skewed(cells, model.select("word", "weights"), ["word"])
+        .groupBy("wording")
+        .agg(F.collect_list("word").alias("rare"), _fit(n_topics))
+    )
+    has_others = F.size("others") > 0
+    joined = wordings.where(has_others).join(fits.hint("merge"), "wording", "left")
+    filled = joined.withColumns({name: F.coalesce(name, empty[name]) for name in empty})
+    return plain.where(~has_others).unionByName(filled)
+
+
 def fit_mixture(texts: DataFrame, n_topics: int, tolerance: float) -> DataFrame:
     """``(word, uses, weights)``, with one entry per topic, from rows of distinct ``words``.
 
@@ -85,46 +113,73 @@ def fit_mixture(texts: DataFrame, n_topics: int, tolerance: float) -> DataFrame:
     """
     if n_topics < 1 or tolerance <= 0:
         raise ValueError("n_topics and tolerance must be positive")
-    wordings = texts.select(F.xxhash64(F.sort_array("words")).alias("wording"), "words")
-    cells = wordings.dropDuplicates(["wording"]).select(
-        "wording",
-        (F.size("words") ** -1).alias("share"),
-        (F.size("words") ** -0.5).alias("weight"),
-        F.explode("words").alias("word"),
-    )
-    with cached(cells.sortWithinPartitions("wording")) as cells:
-        if (scales := _scales(cells)) is None:
-            return no_rows(texts.sparkSession, _MODEL)
-        mean_weight, importance = scales
-        scale = F.col("importance") / mean_weight
-        scaled = {"uses": F.transform("uses", lambda n: scale * n), "total": scale * F.col("total")}
-        start = _per_topic(f"double(pmod(wording, {n_topics}) = {{0}})", n_topics)
-        believed = cells.withColumns({"belief": start, "gain": F.lit(math.nan)})
-        counts, words, last_gain = cells, None, math.nan
+    spark, n = texts.sparkSession, F.col("n")
+    hashed = texts.select(F.xxhash64(F.sort_array("words")).alias("wording"), "words")
+    distinct = staged_after(hashed.dropDuplicates(["wording"]))
+    wordings = distinct.where(F.size("words") > 0)
+    counts = staged_after(_vocabulary(wordings))
+    if (scales := _scales(counts)) is None:
+        release(distinct, counts)
+        return no_rows(spark, _MODEL)
+    mean_weight, importance = scales
+    scale = F.col("importance") / mean_weight
+    uses = _per_topic(f"importance / {mean_weight}d * uses[{{0}}]", n_topics)
+    scaled = {"uses": uses, "total": scale * F.col("weight")}
+
+    limit = _rare_limit(counts.where(n > 1), n_topics)
+    is_common, is_rare = n > max(limit, 1), n.between(2, limit)
+    words = counts.where(is_common).select("word", "n").toArrow().sort_by("n")["word"]
+    with ExitStack() as cleanup:
+        common = spark.sparkContext.broadcast(words.combine_chunks())
+        cleanup.callback(common.destroy)
+        wordings = staged_after(spread(numbered(wordings, common), "wording"), distinct)
+        cleanup.callback(release, wordings)
+        cells = None
+        if limit:
+            others = wordings.select("wording", F.explode("others").alias("word"))
+            cells = staged_after(join_skewed(others, counts.where(is_rare), ["word"], "semi"))
+            cleanup.callback(release, cells)
+        rare = counts.where(is_rare).withColumn("weights", F.array_repeat(F.lit(0.0), n_topics))
+        matrix, last_gain = None, math.nan
         for _ in range(MAX_STEPS):
-            sums = believed.groupBy("word").agg(
-                _per_topic("sum(weight * belief[{0}])", n_topics).alias("uses"),
-                F.sum("weight").alias("total"),
-                F.sum(F.col("weight") * F.col("share") * F.col("gain")).alias("gain"),
-                F.count("*").alias("n"),
+            weights = spark.sparkContext.broadcast(matrix)
+            believers = _with_rare_words(wordings, cells, rare, n_topics)
+            sums = (
+                believed_uses(believers, common, weights, n_topics)
+                .groupBy("word")
+                .agg(_per_topic("sum(uses[{0}])", n_topics), F.sum("gain"))
+                .toDF("word", "uses", "gain")
+                .join(counts.where(n > 1).select("word", "n", "weight"), "word", "left")
             )
             sums = sums.withColumn("importance", importance).withColumns(scaled)
             counts = staged_after(sums, counts)
+            weights.destroy()
             topic_sizes = _per_topic("coalesce(sum(uses[{0}]), 0)", n_topics)
-            sizes, gain = counts.agg(topic_sizes, F.coalesce(F.sum("gain"), F.lit(0.0))).first()
-            model = _word_table(counts, sizes)
+            sizes, gain = counts.agg(topic_sizes, F.sum("gain")).first()
             if math.isclose(gain, last_gain, rel_tol=tolerance, abs_tol=_WEIGHT_UNIT):
-                return model
-            weights, last_gain = model.drop("uses"), gain
-            words = words.with_values(weights) if words else Lookup(weights, ["word"], salts=1)
-            believed = cells.join(_beliefs(words, cells, n_topics).hint("merge"), "wording")
+                return _word_table(counts, sizes)
+            frequent, rare = (_word_table(counts.where(c), sizes) for c in (is_common, is_rare))
+            matrix, last_gain = weight_matrix(frequent, common.value, n_topics), gain
     raise ArithmeticError(f"the topics did not converge in {MAX_STEPS} steps")
 
 
+def _with_weights(cells: DataFrame, words: Lookup, n_topics: int) -> DataFrame:
+    """The rows with a known ``word``, and its ``weights``. Rows of common words don't move."""
+    if words.is_small:
+        return words.attach(cells, "inner")
+    counts = cells.groupBy("word").agg(F.count("*").alias("n"))
+    used = staged_after(words.table.join(counts, "word"))
+    is_common = F.col("n") > _rare_limit(used, n_topics)
+    common = F.broadcast(used.where(is_common))
+    rare = join_skewed(cells.join(common, "word", "anti"), used.where(~is_common), ["word"])
+    return cells.join(common, "word").unionByName(rare)
+
+
 def likeliest_topics(model: DataFrame, posts: DataFrame) -> DataFrame:
     """``(post_id, topic)``, numbered from 1, for the posts with any known word in ``words``."""
     words = Lookup(model.select("word", "weights"), ["word"])
     (n_topics,) = words.table.select(F.size("weights")).first() or (1,)
     cells = posts.select("post_id", F.explode_outer("words").alias("word"))
+    fits = _with_weights(cells, words, n_topics).groupBy("post_id").agg(_fit(n_topics))
     topic = F.array_position("fit", F.array_max("fit")).cast("int").alias("topic")
-    return _fits(words, cells, "post_id", n_topics).select("post_id", topic)
+    return fits.select("post_id", topic)

@@ -3,8 +3,13 @@
 Accounts move to the neighbouring community that raises modularity most, then whole communities do
 the same (Blondel et al., "Fast unfolding of communities in large networks", 2008). Unlike plain
 label propagation, this doesn't let one viral account swallow the graph.
+
+Links are dealt out to tasks once per level and stay there. In a sweep, a node sends its community
+along them to the neighbours whose turn it is, and nothing else of the links is shuffled.
 """
 
+import math
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,44 +19,109 @@ from postpulse.functions.text import distinct_hashtags
 from postpulse.operators import scoring
 from postpulse.operators.accounts import retweet_edges
 from postpulse.operators.posts import first_deliveries, has_text_in
-from postpulse.plans.joins import Lookup, join_skewed
+from postpulse.plans.joins import Lookup, join_skewed, with_group_total
 from postpulse.plans.ranking import top_per_group
-from postpulse.plans.workspace import release, staged, staged_after
-
-
-def _move(
-    links: DataFrame, nodes: DataFrame, total_weight: int, level: int, sweep: int
-) -> DataFrame:
-    """Move half of the ``(node, degree, community)`` rows to their best community.
-
-    The other half moves in the next sweep; neighbours moving at once would just trade places. Each
-    row also tells the community that it ``held``, and its ``merit``: its part in their modularity.
-    """
-
-    def has_turn(node: str) -> Column:
-        return F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-
-    outward = links.where(F.col("source") != F.col("target"))
-    neighbours = nodes.select(F.col("node").alias("target"), F.col("community").alias("option"))
-    ties = (
-        join_skewed(outward, neighbours, ["target"])
-        .select(F.col("source").alias("node"), "option", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = join_skewed(join_skewed(ties, volumes, ["option"]), nodes, ["node"])
-    degree, stays = F.col("degree"), F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - others / total_weight * degree
-    # Two movers that fancy each other's community meet in the lower one instead of swapping.
-    is_open = (F.col("option") < F.col("community")) | ~has_turn("option")
-    open_options = options.where(stays | (has_turn("node") & is_open))
-    return open_options.groupBy("node", "degree", F.col("community").alias("held")).agg(
-        F.min(F.struct(-gain, ~stays, "option"))["option"].alias("community"),
-        F.sum(F.when(stays, gain / total_weight)).alias("merit"),
-    )
+from postpulse.plans.workspace import cached, release, staged, staged_after
+
+# A node with more links than this is a hub. It is cut into parts, which different tasks work on.
+LINKS_PER_PART = 100_000
+_LINKS_PER_TASK = 1_000_000
+_PART = ["node", "part"]
+
+
+def _part(key: str) -> Column:
+    """Which of a node's ``n_parts`` parts deals with ``key``."""
+    return F.pmod(F.xxhash64(key), F.col("n_parts")).alias("part")
+
+
+def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows by ``node`` and ``part``, laid out so that joins between such tables need no shuffle."""
+    return rows.repartition(n_tasks, *_PART).sortWithinPartitions(*_PART)
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """``links`` go from a ``part`` of a ``node`` to another node, the ``target`` of ``n_parts``."""
+
+    links: DataFrame
+    total_weight: int
+    n_tasks: int
+    has_hubs: bool
+
+    @classmethod
+    def of(cls, links: DataFrame, nodes: DataFrame, total_weight: int) -> "_Graph":
+        """Deal links out to as many tasks as their number calls for."""
+        n_links, n_cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+        n_tasks = math.ceil(max(n_links / _LINKS_PER_TASK, min(n_links / LINKS_PER_PART, n_cores)))
+        hubs = Lookup(nodes.where(F.col("n_parts") > 1).select("node", "n_parts"), ["node"])
+
+        def with_parts(rows: DataFrame, end: str) -> DataFrame:
+            return hubs.renamed(node=end).attach(rows).fillna(1, ["n_parts"])
+
+        outward = with_parts(links.where(F.col("source") != F.col("target")), "source")
+        parted = outward.select(F.col("source").alias("node"), _part("target"), "target", "weight")
+        dealt = _dealt(with_parts(parted, "target"), n_tasks)
+        return cls(dealt, total_weight, n_tasks, hubs.n_rows > 0)
+
+    def parts(self, nodes: DataFrame) -> DataFrame:
+        """One row for each ``part`` of each node, with the ``volume`` of its community."""
+        measured = with_group_total(nodes, ["community"], "degree", "volume")
+        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+        return _dealt(measured.withColumn("part", part), self.n_tasks)
+
+    def _offers(self, parts: DataFrame, where: Column, split_by: str) -> DataFrame:
+        """For the target ``node`` of some links, their other end's community as an ``option``."""
+        options = parts.select(*_PART, "community", "volume").toDF(*_PART, "option", "size")
+        sent = self.links.where(where).join(options.hint("merge"), _PART)
+        node = F.col("target").alias("node")
+        return sent.select(node, _part(split_by), "option", "size", "weight")
+
+    def modularity_gain(self, parts: DataFrame) -> float:
+        """How much higher modularity is than with each node in a community of its own."""
+        offers = self._offers(parts, F.col("node") < F.col("target"), "node").drop("size")
+        met = _dealt(offers, self.n_tasks).join(parts.hint("merge"), _PART)
+        inside = met.select(F.when(F.col("option") == F.col("community"), 2.0 * F.col("weight")))
+        degree = F.col("degree")
+        by_chance = (F.col("volume") - degree) / self.total_weight * degree
+        gains = inside.union(parts.where(F.col("part") == 0).select(-by_chance)).toDF("gain")
+        return (gains.agg(F.sum("gain")).first()[0] or 0.0) / self.total_weight
+
+    def move(self, parts: DataFrame, level: int, sweep: int) -> DataFrame:
+        """``(node, degree, n_parts, community)`` with half of the nodes in their best community.
+
+        The other half moves in the next sweep; neighbours moving at once would just trade places.
+        """
+        degree, community, option = F.col("degree"), F.col("community"), F.col("option")
+
+        def has_turn(node: str) -> Column:
+            return F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+
+        def rated(choice: Column, volume: str, weight: Column) -> Column:
+            stays = choice == community
+            others = F.col(volume) - F.when(stays, degree).otherwise(0)
+            loss = others / self.total_weight * degree - weight
+            return F.struct(loss.alias("loss"), (~stays).alias("moves"), choice.alias("community"))
+
+        # Two movers that fancy each other's community meet in the lower one instead of swapping.
+        is_open = option.isNotNull() & ((option <= community) | ~has_turn("option"))
+        offered = F.when(is_open, rated(option, "size", F.col("weight")))
+        best = F.least(offered, rated(community, "volume", F.lit(0)))
+        kept = [F.min(name).alias(name) for name in ("degree", "n_parts", "best")]
+
+        def summed(offers: DataFrame) -> DataFrame:
+            return offers.groupBy(*_PART, "option", "size").agg(F.sum("weight").alias("weight"))
+
+        def choices(of_hubs: bool) -> DataFrame:
+            is_meant = (F.col("n_parts") > 1) == of_hubs
+            offers = self._offers(parts, has_turn("target") & is_meant, "option")
+            # Most neighbours of a hub may be in one community, which a single part deals with.
+            ties = summed((summed(offers) if of_hubs else offers).repartition(self.n_tasks, *_PART))
+            met = parts.where(is_meant).join(ties.hint("merge"), _PART, "left")
+            chosen = met.withColumn("best", best).groupBy(*_PART).agg(*kept)
+            whole = chosen.groupBy("node").agg(*kept) if of_hubs else chosen
+            return whole.select("node", "degree", "n_parts", "best.community")
+
+        return choices(False).union(choices(True)) if self.has_hubs else choices(False)
 
 
 def _settle(
@@ -59,26 +129,35 @@ def _settle(
 ) -> tuple[DataFrame, float]:
     """Sweep until a turn for every node raises modularity by less than ``tolerance``.
 
-    Returns staged nodes with the community that each ``held``, and the modularity that they gained.
+    Returns staged nodes with the ``community`` of each, and the modularity that they gained.
     """
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes, gained = degrees.withColumn("community", F.col("node")), 0.0
-    for sweep in count():
-        current = nodes.select("node", "degree", "community")
-        nodes = staged_after(_move(links, current, total_weight, level, sweep), nodes)
-        if sweep and sweep % 2 == 0:
-            before, gained = gained, nodes.agg(F.sum("merit")).first()[0] or 0.0
-            if gained - before < tolerance:
-                return nodes, gained
-
-
-def _between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Links with each end replaced by its community, summed per pair of communities."""
-    for end in ("source", "target"):
+    degrees = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("degree"), F.ceil(F.count("*") / LINKS_PER_PART).alias("n_parts")
+    )
+    nodes, gained = staged(degrees.withColumn("community", F.col("node"))), 0.0
+    graph = _Graph.of(links, nodes, total_weight)
+    with cached(graph.links):
+        for sweep in count():
+            with cached(graph.parts(nodes)) as parts:
+                if sweep and sweep % 2 == 0:
+                    before, gained = gained, graph.modularity_gain(parts)
+                    if gained - before < tolerance:
+                        return nodes, gained
+                nodes = staged_after(graph.move(parts, level, sweep), nodes)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("target", "source", "weight"))
+
+
+def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Edges with each end replaced by its community, summed per pair in either direction."""
+    ends = ("source", "target")
+    for end in ends:
         names = members.select(F.col("node").alias(end), "community")
-        renamed = join_skewed(links, names, [end]).drop(end).withColumnRenamed("community", end)
-        links = renamed.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return links
+        edges = join_skewed(edges, names, [end]).drop(end).withColumnRenamed("community", end)
+    pairs = edges.groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    return pairs.agg(F.sum("weight").alias("weight"))
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.005) -> tuple[DataFrame, DataFrame]:
@@ -89,19 +168,20 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> tuple[DataFr
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
     stored = staged(edges)
-    links = stored.union(stored.select("target", "source", "weight"))
+    links = _both_ways(stored)
     total_weight = links.agg(F.sum("weight")).first()[0]
     members = links.select("source", "source").toDF("node", "community").distinct()
     levels, gained = count(), tolerance if total_weight else 0.0
     while gained >= tolerance:
         nodes, gained = _settle(links, total_weight, next(levels), tolerance)
         if gained > 0:
-            merged = nodes.select("node", F.col("held").alias("community"))
+            merged = nodes.select("node", "community")
             renamed = join_skewed(members.toDF("member", "node"), merged, ["node"]).drop("node")
             members = staged_after(renamed.toDF("node", "community"), members)
-            links = stored = staged_after(_between_communities(links, merged), stored)
+            stored = staged_after(_between_communities(stored, merged), stored)
+            links = _both_ways(stored)
         release(nodes)
-    return members, links
+    return members, links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def retweet_communities(posts: DataFrame, words: Lookup, n_tags: int = 5) -> DataFrame:

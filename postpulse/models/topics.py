@@ -11,6 +11,7 @@ from postpulse.operators import scoring
 from postpulse.operators.posts import first_deliveries, is_own_english_text
 from postpulse.plans.joins import Lookup
 from postpulse.plans.ranking import top_per_group
+from postpulse.plans.workspace import staged
 from postpulse.settings import HOUR
 
 
@@ -27,7 +28,8 @@ def post_topics(
     one are reported under a null topic. For ``tolerance``, see ``fit_mixture``.
     """
     own = first_deliveries(posts, "created_at", "text", where=is_own_english_text())
-    worded = own.select("post_id", F.array_distinct(text.folded_words("text")).alias("words"))
+    words = F.array_distinct(text.folded_words("text")).alias("words")
+    worded = staged(own.select("post_id", words))
     model = fit_mixture(worded, n_topics, tolerance)
 
     strengths = F.zip_with("uses", "weights", lambda uses, weight: uses * weight)

@@ -321,3 +321,18 @@ def test_topics_that_do_not_converge_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(mixture, "MAX_STEPS", 2)
     with pytest.raises(ArithmeticError, match="converge"):
         topics.post_topics(planted_posts(spark), two_words(spark), n_topics=2)
+
+
+def test_topics_split_each_text_into_words_once(spark, monkeypatch):
+    n_splits, folded_words = spark.sparkContext.accumulator(0), topics.text.folded_words
+
+    @F.udf("string")
+    def counted(text):
+        n_splits.add(1)
+        return text
+
+    monkeypatch.setattr(topics.text, "folded_words", lambda text: folded_words(counted(text)))
+    rows = posts(spark, post("good sun"), post("good rain"), post("bad rain"))
+    found = topics.post_topics(rows, two_words(spark), n_topics=1).collect()
+    assert [(row.topic, row.n_posts) for row in found] == [(1, 3)]
+    assert n_splits.value == 3

@@ -67,16 +67,7 @@ class OutageReport(TrendReport):
         return super().transform(rows).unionByName(blanks, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = (
-            batch.where(F.col("received_at").isNotNull())
-            .groupBy(next_boundary("received_at", self.report.slide).alias("window_end"))
-            .agg(F.max("received_at").alias("last_received_at"), F.lit(batch_id).alias("batch_id"))
-        )
-        received, _ = concurrently(
-            self.spark,
-            lambda: self._add_panes(batch, batch_id),
-            lambda: self._arrivals.upsert(batch_id, arrivals),
-        )
+        received = self._add_panes(batch, batch_id)
         if self.until is None:
             self._report_until(epoch_micros(wall_clock()), received)
         elif received is not None:
@@ -85,6 +76,17 @@ class OutageReport(TrendReport):
     def finish(self) -> None:
         self._report_until(epoch_micros(self.until or wall_clock()), None)
 
+    def _note_arrivals(self, batch: DataFrame, batch_id: int) -> Span | None:
+        """Store each slide's last arrival. These few rows span the same windows as the batch."""
+        arrivals = (
+            batch.where(F.col("received_at").isNotNull())
+            .groupBy(next_boundary("received_at", self.report.slide).alias("window_end"))
+            .agg(F.max("received_at").alias("last_received_at"), F.lit(batch_id).alias("batch_id"))
+        )
+        self._arrivals.upsert(batch_id, arrivals)
+        stored = self._arrivals.read().where(F.col("batch_id") == batch_id)
+        return panes.time_span(stored, "last_received_at")
+
     def _report_until(self, clock: int, received: Span | None) -> None:
         """Write what is due by the clock, and anew what the rows just ``received`` can change.
 

@@ -72,12 +72,16 @@ class TrendReport(StreamJob):
         """Store the panes of a batch, and return when its rows were received."""
         received, _, _ = concurrently(
             self.spark,
-            lambda: panes.time_span(batch, "received_at"),
+            lambda: self._note_arrivals(batch, batch_id),
             lambda: self._tags.add(batch_id, batch, "received_at"),
             lambda: self._retweets.add(batch_id, batch, "received_at"),
         )
         return received
 
+    def _note_arrivals(self, batch: DataFrame, batch_id: int) -> Span | None:
+        """The time from an arrival in the first slide of a batch to its last arrival."""
+        return panes.time_span(batch, "received_at")
+
     def _publish(self, version: int, ends: Span) -> None:
         """Store the blocks of a range of window ends, and write the text of their hours."""
         blocks = reports.report_blocks(

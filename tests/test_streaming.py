@@ -19,6 +19,7 @@ from postpulse.streaming.replay import replay
 from tests import awkward
 from tests.builders import at, data_folder, parquet, post
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.traffic import scanned_rows
 
 ONE_FILE = StreamOptions(max_files=1)
 LOOKUPS = {"lexicon": "lexicon_lines", "shapes": "state_shapes", "codes": "state_codes"}
@@ -177,6 +178,34 @@ def test_a_live_report_goes_on_without_rows_and_resumes_during_the_silence(
     assert report.read_text().count("#a (retweeted 7 times)") == 6
 
 
+def test_the_outage_report_scans_a_batch_once_each_for_arrivals_tags_and_retweets(
+    spark, source, build, tmp_path
+):
+    rows = [post("#a", n / 1000, retweets=n) for n in range(2000)]
+    land(source, rows)
+    with scanned_rows(spark, tmp_path) as counts:
+        build(outages.OutageReport, until=at(3)).catch_up()
+    assert len(rows) <= sum(counts) < 3.5 * len(rows)
+
+
+def test_null_texts_repeats_empty_files_and_late_files_in_the_outage_log(source, build):
+    repeated = post("#a", 0.9)
+    land(
+        source,
+        [post(None, 0), repeated, repeated, post("#never", received_at=None), post("", 5)],
+        [],
+        [post(None, 2), post("#late", 2.5)],
+    )
+    log = rows_of(build(outages.OutageReport, until=at(7)).catch_up(ONE_FILE))
+    expected = [
+        (at(2), at(0.9), 1, ["(2,a)"]),
+        (at(4), at(2.5), 1, ["(2,a)", "(1,late)"]),
+        (at(5), at(2.5), 2, ["(2,a)", "(1,late)"]),
+        (at(7), at(5), 1, ["(1,late)"]),
+    ]
+    assert_rows([(*silence, block.split("\n")[1:-2]) for *silence, block in log], expected)
+
+
 def test_a_retweet_after_the_first_hour_is_stored_without_a_recount(spark, source, build):
     def retweet(minute):
         return post("RT", minute, retweets=minute, original_post_id=1, user_id=minute)

@@ -1,16 +1,25 @@
-"""How much Spark shuffles, read from its event log."""
+"""How much Spark reads and shuffles, taken from its event log."""
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession, folder: Path) -> AbstractContextManager[list[int]]:
     """A list that holds, after the block, how many rows each of its tasks wrote to a shuffle."""
+    return _task_counts(spark, folder, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
+def scanned_rows(spark: SparkSession, folder: Path) -> AbstractContextManager[list[int]]:
+    """A list that holds, after the block, how many rows each of its tasks read from a source."""
+    return _task_counts(spark, folder, "Input Metrics", "Records Read")
+
+
+@contextmanager
+def _task_counts(spark: SparkSession, folder: Path, group: str, name: str) -> Iterator[list[int]]:
     jvm, context, counts = spark._jvm, spark.sparkContext._jsc.sc(), []
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -30,4 +39,4 @@ def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     with (folder / "events").open() as lines:
         for event in map(json.loads, lines):
             if task := event.get("Task Metrics"):
-                counts.append(task["Shuffle Write Metrics"]["Shuffle Records Written"])
+                counts.append(task[group][name])

@@ -82,9 +82,21 @@ def window_ends(spark: SparkSession, ends: Span, slide: timedelta) -> DataFrame:
     return steps.select(F.timestamp_micros("id").alias("window_end"))
 
 
+def _as_stored(panes: DataFrame, batch_id: int) -> DataFrame:
+    """The panes of one batch, with their start also as a number by which scans can skip them.
+
+    Timestamps in Spark's default Parquet type have no statistics, so in a session with that
+    default a filter on ``pane_start`` alone reads the whole history.
+    """
+    start = F.unix_micros("pane_start")
+    return panes.withColumns({"batch_id": F.lit(batch_id), "start_micros": start})
+
+
 def _in_reach(panes: DataFrame, window: SlidingWindow, ends: Span) -> DataFrame:
-    """The panes of the windows ``ends``."""
-    return panes.where(Span(ends.first - micros(window.length), ends.last - 1).holds("pane_start"))
+    """The stored panes of the windows ``ends``. Those in older files may lack ``start_micros``."""
+    reach, start = Span(ends.first - micros(window.length), ends.last - 1), F.col("start_micros")
+    candidates = panes.where(start.isNull() | start.between(*reach)).drop("start_micros")
+    return candidates.where(reach.holds("pane_start"))
 
 
 def _copy_to_windows(panes: DataFrame, window: SlidingWindow, ends: Span) -> DataFrame:
@@ -102,7 +114,7 @@ class TagPanes:
         self._table = KeyedTable(
             spark,
             f"{output}/tag_panes",
-            "pane_start timestamp, tag string, batch_id bigint, n bigint",
+            "pane_start timestamp, tag string, batch_id bigint, n bigint, start_micros bigint",
             ["pane_start", "tag", "batch_id"],
             is_append_only=True,
         )
@@ -110,7 +122,7 @@ class TagPanes:
     def add(self, batch_id: int, posts: DataFrame, time: str) -> None:
         """Store the counts of one batch."""
         counts = hashtags.pane_counts(posts, self._board.window.pane, time)
-        self._table.upsert(batch_id, counts.withColumn("batch_id", F.lit(batch_id)))
+        self._table.upsert(batch_id, _as_stored(counts, batch_id))
 
     def leaders(self, ends: Span) -> DataFrame:
         """The leaderboards of a range of window ends."""
@@ -128,7 +140,8 @@ class RetweetPanes:
         self._table = KeyedTable(
             spark,
             f"{output}/retweet_panes",
-            "pane_start timestamp, rank int, batch_id bigint, retweet_count int, text string",
+            """pane_start timestamp, rank int, batch_id bigint, retweet_count int, text string,
+               start_micros bigint""",
             ["pane_start", "rank", "batch_id"],
             is_append_only=True,
         )
@@ -136,7 +149,7 @@ class RetweetPanes:
     def add(self, batch_id: int, posts: DataFrame, time: str) -> None:
         """Store the leaders of one batch."""
         leaders = retweets.pane_leaders(posts, self._board, time)
-        self._table.upsert(batch_id, leaders.withColumn("batch_id", F.lit(batch_id)))
+        self._table.upsert(batch_id, _as_stored(leaders, batch_id))
 
     def leaders(self, ends: Span) -> DataFrame:
         """The leaderboards of a range of window ends."""

@@ -10,14 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postpulse import files, schemas
+from postpulse.functions.times import epoch_micros
 from postpulse.plans.joins import BROADCAST_LIMIT_SETTING
 from postpulse.queries.tables import table_path
+from postpulse.settings import HASHTAG_BOARD, RETWEET_BOARD
 from postpulse.sources import readers
+from postpulse.sources.keyed_table import KeyedTable
 from postpulse.streaming import deliveries, hashtags, outages, retweets, sentiment, trends
 from postpulse.streaming.job import StreamOptions, request_stop, run_until_stopped
+from postpulse.streaming.panes import RetweetPanes, Span, TagPanes
 from postpulse.streaming.replay import replay
 from tests import awkward
-from tests.builders import at, data_folder, parquet, post
+from tests.builders import at, data_folder, frame, parquet, post, posts
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.traffic import scanned_rows
 
@@ -206,6 +210,31 @@ def test_null_texts_repeats_empty_files_and_late_files_in_the_outage_log(source,
     assert_rows([(*silence, block.split("\n")[1:-2]) for *silence, block in log], expected)
 
 
+@pytest.mark.parametrize(
+    ("kind", "board", "leader"),
+    [(TagPanes, HASHTAG_BOARD, ("new", 1)), (RetweetPanes, RETWEET_BOARD, (7, "#new"))],
+)
+def test_panes_out_of_reach_are_skipped_also_without_timestamp_statistics(
+    spark, configure, tmp_path, kind, board, leader
+):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    stored, end = kind(spark, str(tmp_path / "out"), board), epoch_micros(at(1000))
+    stored.add(0, posts(spark, *(post("#old", n, retweets=n) for n in range(100))), "received_at")
+    stored.add(1, posts(spark, post("#new", 999, retweets=7)), "received_at")
+    with scanned_rows(spark, tmp_path) as counts:
+        assert_rows(stored.leaders(Span(end, end)), [(at(1000), 1, *leader)])
+    assert sum(counts) == 1
+
+
+def test_panes_stored_without_a_numeric_start_still_count(spark, tmp_path):
+    layout = "pane_start timestamp, tag string, batch_id bigint, n bigint"
+    earlier = KeyedTable(spark, f"{tmp_path}/tag_panes", layout, ["pane_start", "tag", "batch_id"])
+    earlier.upsert(0, frame(spark, [(at(0), "a", 0, 9), (at(1), "a", 0, 2)], layout))
+    stored, end = TagPanes(spark, str(tmp_path), HASHTAG_BOARD), epoch_micros(at(6))
+    stored.add(1, posts(spark, post("#a", 5), post("#a", 6)), "received_at")
+    assert_rows(stored.leaders(Span(end, end)), [(at(6), 1, "a", 3)])
+
+
 def test_a_retweet_after_the_first_hour_is_stored_without_a_recount(spark, source, build):
     def retweet(minute):
         return post("RT", minute, retweets=minute, original_post_id=1, user_id=minute)

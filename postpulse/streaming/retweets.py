Stop joining a batch to itself in stream_retweet_pickup

Symptom: Each batch was stored, read back twice and joined to itself, only to find that its new originals need counting.
Evidence: On 1.5 million posts (0.10 GB), 50 of the 147 MB shuffled went into that search, and the batch's thread ids were broadcast twice, up to 67 MB at once.
Fix: Take new originals and retweets straight from the batch, find the rows that it replaces once, and look up only what earlier batches stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 611 -> 328 s, shuffle 2.05 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 204 MB; at 6 GB of input CPU 2166 -> 907 s, shuffle 12.62 -> 4.71 GB, spill 0.20 -> 0.14 GB, read 4.22 -> 1.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 881 -> 772 MB; with hot keys, at 1 GB of input CPU 587 -> 287 s, shuffle 1.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 338 MB.

@@ -56,26 +56,38 @@ class RetweetPickup(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._threads.read_keys(batch.select("post_id"), before=batch_id)
         fresh = checkpointed(earliest_so_far(batch, stored))
-        replaced = stored.join(fresh, "post_id", "semi")
-        self._threads.upsert(batch_id, fresh, replaced.join(fresh, self._threads.key, "anti"))
+        successors = fresh.select("post_id", F.struct("thread_id", "original_post_id").alias("new"))
+        replaced = checkpointed(stored.join(successors, "post_id"))
+        moved = replaced.where(F.col("thread_id") != F.col("new.thread_id"))
+        self._threads.upsert(batch_id, fresh, moved)
 
         is_original = F.col("original_post_id").isNull()
-        affected = checkpointed(self._affected_originals(fresh.unionByName(replaced)))
-        responses = self._threads.read_keys(affected.select("thread_id")).where(~is_original)
+        affected = self._affected_originals(fresh, replaced, batch_id)
+        earlier = self._kept(affected.select("thread_id"), replaced, batch_id)
+        responses = earlier.unionByName(fresh).where(~is_original)
         counts = retweets.pickup(affected, responses, self.horizon)
         # An earlier delivery can show that a stored original was a retweet after all.
-        demoted = replaced.where(is_original).join(fresh.where(~is_original), "post_id", "semi")
+        demoted = replaced.where(is_original & F.col("new.original_post_id").isNotNull())
         self.table.upsert(batch_id, counts, demoted)
 
-    def _affected_originals(self, changed: DataFrame) -> DataFrame:
-        """The originals with a changed post, themselves included, made within their horizon."""
-        named = self._threads.read_keys(changed.select(F.col("thread_id").alias("post_id")))
-        originals = named.where(F.col("original_post_id").isNull())
-        originals = originals.select("thread_id", "post_id", "created_at")
+    def _kept(self, keys: DataFrame, replaced: DataFrame, batch_id: int) -> DataFrame:
+        """The posts that earlier batches stored under ``keys`` and this one leaves in place."""
+        return self._threads.read_keys(keys, before=batch_id).join(replaced, "post_id", "anti")
+
+    def _affected_originals(
+        self, fresh: DataFrame, replaced: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """The fresh originals, and earlier ones that gain or lose a retweet in their horizon."""
+        is_original = F.col("original_post_id").isNull()
+        columns = "thread_id", "post_id", "created_at"
+        changed = fresh.unionByName(replaced.select(*fresh.columns)).where(~is_original)
         changes = changed.select("thread_id", F.col("created_at").alias("made_at"))
+        named = self._kept(changes.select(F.col("thread_id").alias("post_id")), replaced, batch_id)
         horizon = F.col("created_at"), shift_time("created_at", self.horizon)
-        joined = join_skewed(changes, originals, ["thread_id"])
-        return joined.where(F.col("made_at").between(*horizon)).drop("made_at").distinct()
+        joined = join_skewed(changes, named.where(is_original).select(*columns), ["thread_id"])
+        earlier = joined.where(F.col("made_at").between(*horizon)).drop("made_at").distinct()
+        originals = fresh.where(is_original).select(*columns).unionByName(checkpointed(earlier))
+        return originals.where(F.col("post_id").isNotNull() & F.col("created_at").isNotNull())
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -245,6 +245,51 @@ def test_a_retweet_after_the_first_hour_is_stored_without_a_recount(spark, sourc
     assert rows_ever_written(spark, job.table) == 1
 
 
+def test_a_batch_is_matched_without_reading_its_stored_copy(spark, source, build, tmp_path):
+    originals = [post(post_id=n) for n in range(500)]
+    land(source, [*originals, post("RT", 1, original_post_id=7)])
+    with scanned_rows(spark, tmp_path) as counts:
+        result = build(retweets.RetweetPickup).catch_up()
+    assert sum(counts) == len(originals) + 1
+    assert_rows(result.where("n_retweets > 0"), [(7, at(0), 1, 1, 60, None)])
+
+
+@pytest.mark.parametrize("options", [StreamOptions(), ONE_FILE], ids=["at once", "file by file"])
+def test_pickup_with_nulls_repeats_and_earlier_deliveries_that_land_late(source, build, options):
+    def retweet(post_id, original, minute, **values):
+        return post(None, minute, post_id=post_id, original_post_id=original, **values)
+
+    earlier = {"received_at": at(-1)}
+    first = [
+        *(post(post_id=n) for n in (1, 1, 2, 3)),
+        post(post_id=4, created_at=None),
+        retweet(10, 1, 1, retweets=5),
+        retweet(10, 1, 1, retweets=5),
+        retweet(11, 1, 2, user_id=None),
+        retweet(12, 1, 3, created_at=None),
+        retweet(13, 2, 4, retweets=9),
+        retweet(14, 4, 5),
+        retweet(15, 5, 6),
+        retweet(16, 1, 7, user_id=2),
+        retweet(17, 17, 8),
+    ]
+    second = [
+        retweet(3, 1, 9, user_id=3, **earlier),
+        retweet(10, 2, 1, retweets=99, received_at=at(90)),
+        retweet(13, 5, 4, retweets=8, **earlier),
+        post(post_id=5),
+        post(minute=7, post_id=16, **earlier),
+    ]
+    land(source, first, [], second)
+    expected = [
+        (1, at(0), 3, 2, 60, 5),
+        (2, at(0), 0, 0, None, None),
+        (5, at(0), 2, 1, 240, 8),
+        (16, at(7), 0, 0, None, None),
+    ]
+    assert_rows(build(retweets.RetweetPickup).catch_up(options), expected)
+
+
 def test_the_live_export_follows_the_table_also_without_broadcasts(
     source, build, configure, awkward_dir, tmp_path
 ):

Aggregate only the retweets in stream_retweet_pickup

Symptom: Every original went through both shuffles of the distinct-user count, although most have no retweet.
Evidence: On 1.5 million posts, those two shuffles moved 1,240,293 and 1,105,577 rows, 33 of the 93 MB shuffled.
Fix: Count the matched retweets alone and join the counts to the originals, reusing their shuffle. Keyed tables sort rows apart from removals, so the joined rows need no second sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 611 -> 328 s, shuffle 2.05 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 204 MB; at 6 GB of input CPU 2166 -> 907 s, shuffle 12.62 -> 4.71 GB, spill 0.20 -> 0.14 GB, read 4.22 -> 1.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 881 -> 772 MB; with hot keys, at 1 GB of input CPU 587 -> 287 s, shuffle 1.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 338 MB.

@@ -125,18 +125,18 @@ def pickup(originals: DataFrame, retweets: DataFrame, horizon: timedelta = HOUR)
         F.col("post_id").alias("original_post_id"), F.col("created_at").alias("posted_at")
     )
     responses = retweets.select("original_post_id", "created_at", "user_id", "retweet_count")
-    in_time = join_skewed(responses, posted, ["original_post_id"]).where(
+    # As the first side of both joins, the originals are shuffled once for the two of them.
+    in_time = join_skewed(posted, responses, ["original_post_id"]).where(
         F.col("created_at").between(F.col("posted_at"), shift_time("posted_at", horizon))
     )
-    # Each original also contributes a row of nulls, so that it appears without any retweet.
+    counts = in_time.groupBy("original_post_id").agg(
+        F.count("*").alias("n_retweets"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.min(F.floor(seconds_between("posted_at", "created_at"))).alias("first_delay_seconds"),
+        F.max("retweet_count").alias("peak_count"),
+    )
     return (
-        in_time.unionByName(posted, allowMissingColumns=True)
-        .groupBy("original_post_id", "posted_at")
-        .agg(
-            F.count("created_at").alias("n_retweets"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.min(F.floor(seconds_between("posted_at", "created_at"))).alias("first_delay_seconds"),
-            F.max("retweet_count").alias("peak_count"),
-        )
+        posted.join(counts, "original_post_id", "left")
+        .fillna(0, ["n_retweets", "n_users"])
         .withColumnsRenamed({"original_post_id": "post_id", "posted_at": "created_at"})
     )

@@ -107,8 +107,11 @@ class KeyedTable:
         """Commit one batch: insert or replace ``rows``, and drop the other keys in ``removed``."""
         self._merge_folders(self._folders(before=batch_id))
         changes = rows.select(*self.columns).to(self.schema).withColumn("_removed", F.lit(False))
+        # Sorted apart from the removals, rows that are already in key order need no second sort.
+        changes = changes.sortWithinPartitions(*self.key)
         if removed is not None:
             removals = removed.select(*self.key, F.lit(True).alias("_removed"))
+            removals = removals.sortWithinPartitions(*self.key)
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         self._write(changes, _Batches(batch_id, batch_id))
@@ -119,8 +122,7 @@ class KeyedTable:
     def _write(self, changes: DataFrame, batches: _Batches) -> None:
         location = self._location(batches)
         self._own.create(location)
-        writer = changes.sortWithinPartitions(*self.key).write
-        writer.mode("overwrite").options(**MARK_SUCCESS).parquet(location)
+        changes.write.mode("overwrite").options(**MARK_SUCCESS).parquet(location)
 
     def _folders(self, before: int | None = None) -> list[_Batches]:
         """The committed folders that no merged folder covers, oldest first."""
@@ -158,6 +160,7 @@ class KeyedTable:
         for place, batches in enumerate(folders):
             if batches.length <= folders[-1].last - batches.last:
                 merged = self._latest(folders[place:]).repartitionByRange(*self.key)
+                merged = merged.sortWithinPartitions(*self.key)
                 self._write(merged, _Batches(batches.first, folders[-1].last))
                 for stale in self._merged_away:
                     self._own.discard(self._location(stale))

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse import files
+from postpulse.functions.times import epoch_micros, instant
+from postpulse.operators.retweets import pickup
 from postpulse.plans import graphs, workspace
 from postpulse.plans.as_of import join_latest
 from postpulse.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, join_skewed
@@ -50,6 +52,29 @@ def test_a_hot_key_is_split_when_joined_to_a_grouped_table(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_the_retweets_of_a_viral_post_are_matched_by_several_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    originals = frame(spark, [(n, at()) for n in range(99)], "post_id bigint, created_at timestamp")
+    number = F.col("id")
+    retweets = spark.range(90_000, numPartitions=8).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 1000 + 1).alias("original_post_id"),
+        instant(epoch_micros(at(1))).alias("created_at"),
+        F.xxhash64(number % 45_000).alias("user_id"),
+        number.cast("int").alias("retweet_count"),
+    )
+    counts = pickup(originals, retweets).drop("created_at")
+    assert min(counts.collect()) == (0, 30_000, 15_000, 60, 89_997)
+    assert "skew=true" in physical_plan(counts)
+
+
 @pytest.mark.parametrize("max_sorted", [2, 10_000])
 def test_exact_medians(spark, max_sorted):
     random = Random(7)

@@ -23,7 +23,7 @@ from postpulse.streaming.replay import replay
 from tests import awkward
 from tests.builders import at, data_folder, frame, parquet, post, posts
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.traffic import scanned_rows
+from tests.traffic import scanned_rows, shuffled_rows
 
 ONE_FILE = StreamOptions(max_files=1)
 LOOKUPS = {"lexicon": "lexicon_lines", "shapes": "state_shapes", "codes": "state_codes"}
@@ -254,6 +254,18 @@ def test_a_batch_is_matched_without_reading_its_stored_copy(spark, source, build
     assert_rows(result.where("n_retweets > 0"), [(7, at(0), 1, 1, 60, None)])
 
 
+def test_an_original_is_shuffled_once_to_drop_repeats_and_once_to_be_counted(
+    spark, source, build, configure, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    originals = [post(post_id=n) for n in range(500)]
+    land(source, [*originals, post("RT", 1, original_post_id=7)])
+    with shuffled_rows(spark, tmp_path) as counts:
+        result = build(retweets.RetweetPickup).catch_up()
+    assert sum(counts) < 2.5 * len(originals)
+    assert result.count() == len(originals)
+
+
 @pytest.mark.parametrize("options", [StreamOptions(), ONE_FILE], ids=["at once", "file by file"])
 def test_pickup_with_nulls_repeats_and_earlier_deliveries_that_land_late(source, build, options):
     def retweet(post_id, original, minute, **values):

@@ -34,7 +34,9 @@ class PostArchive:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.versions = KeyedTable(spark, f"{output}/archive", _VERSIONS, ["post_id"])
+        self.versions = KeyedTable(
+            spark, f"{output}/archive", _VERSIONS, ["post_id"], has_distinct_batches=True
+        )
         self.quarantine = KeyedTable(
             spark, f"{output}/quarantine", _INVALID_LINES, ["line_id", "received_at", "payload"]
         )

@@ -56,6 +56,8 @@ class KeyedTable:
     """A stored table with one row per non-null key, changed by one writer at a time.
 
     One that ``is_append_only`` never gets a key in two batches, and so is read by a plain scan.
+    One that ``has_distinct_batches`` never gets a key twice in one batch, so its changes are ranked
+    only if they lie in several folders.
     """
 
     def __init__(
@@ -65,11 +67,13 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         is_append_only: bool = False,
+        has_distinct_batches: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.is_append_only = is_append_only
+        self.has_distinct_batches = has_distinct_batches
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self._file_schema = f"{schema}, _batch bigint, _removed boolean"
@@ -146,6 +150,8 @@ class KeyedTable:
         oldest = reader.parquet(self._location(folders[0]))
         newer = reader.parquet(*map(self._location, folders[1:]))
         unchanged = oldest.join(newer.select(*self.key), self.key, "left_anti")
+        if self.has_distinct_batches and len(folders) == 2:
+            return unchanged.unionByName(newer)
         return unchanged.unionByName(first_per_group(newer, self.key, [F.desc("_batch")]))
 
     def _merge_folders(self, folders: list[_Batches]) -> None:

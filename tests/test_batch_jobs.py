@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.jobs import lookups, state_means, word_table
-from postpulse.jobs.archive import PostArchive
+from postpulse.jobs.archive import PostArchive, update_archive
 from postpulse.jobs.audit import reconcile_collectors
 from postpulse.jobs.reach import store_hashtag_reach
 from postpulse.jobs.state_totals import StateTotals, merge_state_totals
@@ -19,8 +19,8 @@ from postpulse.operators import reports
 from postpulse.queries.tables import table_path
 from postpulse.sources import readers
 from tests import awkward
-from tests.builders import TABLES, at, parquet, post
-from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.builders import TABLES, at, frame, parquet, post
+from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows_of, sql_rows
 
 HEADER = ["State", "Sentiment Score"]
 
@@ -211,6 +211,40 @@ def test_the_archive_is_the_same_for_any_order_and_repeat_of_loads(
     assert_rows(archive.quarantine.read().select("line_id"), invalid)
 
 
+def feed_post(post_id, text):
+    # A made-up line of the feed.
+    made_at = "Sun Nov 03 08:00:00 +0000 2024"
+    return json.dumps({"id": post_id, "user": {"id": 1}, "created_at": made_at, "text": text})
+
+
+def test_reading_the_archive_does_not_rank_a_merged_load_again(spark, paths, awkward_dir, tmp_path):
+    archive = update_archive(spark, str(tmp_path), paths["posts"], paths["feed_lines"])
+    assert "Window" not in physical_plan(archive)
+    assert_matches_sql(archive, "post_archive_merge", awkward_dir)
+
+
+def test_the_archive_keeps_one_row_per_post_through_nulls_repeats_and_empty_loads(spark, tmp_path):
+    def merge(*lines):
+        archive.merge_feed(frame(spark, lines, schemas.FEED_LINES))
+        return archive.read().select("post_id", "text", "origin")
+
+    archive = PostArchive(spark, str(tmp_path))
+    stored = [post(text, post_id=n) for n, text in ((1, None), (2, "old"), (3, ""), (None, "?"))]
+    archive.merge_posts(readers.flatten_posts(frame(spark, stored * 2, schemas.POSTS)))
+    delete = json.dumps({"delete": {"status": {"id": 3}}})
+    payloads = [feed_post(2, "new"), feed_post(2, None), delete, feed_post(4, ""), ""]
+    lines = [(n, at(), payload) for n, payload in enumerate(payloads)]
+    kept = [(None, "?", "posts"), (1, None, "posts"), (2, None, "feed_lines")]
+    assert_rows(merge(*lines, *lines), [*kept, (4, "", "feed_lines")])
+
+    # A made-up line that is deliberately cut off.
+    broken = (7, at(), '{"id":')
+    later = [(5, at(1), feed_post(3, "back")), (6, at(1), feed_post(4, "edit")), broken, broken]
+    assert_rows(merge(*later), [*kept, (4, "edit", "feed_lines")])
+    assert_rows(archive.quarantine.read(), [broken])
+    assert_rows(merge(), [*kept, (4, "edit", "feed_lines")])
+
+
 def test_the_backfill_files_blocks_in_order_and_replaces_single_dates(spark, paths, tmp_path):
     def text_of(day):
         (file,) = data_files(tmp_path / "reports" / f"report_date={day}")
